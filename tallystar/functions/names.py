@@ -1,8 +1,10 @@
 """Turning column names into expressions, whatever characters the names hold."""
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ def quote(name: str) -> str:
 
 def column(value: ColumnOrName) -> Column:
     """The column of exactly this name; an expression passes through."""
-    return F.col(quote(value)) if isinstance(value, str) else value
+    return F.expr(quote(value)) if isinstance(value, str) else value
 
 
 def as_list(values: ColumnsOrNames) -> list:
@@ -32,14 +34,24 @@ def columns(values: ColumnsOrNames) -> list[Column]:
     return [column(value) for value in as_list(values)]
 
 
+def quoted(names: Names) -> list[str]:
+    """Apply ``quote`` to one or several names, for use in SQL text."""
+    return [quote(name) for name in as_list(names)]
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A literal array of text. It reaches the JVM as one value, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """AND over the conditions; true when there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """OR over the conditions; false when there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def named(**expressions: Column) -> list[Column]:
@@ -49,5 +61,6 @@ def named(**expressions: Column) -> list[Column]:
 
 def stack_rows(names: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
     """A generator that turns each input row into ``rows``, whose cells are expressions or literals."""
-    structs = [F.struct(*[F.lit(cell).alias(name) for name, cell in zip(names, row, strict=True)]) for row in rows]
-    return F.inline(F.array(*structs))
+    labels = [F.lit(name) for name in names]
+    fields = [chain.from_iterable(zip(labels, map(F.lit, row), strict=True)) for row in rows]
+    return F.inline(F.array(*[F.named_struct(*row) for row in fields]))

@@ -12,12 +12,13 @@ from tallystar.functions.numbers import finite
 BLANK = r"\A\s*\z"
 INTEGER = r"\A *-?[0-9]{1,18} *\z"
 NUMBER = r"\A *-?[0-9]+(?:[.][0-9]+)? *\z"
-PAIR = r"\A\([0-9]{1,9},[0-9]{1,9}\)\z"
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether text is empty or holds nothing but ASCII white space."""
-    return column(text).rlike(BLANK)
+    text = column(text)
+    # White space sorts before "!", so this comparison spares nearly all other text the pattern.
+    return (text < "!") & text.rlike(BLANK)
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -26,6 +27,12 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(NUMBER), finite(text.try_cast("double")))
 
 
+def pair_pattern(subscale: int | None = None) -> str:
+    """The pattern of a ``(subscale,score)`` cell without spaces, capturing the score. Each has up to nine digits."""
+    first = "[0-9]{1,9}" if subscale is None else f"0{{0,{9 - len(str(subscale))}}}{subscale}"
+    return rf"\({first},([0-9]{{1,9}})\)"
+
+
 def parse_pair(text: ColumnOrName) -> Column:
     """Read ``(3, 5)`` as ``struct<subscale, score>``, ignoring spaces; a malformed cell gives null."""
     compact = replace_text(text, " ", "")
@@ -34,7 +41,7 @@ def parse_pair(text: ColumnOrName) -> Column:
         F.substring_index(numbers, ",", 1).try_cast("int").alias("subscale"),
         F.substring_index(numbers, ",", -1).try_cast("int").alias("score"),
     )
-    return F.when(compact.rlike(PAIR), pair)
+    return F.when(compact.rlike(rf"\A{pair_pattern()}\z"), pair)
 
 
 def replace_text(text: ColumnOrName, old: str, new: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.distributions import student_p_value
-from tallystar.functions.names import Names, column, columns, named, stack_rows
+from tallystar.functions.names import Names, column, columns, named, stack_rows, text_array
 from tallystar.functions.numbers import finite
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.reshape import melt
@@ -57,7 +57,7 @@ def _correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     # One empty observation per pair keeps the pairs that are never present together.
     placeholders = df.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
     moments = pair_moments(observed.unionByName(placeholders, allowMissingColumns=True), "pair")
-    a, b = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
+    a, b = (text_array(side)[F.col("pair")] for side in zip(*pairs))
     return moments.select(*named(column_a=a, column_b=b, n=F.col("n"), r=_pearson_r()))
 
 

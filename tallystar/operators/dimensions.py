@@ -4,13 +4,16 @@ The merges return only the rows that change, ready to be upserted by surrogate k
 key until ``assign_surrogate_keys`` gives it one.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import ColumnsOrNames, Names, any_of, as_list, column, columns
+from tallystar.functions.names import ColumnsOrNames, Names, any_of, as_list, column, quote, quoted
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.ordering import dedup_keep_first
-from tallystar.operators.sequence import number_rows
+from tallystar.operators.sequence import number_and_total
 
 # What a merge did to a row, as given in its ``change`` column.
 INSERTED, OVERWRITTEN, CLOSED = "inserted", "overwritten", "closed"
@@ -23,63 +26,70 @@ def first_per_key(df: DataFrame, keys: Names, order_by: Names) -> DataFrame:
 
 def insert_new(stored: DataFrame, incoming: DataFrame, keys: Names, order_by: Names) -> DataFrame:
     """The rows an insert-only load adds: the first incoming row of each key that is not stored yet."""
-    return first_per_key(incoming, keys, order_by).join(stored.select(*columns(keys)), as_list(keys), "left_anti")
+    return first_per_key(incoming, keys, order_by).join(stored.selectExpr(*quoted(keys)), as_list(keys), "left_anti")
 
 
 def assign_surrogate_keys(
-    rows: DataFrame, key: str, highest: int | None, order_by: ColumnsOrNames, where: Column | None = None
-) -> DataFrame:
+    rows: DataFrame,
+    key: str,
+    highest: int | None,
+    order_by: ColumnsOrNames,
+    where: Column | None = None,
+    totals: Mapping[str, Column] | None = None,
+) -> tuple[DataFrame, dict[str, Any]]:
     """Give rows consecutive keys in the given order, continuing after the ``highest`` stored one.
 
-    Rows that have a key keep it, and rows that fail ``where`` get none. Neither uses up a number.
+    Rows that have a key keep it, and rows that fail ``where`` get none. Neither uses up a number. Also returns
+    the number of keys ``assigned`` and, unless there are no rows, the aggregates ``totals``.
     """
-    known = column(key) if key in rows.columns else F.lit(None).cast("bigint")
-    due = known.isNull() if where is None else known.isNull() & where
-    marked = rows.withColumn("_passed_over", ~due.eqNullSafe(True))
-    numbered = number_rows(marked, ["_passed_over", *as_list(order_by)], "_number", start=(highest or 0) + 1)
-    assigned = F.when(F.col("_passed_over"), known).otherwise(F.col("_number"))
-    return numbered.withColumn(key, assigned).drop("_passed_over", "_number")
+    known = column(key) if key in rows.columns else F.lit(None)
+    passed_over = known.isNotNull() if where is None else known.isNotNull() | ~where.eqNullSafe(True)
+    numbered, found = number_and_total(
+        rows.withColumn("_passed_over", passed_over),
+        ["_passed_over", *as_list(order_by)],
+        "_number",
+        (highest or 0) + 1,
+        {"assigned": F.expr("count_if(NOT _passed_over)"), **(totals or {})},
+    )
+    keyed = numbered.withColumn(key, F.when(F.col("_passed_over"), known).otherwise(F.col("_number")))
+    return keyed.drop("_passed_over", "_number"), {"assigned": 0, **found}
 
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Names) -> DataFrame:
     """The table that results when ``changes`` replace the stored rows of the same key or are added."""
-    kept = stored.join(changes.select(*columns(keys)), as_list(keys), "left_anti")
-    return changes.select(*columns(stored.columns)).unionByName(kept)
+    kept = stored.join(changes.selectExpr(*quoted(keys)), as_list(keys), "left_anti")
+    return changes.selectExpr(*quoted(stored.columns)).unionByName(kept)
 
 
-def _differs_from_previous(tracked: Names, timeline: WindowSpec) -> Column:
-    return any_of(~value.eqNullSafe(F.lag(value).over(timeline)) for value in columns(tracked))
+def _timeline(key: str, order_by: Names) -> str:
+    """A key's rows in time. There is one per snapshot, so no window is longer than the number of snapshots."""
+    return f"OVER (PARTITION BY {quote(key)} ORDER BY {', '.join(quoted(order_by))})"
 
 
-def detect_changes(snapshots: DataFrame, key: str, tracked: Names, order_by: ColumnsOrNames) -> DataFrame:
-    """Class each row as ``new``, ``changed`` or ``unchanged`` against the row of its key before it.
+def detect_changes(snapshots: DataFrame, key: str, tracked: Names, order_by: Names) -> DataFrame:
+    """Class one row per key and snapshot as ``new``, ``changed`` or ``unchanged`` against the key's row before.
 
-    Adds ``change_type`` and ``old_<column>`` for each tracked column; two nulls are equal. The input holds
-    one row per key and snapshot, so no key's window is longer than the number of snapshots.
+    Adds ``change_type`` and ``old_<column>`` for each tracked column. Two nulls are equal.
     """
-    timeline = Window.partitionBy(column(key)).orderBy(*columns(order_by))
-    change_type = (
-        F.when(F.row_number().over(timeline) == 1, "new")
-        .when(_differs_from_previous(tracked, timeline), "changed")
-        .otherwise("unchanged")
+    timeline = _timeline(key, order_by)
+    same = " AND ".join(f"{name} <=> lag({name}) {timeline}" for name in quoted(tracked))
+    return snapshots.selectExpr(
+        "*",
+        f"CASE WHEN row_number() {timeline} = 1 THEN 'new' WHEN {same} THEN 'unchanged' ELSE 'changed' END change_type",
+        *[f"lag({quote(name)}) {timeline} AS {quote(f'old_{name}')}" for name in as_list(tracked)],
     )
-    old = {f"old_{name}": F.lag(column(name)).over(timeline) for name in as_list(tracked)}
-    return snapshots.withColumns({"change_type": change_type, **old})
 
 
-def version_history(snapshots: DataFrame, key: str, tracked: Names, then_by: ColumnsOrNames = ()) -> DataFrame:
+def version_history(snapshots: DataFrame, key: str, tracked: Names, order_by: Names = "start_date") -> DataFrame:
     """Turn one row per key and ``start_date`` into versions with ``end_date`` and ``is_current``.
 
     A key's first row opens a version, and so does each row that changes a tracked column. A version ends
-    on the day before the next one starts. ``then_by`` orders rows of the same day.
+    on the day before the next one starts.
     """
-    order_by = ["start_date", *as_list(then_by)]
-    openings = detect_changes(snapshots, key, tracked, order_by).where(F.col("change_type") != "unchanged")
-    next_start = F.lead("start_date").over(Window.partitionBy(column(key)).orderBy(*order_by))
-    return openings.select(
-        *columns(snapshots.columns),
-        F.date_sub(next_start, 1).alias("end_date"),
-        next_start.isNull().cast("int").alias("is_current"),
+    openings = detect_changes(snapshots, key, tracked, order_by).where("change_type <> 'unchanged'")
+    next_start = f"lead(start_date) {_timeline(key, order_by)}"
+    return openings.selectExpr(
+        *quoted(snapshots.columns), f"date_sub({next_start}, 1) AS end_date", f"int({next_start} IS NULL) AS is_current"
     )
 
 
@@ -90,19 +100,21 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str,
     span several days. A change on the day its current version began overwrites that version and keeps
     its surrogate key, so that no version ends before it starts.
     """
-    current = stored.where(F.col("is_current") == 1).select(column(surrogate), *columns(incoming.columns))
-    is_stored = column(surrogate).isNotNull()
-    snapshots = current.unionByName(incoming, allowMissingColumns=True).withColumn("_incoming", ~is_stored)
-    versions = version_history(snapshots, key, tracked, then_by="_incoming")
-
-    timeline = Window.partitionBy(column(key)).orderBy("start_date", "_incoming")
-    is_empty = F.col("end_date") < F.col("start_date")
-    versions = versions.withColumn("_inherited", F.lag(F.when(is_empty, column(surrogate))).over(timeline))
-    change = F.when(is_stored, CLOSED).when(F.col("_inherited").isNotNull(), OVERWRITTEN).otherwise(INSERTED)
+    attributes, order_by = quoted(incoming.columns), ["start_date", "_is_incoming"]
+    current = stored.where("is_current = 1").selectExpr(*attributes, f"{quote(surrogate)} _key", "false _is_incoming")
+    versions = version_history(current.union(incoming.selectExpr("*", "NULL", "true")), key, tracked, order_by)
+    inherited = f"lag(CASE WHEN end_date < start_date THEN _key END) {_timeline(key, order_by)} AS _inherited"
+    change = f"CASE WHEN NOT _is_incoming THEN '{CLOSED}' WHEN _inherited IS NULL THEN '{INSERTED}' ELSE '{OVERWRITTEN}'"
     return (
-        versions.where(~is_stored | ~is_empty)
-        .withColumns({"change": change, surrogate: F.coalesce(column(surrogate), "_inherited")})
-        .drop("_incoming", "_inherited")
+        versions.selectExpr("*", inherited, "end_date >= start_date AS _is_closed")
+        .where("_is_incoming OR _is_closed")
+        .selectExpr(
+            f"coalesce(_key, _inherited) AS {quote(surrogate)}",
+            *attributes,
+            "end_date",
+            "is_current",
+            f"{change} END AS change",
+        )
     )
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, columns, named, quote
+from tallystar.functions.names import Names, columns, named, quote, text_array
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def is_valid(code_book: CodeBook) -> Column:
 def breaches(code_book: CodeBook) -> Column:
     """A row's invalid answers as an array of ``struct<column_name, value, rule>``."""
     values, rules = F.array(*columns(list(code_book))), F.expr(f"array({_broken_rules(code_book)})")
-    answers = F.arrays_zip(*named(column_name=F.lit(list(code_book)), value=values, rule=rules))
+    answers = F.arrays_zip(*named(column_name=text_array(code_book), value=values, rule=rules))
     return F.filter(answers, lambda answer: answer["rule"].isNotNull())
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import column, columns
+from tallystar.functions.names import column, columns, text_array
 from tallystar.functions.numbers import seeded_fraction
 from tallystar.operators.cleaning import column_means, column_modes, fill_missing
 from tallystar.operators.columns import columns_of_type
@@ -78,7 +78,7 @@ def label_encode(df: DataFrame, labels: Mapping[str, Labels]) -> DataFrame:
         value = column(name)
         if isinstance(known, list):
             # Positions count from 1 and are 0 for an unseen value, which thus wraps around to k.
-            code = F.pmod(F.array_position(F.lit(known).cast("array<string>"), value) - 1, len(known) + 1)
+            code = F.pmod(F.array_position(text_array(known), value) - 1, len(known) + 1)
         else:
             encoded = lookup_join(encoded, known.toDF(name, f"_code_{place}"), name, "left", probe=df)
             code = F.when(value.isNotNull(), F.coalesce(f"_code_{place}", F.lit(known.count())))

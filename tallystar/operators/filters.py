@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, all_of, column, columns
+from tallystar.functions.names import Names, all_of, column, quoted
 
 _COMPARISONS = {
     "=": operator.eq,
@@ -30,8 +30,8 @@ def filter_members(df: DataFrame, name: str, values: Iterable[object]) -> DataFr
 
 def filter_nulls(df: DataFrame, names: Names, *, keep_null: bool = False) -> DataFrame:
     """Keep rows that have all of the columns filled or, with ``keep_null``, exactly the other rows."""
-    complete = all_of(value.isNotNull() for value in columns(names))
-    return df.where(~complete if keep_null else complete)
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in quoted(names)) or "true"
+    return df.where(f"NOT ({complete})" if keep_null else complete)
 
 
 def label_when(df: DataFrame, name: str, condition: Column, yes: object, no: object) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import ColumnOrName, Names, as_list, column, columns, named
+from tallystar.functions.names import ColumnOrName, Names, as_list, column, columns, named, quote, quoted
 from tallystar.operators.sequence import number_rows
 
 
@@ -22,8 +22,9 @@ def dedup_keep_first(df: DataFrame, keys: Names, order_by: Names, **totals: Colu
     """
     keys, order_by = as_list(keys), as_list(order_by)
     fields = [name for name in dict.fromkeys([*order_by, *df.columns]) if name not in keys]
-    firsts = df.groupBy(*columns(keys)).agg(F.min(F.struct(*columns(fields))).alias("_first"), *named(**totals))
-    return firsts.select("*", "_first.*").select(*columns([*df.columns, *totals]))
+    first = F.expr(f"min(struct({', '.join(quoted(fields))})) AS _first")
+    cells = [f"_first.{quote(name)}" if name in fields else quote(name) for name in [*df.columns, *totals]]
+    return df.groupBy(*columns(keys)).agg(first, *named(**totals)).selectExpr(*cells)
 
 
 def sort_rows(df: DataFrame, ascending: Mapping[str, bool], position: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Tukey's fences: a value is an outlier when it lies more than ``k`` interquartile ranges outside the quartiles."""
 
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import Names, any_of, as_list, stack_rows
 from tallystar.functions.numbers import figure, finite
-from tallystar.operators.quantiles import quartiles_iqr
 
 
 @dataclass(frozen=True)
@@ -15,43 +15,44 @@ class Fences:
     """A column's quartiles and fences; all ``None`` if it has no values."""
 
     q1: float | None = None
+    median: float | None = None
     q3: float | None = None
     lower: float | None = None
     upper: float | None = None
 
 
-def iqr_fences(df: DataFrame, names: Names, k: float = 1.5, *, approximate: bool = False) -> dict[str, Fences]:
-    """The fences of each column, from its finite values."""
+def iqr_fences(quartiles: DataFrame, names: Names, k: float = 1.5) -> dict[str, Fences]:
+    """The fences of the named columns, from a table with one row of quartiles per ``column_name``."""
     found = {
-        row.column_name: Fences(row.q1, row.q3, row.q1 - k * row.iqr, row.q3 + k * row.iqr)
-        for row in quartiles_iqr(df, names, approximate=approximate).collect()
+        name: Fences(q1, median, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+        for name, q1, median, q3 in quartiles.select("column_name", "q1", "median", "q3").collect()
     }
     return {name: found.get(name, Fences()) for name in as_list(names)}
 
 
 def _outside(name: str, fences: Fences) -> Column:
-    return ((finite(name) < fences.lower) | (finite(name) > fences.upper)).eqNullSafe(True)
+    value = finite(name)
+    return ((value < fences.lower) | (value > fences.upper)).eqNullSafe(True)
 
 
-def flag_iqr_outliers(df: DataFrame, names: Names, k: float = 1.5) -> DataFrame:
-    """Add ``<column>_outlier`` for each column: true strictly outside the fences, false for a missing value."""
-    fences = iqr_fences(df, names, k)
-    return df.withColumns({f"{name}_outlier": _outside(name, fences[name]) for name in fences})
+def flag_iqr_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    """Add ``<column>_outlier`` for each column: true strictly outside its fences, false for a missing value."""
+    return df.withColumns({f"{name}_outlier": _outside(name, own) for name, own in fences.items()})
 
 
-def remove_iqr_outliers(df: DataFrame, names: Names, k: float = 1.5) -> DataFrame:
-    """Drop the rows with an outlier in any of the columns. Fences are set once, and missing values stay."""
-    return df.where(~any_of(_outside(name, fences) for name, fences in iqr_fences(df, names, k).items()))
+def remove_iqr_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    """Drop the rows with an outlier in any of the columns. Missing values stay."""
+    return df.where(~any_of(_outside(name, own) for name, own in fences.items()))
 
 
-def count_iqr_outliers(df: DataFrame, names: Names, k: float = 1.5, *, approximate: bool = False) -> DataFrame:
+def count_iqr_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Per column: ``n`` values, quartiles, fences, and exactly how many values lie beyond each fence."""
 
-    def summary(name: str, fences: Fences) -> list[object]:
+    def summary(name: str, own: Fences) -> list[object]:
         value = finite(name)
-        beyond = [F.count_if(value < fences.lower), F.count_if(value > fences.upper)]
-        return [name, F.count(value), *map(figure, astuple(fences)), *beyond]
+        limits = map(figure, (own.q1, own.q3, own.lower, own.upper))
+        return [name, F.count(value), *limits, F.count_if(value < own.lower), F.count_if(value > own.upper)]
 
-    rows = [summary(*entry) for entry in iqr_fences(df, names, k, approximate=approximate).items()]
+    rows = [summary(*entry) for entry in fences.items()]
     headings = ["column_name", "n", "q1", "q3", "lower_fence", "upper_fence", "low_outliers", "high_outliers"]
     return df.agg(stack_rows(headings, rows))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, as_list, column, columns, named, quote
+from tallystar.functions.names import Names, as_list, column, columns, named, quote, quoted, text_array
 from tallystar.functions.text import INTEGER, NUMBER, is_blank
 from tallystar.operators.columns import columns_of_type, select_columns
 from tallystar.operators.filters import filter_nulls
@@ -20,13 +20,13 @@ def side_by_side(first: DataFrame, *others: DataFrame, by: Names = "column_name"
     for other in others:
         stacked = stacked.unionByName(other, allowMissingColumns=True)
     figures = [name for name in stacked.columns if name not in as_list(by)]
-    return stacked.groupBy(*columns(by)).agg(*[F.max(column(name)).alias(name) for name in figures])
+    return stacked.groupBy(*columns(by)).agg(*[F.expr(f"max({name}) AS {name}") for name in quoted(figures)])
 
 
 def for_every_column(names: Names, *summaries: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Merge per-column summaries into one row per name. Where a name had none, its ``counts`` are 0."""
     one_row = summaries[0].sparkSession.range(1, numPartitions=1)
-    listed = one_row.select(F.explode(F.lit(as_list(names)).cast("array<string>")).alias("column_name"))
+    listed = one_row.select(F.explode(text_array(as_list(names))).alias("column_name"))
     return side_by_side(listed, *summaries).fillna(0, subset=list(counts))
 
 
@@ -37,9 +37,9 @@ def table_info(df: DataFrame) -> DataFrame:
     rows, position = F.col("row_count"), F.col("position")
     return counts.select("*", F.posexplode("filled").alias("position", "present")).select(
         *named(
-            column_name=F.lit(df.columns)[position],
+            column_name=text_array(df.columns)[position],
             position=position,
-            data_type=F.lit([data_type for _, data_type in df.dtypes])[position],
+            data_type=text_array(data_type for _, data_type in df.dtypes)[position],
             row_count=rows,
             present=F.col("present"),
             missing=rows - F.col("present"),
@@ -68,9 +68,8 @@ def distinct_values(df: DataFrame, names: Names, by: Names = ()) -> DataFrame:
     """The different values of each column as text, null included, per group."""
     # Adding zero turns -0.0 into 0.0, which would otherwise differ as text.
     floats = columns_of_type(df, "float", "double")
-    cells = {name: column(name) + 0 if name in floats else column(name) for name in as_list(names)}
-    texts = df.select(*columns(by), *[cell.cast("string").alias(name) for name, cell in cells.items()])
-    return melt(texts, by, names).distinct()
+    texts = [f"string({quote(name)}{' + 0' if name in floats else ''}) AS {quote(name)}" for name in as_list(names)]
+    return melt(df.selectExpr(*quoted(by), *texts), by, names).distinct()
 
 
 def count_distinct(df: DataFrame, names: Names, by: Names = ()) -> DataFrame:

@@ -4,12 +4,12 @@ Spark's exact ``percentile`` gathers all of a group's distinct values in one tas
 first, and the ranks of the distinct ones come from running totals that are spread over the cluster.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, as_list, columns, named
+from tallystar.functions.names import Names, as_list, columns, named, quote
 from tallystar.operators.reshape import melt_numbers
 from tallystar.operators.sequence import running_totals
 
@@ -18,12 +18,22 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 ACCURACY = 10_000
 
 
-def _interpolated(share: float) -> Column:
-    position = (F.col("weight_total") - 1) * share
-    below = F.max(F.when(F.col("weight_before") <= F.floor(position), F.col("value")))
-    above = F.max(F.when(F.col("weight_before") <= F.ceil(position), F.col("value")))
-    along = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - along) + above * along)
+def _value_at(rank: str) -> str:
+    """SQL for the value that has a rank, from 0, in its group. A negative rank gives null."""
+    return f"max(CASE WHEN weight_before <= {rank} THEN value END)"
+
+
+def _interpolated(size: str, share: float, value_at: Callable[[str], str] = _value_at) -> str:
+    position = f"({size} - 1) * {float(share)}D"
+    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+    along = f"max({position} % 1)"
+    return f"CASE WHEN {below} = {above} THEN {below} ELSE {below} * (1 - {along}) + {above} * {along} END"
+
+
+def _ranked(df: DataFrame, names: Names, by: Names) -> DataFrame:
+    groups = [*as_list(by), "column_name"]
+    tally = melt_numbers(df, by, names).groupBy(*columns(groups), "value").count()
+    return running_totals(tally, "count", "value", groups)
 
 
 def sketched(shares: Mapping[str, float]) -> dict[str, Column]:
@@ -40,11 +50,27 @@ def quantiles(
     Exact quantiles are interpolated linearly at position ``(n - 1) * share`` of the sorted values.
     Approximate ones come from a mergeable sketch in a single pass.
     """
-    values, groups = melt_numbers(df, by, names), [*as_list(by), "column_name"]
     if approximate:
-        return values.groupBy(*columns(groups)).agg(*named(**sketched(shares)))
-    ranked = running_totals(values.groupBy(*columns(groups), "value").count(), "count", "value", groups)
-    return ranked.groupBy(*columns(groups)).agg(*[_interpolated(share).alias(name) for name, share in shares.items()])
+        return melt_numbers(df, by, names).groupBy(*columns(by), "column_name").agg(*named(**sketched(shares)))
+    exact = [F.expr(f"{_interpolated('weight_total', share)} AS {quote(name)}") for name, share in shares.items()]
+    return _ranked(df, names, by).groupBy(*columns(by), "column_name").agg(*exact)
+
+
+def quartiles_after_filling(df: DataFrame, names: Names, filled: Names) -> DataFrame:
+    """The exact quartiles that the columns will have once the gaps in those to be ``filled`` hold their median.
+
+    This saves ranking a column a second time. The gaps join the sorted values in the middle, so a rank keeps its
+    value in the lower half, and in the upper half takes the value of a rank that many gaps further down.
+    """
+    gaps = F.when(F.col("column_name").isin(as_list(filled)), df.count() - F.col("weight_total")).otherwise(0)
+    ranked = _ranked(df, names, ()).withColumn("gaps", gaps)
+    median = _interpolated("weight_total", 0.5)
+
+    def filled_value_at(rank: str) -> str:
+        return f"least({_value_at(rank)}, greatest({_value_at(f'{rank} - gaps')}, {median}))"
+
+    q1, q3 = (_interpolated("weight_total + gaps", share, filled_value_at) for share in (0.25, 0.75))
+    return ranked.groupBy("column_name").agg(*named(q1=F.expr(q1), median=F.expr(median), q3=F.expr(q3)))
 
 
 def quartiles_iqr(df: DataFrame, names: Names, by: Names = (), *, approximate: bool = False) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import all_of, column, columns
-from tallystar.functions.text import parse_pair
+from tallystar.functions.names import all_of, column, columns, quoted
+from tallystar.functions.text import pair_pattern
 from tallystar.operators.filters import label_when
 
 HIGH_RISK, LOW_RISK = "high_risk", "low_risk"
@@ -17,17 +17,17 @@ def score_subscales(df: DataFrame, items: Sequence[str], scales: Mapping[int, st
 
     Missing and malformed cells, and those of other subscales, add nothing.
     """
-    answers = F.transform(F.array(*columns(items)).cast("array<string>"), parse_pair)
+    # Searching the whole row once per scale is several times faster than parsing each cell. A semicolon within
+    # a cell is masked first, so that only whole cells can match.
+    cells = ", ".join(["''", *[f"replace({item}, ';', '?')" for item in quoted(items)], "''"])
+    row = F.expr(f"replace(concat_ws(';', {cells}), ' ', '')")
 
     def total(subscale: int) -> Column:
-        return F.aggregate(
-            "_answers",
-            F.lit(0).cast("bigint"),
-            lambda so_far, answer: F.when(answer["subscale"] == subscale, so_far + answer["score"]).otherwise(so_far),
-        )
-
-    scored = df.withColumn("_answers", answers).withColumns({name: total(code) for code, name in scales.items()})
-    return scored.drop("_answers", *items)
+        scores = F.regexp_extract_all("_row", F.lit(f";{pair_pattern(subscale)}(?=;)")).cast("array<bigint>")
+        return F.aggregate(scores, F.lit(0).cast("bigint"), lambda so_far, score: so_far + score)
+
+    scored = df.withColumn("_row", row).withColumns({name: total(code) for code, name in scales.items()})
+    return scored.drop("_row", *items)
 
 
 def risk_screen(df: DataFrame, scales: Sequence[str], threshold: int = 30) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import ColumnOrName, Names, as_list, column, columns, quote, stack_rows
+from tallystar.functions.names import ColumnOrName, Names, column, columns, quoted, stack_rows
 from tallystar.functions.numbers import finite
 
 
@@ -22,13 +22,13 @@ def union_labelled(name: str, frames: Mapping[object, DataFrame]) -> DataFrame:
 
 def melt(df: DataFrame, ids: Names, values: Names, variable: str = "column_name", value: str = "value") -> DataFrame:
     """Wide to long: one row per input row and value column. Missing values are kept."""
-    return df.unpivot([quote(name) for name in as_list(ids)], [quote(name) for name in as_list(values)], variable, value)
+    return df.unpivot(quoted(ids), quoted(values), variable, value)
 
 
 def melt_numbers(df: DataFrame, ids: Names, values: Names) -> DataFrame:
     """Like ``melt`` for numeric columns of any type, but keeping only finite values, as doubles."""
-    cells = [(name, column(name).cast("double")) for name in as_list(values)]
-    return df.select(*columns(ids), stack_rows(["column_name", "value"], cells)).where(finite("value").isNotNull())
+    doubles = df.selectExpr(*quoted(ids), *[f"double({name}) AS {name}" for name in quoted(values)])
+    return melt(doubles, ids, values).where(finite("value").isNotNull())
 
 
 def pivot_values(df: DataFrame, index: Names, across: str, value: str, names: Mapping[object, str]) -> DataFrame:

@@ -4,12 +4,14 @@ A window puts a whole group in one task. These operators range-partition the tab
 instead, work inside each slice, and pass one summary value per slice across the borders.
 """
 
+from collections.abc import Mapping
 from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import ColumnOrName, ColumnsOrNames, Names, as_list, column, columns
+from tallystar.functions.names import ColumnsOrNames, Names, as_list, column, columns, quote, quoted
 from tallystar.scratch import checkpoint
 
 # Spark's row ids hold the partition above bit 33 and the place within the partition below it.
@@ -23,11 +25,22 @@ def _sorted_slices(df: DataFrame, order_by: ColumnsOrNames) -> DataFrame:
     """
     order = columns(order_by)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    pinned = checkpoint(ordered.withColumn("_row_id", F.monotonically_increasing_id()))
-    row_id = F.col("_row_id")
-    return pinned.withColumns(
-        {"_slice": F.shiftright(row_id, _PLACE_BITS).cast("int"), "_place": row_id.bitwiseAND(2**_PLACE_BITS - 1)}
-    ).drop("_row_id")
+    return checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _row_id")).selectExpr(
+        *quoted(df.columns), f"int(_row_id >> {_PLACE_BITS}) AS _slice", f"_row_id % {2**_PLACE_BITS} AS _place"
+    )
+
+
+def number_and_total(
+    df: DataFrame, order_by: ColumnsOrNames, name: str, start: int, totals: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Number all rows and, in the pass that sizes the slices, take the aggregates ``totals``; none without rows."""
+    rows = _sorted_slices(df, order_by)
+    summary = {row[0]: row for row in rows.rollup("_slice").agg(F.count("*"), *totals.values()).collect()}
+    overall = summary.pop(None, ())
+    sizes = [summary[index][1] if index in summary else 0 for index in range(max(summary, default=0))]
+    firsts = ", ".join(f"{first}L" for first in accumulate(sizes, initial=start))
+    numbered = rows.selectExpr(*quoted(df.columns), f"array({firsts})[_slice] + _place AS {quote(name)}")
+    return numbered, dict(zip(totals, overall[2:]))
 
 
 def number_rows(df: DataFrame, order_by: ColumnsOrNames, name: str, *, by: Names = (), start: int = 1) -> DataFrame:
@@ -35,42 +48,29 @@ def number_rows(df: DataFrame, order_by: ColumnsOrNames, name: str, *, by: Names
 
     ``order_by`` should tell all rows of a group apart: rows that tie share a slice.
     """
-    if as_list(by):
-        numbered = running_totals(df, F.lit(1), order_by, by)
-        return numbered.withColumn(name, F.col("weight_before") + start).drop("weight_before", "weight_total")
-    rows = _sorted_slices(df, order_by)
-    sizes = dict(rows.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")
-    return rows.withColumn(name, first_number + F.col("_place")).drop("_slice", "_place")
+    if not as_list(by):
+        return number_and_total(df, order_by, name, start, {})[0]
+    counted = running_totals(df.withColumn("_one", F.lit(1)), "_one", order_by, by)
+    return counted.selectExpr(*quoted(df.columns), f"weight_before + {start:d} AS {quote(name)}")
 
 
-def running_totals(df: DataFrame, weight: ColumnOrName, order_by: ColumnsOrNames, by: Names = ()) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``, that of all."""
-    weight, groups = column(weight), columns(by)
+def running_totals(df: DataFrame, weight: str, order_by: ColumnsOrNames, by: Names) -> DataFrame:
+    """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``, that of all its rows."""
+    group, weight = ", ".join(quoted(by)), quote(weight)
     # A run is the part of one group that lies in one slice. As a struct it also matches on null groups.
-    run = F.struct("_slice", *groups).alias("_run")
-    rows = _sorted_slices(df, [*groups, *columns(order_by)])
-
-    group = Window.partitionBy(*groups).orderBy("_slice")
-    run_weight = F.sum("_weight")
-    carried = (
-        rows.groupBy("_slice", *groups)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            run,
-            (run_weight.over(group) - F.col("_weight")).alias("_carried"),
-            run_weight.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-                "weight_total"
-            ),
-        )
+    run = f"struct(_slice, {group}) AS _run"
+    rows = _sorted_slices(df, [*as_list(by), *as_list(order_by)])
+    runs = rows.groupBy("_slice", *columns(by)).agg(F.expr(f"sum({weight}) AS _weight"))
+    carried = runs.selectExpr(
+        run,
+        f"sum(_weight) OVER (PARTITION BY {group} ORDER BY _slice) - _weight AS _carried",
+        f"sum(_weight) OVER (PARTITION BY {group}) AS weight_total",
     )
-    so_far = Window.partitionBy("_run").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = f"sum({weight}) OVER (PARTITION BY _run ORDER BY _place ROWS UNBOUNDED PRECEDING)"
     return (
-        rows.select("*", run)
+        rows.selectExpr("*", run)
         .join(carried, "_run")
-        .withColumn("weight_before", F.col("_carried") + F.sum(weight).over(so_far) - weight)
-        .drop("_run", "_slice", "_place", "_carried")
+        .selectExpr(*quoted(df.columns), f"_carried + {so_far} - {weight} AS weight_before", "weight_total")
     )
 
 

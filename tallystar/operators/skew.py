@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, all_of, as_list, column, columns
+from tallystar.functions.names import Names, as_list, column, columns, quote
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
@@ -74,8 +74,8 @@ def lookup_join(
         keys = [*keys, _SALT]
 
     theirs = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    pairs = [(column(key), F.col(other)) for key, other in theirs.items()]
-    condition = all_of(left.eqNullSafe(right) if null_safe else left == right for left, right in pairs)
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"{quote(key)} {equals} {other}" for key, other in theirs.items()))
     joined = df.join(lookup.withColumnsRenamed(theirs), condition if where is None else condition & where, how)
     return joined.drop(_SALT, *theirs.values())
 

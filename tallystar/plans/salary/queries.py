@@ -9,13 +9,14 @@ from tallystar.operators.correlation import correlation_matrix, pearson_test
 from tallystar.operators.features import held_out_rows, training_rows
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.histograms import histogram_auto
-from tallystar.operators.outliers import count_iqr_outliers, flag_iqr_outliers
+from tallystar.operators.outliers import count_iqr_outliers, flag_iqr_outliers, iqr_fences
 from tallystar.operators.profile import describe_categorical
+from tallystar.operators.quantiles import quartiles_iqr
 from tallystar.operators.regression import ols_fit, ols_predict, ols_summary, rmse_gap
 from tallystar.operators.residuals import ols_residual_diagnostics
 from tallystar.operators.trends import bootstrap_trend_line, trend_line
 from tallystar.plans.salary import study
-from tallystar.plans.salary.study import CODED, CONTINUOUS, SALARY, STAFF, YEARS
+from tallystar.plans.salary.study import CODED, CONTINUOUS, FENCED, SALARY, STAFF, YEARS
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def staff_categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
 def salary_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's filled salary, and whether it or their years worked lie outside the quartile fences."""
     records = STAFF.read(spark, folder).withColumn("was_missing", finite(SALARY).isNull())
-    flagged = flag_iqr_outliers(study.fill_salaries(records), [SALARY, YEARS])
+    flagged = flag_iqr_outliers(*study.fill_and_fence(records))
     by_salary, by_years = F.col(f"{SALARY}_outlier"), F.col(f"{YEARS}_outlier")
     return flagged.select(
         "person_id",
@@ -48,7 +49,8 @@ def salary_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_salary_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Fences from approximate quartiles and the exact counts beyond them: two scans and no sort."""
-    return count_iqr_outliers(STAFF.read(spark, folder), [SALARY, YEARS], approximate=True)
+    records = STAFF.read(spark, folder)
+    return count_iqr_outliers(records, iqr_fences(quartiles_iqr(records, FENCED, approximate=True), FENCED))
 
 
 def salary_auto_histograms(spark: SparkSession, folder: str) -> DataFrame:

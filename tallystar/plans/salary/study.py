@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.names import named
 from tallystar.functions.numbers import figure
-from tallystar.operators.cleaning import impute_median, non_finite_to_null
+from tallystar.operators.cleaning import fill_missing, impute_median, non_finite_to_null
 from tallystar.operators.features import train_test_split, training_rows
 from tallystar.operators.filters import filter_nulls
-from tallystar.operators.outliers import remove_iqr_outliers
+from tallystar.operators.outliers import Fences, iqr_fences, remove_iqr_outliers
 from tallystar.operators.profile import null_counts
+from tallystar.operators.quantiles import quartiles_after_filling
 from tallystar.operators.regression import ols_fit, ols_predict, rmse_gap
 from tallystar.plans.reporting import log_summary
 from tallystar.session import in_parallel
@@ -42,6 +43,7 @@ STAFF = Source(
 )
 
 SALARY, YEARS = "salary", "yearsworked"
+FENCED = [SALARY, YEARS]
 CONTINUOUS = [SALARY, "exprior", YEARS, "yearsrank", "market", "yearsabs"]
 CODED = ["degree", "otherqual", "job_position", "male", "work_field"]
 TEST_SIZE, SPLIT_SEED = 0.3, 101
@@ -54,9 +56,15 @@ def fill_salaries(raw: DataFrame) -> DataFrame:
     return impute_median(non_finite_to_null(raw), SALARY)
 
 
+def fill_and_fence(raw: DataFrame) -> tuple[DataFrame, dict[str, Fences]]:
+    """The records as ``fill_salaries`` leaves them, and their fences for salary and years worked."""
+    fences = iqr_fences(quartiles_after_filling(raw, FENCED, filled=SALARY), FENCED)
+    return fill_missing(non_finite_to_null(raw), {SALARY: fences[SALARY].median}), fences
+
+
 def without_outliers(raw: DataFrame) -> DataFrame:
     """The filled records whose salary and years worked both lie within the quartile fences."""
-    return remove_iqr_outliers(fill_salaries(raw), [SALARY, YEARS])
+    return remove_iqr_outliers(*fill_and_fence(raw))
 
 
 def split_records(cleaned: DataFrame) -> DataFrame:

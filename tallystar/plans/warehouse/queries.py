@@ -35,8 +35,8 @@ from tallystar.sources.tables import RevisedTable
 _LOAD_LOG = {"load_date": "date", "table_name": "string", "inserted": "bigint", "closed": "bigint"}
 
 
-def _new_warehouse(spark: SparkSession, checked: bool = False) -> Warehouse:
-    return Warehouse.in_folder(spark, scratch_folder(spark, "warehouse"), checked=checked)
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.in_folder(spark, scratch_folder(spark, "warehouse"))
 
 
 def _extracts(spark: SparkSession, folder: str, source: Source) -> list[tuple[Shop, date]]:
@@ -66,10 +66,17 @@ def warehouse_incremental_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_database_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the star in the session's database up to date with the extracts, and return its control totals."""
+    """Load the star into the session's database, first the backlog and then the newest extract on top of it.
+
+    Returns the control totals of the database's tables.
+    """
+    shop = Shop.open(spark, folder)
     with configured_database(spark) as database:
         warehouse = Warehouse(spark, database.table)
-        loads.catch_up(warehouse, Shop.open(spark, folder))
+        schema.create_star_schema(warehouse)
+        for day in shop.extract_dates(*DATED_SOURCES)[-2:-1]:
+            loads.load_everything(warehouse, shop.delivered_by(day))
+        loads.load_everything(warehouse, shop)
         return materialize(schema.control_totals(warehouse))
 
 
@@ -93,11 +100,13 @@ def load_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_same_day_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The address history when a customer's last row in an extract corrects the first, checked at every merge."""
-    warehouse = _new_warehouse(spark, checked=True)
+    """The address history when a customer's last row in an extract corrects the first. Its keys are checked."""
+    warehouse = _new_warehouse(spark)
     for extract, day in _extracts(spark, folder, CUSTOMERS):
         loads.load_corrected_addresses(warehouse, extract, day)
-    return warehouse[schema.CUSTOMER_HISTORY].read()
+    history = warehouse[schema.CUSTOMER_HISTORY].read()
+    warehouse.require_valid(schema.CUSTOMER_HISTORY, history)
+    return history
 
 
 def load_dim_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,6 +177,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[TableSpec], Table], *, checked: bool = False):
         self.spark, self._open_table, self.checked = spark, open_table, checked
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str, *, checked: bool = False) -> "Warehouse":
@@ -184,7 +185,9 @@ class Warehouse:
         return cls(spark, partial(ParquetTable, spark, root), checked=checked)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return self._open_table(spec)
+        if spec.name not in self._tables:
+            self._tables[spec.name] = self._open_table(spec)
+        return self._tables[spec.name]
 
     def violations(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """One row per constraint of the table, with the number of ``violations`` if it held ``rows``."""

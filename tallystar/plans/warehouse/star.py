@@ -12,7 +12,7 @@ from tallystar.operators.filters import filter_nulls
 from tallystar.operators.joins import lookup_keys, translate_left, valid_on
 from tallystar.plans.warehouse import schema
 from tallystar.plans.warehouse.calendar import build_calendar, in_calendar
-from tallystar.plans.warehouse.loads import TRACKED_ADDRESS
+from tallystar.plans.warehouse.loads import TRACKED_ADDRESS, address_snapshots
 from tallystar.plans.warehouse.schema import Warehouse
 from tallystar.plans.warehouse.shop import (
     CUSTOMERS,
@@ -168,12 +168,6 @@ def order_headers(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", *DELIVERY_ORDER, "customer_id", sale_date)
 
 
-def address_snapshots(customers: DataFrame) -> DataFrame:
-    """Each customer's first address in each extract, with the extract's day as ``start_date``."""
-    firsts = first_per_key(customers, ["customer_id", "extract_date"], "line_no")
-    return firsts.select(*schema.CUSTOMER_ADDRESS, F.col("extract_date").alias("start_date"))
-
-
 def _members(raw: DataFrame, key: str, since: str, *attributes: str) -> DataFrame:
     """One row per id: the day it was first delivered and the attributes it had then.
 

@@ -15,7 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.scratch import runs_in_one_process, scratch_folder
-from tallystar.sources.tables import Table, TableSpec
+from tallystar.sources.tables import Maxima, Table, TableSpec
 
 URL_SETTING = "spark.tallystar.jdbc.url"
 _STAGING_ATTEMPTS = 3
@@ -113,7 +113,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     if not (runs_in_one_process(spark) and folder.startswith("file:")):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     path = folder.removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
+    for name, value in {"derby.stream.error.file": f"{path}.log", "derby.storage.pageCacheSize": "16000"}.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     Database(spark, f"jdbc:derby:{path};create=true").execute()
     try:
         yield Database(spark, f"jdbc:derby:{path}")
@@ -159,11 +160,11 @@ class DatabaseTable(Table):
             options |= {"partitionColumn": key, "lowerBound": low, "upperBound": high + 1, "numPartitions": ranges}
         return self.spec.conform(self.spark.read.format("jdbc").options(**options).load())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         with self._staged(rows) as staging:
             self._database.execute(self._insert_from(staging))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Update, then insert, in one transaction: a version is closed just as its successor opens."""
         keys = self.spec.key
         same_key = " AND ".join(f"s.{_quoted(key)} = {self._name}.{_quoted(key)}" for key in keys)

@@ -9,18 +9,23 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, columns, quote
+from tallystar.functions.names import Names, column, quote, quoted
 from tallystar.operators.dimensions import upserted
 from tallystar.operators.ordering import dedup_keep_first
 from tallystar.operators.reshape import union_labelled
 from tallystar.sources.files import Files
 from tallystar.sources.literals import Schema, ddl, inline_table
 
+# The largest values that some key or date columns will hold after a write. A writer that knows them saves the
+# next load a scan.
+Maxima = Mapping[str, int | date]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -68,31 +73,32 @@ class Table(ABC):
         """The committed rows."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Add rows in one commit."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Replace the rows with the same primary key and add the others, in one commit."""
 
-    def highest(self, *names: str) -> tuple:
-        """The largest stored value of each column; ``None`` in an empty table."""
-        return tuple(self.read().agg(*map(F.max, columns(names))).first())
+    def highest(self, name: str) -> int | date | None:
+        """The largest stored value of a key or date column; ``None`` in an empty table."""
+        return self.read().agg(F.max(column(name))).first()[0]
 
 
 def scan_table(table: Table, names: Names, where: Column | None = None) -> DataFrame:
     """Read some columns of a table. Both they and the filter are pushed down to the files or the database."""
     rows = table.read()
-    return (rows if where is None else rows.where(where)).select(*columns(names))
+    return (rows if where is None else rows.where(where)).selectExpr(*quoted(names))
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: the folders that hold its rows, oldest first, and the last batch written to it."""
+    """A table's state: the folders that hold its rows, oldest first, the last batch written, and known maxima."""
 
     version: int = 0
     folders: Sequence[str] = ()
     batch: str | None = None
+    highest: Mapping[str, str] = field(default_factory=dict)
 
 
 class ParquetTable(Table):
@@ -105,57 +111,74 @@ class ParquetTable(Table):
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batch: str | None = None):
         super().__init__(spark, spec)
         self.path, self.batch = f"{root}/{spec.name}", batch
-        self._files = Files(spark, self.path)
+        self._files, self._seen = Files(spark, self.path), Commit()
 
     def last_commit(self) -> Commit:
         """The state that readers see now."""
-        names = self._files.names_in(f"{self.path}/_commits")
-        return Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{names[-1]}"))) if names else Commit()
+        seen = self._seen
+        # Versions have no gaps, so a few growing strides find the last without listing a long history.
+        version, stride = seen.version, 1
+        while stride:
+            if self._files.exists(self._commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > seen.version:
+            self._seen = seen = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+        return seen
 
     def holds_batch(self) -> bool:
         """Whether the batch that the table was opened for has been written before."""
         return self.batch is not None and self.batch == self.last_commit().batch
 
     def create(self) -> None:
-        if (last := self.last_commit()).version == 0:
-            self._commit(last, [], None)
+        if self.last_commit().version == 0:
+            self._commit(Commit(version=1))
 
     def drop(self) -> None:
-        if (last := self.last_commit()).version > 0:
-            self._commit(last, [], None)
+        if version := self.last_commit().version:
+            self._commit(Commit(version + 1))
 
     def read(self) -> DataFrame:
         return self._read(self.last_commit().folders)
 
-    def highest(self, *names: str) -> tuple:
-        return super().highest(*names) if self.last_commit().folders else (None,) * len(names)
+    def highest(self, name: str) -> int | date | None:
+        last = self.last_commit()
+        if name in last.highest:
+            return (date.fromisoformat if self.spec.schema[name] == "date" else int)(last.highest[name])
+        return super().highest(name) if last.folders else None
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, keep_stored=True)
+    def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
+        self._write(rows, highest, keep_stored=True)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Make ``rows`` the whole table in one commit. They may be computed from the table itself."""
-        self._write(rows, keep_stored=False)
+        self._write(rows, highest, keep_stored=False)
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.replace(upserted(self.read(), rows, self.spec.key))
+    def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
+        self.replace(upserted(self.read(), rows, self.spec.key), highest)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return inline_table(self.spark, [], self.spec.schema)
         return self.spark.read.schema(ddl(self.spec.schema)).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, keep_stored: bool) -> None:
+    def _write(self, rows: DataFrame, highest: Maxima | None, keep_stored: bool) -> None:
         if self.holds_batch():
             return
         last = self.last_commit()
         folder = f"v{last.version + 1}-{uuid4().hex}"
         self.spec.conform(rows).write.parquet(f"{self.path}/{folder}")
-        self._commit(last, [*last.folders, folder] if keep_stored else [folder], self.batch or last.batch)
+        folders = [*last.folders, folder] if keep_stored else [folder]
+        maxima = {name: str(value) for name, value in (highest or {}).items()}
+        self._commit(Commit(last.version + 1, folders, self.batch or last.batch, maxima))
+
+    def _commit(self, commit: Commit) -> None:
+        self._files.write_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self._seen = commit
 
-    def _commit(self, last: Commit, folders: Sequence[str], batch: str | None) -> None:
-        commit = Commit(last.version + 1, folders, batch)
-        self._files.write_text(f"{self.path}/_commits/{commit.version:010d}.json", json.dumps(asdict(commit)))
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
 
 
 class RevisedTable(ParquetTable):
@@ -173,8 +196,8 @@ class RevisedTable(ParquetTable):
         revisions = union_labelled("_age", {age: self._read([folder]) for age, folder in enumerate(reversed(folders))})
         return dedup_keep_first(revisions, self.spec.key, "_age").drop("_age")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         if len(self.last_commit().folders) < self.MAX_REVISIONS:
-            self.append(rows)
+            self.append(rows, highest)
         else:
-            super().upsert(rows)
+            super().upsert(rows, highest)

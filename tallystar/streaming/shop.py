@@ -17,7 +17,7 @@ from tallystar.operators.filters import filter_nulls
 from tallystar.operators.joins import semi_join
 from tallystar.operators.skew import lookup_join
 from tallystar.plans.warehouse.calendar import in_calendar
-from tallystar.plans.warehouse.loads import merge_addresses
+from tallystar.plans.warehouse.loads import address_snapshots, merge_addresses
 from tallystar.plans.warehouse.reports import money_or_zero
 from tallystar.plans.warehouse.schema import CUSTOMER_HISTORY, MONEY_TOTAL, ORDER_ATTRIBUTES, Warehouse
 from tallystar.plans.warehouse.shop import (
@@ -31,7 +31,7 @@ from tallystar.plans.warehouse.shop import (
     SELLERS,
     Shop,
 )
-from tallystar.plans.warehouse.star import address_snapshots, order_headers, payment
+from tallystar.plans.warehouse.star import order_headers, payment
 from tallystar.scratch import checkpoint
 from tallystar.sources.tables import TableSpec
 from tallystar.streaming.feed import Feed, Store
