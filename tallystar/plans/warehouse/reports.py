@@ -224,14 +224,12 @@ def approx_orders_by_state(star: Star) -> DataFrame:
     Only fixed-size sketches are shuffled, never the ids, and the total is the union of the states' sketches.
     """
     ids = {"approx_orders": "order_key", "approx_customers": "customer_id"}
-    states = (
-        star.sales("seller_state", "customer_id")
-        .groupBy("seller_state")
-        .agg(F.count("*").alias("items"), *[F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in ids.items()])
-    )
-    each = states.select(
-        F.lit(False).alias("is_total"), "seller_state", "items", *[F.hll_sketch_estimate(name).alias(name) for name in ids]
-    )
+    # The ids are hashed first because the sketch would skip an empty text.
+    sketches = [F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(name) for name, key in ids.items()]
+    sales = star.sales("seller_state", "customer_id")
+    states = sales.groupBy("seller_state").agg(F.count("*").alias("items"), *sketches)
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in ids]
+    each = states.select(F.lit(False).alias("is_total"), "seller_state", "items", *estimates)
     total = states.agg(
         *named(is_total=F.lit(True), items=_tally("items")),
         *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in ids],
