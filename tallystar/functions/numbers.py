@@ -19,7 +19,7 @@ def finite(value: ColumnOrName) -> Column:
     """The value, or null where it is NaN or infinite."""
     value = column(value)
     # Spark sorts NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def cut(value: ColumnOrName, edges: Sequence[float]) -> Column:

@@ -15,8 +15,8 @@ from tallystar.functions.numbers import figure, percent_difference
 from tallystar.operators.correlation import complete_pairs, pair_moments
 from tallystar.operators.filters import filter_nulls
 
-# A share of a variance below this is rounding error.
-NEGLIGIBLE = 1e-13
+# A share of a variance below this is rounding error. It grows with a column's mean, counted in deviations.
+NEGLIGIBLE = 1e-14
 # Predictors count as collinear when their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-11
 
@@ -57,10 +57,17 @@ def ols_fit(df: DataFrame, y: str, x: Names) -> LinearFit:
     weights = _solve(matrix[:-1, :-1], matrix[:-1, -1])
     if weights is None:
         return LinearFit(n, None, dict.fromkeys(predictors), None)
-    r_squared = min(1.0, float(weights @ matrix[:-1, -1] / matrix[-1, -1])) if matrix[-1, -1] > 0 else None
+    r_squared = _r_squared(weights, means, matrix) if matrix[-1, -1] > 0 else None
     return LinearFit(n, float(means[-1] - weights @ means[:-1]), dict(zip(predictors, weights.tolist())), r_squared)
 
 
+def _r_squared(weights: np.ndarray, means: list[float], covariance: np.ndarray) -> float:
+    """The explained share of the last column's variance; exactly 1 where only rounding error is left."""
+    explained = float(weights @ covariance[:-1, -1] / covariance[-1, -1])
+    noise = NEGLIGIBLE * (1 + np.sum(np.abs(means) / np.sqrt(np.diag(covariance))))
+    return 1.0 if explained > 1 - noise else explained
+
+
 def _solve(covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray | None:
     """Solve the centred normal equations in standard units, so that the predictors' own units do not matter."""
     spread = np.sqrt(np.diag(covariance))
@@ -98,8 +105,10 @@ def simple_line(df: DataFrame, y: str, x: str, confidence: float) -> DataFrame:
     """One row with a simple regression's ``pair_moments``, slope, residual variance and critical t."""
     slope, syy, dof = F.try_divide("sxy", "sxx"), F.col("syy"), F.col("n") - 2
     unexplained = syy - slope * F.col("sxy")
-    sse = F.when(unexplained < NEGLIGIBLE * syy, 0.0).otherwise(unexplained)
-    line = named(slope=slope, sse=sse, variance=F.try_divide(sse, dof), critical=student_critical_value(confidence, dof))
+    offsets = [F.abs(f"mean_{axis}") * F.sqrt(F.try_divide("n", f"s{axis}{axis}")) for axis in "xy"]
+    sse = F.when(unexplained < NEGLIGIBLE * sum(offsets, F.lit(1)) * syy, 0.0).otherwise(unexplained)
+    critical = student_critical_value(confidence, dof)
+    line = named(slope=slope, sse=sse, variance=F.try_divide(sse, dof), critical=critical)
     return pair_moments(complete_pairs(df, x, y)).select("*", *line)
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,15 @@ from tallystar.plans.recruits import queries as recruits
 from tallystar.plans.salary import queries as salary
 from tallystar.plans.warehouse import queries as warehouse
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (warehouse, credit, salary, access, recruits, indicators, exports)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(warehouse, credit, salary, access, recruits, indicators, exports)

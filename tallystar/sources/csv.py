@@ -50,8 +50,10 @@ def scan_csv(
     known = {header.lower(): name for header, name in {**{name: name for name in schema}, **(aliases or {})}.items()}
     names = {header: known.get(header.lower(), header) for header in reader.csv(path).columns}
     types = {header: schema.get(name, "string") for header, name in names.items()}
-    # Not enforcing the schema makes Spark compare each file's header with it.
-    rows = reader.csv(path, schema=ddl(types), enforceSchema=False)
+    # Not enforcing the schema makes Spark compare each file's header with it. That cannot work where Spark had
+    # to invent names for blank headings.
+    has_blanks = any(header == f"_c{place}" for place, header in enumerate(names))
+    rows = reader.csv(path, schema=ddl(types), enforceSchema=has_blanks)
     return _with_position(rows.toDF(*names.values()), position)
 
 
