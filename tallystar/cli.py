@@ -26,14 +26,13 @@ from tallystar.streaming import applications, interviews
 from tallystar.streaming import shop as shop_streams
 from tallystar.streaming.feed import Feed
 
-# Each table's part of the scheduled load of one day.
-_TABLE_LOADS = {
-    "dim_customer": lambda warehouse, shop, day: loads.load_dim_customer(warehouse, shop.delivered_on(day), day),
-    "dim_products": lambda warehouse, shop, day: loads.load_dim_products(warehouse, shop.delivered_by(day)),
-    "dim_sellers": lambda warehouse, shop, day: loads.load_dim_sellers(warehouse, shop.delivered_by(day)),
-    "dim_orders": lambda warehouse, shop, day: loads.load_dim_orders(warehouse, shop.delivered_by(day)),
-    "fact_order_items": lambda warehouse, shop, day: loads.load_fact_order_items(warehouse, shop.delivered_by(day)),
-    "fact_reviews": lambda warehouse, shop, day: loads.load_fact_reviews(warehouse, shop.delivered_by(day)),
+# The loads that need no date. The customer dimension does, to start its versions.
+_INSERT_ONLY_LOADS = {
+    "dim_products": loads.load_dim_products,
+    "dim_sellers": loads.load_dim_sellers,
+    "dim_orders": loads.load_dim_orders,
+    "fact_order_items": loads.load_fact_order_items,
+    "fact_reviews": loads.load_fact_reviews,
 }
 _REPORTS = {
     "revenue_by_city": lambda star, _: reports.revenue_by_city(star),
@@ -92,8 +91,19 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the scheduled load of one day, for all tables or for one."""
-    load = _TABLE_LOADS[args.table] if args.table else loads.load_extract
-    load(_warehouse(spark, args.warehouse, args.checked), Shop.open(spark, args.source, args.date), args.date)
+    warehouse, shop = _warehouse(spark, args.warehouse, args.checked), Shop.open(spark, args.source, args.date)
+    if args.table is None:
+        loads.load_extract(warehouse, shop, args.date)
+    elif args.table in _INSERT_ONLY_LOADS:
+        _INSERT_ONLY_LOADS[args.table](warehouse, shop.delivered_on(args.date))
+    else:
+        loads.load_dim_customer(warehouse, shop.delivered_on(args.date), args.date)
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load whatever the star lacks of all extracts up to a day, in one batch."""
+    shop = Shop.open(spark, args.source, args.date).delivered_by(args.date)
+    loads.load_everything(_warehouse(spark, args.warehouse, args.checked), shop)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -140,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         "--end": {"type": date.fromisoformat, "default": LAST_DAY, "help": "last day of the calendar"},
         "--holidays": {"help": "CSV file with a column 'holiday', in place of the national holidays"},
         "--replace": {"action": "store_true", "help": "discard the rows of existing tables"},
-        "--table": {"choices": _TABLE_LOADS, "help": "load only this table"},
+        "--table": {"choices": ["dim_customer", *_INSERT_ONLY_LOADS], "help": "load only this table"},
         "--checked": {"action": "store_true", "help": "check each table's constraints before publishing to it"},
         "--model": {"required": True, "help": "folder of the approval model"},
         "--outlines": {"required": True, "help": "GeoJSON file"},
@@ -163,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "create", _create, "--warehouse", "--start", "--end", "--holidays", "--replace")
     add(commands, "rebuild", _rebuild, "--source", "--warehouse", "--date")
     add(commands, "load", _load, "--source", "--warehouse", "--date", "--table", "--checked")
+    add(commands, "catch-up", _catch_up, "--source", "--warehouse", "--date", "--checked")
     add(commands, "check", _check, "--warehouse", "--output")
     add(commands, "report", _report, "report", "--warehouse", "--date", "--output")
     add(commands, "train", _train, "--source", "--model")

@@ -59,22 +59,26 @@ class LogisticModel:
         return c * F.coalesce(F.sum(loss), F.lit(0.0)) + sum(weight * weight for weight in self.weights) / 2
 
 
-def _count_complete(train: DataFrame) -> int:
-    """The number of training rows, none of which may lack a feature."""
-    n, gappy = train.agg(F.count("*"), F.count_if(F.exists("features", lambda value: finite(value).isNull()))).first()
-    if gappy:
-        raise ConstraintError(f"{gappy} of {n} training rows have a missing or non-finite feature")
-    return n
-
-
-def _fit(train: DataFrame, positive: Column, n: int, c: float, stopping: Stopping) -> LogisticModel:
+def _examples(train: DataFrame, positive: Column) -> tuple[DataFrame, int]:
+    """The training rows as MLlib takes them, computed once, and their number. None may lack a feature."""
+    is_complete = F.array_size(F.array_compact("features")) == F.array_size("features")
+    is_finite = F.isnotnull(finite(F.array_min("features"))) & F.isnotnull(finite(F.array_max("features")))
+    vector = F.when(is_complete & is_finite, array_to_vector("features"))
+    examples = checkpoint(train.select(*named(label=positive.cast("double"), features=vector)))
+    n, complete = examples.agg(F.count("*"), F.count("features")).first()
+    if complete < n:
+        raise ConstraintError(f"{n - complete} of {n} training rows have a missing or non-finite feature")
+    return examples, n
+
+
+def _fit(examples: DataFrame, n: int, stopping: Stopping, c: float = 1.0) -> LogisticModel:
     if n == 0:
         return LogisticModel([], 0.0, 0, 0)
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
     solver = LogisticRegression(
         family="binomial", regParam=1 / (c * n), standardization=False, tol=stopping.tol, maxIter=stopping.max_iter
     )
-    fitted = solver.fit(train.select(*named(label=positive.cast("double"), features=array_to_vector("features"))))
+    fitted = solver.fit(examples)
     return LogisticModel(fitted.coefficients.toArray().tolist(), fitted.intercept, n, fitted.summary.totalIterations)
 
 
@@ -82,7 +86,7 @@ def logistic_fit(
     train: DataFrame, positive: Column, c: float = 1.0, stopping: Stopping = TO_CONVERGENCE
 ) -> LogisticModel:
     """Fit with an L2 penalty on the weights, but not the intercept. A larger ``c`` means a weaker penalty."""
-    return _fit(train, positive, _count_complete(train), c, stopping)
+    return _fit(*_examples(train, positive), stopping, c)
 
 
 def logistic_predict(df: DataFrame, model: LogisticModel, yes: object, no: object) -> DataFrame:
@@ -124,13 +128,11 @@ class GridSearch:
     model: LogisticModel
 
 
-def _fit_rising_limits(
-    train: DataFrame, positive: Column, n: int, settings: Sequence[Stopping]
-) -> dict[Stopping, LogisticModel]:
+def _fit_rising_limits(examples: DataFrame, n: int, settings: Sequence[Stopping]) -> dict[Stopping, LogisticModel]:
     """Fit settings of one tolerance. A fit that stopped short of its limit is also the fit for every higher limit."""
     models, converged = {}, None
     for setting in sorted(settings, key=lambda setting: setting.max_iter):
-        models[setting] = converged or _fit(train, positive, n, 1.0, setting)
+        models[setting] = converged or _fit(examples, n, setting)
         if models[setting].iterations < setting.max_iter:
             converged = models[setting]
     return models
@@ -141,9 +143,8 @@ def _held_out_accuracy(
 ) -> Sequence[float | None]:
     """Each setting's accuracy on one fold, with everything learnt from the other folds."""
     held_out = F.col("fold") == fold
-    prepared = checkpoint(Preparation.fit(dealt.where(~held_out), features).transform(dealt))
-    train = prepared.where(~held_out)
-    fit = partial(_fit_rising_limits, train, positive, _count_complete(train))
+    prepared = Preparation.fit(dealt.where(~held_out), features).transform(dealt)
+    fit = partial(_fit_rising_limits, *_examples(prepared.where(~held_out), positive))
     by_tolerance = [[setting for setting in grid if setting.tol == tol] for tol in {setting.tol for setting in grid}]
     fits = in_parallel(dealt.sparkSession, [partial(fit, settings) for settings in by_tolerance])
     models = {setting: model for fitted in fits for setting, model in fitted.items()}

@@ -46,22 +46,6 @@ def log_finite(df: DataFrame, name: str) -> DataFrame:
     return df.where(finite(name) > 0).withColumn(name, F.log(column(name)))
 
 
-def column_means(df: DataFrame, names: Names) -> dict[str, float | None]:
-    """Each column's mean; ``None`` where it has no values."""
-    means = [F.avg(value.cast("double")) for value in columns(names)]
-    return dict(zip(as_list(names), df.agg(*means).first())) if means else {}
-
-
-def column_medians(df: DataFrame, names: Names) -> dict[str, float | None]:
-    """Each column's exact, interpolated median; ``None`` where it has no values."""
-    return dict.fromkeys(as_list(names)) | dict(quantiles(df, names, _MEDIAN).collect())
-
-
-def column_modes(df: DataFrame, names: Names) -> dict[str, object]:
-    """Each column's most frequent value, the lowest on a tie; ``None`` where it has no values."""
-    return dict(describe_categorical(df, names).select("column_name", "top_value").collect()) if as_list(names) else {}
-
-
 def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     """Fill each column's nulls. Unlike with ``fillna``, a fractional fill widens an integer column."""
     return df.withColumns({name: F.coalesce(column(name), F.lit(fill)) for name, fill in fills.items()})
@@ -69,17 +53,19 @@ def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 
 def impute_mean(df: DataFrame, names: Names) -> DataFrame:
     """Fill each column with its own mean. The columns become doubles."""
-    return fill_missing(df, {name: figure(mean) for name, mean in column_means(df, names).items()})
+    means = df.agg(*[F.avg(value.cast("double")) for value in columns(names)]).first()
+    return fill_missing(df, dict(zip(as_list(names), map(figure, means))))
 
 
 def impute_median(df: DataFrame, names: Names) -> DataFrame:
-    """Fill each column with its own median. The columns become doubles."""
-    return fill_missing(df, {name: figure(median) for name, median in column_medians(df, names).items()})
+    """Fill each column with its own exact median. The columns become doubles."""
+    medians = dict(quantiles(df, names, _MEDIAN).collect())
+    return fill_missing(df, {name: figure(medians.get(name)) for name in as_list(names)})
 
 
 def impute_mode(df: DataFrame, names: Names) -> DataFrame:
-    """Fill each column with its own most frequent value."""
-    return fill_missing(df, column_modes(df, names))
+    """Fill columns of one type, each with its own most frequent value; the lowest on a tie."""
+    return fill_missing(df, dict(describe_categorical(df, names).select("column_name", "top_value").collect()))
 
 
 def impute_group_median(df: DataFrame, name: str, by: Names, learn_from: DataFrame | None = None) -> DataFrame:

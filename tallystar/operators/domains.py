@@ -1,12 +1,14 @@
 """Validating coded answers against a code book. A missing answer breaks no rule."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, columns, named, quote, text_array
+from tallystar.functions.names import Names, columns, named, quote, quoted
 
 
 @dataclass(frozen=True)
@@ -21,26 +23,31 @@ class Codes:
 CodeBook = Mapping[str, Codes]
 
 
-def _broken_rules(code_book: CodeBook) -> str:
-    """A SQL argument list with the rule that each column's value breaks: ``range``, ``zero`` or null."""
-
-    def broken_rule(answer: str, codes: Codes) -> str:
-        zero = "" if codes.allow_zero else f"WHEN {answer} = 0 THEN 'zero'"
-        return f"CASE WHEN {answer} < {codes.low:d} OR {answer} > {codes.high:d} THEN 'range' {zero} END"
-
-    return ", ".join(broken_rule(quote(name), codes) for name, codes in code_book.items())
-
-
 def is_valid(code_book: CodeBook) -> Column:
-    """Whether a row breaks no rule."""
-    return F.expr(f"coalesce({_broken_rules(code_book)}) IS NULL")
+    """Whether a row breaks no rule.
+
+    Columns that share their codes are tested together, by their least and greatest value. For a wide table that
+    keeps the generated code short enough for the JVM to compile it.
+    """
+    broken = [f"{quote(name)} = 0" for name, codes in code_book.items() if not codes.allow_zero]
+    for extreme, outside, limit in (("least", "<", attrgetter("low")), ("greatest", ">", attrgetter("high"))):
+        for shared in sorted(set(map(limit, code_book.values()))):
+            answers = ", ".join(quote(name) for name, codes in code_book.items() if limit(codes) == shared)
+            broken.append(f"{extreme}({shared:d}, {answers}) {outside} {shared:d}")
+    return F.expr(f"({' OR '.join(broken)}) IS NOT TRUE")
 
 
 def breaches(code_book: CodeBook) -> Column:
     """A row's invalid answers as an array of ``struct<column_name, value, rule>``."""
-    values, rules = F.array(*columns(list(code_book))), F.expr(f"array({_broken_rules(code_book)})")
-    answers = F.arrays_zip(*named(column_name=text_array(code_book), value=values, rule=rules))
-    return F.filter(answers, lambda answer: answer["rule"].isNotNull())
+    entries = json.dumps([{"name": name, **asdict(codes)} for name, codes in code_book.items()])
+    rules = F.from_json(F.lit(entries), "array<struct<name: string, low: bigint, high: bigint, allow_zero: boolean>>")
+
+    def breach(value: Column, codes: Column) -> Column:
+        outside, zero = ~value.between(codes["low"], codes["high"]), (value == 0) & ~codes["allow_zero"]
+        rule = F.when(outside, "range").otherwise("zero")
+        return F.when(outside | zero, F.struct(*named(column_name=codes["name"], value=value, rule=rule)))
+
+    return F.array_compact(F.zip_with(F.array(*quoted(list(code_book))), rules, breach))
 
 
 def validate_domains(df: DataFrame, code_book: CodeBook, ids: Names) -> DataFrame:

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import column, columns, text_array
+from tallystar.functions.names import column, columns, quoted, text_array
 from tallystar.functions.numbers import seeded_fraction
-from tallystar.operators.cleaning import column_means, column_modes, fill_missing
+from tallystar.operators.cleaning import fill_missing
 from tallystar.operators.columns import columns_of_type
 from tallystar.operators.filters import filter_nulls, label_when
 from tallystar.operators.ordering import top_k
-from tallystar.operators.profile import distinct_values
+from tallystar.operators.profile import distinct_values, value_counts
 from tallystar.operators.sequence import number_rows
 from tallystar.operators.skew import lookup_join
 from tallystar.scratch import materialize
@@ -24,8 +24,6 @@ from tallystar.sources.files import Files
 # A column with up to this many labels is encoded by an expression, a longer one by a join.
 MAX_INLINE_LABELS = 512
 
-# A column's labels in code order: a list, or a table of ``value`` and ``code`` when there are too many for one.
-Labels = list[str] | DataFrame
 # A column's smallest and largest value; ``None`` if it has no values.
 Range = Sequence[float] | None
 
@@ -50,48 +48,56 @@ def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "test")
 
 
+@dataclass(frozen=True)
+class Labels:
+    """A text column's number of distinct values, the most frequent (the lowest on a tie), and all in code order.
+
+    ``values`` is a list or, when there are too many for one, a table of ``value`` and ``code``.
+    """
+
+    size: int
+    mode: str | None
+    values: list[str] | DataFrame
+
+
 def learn_labels(df: DataFrame, names: Sequence[str]) -> dict[str, Labels]:
-    """Each text column's distinct values in code-point order."""
+    """The labels of text columns, coded in code-point order. One scan serves all columns with few of them."""
     if not names:
         return {}
-    values = filter_nulls(distinct_values(df, names), "value")
-    lowest = top_k(values, "value", MAX_INLINE_LABELS + 1, ties=(), ascending=True, by="column_name").collect()
+    counts = filter_nulls(value_counts(df, names), "value")
+    commonest = top_k(counts, "frequency", MAX_INLINE_LABELS + 1, ties="value", by="column_name").collect()
 
     def labels(name: str) -> Labels:
-        found = sorted(row.value for row in lowest if row.column_name == name)
-        if len(found) <= MAX_INLINE_LABELS:
-            return found
+        ranked = {row["rank"]: row.value for row in commonest if row.column_name == name}
+        if len(ranked) <= MAX_INLINE_LABELS:
+            return Labels(len(ranked), ranked.get(1), sorted(ranked.values()))
         every_value = filter_nulls(distinct_values(df, name), "value").select("value")
-        return materialize(number_rows(every_value, "value", "code", start=0))
+        codes = materialize(number_rows(every_value, "value", "code", start=0))
+        return Labels(codes.count(), ranked[1], codes)
 
     return {name: labels(name) for name in names}
 
 
-def _label_count(labels: Labels) -> int:
-    return len(labels) if isinstance(labels, list) else labels.count()
-
-
 def label_encode(df: DataFrame, labels: Mapping[str, Labels]) -> DataFrame:
     """Replace each column's k labels by 0 to k - 1. An unseen value becomes k, and null stays null."""
     encoded, codes = df, {}
     for place, (name, known) in enumerate(labels.items()):
         value = column(name)
-        if isinstance(known, list):
+        if isinstance(known.values, list):
             # Positions count from 1 and are 0 for an unseen value, which thus wraps around to k.
-            code = F.pmod(F.array_position(text_array(known), value) - 1, len(known) + 1)
+            code = F.pmod(F.array_position(text_array(known.values), value) - 1, known.size + 1)
         else:
-            encoded = lookup_join(encoded, known.toDF(name, f"_code_{place}"), name, "left", probe=df)
-            code = F.when(value.isNotNull(), F.coalesce(f"_code_{place}", F.lit(known.count())))
+            encoded = lookup_join(encoded, known.values.toDF(name, f"_code_{place}"), name, "left", probe=df)
+            code = F.when(value.isNotNull(), F.coalesce(f"_code_{place}", F.lit(known.size)))
         codes[name] = code.cast("int")
-    return encoded.withColumns(codes).select(*columns(df.columns))
+    return encoded.withColumns(codes).selectExpr(*quoted(df.columns))
 
 
-def column_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, Range]:
-    """Each numeric column's smallest and largest value."""
-    if not names:
-        return {}
-    extremes = df.agg(*[F.array(F.min(value), F.max(value)).cast("array<double>") for value in columns(names)]).first()
-    return {name: None if found[0] is None else found for name, found in zip(names, extremes)}
+def means_and_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float | None, Range]]:
+    """Each numeric column's mean, and its smallest and largest value."""
+    figures = [f"array(avg(double({name})), min({name}), max({name}))" for name in quoted(names)]
+    found = df.selectExpr(*figures).first() if names else ()
+    return {name: (mean, None if mean is None else extent) for name, (mean, *extent) in zip(names, found)}
 
 
 def minmax_scale(df: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
@@ -125,13 +131,12 @@ class Preparation:
         """Numbers are filled with their mean; text is filled with its mode and coded in sorted order."""
         texts = [name for name in columns_of_type(train, "string") if name in features]
         numbers = [name for name in features if name not in texts]
-        lessons = [(column_means, numbers), (column_ranges, numbers), (column_modes, texts), (learn_labels, texts)]
-        jobs = [partial(learn, train, names) for learn, names in lessons]
-        means, ranges, modes, labels = in_parallel(train.sparkSession, jobs)
+        jobs = [partial(means_and_ranges, train, numbers), partial(learn_labels, train, texts)]
+        learnt, labels = in_parallel(train.sparkSession, jobs)
         # Fills lie within the range of the values they come from, so they do not widen it.
-        sizes = {name: _label_count(known) for name, known in labels.items()}
-        code_ranges = {name: [0, size - 1] if size else None for name, size in sizes.items()}
-        return cls(list(features), means | modes, labels, ranges | code_ranges)
+        learnt |= {name: (known.mode, [0, known.size - 1] if known.size else None) for name, known in labels.items()}
+        fills, ranges = ({name: learnt[name][part] for name in features} for part in (0, 1))
+        return cls(list(features), fills, labels, ranges)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the feature columns by the array ``features``."""
@@ -140,19 +145,18 @@ class Preparation:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the preparation in a folder that does not hold one yet."""
-        for place, known in enumerate(self.labels.values()):
-            if isinstance(known, DataFrame):
-                known.write.parquet(f"{folder}/labels-{place}")
-        inline = {name: known if isinstance(known, list) else None for name, known in self.labels.items()}
-        content = {"features": self.features, "fills": self.fills, "labels": inline, "ranges": self.ranges}
-        Files(spark, folder).write_text(f"{folder}/preparation.json", json.dumps(content))
+        labels = {name: dict(vars(known)) for name, known in self.labels.items()}
+        for place, known in enumerate(labels.values()):
+            if isinstance(known["values"], DataFrame):
+                known.pop("values").write.parquet(f"{folder}/labels-{place}")
+        Files(spark, folder).write_text(f"{folder}/preparation.json", json.dumps({**vars(self), "labels": labels}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         """Read back what ``save`` stored."""
         content = json.loads(Files(spark, folder).read_text(f"{folder}/preparation.json"))
-        labels = {
-            name: spark.read.parquet(f"{folder}/labels-{place}") if known is None else known
-            for place, (name, known) in enumerate(content.pop("labels").items())
-        }
-        return cls(labels=labels, **content)
+        labels = content.pop("labels")
+        for place, known in enumerate(labels.values()):
+            if "values" not in known:
+                known["values"] = spark.read.parquet(f"{folder}/labels-{place}")
+        return cls(labels={name: Labels(**known) for name, known in labels.items()}, **content)

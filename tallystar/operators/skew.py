@@ -1,14 +1,15 @@
 """A many-to-few join that stays balanced when a single key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import Names, as_list, column, columns, quote
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
-# Stored bytes to sample for each shuffle partition when looking for hot keys: some thousand rows.
-_SAMPLE_BYTES_PER_PARTITION = 256 * 1024
+# Stored bytes to sample for each shuffle partition when looking for hot keys, and the rows that should give.
+_SAMPLE_BYTES_PER_PARTITION = 64 * 1024
+_FEWEST_ROWS_PER_PARTITION = 30
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,13 +34,20 @@ def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
     There can be no more than twice as many of them as there are partitions.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    size = input_bytes(df)
-    size_is_known = size < df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(size, 1)) if size_is_known else 1.0
-    hashes = df.select(F.xxhash64(*columns(keys)).alias("hash")).sample(fraction, seed=0)
-    # The roll-up's grand total has a null hash and the highest count, so it sorts first.
-    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(2 * partitions + 1)
-    return [row["hash"] for row in counts[1:] if 2 * partitions * row["count"] >= counts[0]["count"]]
+    hashes = df.select(F.xxhash64(*columns(keys)).alias("hash"))
+
+    def most_frequent(fraction: float) -> tuple[int, list[Row]]:
+        # The roll-up's grand total has a null hash and the highest count, so it sorts first.
+        counts = hashes.sample(fraction, seed=0).rollup("hash").count().orderBy(F.desc("count"), "hash")
+        top = counts.take(2 * partitions + 1)
+        return top[0]["count"] if top else 0, top[1:]
+
+    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(df), 1))
+    sampled, top = most_frequent(fraction)
+    if fraction < 1 and sampled < partitions * _FEWEST_ROWS_PER_PARTITION:
+        # The frame is far smaller than its estimate, through a filter or because Spark does not know its size.
+        sampled, top = most_frequent(1.0)
+    return [row["hash"] for row in top if 2 * partitions * row["count"] >= sampled]
 
 
 def lookup_join(

@@ -20,7 +20,6 @@ from tallystar.operators.features import Preparation, held_out_rows, train_test_
 from tallystar.operators.filters import filter_members
 from tallystar.plans.credit.applications import APPROVED, FEATURES, REFUSED, STATUS, clean_applications
 from tallystar.plans.reporting import log_summary
-from tallystar.scratch import checkpoint
 from tallystar.sources.files import Files
 
 TEST_SIZE, SPLIT_SEED = 0.33, 42
@@ -54,7 +53,7 @@ class ApprovalModel:
     def fit(cls, train: DataFrame) -> "ApprovalModel":
         """Learn the preparation and the weights from cleaned, labelled rows."""
         preparation = Preparation.fit(train, FEATURES)
-        return cls(preparation, logistic_fit(checkpoint(preparation.transform(train)), is_approved()))
+        return cls(preparation, logistic_fit(preparation.transform(train), is_approved()))
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add ``p_approved`` and ``predicted`` to cleaned applications, in place of their features."""

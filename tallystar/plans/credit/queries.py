@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import named, stack_rows
-from tallystar.operators.cleaning import impute_mean, impute_mode, nan_to_null, sentinel_to_null
+from tallystar.operators.cleaning import fill_missing, impute_mean, impute_mode, nan_to_null, sentinel_to_null
 from tallystar.operators.columns import drop_columns
 from tallystar.operators.features import Preparation, label_encode, learn_labels, training_rows
 from tallystar.operators.ordering import head_rows, tail_rows
@@ -64,7 +64,8 @@ def impute_applications(spark: SparkSession, folder: str) -> DataFrame:
 def encode_application_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The categorical fields, filled by their mode, and the label as integer codes in sorted order."""
     texts = _cleaned(spark, folder).select("line_no", *CATEGORIES, STATUS)
-    return label_encode(impute_mode(texts, CATEGORIES), learn_labels(texts, [*CATEGORIES, STATUS]))
+    labels = learn_labels(texts, [*CATEGORIES, STATUS])
+    return label_encode(fill_missing(texts, {name: labels[name].mode for name in CATEGORIES}), labels)
 
 
 def application_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:

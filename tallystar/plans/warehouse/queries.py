@@ -130,7 +130,7 @@ def load_dim_orders(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     for extract, _ in _extracts(spark, folder, ORDERS):
         loads.load_dim_orders(warehouse, extract)
-    return warehouse[schema.DIM_ORDERS].read()
+    return warehouse[schema.DIM_ORDERS].read().drop("customer_id")
 
 
 def load_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,7 @@ def load_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, shop = _new_warehouse(spark), Shop.open(spark, folder)
     for day in shop.extract_dates(ORDERS, REVIEWS):
         loads.load_dim_orders(warehouse, shop.delivered_on(day))
-        loads.load_fact_reviews(warehouse, shop.delivered_by(day))
+        loads.load_fact_reviews(warehouse, shop.delivered_on(day))
     orders = warehouse[schema.DIM_ORDERS].read().select("order_key", "order_id")
     reviews = lookup_join(warehouse[schema.FACT_REVIEWS].read(), orders, "order_key", spread_by="review_key")
     return reviews.select(*["order_id" if name == "order_key" else name for name in schema.FACT_REVIEWS.schema])

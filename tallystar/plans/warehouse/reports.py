@@ -205,7 +205,8 @@ def seller_scorecard(star: Star) -> DataFrame:
         .groupBy("seller_id", "order_key", "customer_id")
         .agg(*named(items=F.count("*"), revenue=money("payment")))
     )
-    rated = lookup_join(shares, _rating_per_order(star), "order_key", "left", spread_by="seller_id")
+    ratings = _rating_per_order(star)
+    rated = lookup_join(shares, ratings, "order_key", "left", spread_by="seller_id", probe=star.item_orders())
     return rated.groupBy("seller_id").agg(
         *named(
             items=_tally("items"),

@@ -10,7 +10,7 @@ from tallystar.functions.names import named
 from tallystar.operators.constraints import ConstraintError, check_foreign_key, check_unique
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.reshape import union_labelled
-from tallystar.plans.warehouse.shop import PRODUCT_MEASURES
+from tallystar.plans.warehouse.shop import ORDER_ITEMS, PRODUCT_MEASURES, REVIEWS
 from tallystar.sources.tables import ParquetTable, Table, TableSpec
 
 COORDINATES = {"geolocation_lat": "decimal(10,8)", "geolocation_lng": "decimal(11,8)"}
@@ -93,7 +93,8 @@ DIM_SELLERS = TableSpec(
 )
 DIM_ORDERS = TableSpec(
     "dim_orders",
-    {"order_key": "bigint", **ORDER_ATTRIBUTES},
+    # The order's customer is kept so that a late item can be bound without going back to old extracts.
+    {"order_key": "bigint", **ORDER_ATTRIBUTES, "customer_id": "string"},
     key=("order_key",),
     unique=("order_id",),
     required=("order_id",),
@@ -142,6 +143,10 @@ FACT_REVIEWS = TableSpec(
 # Parents come before the tables that refer to them.
 STAR_TABLES = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCTS, DIM_SELLERS, DIM_ORDERS, FACT_ORDER_ITEMS, FACT_REVIEWS)
 
+# The raw rows of facts that could not be loaded yet.
+WAITING_ITEMS = TableSpec("waiting_order_items", ORDER_ITEMS.schema)
+WAITING_REVIEWS = TableSpec("waiting_reviews", REVIEWS.schema, long_text=FACT_REVIEWS.long_text)
+
 # Outside the star: the address history without geography, the catalogue with edits applied, and a key map.
 CUSTOMER_HISTORY = TableSpec(
     "customer_history",
@@ -205,11 +210,12 @@ class Warehouse:
 
 
 def create_star_schema(warehouse: Warehouse, *, replace: bool = False) -> None:
-    """Create whichever of the seven tables are missing or, with ``replace``, start all of them afresh."""
+    """Create the seven tables and the two waiting lists where missing or, with ``replace``, start all afresh."""
+    specs = (*STAR_TABLES, WAITING_ITEMS, WAITING_REVIEWS)
     if replace:
-        for spec in reversed(STAR_TABLES):
+        for spec in reversed(specs):
             warehouse[spec].drop()
-    for spec in STAR_TABLES:
+    for spec in specs:
         warehouse[spec].create()
 
 

@@ -50,6 +50,10 @@ class Star(ABC):
         ``VERSION_ATTRIBUTES``. Only what they need is joined.
         """
 
+    @abstractmethod
+    def item_orders(self) -> DataFrame:
+        """An ``order_key`` for roughly every sale, without any join. It shows cheaply which orders are huge."""
+
     @abstractmethod
     def reviews(self) -> DataFrame:
         """``order_key`` and ``review_score`` of at least every review whose order has a sale."""
@@ -87,6 +91,9 @@ class StoredStar(Star):
         dated = sales.withColumn("sale_date", F.to_timestamp_ntz("date_key", F.lit("yyyyMMdd")).cast("date"))
         return dated.select(*_SALE_COLUMNS, payment().alias("payment"), *attributes)
 
+    def item_orders(self) -> DataFrame:
+        return self._warehouse[schema.FACT_ORDER_ITEMS].read().select("order_key")
+
     def reviews(self) -> DataFrame:
         return self._warehouse[schema.FACT_REVIEWS].read().select("order_key", "review_score")
 
@@ -128,6 +135,9 @@ class SourceStar(Star):
         """Every item, sale or not, with its own ``extract_date``, its ``sale_date`` and ``MEMBER_ARRIVALS``."""
         return self._items_with_members(self._customers(), ())
 
+    def item_orders(self) -> DataFrame:
+        return self._shop[ORDER_ITEMS].selectExpr("order_id AS order_key")
+
     def reviews(self) -> DataFrame:
         scores = self._shop[REVIEWS].select("review_id", *DELIVERY_ORDER, "order_id", "review_score")
         return first_per_key(scores, "review_id", DELIVERY_ORDER).select(F.col("order_id").alias("order_key"), "review_score")

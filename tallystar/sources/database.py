@@ -164,6 +164,10 @@ class DatabaseTable(Table):
         with self._staged(rows) as staging:
             self._database.execute(self._insert_from(staging))
 
+    def replace(self, rows: DataFrame, highest: Maxima | None = None) -> None:
+        with self._staged(rows) as staging:
+            self._database.execute(f"DELETE FROM {self._name}", self._insert_from(staging))
+
     def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Update, then insert, in one transaction: a version is closed just as its successor opens."""
         keys = self.spec.key

@@ -76,6 +76,10 @@ class Table(ABC):
     def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Add rows in one commit."""
 
+    @abstractmethod
+    def replace(self, rows: DataFrame, highest: Maxima | None = None) -> None:
+        """Make ``rows`` the whole table in one commit. They may be computed from the table itself."""
+
     @abstractmethod
     def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Replace the rows with the same primary key and add the others, in one commit."""
@@ -152,7 +156,6 @@ class ParquetTable(Table):
         self._write(rows, highest, keep_stored=True)
 
     def replace(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        """Make ``rows`` the whole table in one commit. They may be computed from the table itself."""
         self._write(rows, highest, keep_stored=False)
 
     def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:

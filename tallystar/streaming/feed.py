@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.sources.files import Files
-from tallystar.sources.literals import ddl
+from tallystar.sources.literals import ddl, inline_table
 from tallystar.sources.raw import Source
 from tallystar.sources.tables import ParquetTable, RevisedTable, TableSpec
 
@@ -63,7 +63,10 @@ class Feed:
         stream_id = self._stream_id(folder)
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            apply(Store(rows.sparkSession, self.root, f"{stream_id}/{number}"), rows)
+            # Spark hands a batch over in a copy of the session that may have adaptive execution off. The union
+            # moves it back, so that its joins are planned like any others.
+            own_rows = inline_table(self.spark, [], dict(rows.dtypes)).union(rows)
+            apply(Store(self.spark, self.root, f"{stream_id}/{number}"), own_rows)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", folder).trigger(**trigger).start()

@@ -4,9 +4,10 @@ Where a batch writes several tables, the record of the keys it has seen is commi
 works out the same new rows, and the tables that have them already skip the write.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,8 @@ from tallystar.functions.dates import date_key
 from tallystar.functions.names import named
 from tallystar.operators.dimensions import first_per_key, insert_new
 from tallystar.operators.filters import filter_nulls
-from tallystar.operators.joins import semi_join
+from tallystar.operators.joins import lookup_keys, semi_join
+from tallystar.operators.reshape import union_labelled
 from tallystar.operators.skew import lookup_join
 from tallystar.plans.warehouse.calendar import in_calendar
 from tallystar.plans.warehouse.loads import address_snapshots, merge_addresses
@@ -32,8 +34,9 @@ from tallystar.plans.warehouse.shop import (
     Shop,
 )
 from tallystar.plans.warehouse.star import order_headers, payment
-from tallystar.scratch import checkpoint
-from tallystar.sources.tables import TableSpec
+from tallystar.scratch import materialize
+from tallystar.session import in_parallel
+from tallystar.sources.tables import Table, TableSpec
 from tallystar.streaming.feed import Feed, Store
 
 _ITEM = {name: data_type for name, data_type in ORDER_ITEMS.schema.items() if name not in DELIVERY_ORDER}
@@ -103,94 +106,110 @@ def follow_addresses(feed: Feed) -> StreamingQuery:
     return feed.start(CUSTOMER_HISTORY.name, feed.arriving(CUSTOMERS), apply_addresses)
 
 
-def _judged(orders: DataFrame, shop: Shop, probe: DataFrame) -> DataFrame:
-    """Add whether an order ``qualifies`` for sales: its customer exists and the calendar covers its day."""
-    customers = shop[CUSTOMERS].select("customer_id").distinct().withColumn("_known", F.lit(True))
-    looked_up = lookup_join(orders, customers, "customer_id", "left", spread_by="order_id", probe=probe)
-    return looked_up.withColumn("qualifies", F.isnotnull("_known") & in_calendar("sale_date")).drop("_known")
+@dataclass(frozen=True)
+class Members:
+    """The ids that exist in the shop's standing sources, worked out once when a stream starts."""
 
+    products: DataFrame
+    sellers: DataFrame
+    customers: DataFrame
 
-def _with_known_members(items: DataFrame, shop: Shop) -> DataFrame:
-    of_known_products = semi_join(items, shop[PRODUCTS], "product_id")
-    return semi_join(of_known_products, shop[SELLERS], "seller_id", probe=items)
+    @classmethod
+    def of(cls, shop: Shop) -> "Members":
+        """Store the distinct ids of each source."""
+        keys = ((PRODUCTS, "product_id"), (SELLERS, "seller_id"), (CUSTOMERS, "customer_id"))
+        return cls(*in_parallel(shop.spark, [partial(_stored_ids, shop[source], key) for source, key in keys]))
 
+    def judge(self, orders: DataFrame, probe: DataFrame) -> DataFrame:
+        """Add whether an order ``qualifies`` for sales: its customer exists and the calendar covers its day."""
+        known = self.customers.withColumn("_known", F.lit(True))
+        looked_up = lookup_join(orders, known, "customer_id", "left", spread_by="order_id", probe=probe)
+        return looked_up.withColumn("qualifies", F.isnotnull("_known") & in_calendar("sale_date")).drop("_known")
 
-def apply_items_and_orders(shop: Shop, store: Store, batch: DataFrame) -> None:
+    def admit(self, items: DataFrame) -> DataFrame:
+        """Keep the items whose product and seller exist."""
+        ids = {"product_id": self.products, "seller_id": self.sellers}
+        return lookup_keys(items, ids, "left_semi", spread_by=ITEM_KEY, probe=items)
+
+
+def _stored_ids(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.select(key).distinct())
+
+
+def apply_items_and_orders(members: Members, store: Store, batch: DataFrame) -> None:
     """Turn the new and the waiting items whose order is now known into sales, and let the others wait."""
-    known_orders, waiting, seen = map(store.table, (KNOWN_ORDERS, WAITING_ITEMS, SEEN_ITEMS))
+    orders, waiting, seen = map(store.table, (KNOWN_ORDERS, WAITING_ITEMS, SEEN_ITEMS))
     headers = order_headers(batch.where("is_order"))
-    known_orders.append(_judged(insert_new(known_orders.read(), headers, "order_id", DELIVERY_ORDER), shop, headers))
+    orders.append(members.judge(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), probe=headers))
 
-    items = batch.where(~F.col("is_order")).select(*ORDER_ITEMS.schema)
-    new = insert_new(seen.read(), items, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM, F.lit(True).alias("is_new"))
-    candidates = new.unionByName(waiting.read().withColumn("is_new", F.lit(False)))
-    placed = checkpoint(lookup_join(candidates, known_orders.read(), "order_id", "left", spread_by=ITEM_KEY))
+    items, earlier = batch.where("NOT is_order").select(*ORDER_ITEMS.schema), waiting.read()
+    new = insert_new(seen.read(), items, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM)
+    candidates = union_labelled("is_new", {True: new, False: earlier})
+    probe = items.select("order_id").union(earlier.select("order_id"))
+    placed = materialize(lookup_join(candidates, orders.read(), "order_id", "left", spread_by=ITEM_KEY, probe=probe))
 
-    sales = _with_known_members(placed.where("qualifies"), shop).withColumn("date_key", date_key("sale_date"))
-    unplaced = filter_nulls(placed, "qualifies", keep_null=True)
     # The sales go first: once the waiting list is replaced, a replay could no longer work them out.
-    store.table(SALES).append(sales)
-    waiting.replace(unplaced)
+    store.table(SALES).append(members.admit(placed.where("qualifies")).withColumn("date_key", date_key("sale_date")))
+    waiting.replace(filter_nulls(placed, "qualifies", keep_null=True))
     seen.append(placed.where("is_new"))
 
 
 def follow_sales(feed: Feed, shop: Shop) -> StreamingQuery:
     """Build ``SALES`` from streams of items and orders, either of which may come first, without time limit.
 
-    Products, sellers and customers are looked up in ``shop``.
+    Products, sellers and customers are those that ``shop`` holds when the stream starts.
     """
     items = feed.arriving(ORDER_ITEMS).withColumn("is_order", F.lit(False))
     orders = feed.arriving(ORDERS).withColumn("is_order", F.lit(True))
     both = items.unionByName(orders, allowMissingColumns=True)
-    return feed.start(SALES.name, both, partial(apply_items_and_orders, shop))
+    return feed.start(SALES.name, both, partial(apply_items_and_orders, Members.of(shop)))
 
 
-def _with_stored(added: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """A batch's totals together with the stored totals of the same keys, ready to be summed."""
-    added = checkpoint(added)
-    return added.unionByName(stored.select(*added.columns).join(added.select(key), key, "left_semi"))
+def _add_to(totals: Table, added: DataFrame, **merged: Column) -> None:
+    """Upsert the keys that a batch has ``added`` to, combining their new and stored figures by ``merged``."""
+    parts = union_labelled("_touched", {True: added, False: totals.read().select(*added.columns)})
+    sums = parts.groupBy(*totals.spec.key).agg(*named(_touched=F.max("_touched"), **merged))
+    totals.upsert(sums.where("_touched"))
 
 
-def apply_daily_sales(shop: Shop, store: Store, batch: DataFrame) -> None:
+def apply_daily_sales(members: Members, sale_dates: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the sales among the unseen items to the totals of their purchase days."""
-    totals, seen = store.totals(DAILY_SALES), store.table(COUNTED_ITEMS)
-    new = checkpoint(insert_new(seen.read(), batch, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM))
-    headers = order_headers(shop[ORDERS])
-    orders = _judged(first_per_key(headers, "order_id", DELIVERY_ORDER), shop, headers).where("qualifies")
-    sales = lookup_join(_with_known_members(new, shop), orders.select("order_id", "sale_date"), "order_id", probe=new)
+    seen = store.table(COUNTED_ITEMS)
+    new = materialize(insert_new(seen.read(), batch, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM))
+    sales = lookup_join(members.admit(new), sale_dates, "order_id", spread_by=ITEM_KEY, probe=new)
     added = sales.groupBy("sale_date").agg(*named(items=F.count("*"), revenue=money_or_zero(payment())))
-    days = _with_stored(added, totals.read(), "sale_date").groupBy("sale_date")
-    totals.upsert(days.agg(*named(items=F.sum("items"), revenue=money_or_zero("revenue"))))
+    _add_to(store.totals(DAILY_SALES), added, items=F.sum("items"), revenue=money_or_zero("revenue"))
     seen.append(new)
 
 
 def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
     """Keep ``DAILY_SALES`` current from a stream of items. A late item counts on its purchase day, a repeat never.
 
-    Orders, products, sellers and customers are looked up in ``shop``.
+    Orders, products, sellers and customers are those that ``shop`` holds when the stream starts.
     """
-    return feed.start(DAILY_SALES.name, feed.arriving(ORDER_ITEMS), partial(apply_daily_sales, shop))
+    members, headers = Members.of(shop), order_headers(shop[ORDERS])
+    orders = members.judge(first_per_key(headers, "order_id", DELIVERY_ORDER), probe=headers)
+    sale_dates = materialize(orders.where("qualifies").select("order_id", "sale_date"))
+    return feed.start(DAILY_SALES.name, feed.arriving(ORDER_ITEMS), partial(apply_daily_sales, members, sale_dates))
 
 
-def apply_reviews(shop: Shop, store: Store, batch: DataFrame) -> None:
+def apply_reviews(orders: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the unseen reviews of known orders to those orders' ratings."""
-    ratings, seen = store.totals(ORDER_RATINGS), store.table(COUNTED_REVIEWS)
-    new = checkpoint(insert_new(seen.read(), batch.drop("review_comment_message"), "review_id", DELIVERY_ORDER))
-    added = new.groupBy("order_id").agg(
-        *named(
-            reviews=F.count("*"),
-            scored=F.count("review_score"),
-            points=F.sum("review_score"),
-            last_review_at=F.max("review_creation_date"),
-        )
+    seen = store.table(COUNTED_REVIEWS)
+    new = materialize(insert_new(seen.read(), batch.drop("review_comment_message"), "review_id", DELIVERY_ORDER))
+    figures = named(
+        reviews=F.count("*"),
+        scored=F.count("review_score"),
+        points=F.sum("review_score"),
+        last_review_at=F.max("review_creation_date"),
     )
-    of_known_orders = added.join(shop[ORDERS].select("order_id").distinct(), "order_id", "left_semi")
+    added = semi_join(new, orders, "order_id").groupBy("order_id").agg(*figures)
     sums = {name: F.sum(name) for name in ("reviews", "scored", "points")}
-    merged = named(**sums, avg_rating=F.try_divide(sums["points"], sums["scored"]), last_review_at=F.max("last_review_at"))
-    ratings.upsert(_with_stored(of_known_orders, ratings.read(), "order_id").groupBy("order_id").agg(*merged))
+    mean = F.try_divide(sums["points"], sums["scored"])
+    _add_to(store.totals(ORDER_RATINGS), added, **sums, avg_rating=mean, last_review_at=F.max("last_review_at"))
     seen.append(new)
 
 
 def follow_ratings(feed: Feed, shop: Shop) -> StreamingQuery:
-    """Keep ``ORDER_RATINGS`` current from a stream of reviews. Orders are looked up in ``shop``."""
-    return feed.start(ORDER_RATINGS.name, feed.arriving(REVIEWS), partial(apply_reviews, shop))
+    """Keep ``ORDER_RATINGS`` current from a stream of reviews, for the orders in ``shop`` when the stream starts."""
+    return feed.start(ORDER_RATINGS.name, feed.arriving(REVIEWS), partial(apply_reviews, shop[ORDERS]))
