@@ -85,7 +85,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 
 def check_shape(df: DataFrame, expectations: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """Compare ``(expected, actual)`` counts, given as aggregates or literals, and say which checks ``passed``."""
-    counts = [(name, expected.cast("bigint"), actual.cast("bigint")) for name, (expected, actual) in expectations.items()]
+    counts = [(name, *[count.cast("bigint") for count in pair]) for name, pair in expectations.items()]
     checks = df.agg(stack_rows(["check_name", "expected", "actual"], counts))
     return checks.withColumn("passed", F.col("expected") == F.col("actual"))
 

@@ -104,17 +104,11 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str,
     current = stored.where("is_current = 1").selectExpr(*attributes, f"{quote(surrogate)} _key", "false _is_incoming")
     versions = version_history(current.union(incoming.selectExpr("*", "NULL", "true")), key, tracked, order_by)
     inherited = f"lag(CASE WHEN end_date < start_date THEN _key END) {_timeline(key, order_by)} AS _inherited"
-    change = f"CASE WHEN NOT _is_incoming THEN '{CLOSED}' WHEN _inherited IS NULL THEN '{INSERTED}' ELSE '{OVERWRITTEN}'"
+    change = f"if(_is_incoming, if(_inherited IS NULL, '{INSERTED}', '{OVERWRITTEN}'), '{CLOSED}') AS change"
     return (
         versions.selectExpr("*", inherited, "end_date >= start_date AS _is_closed")
         .where("_is_incoming OR _is_closed")
-        .selectExpr(
-            f"coalesce(_key, _inherited) AS {quote(surrogate)}",
-            *attributes,
-            "end_date",
-            "is_current",
-            f"{change} END AS change",
-        )
+        .selectExpr(f"coalesce(_key, _inherited) AS {quote(surrogate)}", *attributes, "end_date", "is_current", change)
     )
 
 

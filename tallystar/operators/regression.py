@@ -33,7 +33,7 @@ class LinearFit:
     def predict(self, **values: float) -> Column:
         """The fitted value of each row or, for predictors given as keywords, of that what-if case."""
         inputs = {name: F.lit(values[name]) if name in values else column(name) for name in self.coefficients}
-        return sum((inputs[name] * figure(weight) for name, weight in self.coefficients.items()), figure(self.intercept))
+        return sum((value * figure(self.coefficients[name]) for name, value in inputs.items()), figure(self.intercept))
 
 
 def ols_fit(df: DataFrame, y: str, x: Names) -> LinearFit:

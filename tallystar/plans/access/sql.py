@@ -37,7 +37,8 @@ SURVEY_CLEAN_LOAD = f"""{INTERVIEWS}
 SELECT respondent_id, q1 AS age, age_range, q2 AS gender, q3 AS marital_status, q5 AS land_ownership,
     ['No_financial_services', 'financial_service_only', 'mobile_money_only', 'mobile_money_plus']
         [mobile_money_classification + 1] AS service_class,
-    if(q16 = -1, 'not applicable', ['Never', 'Daily', 'Weekly', 'Monthly', 'Less than monthly'][q16]) AS usage_frequency,
+    if(q16 = -1, 'not applicable', ['Never', 'Daily', 'Weekly', 'Monthly', 'Less than monthly'][q16])
+        AS usage_frequency,
     if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude
 FROM valid"""
 

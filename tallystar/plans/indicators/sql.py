@@ -56,7 +56,7 @@ points AS (
     UNION ALL SELECT series_code, 'log', ln(value) FROM panel WHERE year = 1990 AND series_code IN (567, 616)
         AND value > 0),
 bins AS (
-    SELECT series_code, scale, min(x) - if(min(x) = max(x), 0.5, 0) AS low, max(x) + if(min(x) = max(x), 0.5, 0) AS high,
+    SELECT series_code, scale, if(min(x) = max(x), 0.5, 0) AS margin, min(x) - margin AS low, max(x) + margin AS high,
         unnest(range(1, 11))::INT AS bin
     FROM points GROUP BY series_code, scale)
 SELECT series_code, scale, bin, low + (high - low) * (bin - 1) / 10 AS lower_edge,

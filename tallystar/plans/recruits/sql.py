@@ -43,4 +43,5 @@ checks (check_name, expected, actual) AS (
     UNION ALL SELECT 'columns_add_up', count(*) + 1, count(*) + 1 FROM (DESCRIBE recruit_answers))
 SELECT *, expected = actual AS passed FROM checks"""
 
-STAFF_WITHOUT_QUESTIONNAIRE = "SELECT person_id, department FROM staff_records ANTI JOIN recruit_answers USING (person_id)"
+STAFF_WITHOUT_QUESTIONNAIRE = """
+SELECT person_id, department FROM staff_records ANTI JOIN recruit_answers USING (person_id)"""

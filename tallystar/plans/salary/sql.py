@@ -56,7 +56,8 @@ cells AS (
 shapes AS (
     SELECT column_name, min(x) = max(x) AS flat, min(x) - if(flat, 0.5, 0) AS low, max(x) + if(flat, 0.5, 0) AS high,
         nullif(quantile_cont(x, 0.75) - quantile_cont(x, 0.25), 0) AS iqr,
-        if(flat, 1, ceil(greatest(log2(count(*)) + 1, (high - low) / (2 * iqr * pow(count(*), -1 / 3)))))::BIGINT AS bins
+        (high - low) / (2 * iqr * pow(count(*), -1 / 3)) AS freedman_diaconis,
+        if(flat, 1, ceil(greatest(log2(count(*)) + 1, freedman_diaconis)))::BIGINT AS bins
     FROM cells GROUP BY column_name),
 binned AS (
     SELECT *, least(floor(bins * (x - low) / (high - low)) + 1, bins)::BIGINT AS bin

@@ -33,10 +33,11 @@ def refresh_daily_summary(summary: Table, sales: DataFrame, load_date: date) ->
     load already is left alone, so repeating a refresh counts nothing twice.
     """
     is_new = F.col("load_date") == load_date
+    new_payment = F.when(is_new, F.col("payment"))
     orders = (
         sales.where(F.col("load_date") <= load_date)
         .groupBy("sale_date", "order_key")
-        .agg(*named(items=F.count_if(is_new), revenue=money(F.when(is_new, F.col("payment"))), first=F.bool_and(is_new)))
+        .agg(*named(items=F.count_if(is_new), revenue=money(new_payment), first=F.bool_and(is_new)))
         .where(F.col("items") > 0)
     )
     added = orders.groupBy("sale_date").agg(

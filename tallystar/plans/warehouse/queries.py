@@ -142,7 +142,8 @@ def load_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     ids = ["product_id", "seller_id", "customer_id"]
     sales = StoredStar(warehouse).sales("order_item_key", "order_id", *ids, "start_date")
     version = F.col("start_date").alias("customer_start_date")
-    return sales.select("order_item_key", "order_id", "order_item_id", *ids, version, "date_key", "price", "freight_value")
+    amounts = ["price", "freight_value"]
+    return sales.select("order_item_key", *ITEM_KEY, *ids, version, "date_key", *amounts)
 
 
 def load_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,16 +175,18 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary after one refresh per load, late sales having revised the days they were bought on."""
-    sales = materialize(_star(spark, folder).sales("load_date").select("load_date", "sale_date", "order_key", "payment"))
+    loaded = _star(spark, folder).sales("load_date")
+    sales = materialize(loaded.select("load_date", "sale_date", "order_key", "payment"))
     summary = RevisedTable(spark, scratch_folder(spark, "marts"), marts.DAILY_SUMMARY)
     for (day,) in sorted(sales.select("load_date").distinct().collect()):
         marts.refresh_daily_summary(summary, sales, day)
     return summary.read()
 
 
-def sales_clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly sales by product, answered from a copy of the sales stored by year and quarter."""
-    return marts.monthly_product_sales(marts.store_clustered_sales(_star(spark, folder), scratch_folder(spark, "sales")))
+def sales_clustered_layout(spark: SparkSession, folder: str, month: tuple[int, int] | None = None) -> DataFrame:
+    """Sales by product for every month or one ``(year, month)``, from a copy stored by year and quarter."""
+    stored = marts.store_clustered_sales(_star(spark, folder), scratch_folder(spark, "sales"))
+    return marts.monthly_product_sales(stored if month is None else marts.sales_in_month(stored, *month))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:

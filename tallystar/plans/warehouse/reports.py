@@ -127,7 +127,7 @@ def satisfaction_by_order(star: Star) -> DataFrame:
 def order_spend_and_rating(star: Star) -> DataFrame:
     """Each order's spend beside its mean rating. Reviews never multiply the spend, nor items the reviews."""
     orders = _spend_per_order(star, "order_id").join(_rating_per_order(star), "order_key", "left")
-    return orders.select("order_id", "items", "total_spent", F.coalesce("reviews", F.lit(0)).alias("reviews"), "avg_rating")
+    return orders.select("order_id", "items", "total_spent", "reviews", "avg_rating").fillna({"reviews": 0})
 
 
 def _every_day(star: Star, **totals: Column) -> DataFrame:

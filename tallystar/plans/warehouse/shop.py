@@ -101,7 +101,9 @@ REVIEWS = _source(
     review_creation_date="timestamp_ntz",
 )
 TRANSLATION = Source(
-    "shop_category_translation", {"product_category_name": "string", "product_category_name_english": "string"}, scan_csv
+    "shop_category_translation",
+    {"product_category_name": "string", "product_category_name_english": "string"},
+    scan_csv,
 )
 
 SOURCES = (CUSTOMERS, SELLERS, GEOLOCATION, PRODUCTS, ORDERS, ORDER_ITEMS, REVIEWS)
@@ -153,4 +155,7 @@ class Shop:
         return self._restricted(F.col("extract_date") <= day)
 
     def _restricted(self, delivered: Column) -> "Shop":
-        return Shop(self.spark, lambda source: self[source].where(delivered) if source in DATED_SOURCES else self[source])
+        def read(source: Source) -> DataFrame:
+            return self[source].where(delivered) if source in DATED_SOURCES else self[source]
+
+        return Shop(self.spark, read)

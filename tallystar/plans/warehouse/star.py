@@ -140,7 +140,7 @@ class SourceStar(Star):
 
     def reviews(self) -> DataFrame:
         scores = self._shop[REVIEWS].select("review_id", *DELIVERY_ORDER, "order_id", "review_score")
-        return first_per_key(scores, "review_id", DELIVERY_ORDER).select(F.col("order_id").alias("order_key"), "review_score")
+        return first_per_key(scores, "review_id", DELIVERY_ORDER).selectExpr("order_id AS order_key", "review_score")
 
     def customer_history(self) -> DataFrame:
         return version_history(address_snapshots(self._shop[CUSTOMERS]), "customer_id", TRACKED_ADDRESS)
@@ -159,7 +159,7 @@ class SourceStar(Star):
         shop = self._shop
         raw_orders = order_headers(shop[ORDERS])
         orders = first_per_key(raw_orders, "order_id", DELIVERY_ORDER).withColumnRenamed("extract_date", "order_since")
-        orders = lookup_keys(orders.drop("line_no"), {"customer_id": customers}, "left", spread_by="order_id", probe=raw_orders)
+        orders = lookup_join(orders.drop("line_no"), customers, "customer_id", "left", probe=raw_orders)
         products = _members(shop[PRODUCTS], "product_id", "product_since", "product_category_name")
         if "product_category_name_english" in attributes:
             products = translate_left(products, shop.translation(), "product_category_name", probe=shop[PRODUCTS])

@@ -18,14 +18,15 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def _reader(spark: SparkSession, sep: str, missing: str = "") -> DataFrameReader:
     """Empty text and the ``missing`` mark read as null; a cell that does not fit its type fails the job."""
-    return spark.read.options(sep=sep, escape='"', multiLine=True, mode="FAILFAST", nullValue=missing, emptyValue=missing)
+    nulls = {"nullValue": missing, "emptyValue": missing}
+    return spark.read.options(sep=sep, escape='"', multiLine=True, mode="FAILFAST", **nulls)
 
 
 def _with_position(rows: DataFrame, position: str | None) -> DataFrame:
     """Number rows from 1 by file name and then place in the file, unless the files carry that column."""
     if position is None or position in rows.columns:
         return rows
-    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_read"))
+    placed = rows.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _read")
     return number_rows(placed, ["_file", "_read"], position).select(*columns([position, *rows.columns]))
 
 

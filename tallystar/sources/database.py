@@ -140,10 +140,11 @@ class DatabaseTable(Table):
         if self._database.has_table(spec.name):
             return
         unique = {"PRIMARY KEY": spec.key, "UNIQUE": spec.unique}
+        required = dict.fromkeys(spec.never_null, "NOT NULL")
         parts = [
-            *[f"{_quoted(name)} {self._type_of(name)}{' NOT NULL' * (name in spec.never_null)}" for name in spec.schema],
+            *[f"{_quoted(name)} {self._type_of(name)} {required.get(name, '')}" for name in spec.schema],
             *[f"{kind} ({_quoted(*keys)})" for kind, keys in unique.items() if keys],
-            *[f"FOREIGN KEY ({_quoted(key)}) REFERENCES {_quoted(parent.name)}" for key, parent in spec.parents.items()],
+            *[f"FOREIGN KEY ({_quoted(key)}) REFERENCES {_quoted(to.name)}" for key, to in spec.parents.items()],
         ]
         self._database.execute(f"CREATE TABLE {self._name} ({', '.join(parts)})")
 

@@ -64,7 +64,7 @@ def trend(x: np.ndarray, y: np.ndarray) -> list[tuple]:
     grid = with_intercept(np.linspace(x.min(), x.max(), 100))
     fitted = grid @ coefficients
     margin = student_critical(0.95, len(x) - 2) * np.sqrt(((grid @ covariance) * grid).sum(axis=1))
-    return list(zip(range(1, 101), *(cells.tolist() for cells in (grid[:, 1], fitted, fitted - margin, fitted + margin))))
+    return list(zip(range(1, 101), grid[:, 1], fitted, fitted - margin, fitted + margin))
 
 
 def logistic_optimum(features: np.ndarray, positive: np.ndarray, c: float = 1.0) -> np.ndarray:

@@ -27,7 +27,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     return actual == expected

@@ -72,7 +72,8 @@ def _shop(dice: _Dice, size: int) -> dict[str, list[dict]]:
         return dice.mostly(Decimal(dice.randrange(20000)) / 100, [None, Decimal("-5.00"), Decimal("99999999.99")])
 
     def measure(limit: float) -> float | None:
-        return dice.mostly(round(dice.uniform(-40, 40), 4), [*NOT_NUMBERS, 1.005, -0.0, limit, limit * (1 - 1e-12)], 0.3)
+        odd = [*NOT_NUMBERS, 1.005, -0.0, limit, limit * (1 - 1e-12)]
+        return dice.mostly(round(dice.uniform(-40, 40), 4), odd, 0.3)
 
     makers = {
         shop.CUSTOMERS.name: (2, lambda: {"customer_id": dice.id("c", 30), **address("customer")}),

@@ -12,7 +12,8 @@ from tests.comparison import assert_rows
 EXPORTS = {
     "shop_customers": "customer_id,nickname,customer_zip_code_prefix,customer_city,customer_state\nc,x,01,Avila,AA",
     "shop_sellers": "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns,01,Avila,AA",
-    "shop_geolocation": "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state",
+    "shop_geolocation": "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,"
+    "geolocation_city,geolocation_state",
     "shop_products": "product_id,product_category_name,product_name_lenght,product_description_lenght,"
     "product_photos_qty,product_weight_g,product_length_cm,product_height_cm,product_width_cm\np,casa,1,2,,4,5,6,7",
     "shop_orders": "order_id,customer_id,order_status,order_purchase_timestamp\no,c,sent,2018-02-03 04:05:06",

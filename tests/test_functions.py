@@ -75,7 +75,8 @@ def test_replacing_and_recoding(check):
 def test_date_keys_and_parts(check, table):
     check("timestamp_ntz", date_key("x"), {datetime(2018, 11, 4, 0, 30): "20181104", None: None})
     check("string", date_key("x"), {"2018-01-31 23:59:59": "20180131", "soon": None})
-    check("string", since_days_ago("x", 30, date(2018, 12, 31)), {"20181130": False, "20181201": True, "20300101": True})
+    recent = {"20181130": False, "20181201": True, "20300101": True}
+    check("string", since_days_ago("x", 30, date(2018, 12, 31)), recent)
     days = table("x date", date(2018, 1, 1), date(2018, 11, 4)).select(*date_parts("x").values())
     assert days.collect() == [(1, "Monday", 1, 1, "January", 1, 2018, 0), (7, "Sunday", 4, 11, "November", 4, 2018, 1)]
 
@@ -100,7 +101,8 @@ def test_student_t_agrees_with_the_finite_series(table):
 
 def test_student_t_tends_to_the_normal_and_needs_a_degree_of_freedom(table):
     dof = F.col("dof")
-    found = table("dof bigint", 10**13, 0, -2, None).select(student_p_value(F.lit(2.0), dof), student_critical_value(0.99, dof))
+    figures = student_p_value(F.lit(2.0), dof), student_critical_value(0.99, dof)
+    found = table("dof bigint", 10**13, 0, -2, None).select(*figures)
     normal = (2 * NormalDist().cdf(-2), NormalDist().inv_cdf(0.995))
     assert [tuple(row) for row in found.collect()] == [pytest.approx(normal, rel=1e-10), *[(None, None)] * 3]
 

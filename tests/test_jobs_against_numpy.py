@@ -94,7 +94,8 @@ def test_salary_multiple_regression(run, folder):
     coefficients, residuals, _ = least_squares(x, y)
     rmse = math.sqrt(((test_y - with_intercept(test_x) @ coefficients) ** 2).mean())
     fit = (len(y), 1 - residuals.var() / y.var(), rmse)
-    assert_rows(run("salary_multiple_regression"), [(*term, *fit) for term in zip(["const", *predictors], coefficients)])
+    terms = zip(["const", *predictors], coefficients)
+    assert_rows(run("salary_multiple_regression"), [(*term, *fit) for term in terms])
 
 
 def test_salary_calibration_trend(run, folder):
@@ -126,7 +127,8 @@ def test_approx_salary_outliers(run, folder):
         values = staff[row.column_name][np.isfinite(staff[row.column_name])]
         _assert_near_rank(values, row.q1, 0.25)
         _assert_near_rank(values, row.q3, 0.75)
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+        reach = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - reach, row.q3 + reach)
         beyond = ((values < row.lower_fence).sum(), (values > row.upper_fence).sum())
         assert (row.n, row.low_outliers, row.high_outliers) == (len(values), *beyond)
 

@@ -76,7 +76,8 @@ def test_numbers_totals_and_neighbours_carry_across_slices(table):
     rows = [(dice.choice(["hot"] * 6 + [None, "a", "z"]), at, dice.randrange(9)) for at in range(300)]
     shuffled = table("g string, at int, w int", *dice.sample(rows, len(rows)))
     assert_rows(number_rows(shuffled, "at", "n", start=10), [(*row, row[1] + 10) for row in rows])
-    assert_rows(with_previous(shuffled, "w", "at", "p"), [(*row, p) for row, p in zip(rows, [None, *[r[2] for r in rows]])])
+    previous = [None, *[w for _, _, w in rows]]
+    assert_rows(with_previous(shuffled, "w", "at", "p"), [(*row, p) for row, p in zip(rows, previous)])
 
     def weight(group, before):
         return sum(w for g, at, w in rows if g == group and at < before)
@@ -96,7 +97,8 @@ def test_melt_and_pivot_undo_each_other(table):
 
 def test_a_contingency_table_shows_zeros(table):
     rows = table("r string, c string", ("x", "a"), ("x", None), ("x", "A"))
-    assert_rows(pivot_counts(rows, "r", ["x", "y"], "c", {"a": "a", "b": "b"}, "rest"), [("x", 1, 0, 2), ("y", 0, 0, 0)])
+    counts = pivot_counts(rows, "r", ["x", "y"], "c", {"a": "a", "b": "b"}, "rest")
+    assert_rows(counts, [("x", 1, 0, 2), ("y", 0, 0, 0)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -132,7 +134,8 @@ def test_null_keys_never_match(table):
     left, right = table("a int, b int", (1, 1), (1, 2), (None, 1)), table("a int, b int", (1, 1), (1, 1), (None, 1))
     assert_rows(joins.semi_join(left, right, ["a", "b"]), [(1, 1)])
     assert_rows(joins.anti_join(left, right, ["a", "b"]), [(1, 2), (None, 1)])
-    aligned = joins.align_on_key(table("k int, x int", (1, 1), (None, 2)), table("k int, y int", (1, 3), (None, 4)), "k")
+    sides = table("k int, x int", (1, 1), (None, 2)), table("k int, y int", (1, 3), (None, 4))
+    aligned = joins.align_on_key(*sides, "k")
     assert_rows(aligned, [(1, 1, 3), (None, 2, None), (None, None, 4)])
 
 
@@ -143,7 +146,8 @@ def test_series_are_paired_by_key(table):
 
 def test_both_ends_of_a_version_count(table):
     days = [date(2020, 6, day) for day in (1, 2, 3, 4)]
-    versions = table("k int, v string, start_date date, end_date date", (1, "old", *days[1:3]), (1, "new", days[3], None))
+    schema = "k int, v string, start_date date, end_date date"
+    versions = table(schema, (1, "old", *days[1:3]), (1, "new", days[3], None))
     assert_rows(joins.as_of(versions, *days).select("as_of_date", "v"), list(zip(days[1:], ["old", "old", "new"])))
     dated = joins.as_of_join(table("k int, day date", *[(1, day) for day in days]), versions, "k", "day")
     assert_rows(dated.select("day", "v"), list(zip(days, [None, "old", "old", "new"])))

@@ -24,12 +24,14 @@ from tallystar.sources.parquet import publish, write_clustered
 from tallystar.sources.tables import ParquetTable, RevisedTable, TableSpec, scan_table
 from tests.comparison import assert_rows
 
-NOTES = TableSpec("notes", {"id": "bigint", "title": "string", "body": "string"}, ("id",), ("title",), long_text=("body",))
+NOTES = TableSpec(
+    "notes", {"id": "bigint", "title": "string", "body": "string"}, ("id",), ("title",), long_text=("body",)
+)
 
 
 def test_csv_round_trip_is_exact_but_for_empty_text(table, spread, tmp_path):
     # Made-up texts with everything that could break a field.
-    texts = ["a\r\nb", "\n", "\r", " x ", '"', '\\"', "a\\", ",", "#x", "\t", "\0", "\U0001f600", "y" * 50_000, None, ""]
+    texts = ["a\r\nb", "\n", "\r", " x ", '"', '\\"', "a\\", ",", "#x", "\t", "\0", "\U0001f600", "y" * 50000, None, ""]
     moment = datetime(2018, 11, 4, 0, 30, 0, 123456)
     rows = table("text string, n int, at timestamp_ntz", *[(text, n, moment) for n, text in enumerate(texts)])
     write_csv(rows, f"{tmp_path}/out")
@@ -62,9 +64,11 @@ def test_headerless_applications_without_line_numbers(spark, tmp_path):
 
 def test_recruits_are_scored_from_spreadsheet_exports(spark, tmp_path):
     # Made-up answers.
-    answers = "ID;Section 5 of 6 [I am calm.];Section 5 of 6 [I am kind.];;\r\n7;(4, 5);(2, 3);;\r\n7;(4, 1);(2, 1);;\r\n"
+    header = "ID;Section 5 of 6 [I am calm.];Section 5 of 6 [I am kind.];;"
+    answers = f"{header}\r\n7;(4, 5);(2, 3);;\r\n7;(4, 1);(2, 1);;\r\n"
+    departments = "ID;Department\r\n7;Web dev\r\n8;Studio\r\n"
     (tmp_path / "recruit_answers.csv").write_text(answers, encoding="utf-8-sig", newline="")
-    (tmp_path / "staff_records.csv").write_text("ID;Department\r\n7;Web dev\r\n8;Studio\r\n", encoding="utf-8-sig", newline="")
+    (tmp_path / "staff_records.csv").write_text(departments, encoding="utf-8-sig", newline="")
     scored = JOBS["recruit_scoring"](spark, str(tmp_path), output=f"{tmp_path}/out")
     assert_rows(scored, [(7, "Web Dev", 0, 3, 0, 5, 0, "high_risk"), (8, "Studio", *[None] * 5, "low_risk")])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/high_risk"), [(7, "Web Dev")])
@@ -138,7 +142,7 @@ def test_a_table_commits_wholly_or_not_at_all(notes, table, spread):
     stored = [(1, "a", "x" * 40_000), (2, "B ", "\U0001f600"), (3, None, "")]
     assert_rows(notes.read(), stored)
 
-    failing = spread.range(10, 50).selectExpr("id", "id AS title", "if(id = 49, raise_error('made-up stop'), '') AS body")
+    failing = spread.range(10, 50).selectExpr("id", "id title", "if(id = 49, raise_error('made-up stop'), '') body")
     with pytest.raises((PySparkException, Py4JJavaError), match="made-up stop"):
         notes.append(failing)
     notes.create()

@@ -103,7 +103,7 @@ def test_risk_needs_all_scores_strictly_below_the_threshold(table):
 
 def test_constant_perfect_and_short_correlations(table):
     rows = table("x double, down double, flat double, few double", *[(x / 10, -0.3 * x, 0.1, None) for x in range(50)])
-    rows = rows.union(table("x double, down double, flat double, few double", (6.0, None, 0.1, 1.0), (7.0, None, 0.1, 2.0)))
+    rows = rows.union(table("x double, down double, flat double, few int", (6.0, None, 0.1, 1), (7.0, None, 0.1, 2)))
     expected = [("down", 50, -1.0, 0.0, True), ("flat", 52, None, None, None), ("few", 2, None, None, None)]
     assert_rows(pearson_test(rows, "x", ["down", "flat", "few"]), expected)
     assert_rows(correlation_matrix(rows, ["x", "few"]).where("column_a <> column_b").select("n", "r"), [(2, 1.0)] * 2)
@@ -115,7 +115,8 @@ def test_ties_share_their_mean_rank(table):
 
 
 def test_fits_without_a_single_solution_are_null(table):
-    rows = table("id int, x double, twice double, flat double, y double", *[(i, i / 3, i / 1.5, 0.1, i % 4 * 1.0) for i in range(30)])
+    schema = "id int, x double, twice double, flat double, y double"
+    rows = table(schema, *[(i, i / 3, i / 1.5, 0.1, i % 4 * 1.0) for i in range(30)])
     assert ols_fit(rows, "y", ["x", "twice"]).coefficients == {"x": None, "twice": None}
     assert ols_fit(rows, "y", "flat").intercept is None
     assert {row.coefficient for row in ols_summary(rows, "y", "flat").collect()} == {None}
@@ -132,7 +133,8 @@ def test_an_exact_line_has_no_errors_to_test(table):
 
 
 def test_a_row_keeps_its_side_of_the_split(spread):
-    small, large = (features.train_test_split(rows, "id", 0.3, 101) for rows in (spread.range(2000), spread.range(0, 4000, 1, 7)))
+    tables = spread.range(2000), spread.range(4000, numPartitions=7)
+    small, large = (features.train_test_split(rows, "id", 0.3, 101) for rows in tables)
     assert small.subtract(large).isEmpty()
     assert features.held_out_rows(large).count() == pytest.approx(1200, rel=0.1)
 
@@ -144,7 +146,11 @@ def test_preparation_learns_from_training_rows_and_survives_saving(table, spread
     features.Preparation.fit(train, ["t", "n", "flat", "none"]).save(spread, str(tmp_path))
     test = table(schema, (1, "unseen", 50, 7, 1.0), (2, None, None, None, None), (3, "v0002", 10, 5, None))
     top = labels - 1
-    expected = [(1, [labels / top, 2.0, 2.0, 0.0]), (2, [1 / top, 1 / (labels + 1), 0.0, 0.0]), (3, [2 / top, 0.0, 0.0, 0.0])]
+    expected = [
+        (1, [labels / top, 2.0, 2.0, 0.0]),
+        (2, [1 / top, 1 / (labels + 1), 0.0, 0.0]),
+        (3, [2 / top, 0.0, 0.0, 0.0]),
+    ]
     assert_rows(features.Preparation.load(spread, str(tmp_path)).transform(test), expected)
 
 
@@ -153,12 +159,14 @@ def test_the_penalty_has_the_stated_strength(table):
     positive = points[:, 0] > 0.4
     train = table("features array<double>, yes boolean", *zip(points.tolist(), positive.tolist()))
     model = logistic_fit(train, F.col("yes"), c=5.0)
-    assert [model.intercept, *model.weights] == pytest.approx(brute_force.logistic_optimum(points, positive, 5.0), abs=1e-3)
+    optimum = brute_force.logistic_optimum(points, positive, c=5.0)
+    assert [model.intercept, *model.weights] == pytest.approx(optimum, abs=1e-3)
 
 
 def test_one_class_is_always_predicted_and_gaps_are_refused(table):
     train = table("features array<double>, yes boolean", ([0.0], True), ([1.0], True))
-    assert {row.predicted for row in logistic_predict(train, logistic_fit(train, F.col("yes")), "+", "-").collect()} == {"+"}
+    scored = logistic_predict(train, logistic_fit(train, F.col("yes")), "+", "-")
+    assert {row.predicted for row in scored.collect()} == {"+"}
     with pytest.raises(ConstraintError, match="missing"):
         logistic_fit(table("features array<double>, yes boolean", ([None], True)), F.col("yes"))
 
@@ -179,4 +187,5 @@ def test_points_against_a_diamond_with_a_hole_and_an_island(table):
     points = [(x + 0.25, y / 2) for x in range(-6, 12) for y in range(-10, 11)]
     expected = [(x, y, 1 < abs(x) + abs(y) < 4 or abs(x - 8) + abs(y) < 2) for x, y in points]
     expected += [(None, 1.0, None), (1.0, 1e300, False)]
-    assert_rows(points_in_boundary(table("x double, y double", *[row[:2] for row in expected]), "x", "y", rings), expected)
+    places = table("x double, y double", *[row[:2] for row in expected])
+    assert_rows(points_in_boundary(places, "x", "y", rings), expected)

@@ -88,7 +88,8 @@ def test_sales_wait_for_their_orders(spark, stream, folder):
 def test_daily_sales(spark, stream, folder):
     store = stream(partial(streams.follow_daily_sales, shop=Shop.open(spark, folder)), ORDER_ITEMS)
     totals = "sale_date, count(*) AS items, coalesce(sum(payment), 0)::DECIMAL(20,2) AS revenue"
-    assert_matches_sql(store.totals(streams.DAILY_SALES).read(), folder, f"{SHOP} SELECT {totals} FROM sales GROUP BY 1")
+    stored = store.totals(streams.DAILY_SALES).read()
+    assert_matches_sql(stored, folder, f"{SHOP} SELECT {totals} FROM sales GROUP BY 1")
 
 
 def test_ratings(spark, stream, folder):

@@ -97,25 +97,28 @@ def test_the_comparison_of_runs_notices_a_moved_key(loaded):
 def small_shop(spark, tmp_path):
     """One order with two items. The second item's product is delivered a month later, when the customer moves."""
     item = {"order_id": "o", "seller_id": "s", "price": Decimal(10), "freight_value": Decimal(1)}
+    bought = datetime(2019, 5, 5)
     tables = [
         (sources.CUSTOMERS, [(day, {"customer_id": "c", "customer_city": str(day)}) for day in (JUNE, JULY)]),
         (sources.SELLERS, [(JUNE, {"seller_id": "s"})]),
         (sources.GEOLOCATION, []),
         (sources.PRODUCTS, [(JUNE, {"product_id": "p1"}), (JULY, {"product_id": "p2", "product_category_name": "x"})]),
-        (sources.ORDERS, [(JUNE, {"order_id": "o", "customer_id": "c", "order_purchase_timestamp": datetime(2019, 5, 5)})]),
+        (sources.ORDERS, [(JUNE, {"order_id": "o", "customer_id": "c", "order_purchase_timestamp": bought})]),
         (sources.ORDER_ITEMS, [(JUNE, {**item, "order_item_id": n, "product_id": f"p{n}"}) for n in (1, 2)]),
         (sources.REVIEWS, [(JUNE, {"review_id": f"r{n}", "order_id": "o", "review_score": n}) for n in (4, 5)]),
         (sources.TRANSLATION, [(JUNE, {"product_category_name": "x", "product_category_name_english": "own list"})]),
     ]
     for source, rows in tables:
-        write_table(tmp_path / "raw", source, [{"line_no": n, "extract_date": day, **row} for n, (day, row) in enumerate(rows)])
+        numbered = [{"line_no": n, "extract_date": day, **row} for n, (day, row) in enumerate(rows)]
+        write_table(tmp_path / "raw", source, numbered)
     return Shop.open(spark, f"{tmp_path}/raw")
 
 
 def test_a_late_item_is_loaded_once_and_bound_to_the_version_of_its_load(spark, small_shop, tmp_path):
     warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star", checked=True)
     loads.load_dim_date(warehouse)
-    june, july = ({run.table_name: run for run in loads.load_extract(warehouse, small_shop, day)} for day in (JUNE, JULY))
+    runs = [loads.load_extract(warehouse, small_shop, day) for day in (JUNE, JULY)]
+    june, july = ({report.table_name: report for report in run} for run in runs)
     funnel = {"start": 2, "orders": 2, "products": 1, "sellers": 1, "customers": 1, "dates": 1}
     assert june["fact_order_items"] == loads.LoadReport("fact_order_items", 1, notes=funnel)
     assert july["dim_customer"] == loads.LoadReport("dim_customer", 1, closed=1, notes={"without_geolocation": 1})
