@@ -18,6 +18,7 @@ from tallystar.plans.warehouse.shop import (
     CUSTOMERS,
     DATED_SOURCES,
     DELIVERY_ORDER,
+    ITEM_KEY,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,

@@ -6,7 +6,6 @@ Such a file cannot be split, so Spark reads one file per task: deliver large sou
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.functions.names import columns
 from tallystar.operators.columns import require_columns
