@@ -128,7 +128,7 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of arriving files."""
-    feed = Feed(spark, args.inbox, args.tables, args.interval)
+    feed = Feed(spark, args.inbox, args.tables, args.interval, args.files_per_batch)
     if args.stream in _PLAIN_STREAMS:
         query = _PLAIN_STREAMS[args.stream](feed)
     elif args.stream in _SHOP_STREAMS:
@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         "--inbox": {"required": True, "help": "folder with a subfolder of arriving Parquet files per source"},
         "--tables": {"required": True, "help": "folder for the stream's tables and checkpoint"},
         "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+        "--files-per-batch": {"type": int, "help": "most files of interviews or applications to take at once"},
     }
 
     def add(commands: argparse._SubParsersAction, name: str, command: Command, *arguments: str) -> None:
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     streams = commands.add_parser("stream", help=_stream.__doc__).add_subparsers(dest="stream", required=True)
     for names, extra in ((_PLAIN_STREAMS, ()), (_SHOP_STREAMS, ("--source",)), (("applications",), ("--model",))):
         for name in names:
-            add(streams, name, _stream, "--inbox", "--tables", "--interval", *extra)
+            add(streams, name, _stream, "--inbox", "--tables", "--interval", "--files-per-batch", *extra)
     return parser
 
 

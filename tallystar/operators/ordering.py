@@ -13,6 +13,13 @@ def _nulls_last(value: ColumnOrName, ascending: bool) -> Column:
     return column(value).asc_nulls_last() if ascending else column(value).desc_nulls_last()
 
 
+def _one_per_key(df: DataFrame, keys: Names, order_by: Names, end: str, totals: Mapping[str, Column]) -> DataFrame:
+    fields = [name for name in dict.fromkeys([*as_list(order_by), *df.columns]) if name not in as_list(keys)]
+    kept = F.expr(f"{end}(struct({', '.join(quoted(fields))})) AS _kept")
+    cells = [f"_kept.{quote(name)}" if name in fields else quote(name) for name in [*df.columns, *totals]]
+    return df.groupBy(*columns(keys)).agg(kept, *named(**totals)).selectExpr(*cells)
+
+
 def dedup_keep_first(df: DataFrame, keys: Names, order_by: Names, **totals: Column) -> DataFrame:
     """Keep the first whole row of each key; null keys form one group.
 
@@ -20,11 +27,12 @@ def dedup_keep_first(df: DataFrame, keys: Names, order_by: Names, **totals: Colu
     costs no more than any other. Ties fall to the remaining columns. ``totals`` are further aggregates
     over all rows of the key.
     """
-    keys, order_by = as_list(keys), as_list(order_by)
-    fields = [name for name in dict.fromkeys([*order_by, *df.columns]) if name not in keys]
-    first = F.expr(f"min(struct({', '.join(quoted(fields))})) AS _first")
-    cells = [f"_first.{quote(name)}" if name in fields else quote(name) for name in [*df.columns, *totals]]
-    return df.groupBy(*columns(keys)).agg(first, *named(**totals)).selectExpr(*cells)
+    return _one_per_key(df, keys, order_by, "min", totals)
+
+
+def dedup_keep_last(df: DataFrame, keys: Names, order_by: Names) -> DataFrame:
+    """Like ``dedup_keep_first``, from the other end."""
+    return _one_per_key(df, keys, order_by, "max", {})
 
 
 def sort_rows(df: DataFrame, ascending: Mapping[str, bool], position: str | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ EXPORTED_YEARS = range(1990, 2016)
 # Later years are reported too rarely to be of use.
 YEARS = range(1990, 2012)
 YEAR_COLUMN = r"y[0-9]{4}"
+# The medians and the result both need the parsed cells. Up to this many years are cheaper to parse again than to store.
+_FEW_YEARS = 3
 
 _IDENTITY = {"country_code": "bigint", "country": "string", "series_code": "int", "mdg": "string", "series": "string"}
 _CSV_HEADERS = {
@@ -66,8 +68,9 @@ def clean_panel(raw: DataFrame, series: Sequence[int] | None = None, years: Sequ
     figures are errors: they count towards that median, as reported, and are then dropped. Asking for some series
     or years only saves work and changes no value.
     """
-    # The medians and the result both read these rows, so they are parsed and deduplicated only once.
-    wide = materialize(_parsed(raw if series is None else filter_members(raw, "series_code", series)))
+    wide = _parsed(raw if series is None else filter_members(raw, "series_code", series))
+    if len(years) > _FEW_YEARS:
+        wide = materialize(wide)
     filled = impute_group_median(_long(wide, years), "value", "series_code", learn_from=_long(wide, YEARS))
     return filter_nulls(filled, "value").where((F.col("series_code") != CO2) | (F.col("value") >= 0))
 

@@ -7,26 +7,33 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only tune speed and housekeeping; no result depends on them.
-DEFAULT_SETTINGS = {
+# Neither set of settings changes any result. These can only be set when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These give way to whatever the cluster or the caller has set.
+QUERY_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, so beyond this Spark's split-up code is faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tallystar").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallystar").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in QUERY_DEFAULTS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -13,6 +13,8 @@ from tallystar.operators.sequence import number_rows
 from tallystar.sources.literals import Schema, ddl
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A first record is expected to end within this many lines.
+_OPENING_LINES = 10_000
 
 
 def _reader(spark: SparkSession, sep: str, missing: str = "") -> DataFrameReader:
@@ -66,6 +68,12 @@ def scan_csv_delimited(
     return rows
 
 
+def _first_record(spark: SparkSession, path: str) -> str:
+    """The first record up to its LF, without the content of its quoted fields."""
+    opening = spark.read.text(path, lineSep="\n").take(_OPENING_LINES)
+    return "".join("\n".join(line.value for line in opening).split('"')[::2]).partition("\n")[0]
+
+
 def scan_csv_headerless(
     spark: SparkSession, path: str, schema: Schema, *, missing: str = "", position: str | None = None
 ) -> DataFrame:
@@ -73,8 +81,10 @@ def scan_csv_headerless(
 
     Files that are one column short are taken to lack ``position``, which is then counted.
     """
-    reader = _reader(spark, ",", missing)
-    if position is not None and len(reader.csv(path).columns) == len(schema) - 1:
+    first = _first_record(spark, path)
+    # Left to itself, Spark takes the first line break it meets for the line end, even one inside quotes.
+    reader = _reader(spark, ",", missing).option("lineSep", "\r\n" if first.endswith("\r") else "\n")
+    if position is not None and len(first.split(",")) == len(schema) - 1:
         schema = {name: data_type for name, data_type in schema.items() if name != position}
     return _with_position(reader.csv(path, schema=ddl(schema)), position)
 

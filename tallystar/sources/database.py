@@ -23,19 +23,26 @@ _STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Dialect:
-    """A database's names for indexable text, ordinary text, unlimited text and zone-less timestamps."""
+    """A database's names for indexable text, ordinary text, unlimited text and zone-less timestamps.
+
+    Some databases compare text as if it were padded with spaces. For those, ``length_of`` defines a computed
+    column that joins a unique key, so that ids which differ only in trailing spaces stay apart.
+    """
 
     key_text: str
     text: str
     long_text: str
     timestamp: str
+    length_of: str | None = None
 
 
 # By the sub-protocol of the JDBC URL.
 DIALECTS = {
-    "derby": Dialect("VARCHAR(1024)", "VARCHAR(32672)", "CLOB", "TIMESTAMP"),
+    "derby": Dialect("VARCHAR(1024)", "VARCHAR(32672)", "CLOB", "TIMESTAMP", "INT GENERATED ALWAYS AS (LENGTH({}))"),
     "postgresql": Dialect("TEXT", "TEXT", "TEXT", "TIMESTAMP"),
-    "sqlserver": Dialect("NVARCHAR(255)", "NVARCHAR(MAX)", "NVARCHAR(MAX)", "DATETIME2"),
+    "sqlserver": Dialect(
+        "NVARCHAR(255) COLLATE Latin1_General_BIN2", "NVARCHAR(MAX)", "NVARCHAR(MAX)", "DATETIME2", "AS DATALENGTH({})"
+    ),
 }
 
 
@@ -139,10 +146,14 @@ class DatabaseTable(Table):
         spec = self.spec
         if self._database.has_table(spec.name):
             return
-        unique = {"PRIMARY KEY": spec.key, "UNIQUE": spec.unique}
+        length_of = self._database.dialect.length_of
+        padded = [name for name in spec.unique if length_of and spec.schema[name] == "string"]
+        lengths = {f"{name}_length": length_of.format(_quoted(name)) for name in padded}
+        unique = {"PRIMARY KEY": spec.key, "UNIQUE": (*spec.unique, *lengths)}
         required = dict.fromkeys(spec.never_null, "NOT NULL")
         parts = [
             *[f"{_quoted(name)} {self._type_of(name)} {required.get(name, '')}" for name in spec.schema],
+            *[f"{_quoted(name)} {definition}" for name, definition in lengths.items()],
             *[f"{kind} ({_quoted(*keys)})" for kind, keys in unique.items() if keys],
             *[f"FOREIGN KEY ({_quoted(key)}) REFERENCES {_quoted(to.name)}" for key, to in spec.parents.items()],
         ]

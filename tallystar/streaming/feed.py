@@ -36,13 +36,15 @@ class Feed:
 
     Parquet files arrive beneath ``<inbox>/<source name>/``. Deliver an extract by moving its whole folder in,
     and extracts in date order. Tables and checkpoint lie beneath ``root``. Without an ``interval``, such as
-    ``"1 minute"``, the stream handles what has arrived and stops.
+    ``"1 minute"``, the stream handles what has arrived and stops. ``files_per_batch`` works off a backlog in
+    smaller steps; it does not apply to extracts, which must not be split.
     """
 
     spark: SparkSession
     inbox: str
     root: str
     interval: str | None = None
+    files_per_batch: int | None = None
 
     @property
     def store(self) -> Store:
@@ -50,11 +52,13 @@ class Feed:
         return Store(self.spark, self.root)
 
     def arriving(self, source: Source) -> DataFrame:
-        """The rows of a source as a stream. A batch takes all new files, so that no extract is split."""
+        """The rows of a source as a stream."""
         folder = f"{self.inbox}/{source.name}"
         Files(self.spark, folder).make_folder(folder)
         # A moved file keeps its old time, and by default Spark would ignore it after a week.
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        if self.files_per_batch and "extract_date" not in source.schema:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(ddl(source.schema)).parquet(folder)
 
     def start(self, name: str, stream: DataFrame, apply: Callable[[Store, DataFrame], None]) -> StreamingQuery:

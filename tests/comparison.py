@@ -13,6 +13,8 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each Parquet table in the folder."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation,filter_pushdown'")
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
@@ -34,6 +36,11 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
+def plan_of(df: DataFrame) -> str:
+    """The frame's physical plan in full."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
     """The frame holds exactly these rows, in any order."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (df.collect(), expected))

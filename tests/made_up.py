@@ -58,6 +58,7 @@ class _Dice(random.Random):
 def _shop(dice: _Dice, size: int) -> dict[str, list[dict]]:
     days = [date(2017, 12, 31), date(2018, 1, 1), date(2018, 11, 4)]
     odd_times = [None, datetime(2015, 12, 31, 23, 59, 59, 999999), datetime(2016, 1, 1), datetime(2020, 1, 1)]
+    odd_times += [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 30, 23, 59, 59, 999999)]
     times = [datetime(2018, *day) for day in ((1, 1), (3, 30, 9), (11, 4, 0, 30), (11, 30, 23), (12, 1), (12, 25, 5))]
     times += [datetime(2017, 12, 31, 23, 59), datetime(2019, 12, 31, 23, 59, 59, 1)]
 

@@ -1,12 +1,16 @@
-"""Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
+"""Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables.
 
+Its plan has no cross join or Python UDF, and no broadcast that a size check did not allow.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tallystar.plans.catalog import JOBS
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 
 def _statement(name: str) -> str | None:
@@ -20,7 +24,10 @@ def comparisons(request, spark, spread, folders):
 
     def compare(name: str, tables: str) -> None:
         session = spread if tables == "awkward" else spark
-        assert_matches_sql(JOBS[name](session, folders[tables]), folders[tables], _statement(name))
+        result = JOBS[name](session, folders[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert session is spark or "BroadcastExchange" not in plan_of(result)
+        assert_matches_sql(result, folders[tables], _statement(name))
 
     selected = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:

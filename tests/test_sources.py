@@ -16,7 +16,7 @@ from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.indicators.panel import PANEL
 from tallystar.plans.salary.study import STAFF
 from tallystar.scratch import scratch_folder, shared_folder
-from tallystar.sources.csv import scan_csv, write_csv
+from tallystar.sources.csv import scan_csv, scan_csv_headerless, write_csv
 from tallystar.sources.database import configured_database
 from tallystar.sources.geojson import scan_boundaries
 from tallystar.sources.literals import date_spine
@@ -39,6 +39,18 @@ def test_csv_round_trip_is_exact_but_for_empty_text(table, spread, tmp_path):
     assert_rows(scan_csv(spread, f"{tmp_path}/out", dict(rows.dtypes)), expected)
 
 
+@pytest.mark.parametrize("line_break", ["\r", "\n", "\r\n"])
+def test_a_line_break_in_the_first_cell_is_not_taken_for_the_line_end(table, spread, tmp_path, line_break):
+    rows = table("text string, n int", (f"a{line_break}b", 1), ("c\r\nd\re\nf", 2), (None, 3)).coalesce(1)
+    write_csv(rows, f"{tmp_path}/out", header=False)
+    assert_rows(scan_csv_headerless(spread, f"{tmp_path}/out", dict(rows.dtypes)), rows.collect())
+
+
+def test_a_spreadsheet_export_has_a_byte_order_mark_and_crlf(table, tmp_path):
+    write_csv(table("a int, b string", (1, "x")).coalesce(1), f"{tmp_path}/out", sep=";", spreadsheet=True)
+    assert [path.read_bytes() for path in tmp_path.glob("out/*.csv")] == [b"\xef\xbb\xbfa;b\r\n1;x\r\n"]
+
+
 def test_csv_columns_are_found_by_name_and_rows_numbered_in_file_order(spread, tmp_path):
     (tmp_path / "b.csv").write_text("Zip,extra,N\n" + "".join(f"0{n},x,{n}\n" for n in range(3, 40)))
     (tmp_path / "a.csv").write_text("Zip,extra,N\n01,x,1\n02,x,2\n")
@@ -54,12 +66,14 @@ def test_a_csv_cell_of_the_wrong_type_fails_the_read(spark, tmp_path):
         scan_csv(spark, str(tmp_path), {"n": "int"}).collect()
 
 
-def test_headerless_applications_without_line_numbers(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_headerless_applications_without_line_numbers(spark, tmp_path, line_end):
     # Made-up applications.
     lines = ["b,30.5,0,u,g,w,v,1.25,t,t,01,f,g,00202,0,+", "?,?,?,u,g,w,v,1.25,t,t,?,f,g,?,5,-"]
-    (tmp_path / "card_applications.csv").write_text("\n".join(lines))
-    rows = APPLICATIONS.read(spark, str(tmp_path)).select("line_no", "gender", "debt", "credit_score", "zip_code")
-    assert_rows(rows, [(1, "b", 0.0, 1, "00202"), (2, None, None, None, None)])
+    (tmp_path / "card_applications.csv").write_text(line_end.join(lines), newline="")
+    names = ["line_no", "gender", "debt", "credit_score", "zip_code", "approval_status"]
+    expected = [(1, "b", 0.0, 1, "00202", "+"), (2, None, None, None, None, "-")]
+    assert_rows(APPLICATIONS.read(spark, str(tmp_path)).select(*names), expected)
 
 
 def test_recruits_are_scored_from_spreadsheet_exports(spark, tmp_path):
@@ -138,8 +152,8 @@ def test_a_table_commits_wholly_or_not_at_all(notes, table, spread):
     notes.create()
     assert notes.highest("id") is None
     notes.append(table(schema, (1, "a", "x" * 40_000), (2, "b", None)))
-    notes.upsert(table(schema, (2, "B ", "\U0001f600"), (3, None, "")))
-    stored = [(1, "a", "x" * 40_000), (2, "B ", "\U0001f600"), (3, None, "")]
+    notes.upsert(table(schema, (2, "a ", "\U0001f600"), (3, None, "")))
+    stored = [(1, "a", "x" * 40_000), (2, "a ", "\U0001f600"), (3, None, "")]
     assert_rows(notes.read(), stored)
 
     failing = spread.range(10, 50).selectExpr("id", "id title", "if(id = 49, raise_error('made-up stop'), '') body")

@@ -17,7 +17,7 @@ from tallystar.plans.warehouse.schema import STAR_TABLES, Warehouse
 from tallystar.plans.warehouse.shop import Shop
 from tallystar.plans.warehouse.star import SourceStar, StoredStar
 from tallystar.sources.tables import RevisedTable
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.made_up import write_table
 
 JUNE, JULY = date(2019, 6, 1), date(2019, 7, 1)
@@ -58,6 +58,13 @@ def test_the_stored_star_answers_like_the_extracts(loaded, shop, report):
     assert_rows(report(StoredStar(loaded)), expected)
 
 
+def test_a_report_pushes_its_filters_down_and_reads_only_what_it_needs(loaded):
+    plan = plan_of(reports.top_cities_recent(StoredStar(loaded), date(2018, 12, 31)))
+    assert "GreaterThanOrEqual(date_key,20181201)" in plan
+    assert "EqualTo(is_current,1)" in plan
+    assert not any(unneeded in plan for unneeded in ("dim_orders", "dim_products", "seller_key", "geolocation"))
+
+
 def test_the_loaded_star_breaks_no_constraint(loaded):
     found = schema.constraint_report(loaded).collect()
     assert len(found) == 3 * len(STAR_TABLES) + 6
