@@ -14,7 +14,7 @@ from tallystar.plans.access.study import locate_respondents
 from tallystar.plans.catalog import JOBS
 from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.credit.model import train_and_save
-from tallystar.plans.warehouse import loads, reports
+from tallystar.plans.warehouse import loads, marts, reports
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY
 from tallystar.plans.warehouse.schema import Warehouse, constraint_report, create_star_schema
 from tallystar.plans.warehouse.shop import Shop
@@ -106,6 +106,11 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     loads.load_everything(_warehouse(spark, args.warehouse, args.checked), shop)
 
 
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the newly loaded sales to the star's daily summary."""
+    return marts.summarise_warehouse(_warehouse(spark, args.warehouse), args.date)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the violations of every constraint in the stored star."""
     return constraint_report(_warehouse(spark, args.warehouse))
@@ -175,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "rebuild", _rebuild, "--source", "--warehouse", "--date")
     add(commands, "load", _load, "--source", "--warehouse", "--date", "--table", "--checked")
     add(commands, "catch-up", _catch_up, "--source", "--warehouse", "--date", "--checked")
+    add(commands, "summarise", _summarise, "--warehouse", "--date", "--output")
     add(commands, "check", _check, "--warehouse", "--output")
     add(commands, "report", _report, "report", "--warehouse", "--date", "--output")
     add(commands, "train", _train, "--source", "--model")

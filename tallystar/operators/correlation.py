@@ -93,7 +93,7 @@ def mean_ranks(df: DataFrame, names: Sequence[str]) -> DataFrame:
     result = df
     for name in names:
         own = ranks.where(F.col("column_name") == name).select(F.col("value").alias(name), "_rank")
-        result = lookup_join(result, own, name, "left", probe=df).withColumn(name, F.col("_rank")).drop("_rank")
+        result = lookup_join(result, own, name, "left", origin=df).withColumn(name, F.col("_rank")).drop("_rank")
     return result
 
 

@@ -14,6 +14,7 @@ from tallystar.functions.names import ColumnsOrNames, Names, any_of, as_list, co
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.ordering import dedup_keep_first
 from tallystar.operators.sequence import number_and_total
+from tallystar.operators.skew import relevant_to
 
 # What a merge did to a row, as given in its ``change`` column.
 INSERTED, OVERWRITTEN, CLOSED = "inserted", "overwritten", "closed"
@@ -26,7 +27,8 @@ def first_per_key(df: DataFrame, keys: Names, order_by: Names) -> DataFrame:
 
 def insert_new(stored: DataFrame, incoming: DataFrame, keys: Names, order_by: Names) -> DataFrame:
     """The rows an insert-only load adds: the first incoming row of each key that is not stored yet."""
-    return first_per_key(incoming, keys, order_by).join(stored.selectExpr(*quoted(keys)), as_list(keys), "left_anti")
+    known = relevant_to(stored.selectExpr(*quoted(keys)), incoming, keys)
+    return first_per_key(incoming, keys, order_by).join(known, as_list(keys), "left_anti")
 
 
 def assign_surrogate_keys(
@@ -101,7 +103,8 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str,
     its surrogate key, so that no version ends before it starts.
     """
     attributes, order_by = quoted(incoming.columns), ["start_date", "_is_incoming"]
-    current = stored.where("is_current = 1").selectExpr(*attributes, f"{quote(surrogate)} _key", "false _is_incoming")
+    open_versions = relevant_to(stored.where("is_current = 1"), incoming, key)
+    current = open_versions.selectExpr(*attributes, f"{quote(surrogate)} _key", "false _is_incoming")
     versions = version_history(current.union(incoming.selectExpr("*", "NULL", "true")), key, tracked, order_by)
     inherited = f"lag(CASE WHEN end_date < start_date THEN _key END) {_timeline(key, order_by)} AS _inherited"
     change = f"if(_is_incoming, if(_inherited IS NULL, '{INSERTED}', '{OVERWRITTEN}'), '{CLOSED}') AS change"
@@ -120,7 +123,8 @@ def scd1_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str,
     """
     attributes = [name for name in incoming.columns if name != key and name not in as_list(keep)]
     before = F.col("_before")
-    compared = incoming.join(stored.select(column(key), F.struct("*").alias("_before")), key, "left")
+    counterparts = relevant_to(stored, incoming, key).select(column(key), F.struct("*").alias("_before"))
+    compared = incoming.join(counterparts, key, "left")
     edited = any_of(~column(name).eqNullSafe(before[name]) for name in attributes)
     kept = {name: F.when(before.isNull(), column(name)).otherwise(before[name]) for name in as_list(keep)}
     change = F.when(before.isNull(), INSERTED).otherwise(OVERWRITTEN)

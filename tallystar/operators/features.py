@@ -87,7 +87,7 @@ def label_encode(df: DataFrame, labels: Mapping[str, Labels]) -> DataFrame:
             # Positions count from 1 and are 0 for an unseen value, which thus wraps around to k.
             code = F.pmod(F.array_position(text_array(known.values), value) - 1, known.size + 1)
         else:
-            encoded = lookup_join(encoded, known.values.toDF(name, f"_code_{place}"), name, "left", probe=df)
+            encoded = lookup_join(encoded, known.values.toDF(name, f"_code_{place}"), name, "left", origin=df)
             code = F.when(value.isNotNull(), F.coalesce(f"_code_{place}", F.lit(known.size)))
         codes[name] = code.cast("int")
     return encoded.withColumns(codes).selectExpr(*quoted(df.columns))

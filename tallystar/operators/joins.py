@@ -14,17 +14,17 @@ from tallystar.operators.skew import lookup_join
 
 
 def enrich_left(
-    df: DataFrame, lookup: DataFrame, left_on: str, right_on: str, order_by: Names, probe: DataFrame | None = None
+    df: DataFrame, lookup: DataFrame, left_on: str, right_on: str, order_by: Names, origin: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of each key's first lookup row. No row of ``df`` is lost or repeated."""
     firsts = dedup_keep_first(filter_nulls(lookup, right_on), right_on, order_by)
     attributes = firsts.drop(*columns(order_by)).withColumnRenamed(right_on, left_on)
-    return lookup_join(df, attributes, left_on, "left", probe=probe)
+    return lookup_join(df, attributes, left_on, "left", origin=origin)
 
 
-def translate_left(df: DataFrame, translation: DataFrame, on: str, probe: DataFrame | None = None) -> DataFrame:
+def translate_left(df: DataFrame, translation: DataFrame, on: str, origin: DataFrame | None = None) -> DataFrame:
     """Add a term's translation, null where the list lacks it. A term listed twice takes its lowest."""
-    return lookup_join(df, dedup_keep_first(translation, on, ()), on, "left", probe=probe)
+    return lookup_join(df, dedup_keep_first(translation, on, ()), on, "left", origin=origin)
 
 
 def lookup_keys(
@@ -33,25 +33,25 @@ def lookup_keys(
     how: str = "inner",
     *,
     spread_by: Names | None = None,
-    probe: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Look each natural key up in its dimension, in turn.
 
     Facts with an unknown member drop out or, with ``how="left"``, stay with nulls for it.
     """
     for key, dimension in dimensions.items():
-        fact = lookup_join(fact, dimension, key, how, spread_by=spread_by, probe=probe)
+        fact = lookup_join(fact, dimension, key, how, spread_by=spread_by, origin=origin)
     return fact
 
 
-def semi_join(df: DataFrame, other: DataFrame, on: Names, probe: DataFrame | None = None) -> DataFrame:
+def semi_join(df: DataFrame, other: DataFrame, on: Names, origin: DataFrame | None = None) -> DataFrame:
     """Keep rows whose key, of one column or several, occurs in ``other``."""
-    return lookup_join(df, other.select(*columns(on)).distinct(), on, "left_semi", probe=probe)
+    return lookup_join(df, other.select(*columns(on)).distinct(), on, "left_semi", origin=origin)
 
 
-def anti_join(df: DataFrame, other: DataFrame, on: Names, probe: DataFrame | None = None) -> DataFrame:
+def anti_join(df: DataFrame, other: DataFrame, on: Names, origin: DataFrame | None = None) -> DataFrame:
     """Keep rows whose key, of one column or several, does not occur in ``other``; null keys never do."""
-    return lookup_join(df, other.select(*columns(on)).distinct(), on, "left_anti", probe=probe)
+    return lookup_join(df, other.select(*columns(on)).distinct(), on, "left_anti", origin=origin)
 
 
 def align_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -77,6 +77,6 @@ def as_of(versions: DataFrame, *days: date) -> DataFrame:
     return asked.where(valid_on("as_of_date"))
 
 
-def as_of_join(df: DataFrame, versions: DataFrame, on: str, day: str, probe: DataFrame | None = None) -> DataFrame:
+def as_of_join(df: DataFrame, versions: DataFrame, on: str, day: str, origin: DataFrame | None = None) -> DataFrame:
     """Add to each row the version of its key that was valid on the row's own day, or nulls."""
-    return lookup_join(df, versions, on, "left", where=valid_on(day), probe=probe)
+    return lookup_join(df, versions, on, "left", where=valid_on(day), origin=origin)

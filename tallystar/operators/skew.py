@@ -1,4 +1,4 @@
-"""A many-to-few join that stays balanced when a single key holds a large share of the rows."""
+"""Joins that adapt to the measured size of their sides, and stay balanced when one key holds many of the rows."""
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,18 @@ def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def relevant_to(stored: DataFrame, incoming: DataFrame, keys: Names) -> DataFrame:
+    """At least those rows of ``stored`` whose key occurs in ``incoming``.
+
+    When a small batch meets a large table, the batch's keys are broadcast as a filter, so that the table is
+    only scanned and not shuffled. In every other case the table is returned whole.
+    """
+    if fits_broadcast(stored) or not fits_broadcast(incoming):
+        return stored
+    wanted = F.broadcast(incoming.select(*columns(keys)).distinct())
+    return stored.join(wanted, as_list(keys), "left_semi").select(*columns(stored.columns))
+
+
 def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
     """Hashes of the keys that would each fill half a shuffle partition or more, judged on a sample.
 
@@ -59,25 +71,27 @@ def lookup_join(
     where: Column | None = None,
     null_safe: bool = False,
     spread_by: Names | None = None,
-    probe: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``df`` to a lookup that holds one row, or a few, per key.
 
-    The lookup is broadcast when its measured size allows it. Otherwise the rows of each hot key of
-    ``df`` are dealt over all partitions and that key's lookup rows are copied to each of them. Which
-    keys count as hot affects only the balance, never the result.
+    A small lookup is broadcast, and a large one is cut down to the keys of a small ``df``. When both are large,
+    the rows of each hot key of ``df`` are dealt over all partitions and that key's lookup rows are copied to each
+    of them. Which keys count as hot affects only the balance, never the result.
 
     ``where`` is a further join condition and ``null_safe`` lets null keys match. ``spread_by`` names
     columns that tell a key's rows apart (all of them by default); the salt is their hash, so a retried
-    task deals its rows the same way. ``probe`` is a cheaper frame with about the same spread of keys,
-    such as the raw table that ``df`` comes from.
+    task deals its rows the same way. ``origin`` is measured in place of ``df`` where that is cheaper. It must
+    hold every key of ``df``, as the raw table that ``df`` comes from does.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
-    keys = as_list(on)
+    keys, origin = as_list(on), df if origin is None else origin
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif hot := hot_key_hashes(df if probe is None else probe, keys):
+    elif fits_broadcast(origin) and not null_safe:
+        lookup = relevant_to(lookup, origin, keys)
+    elif hot := hot_key_hashes(origin, keys):
         df, lookup = _salt_hot_keys(df, lookup, keys, hot, spread_by or df.columns)
         keys = [*keys, _SALT]
 

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import named
 from tallystar.plans.warehouse.reports import money, money_or_zero
-from tallystar.plans.warehouse.schema import MONEY_TOTAL
-from tallystar.plans.warehouse.star import Star
+from tallystar.plans.warehouse.schema import FACT_ORDER_ITEMS, MONEY_TOTAL, Warehouse
+from tallystar.plans.warehouse.star import Star, StoredStar
 from tallystar.sources.parquet import write_clustered
 from tallystar.sources.tables import Table, TableSpec
 
@@ -21,32 +21,48 @@ DAILY_SUMMARY = TableSpec(
         "revenue": MONEY_TOTAL,
         "refreshes": "bigint",
         "last_refreshed": "date",
+        "counted_up_to": "bigint",
     },
     key=("sale_date",),
 )
 
 
-def refresh_daily_summary(summary: Table, sales: DataFrame, load_date: date) -> None:
-    """Add the sales whose ``load_date`` is that day to the summary, rewriting only the days they were bought on.
+def refresh_daily_summary(summary: Table, sales: DataFrame, load_order: Column, up_to: int, load_date: date) -> None:
+    """Add the sales that the summary has not counted yet, rewriting only the days they were bought on.
 
-    Refresh in date order. An order counts with the load that brings its first item. A day that has seen this
-    load already is left alone, so repeating a refresh counts nothing twice.
+    ``load_order`` is a number that rises from load to load, and ``up_to`` its value after the latest load. The
+    summary remembers how far it has counted, so repeating a refresh counts nothing twice. An order counts with
+    the refresh that brings its first item.
     """
-    is_new = F.col("load_date") == load_date
-    new_payment = F.when(is_new, F.col("payment"))
-    orders = (
-        sales.where(F.col("load_date") <= load_date)
-        .groupBy("sale_date", "order_key")
-        .agg(*named(items=F.count_if(is_new), revenue=money(new_payment), first=F.bool_and(is_new)))
-        .where(F.col("items") > 0)
-    )
-    added = orders.groupBy("sale_date").agg(
-        *named(items=F.sum("items"), orders=F.count_if("first"), revenue=money_or_zero("revenue"), refreshes=F.lit(1))
+    counted = summary.highest("counted_up_to")
+    if counted is not None and counted >= up_to:
+        return
+    is_old = F.lit(False) if counted is None else load_order <= counted
+    new = sales.where(~is_old & (load_order <= up_to))
+    orders = new.groupBy("sale_date", "order_key").agg(*named(items=F.count("*"), revenue=money("payment")))
+    old_orders = sales.where(is_old).selectExpr("order_key", "true AS was_counted").distinct()
+    by_day = orders.join(old_orders, "order_key", "left").groupBy("sale_date")
+    added = by_day.agg(
+        *named(
+            items=F.sum("items"),
+            orders=F.count_if(F.isnull("was_counted")),
+            revenue=money_or_zero("revenue"),
+            refreshes=F.lit(1),
+        )
     )
     days = added.alias("added").join(summary.read().alias("stored"), "sale_date", "left")
-    totals = {name: F.col(f"added.{name}") + F.coalesce(f"stored.{name}", F.lit(0)) for name in added.columns[1:]}
-    is_due = F.isnull("last_refreshed") | (F.col("last_refreshed") < load_date)
-    summary.upsert(days.where(is_due).select("sale_date", *named(**totals, last_refreshed=F.lit(load_date))))
+    totals = [F.expr(f"added.{name} + coalesce(stored.{name}, 0) AS {name}") for name in added.columns[1:]]
+    marks = named(last_refreshed=F.lit(load_date), counted_up_to=F.lit(up_to))
+    summary.upsert(days.select("sale_date", *totals, *marks), {"counted_up_to": up_to})
+
+
+def summarise_warehouse(warehouse: Warehouse, load_date: date) -> DataFrame:
+    """Bring the warehouse's own daily summary up to date with its sales fact, whose keys rise with every load."""
+    summary, (key,) = warehouse[DAILY_SUMMARY], FACT_ORDER_ITEMS.key
+    summary.create()
+    if up_to := warehouse[FACT_ORDER_ITEMS].highest(key):
+        refresh_daily_summary(summary, StoredStar(warehouse).sales(key), F.col(key), up_to, load_date)
+    return summary.read().drop("counted_up_to")
 
 
 def store_clustered_sales(star: Star, path: str) -> DataFrame:

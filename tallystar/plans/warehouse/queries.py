@@ -179,9 +179,10 @@ def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _star(spark, folder).sales("load_date")
     sales = materialize(loaded.select("load_date", "sale_date", "order_key", "payment"))
     summary = RevisedTable(spark, scratch_folder(spark, "marts"), marts.DAILY_SUMMARY)
-    for (day,) in sorted(sales.select("load_date").distinct().collect()):
-        marts.refresh_daily_summary(summary, sales, day)
-    return summary.read()
+    day_number = F.unix_date("load_date")
+    for day, number in sorted(sales.select("load_date", day_number).distinct().collect()):
+        marts.refresh_daily_summary(summary, sales, day_number, number, day)
+    return summary.read().drop("counted_up_to")
 
 
 def sales_clustered_layout(spark: SparkSession, folder: str, month: tuple[int, int] | None = None) -> DataFrame:

@@ -192,7 +192,7 @@ def revenue_by_state_at_purchase(star: Star) -> DataFrame:
     )
     history = star.customer_history()
     return (
-        as_of_join(purchases, history, "customer_id", "sale_date", probe=history)
+        as_of_join(purchases, history, "customer_id", "sale_date", origin=history)
         .groupBy(F.isnotnull("start_date").alias("has_version"), "customer_state")
         .agg(*named(items=_tally("items"), revenue=money_or_zero("revenue")))
     )
@@ -206,7 +206,7 @@ def seller_scorecard(star: Star) -> DataFrame:
         .agg(*named(items=F.count("*"), revenue=money("payment")))
     )
     ratings = _rating_per_order(star)
-    rated = lookup_join(shares, ratings, "order_key", "left", spread_by="seller_id", probe=star.item_orders())
+    rated = lookup_join(shares, ratings, "order_key", "left", spread_by="seller_id", origin=star.item_orders())
     return rated.groupBy("seller_id").agg(
         *named(
             items=_tally("items"),

@@ -88,7 +88,7 @@ class StoredStar(Star):
             for spec, offered in self._ATTRIBUTES
             if set(offered) & set(attributes)
         }
-        sales = lookup_keys(fact, dimensions, spread_by="order_item_key", probe=fact)
+        sales = lookup_keys(fact, dimensions, spread_by="order_item_key", origin=fact)
         dated = sales.withColumn("sale_date", F.to_timestamp_ntz("date_key", F.lit("yyyyMMdd")).cast("date"))
         return dated.select(*_SALE_COLUMNS, payment().alias("payment"), *attributes)
 
@@ -160,17 +160,17 @@ class SourceStar(Star):
         shop = self._shop
         raw_orders = order_headers(shop[ORDERS])
         orders = first_per_key(raw_orders, "order_id", DELIVERY_ORDER).withColumnRenamed("extract_date", "order_since")
-        orders = lookup_join(orders.drop("line_no"), customers, "customer_id", "left", probe=raw_orders)
+        orders = lookup_join(orders.drop("line_no"), customers, "customer_id", "left", origin=raw_orders)
         products = _members(shop[PRODUCTS], "product_id", "product_since", "product_category_name")
         if "product_category_name_english" in attributes:
-            products = translate_left(products, shop.translation(), "product_category_name", probe=shop[PRODUCTS])
+            products = translate_left(products, shop.translation(), "product_category_name", origin=shop[PRODUCTS])
         members = {
             "order_id": orders,
             "product_id": products,
             "seller_id": _members(shop[SELLERS], "seller_id", "seller_since", "seller_state"),
         }
         items = first_per_key(shop[ORDER_ITEMS], ITEM_KEY, DELIVERY_ORDER)
-        return lookup_keys(items, members, "left", spread_by="line_no", probe=shop[ORDER_ITEMS])
+        return lookup_keys(items, members, "left", spread_by="line_no", origin=shop[ORDER_ITEMS])
 
 
 def order_headers(orders: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallystar.operators.dimensions import first_per_key, insert_new
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.joins import lookup_keys, semi_join
 from tallystar.operators.reshape import union_labelled
-from tallystar.operators.skew import lookup_join
+from tallystar.operators.skew import lookup_join, relevant_to
 from tallystar.plans.warehouse.calendar import in_calendar
 from tallystar.plans.warehouse.loads import address_snapshots, merge_addresses
 from tallystar.plans.warehouse.reports import money_or_zero
@@ -36,7 +36,7 @@ from tallystar.plans.warehouse.shop import (
 from tallystar.plans.warehouse.star import order_headers, payment
 from tallystar.scratch import materialize
 from tallystar.session import in_parallel
-from tallystar.sources.tables import Table, TableSpec
+from tallystar.sources.tables import TableSpec
 from tallystar.streaming.feed import Feed, Store
 
 _ITEM = {name: data_type for name, data_type in ORDER_ITEMS.schema.items() if name not in DELIVERY_ORDER}
@@ -120,16 +120,16 @@ class Members:
         keys = ((PRODUCTS, "product_id"), (SELLERS, "seller_id"), (CUSTOMERS, "customer_id"))
         return cls(*in_parallel(shop.spark, [partial(_stored_ids, shop[source], key) for source, key in keys]))
 
-    def judge(self, orders: DataFrame, probe: DataFrame) -> DataFrame:
+    def judge(self, orders: DataFrame, origin: DataFrame) -> DataFrame:
         """Add whether an order ``qualifies`` for sales: its customer exists and the calendar covers its day."""
         known = self.customers.withColumn("_known", F.lit(True))
-        looked_up = lookup_join(orders, known, "customer_id", "left", spread_by="order_id", probe=probe)
+        looked_up = lookup_join(orders, known, "customer_id", "left", spread_by="order_id", origin=origin)
         return looked_up.withColumn("qualifies", F.isnotnull("_known") & in_calendar("sale_date")).drop("_known")
 
     def admit(self, items: DataFrame) -> DataFrame:
         """Keep the items whose product and seller exist."""
         ids = {"product_id": self.products, "seller_id": self.sellers}
-        return lookup_keys(items, ids, "left_semi", spread_by=ITEM_KEY, probe=items)
+        return lookup_keys(items, ids, "left_semi", spread_by=ITEM_KEY, origin=items)
 
 
 def _stored_ids(rows: DataFrame, key: str) -> DataFrame:
@@ -140,13 +140,13 @@ def apply_items_and_orders(members: Members, store: Store, batch: DataFrame) ->
     """Turn the new and the waiting items whose order is now known into sales, and let the others wait."""
     orders, waiting, seen = map(store.table, (KNOWN_ORDERS, WAITING_ITEMS, SEEN_ITEMS))
     headers = order_headers(batch.where("is_order"))
-    orders.append(members.judge(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), probe=headers))
+    orders.append(members.judge(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), origin=headers))
 
     items, earlier = batch.where("NOT is_order").select(*ORDER_ITEMS.schema), waiting.read()
     new = insert_new(seen.read(), items, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM)
     candidates = union_labelled("is_new", {True: new, False: earlier})
-    probe = items.select("order_id").union(earlier.select("order_id"))
-    placed = materialize(lookup_join(candidates, orders.read(), "order_id", "left", spread_by=ITEM_KEY, probe=probe))
+    origin = items.select("order_id").union(earlier.select("order_id"))
+    placed = materialize(lookup_join(candidates, orders.read(), "order_id", "left", spread_by=ITEM_KEY, origin=origin))
 
     # The sales go first: once the waiting list is replaced, a replay could no longer work them out.
     store.table(SALES).append(members.admit(placed.where("qualifies")).withColumn("date_key", date_key("sale_date")))
@@ -165,20 +165,19 @@ def follow_sales(feed: Feed, shop: Shop) -> StreamingQuery:
     return feed.start(SALES.name, both, partial(apply_items_and_orders, Members.of(shop)))
 
 
-def _add_to(totals: Table, added: DataFrame, **merged: Column) -> None:
-    """Upsert the keys that a batch has ``added`` to, combining their new and stored figures by ``merged``."""
-    parts = union_labelled("_touched", {True: added, False: totals.read().select(*added.columns)})
-    sums = parts.groupBy(*totals.spec.key).agg(*named(_touched=F.max("_touched"), **merged))
-    totals.upsert(sums.where("_touched"))
+def _raised_by(added: DataFrame, stored: DataFrame, key: str, **merged: Column) -> DataFrame:
+    """The totals of the keys that a batch has ``added`` to, with new and stored figures combined by ``merged``."""
+    parts = union_labelled("_touched", {True: added, False: stored.select(*added.columns)})
+    return parts.groupBy(key).agg(*named(_touched=F.max("_touched"), **merged)).where("_touched")
 
 
 def apply_daily_sales(members: Members, sale_dates: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the sales among the unseen items to the totals of their purchase days."""
-    seen = store.table(COUNTED_ITEMS)
+    totals, seen = store.totals(DAILY_SALES), store.table(COUNTED_ITEMS)
     new = materialize(insert_new(seen.read(), batch, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM))
-    sales = lookup_join(members.admit(new), sale_dates, "order_id", spread_by=ITEM_KEY, probe=new)
+    sales = lookup_join(members.admit(new), sale_dates, "order_id", spread_by=ITEM_KEY, origin=new)
     added = sales.groupBy("sale_date").agg(*named(items=F.count("*"), revenue=money_or_zero(payment())))
-    _add_to(store.totals(DAILY_SALES), added, items=F.sum("items"), revenue=money_or_zero("revenue"))
+    totals.upsert(_raised_by(added, totals.read(), "sale_date", items=F.sum("items"), revenue=money_or_zero("revenue")))
     seen.append(new)
 
 
@@ -188,14 +187,14 @@ def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
     Orders, products, sellers and customers are those that ``shop`` holds when the stream starts.
     """
     members, headers = Members.of(shop), order_headers(shop[ORDERS])
-    orders = members.judge(first_per_key(headers, "order_id", DELIVERY_ORDER), probe=headers)
+    orders = members.judge(first_per_key(headers, "order_id", DELIVERY_ORDER), origin=headers)
     sale_dates = materialize(orders.where("qualifies").select("order_id", "sale_date"))
     return feed.start(DAILY_SALES.name, feed.arriving(ORDER_ITEMS), partial(apply_daily_sales, members, sale_dates))
 
 
 def apply_reviews(orders: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the unseen reviews of known orders to those orders' ratings."""
-    seen = store.table(COUNTED_REVIEWS)
+    ratings, seen = store.totals(ORDER_RATINGS), store.table(COUNTED_REVIEWS)
     new = materialize(insert_new(seen.read(), batch.drop("review_comment_message"), "review_id", DELIVERY_ORDER))
     figures = named(
         reviews=F.count("*"),
@@ -204,9 +203,9 @@ def apply_reviews(orders: DataFrame, store: Store, batch: DataFrame) -> None:
         last_review_at=F.max("review_creation_date"),
     )
     added = semi_join(new, orders, "order_id").groupBy("order_id").agg(*figures)
-    sums = {name: F.sum(name) for name in ("reviews", "scored", "points")}
-    mean = F.try_divide(sums["points"], sums["scored"])
-    _add_to(store.totals(ORDER_RATINGS), added, **sums, avg_rating=mean, last_review_at=F.max("last_review_at"))
+    merged = {name: F.sum(name) for name in ("reviews", "scored", "points")}
+    merged.update(avg_rating=F.try_divide(merged["points"], merged["scored"]), last_review_at=F.max("last_review_at"))
+    ratings.upsert(_raised_by(added, relevant_to(ratings.read(), new, "order_id"), "order_id", **merged))
     seen.append(new)
 
 

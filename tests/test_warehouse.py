@@ -16,7 +16,6 @@ from tallystar.plans.warehouse.calendar import build_calendar
 from tallystar.plans.warehouse.schema import STAR_TABLES, Warehouse
 from tallystar.plans.warehouse.shop import Shop
 from tallystar.plans.warehouse.star import SourceStar, StoredStar
-from tallystar.sources.tables import RevisedTable
 from tests.comparison import assert_rows, plan_of
 from tests.made_up import write_table
 
@@ -147,10 +146,12 @@ def test_merging_product_edits_and_numbering_items_again_changes_nothing(spark,
 
 
 def test_a_repeated_refresh_counts_nothing_twice(spark, small_shop, tmp_path):
-    summary = RevisedTable(spark, str(tmp_path), marts.DAILY_SUMMARY)
-    for day in (JUNE, JULY, JULY, JUNE):
-        marts.refresh_daily_summary(summary, SourceStar(small_shop).sales("load_date"), day)
-    assert_rows(summary.read(), [(date(2019, 5, 5), 2, 1, Decimal("22.00"), 2, JULY)])
+    warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star")
+    for day in (JUNE, JULY):
+        loads.load_everything(warehouse, small_shop.delivered_by(day))
+        marts.summarise_warehouse(warehouse, day)
+    summary = marts.summarise_warehouse(warehouse, date(2019, 8, 1))
+    assert_rows(summary, [(date(2019, 5, 5), 2, 1, Decimal("22.00"), 2, JULY)])
 
 
 def test_one_month_is_read_from_its_quarter_alone(shop, tmp_path):
