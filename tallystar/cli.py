@@ -14,7 +14,7 @@ from tallystar.plans.access.study import locate_respondents
 from tallystar.plans.catalog import JOBS
 from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.credit.model import train_and_save
-from tallystar.plans.warehouse import loads, marts, reports
+from tallystar.plans.warehouse import dimensions, loads, marts, reports
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY
 from tallystar.plans.warehouse.schema import Warehouse, constraint_report, create_star_schema
 from tallystar.plans.warehouse.shop import Shop
@@ -26,14 +26,6 @@ from tallystar.streaming import applications, interviews
 from tallystar.streaming import shop as shop_streams
 from tallystar.streaming.feed import Feed
 
-# The loads that need no date. The customer dimension does, to start its versions.
-_INSERT_ONLY_LOADS = {
-    "dim_products": loads.load_dim_products,
-    "dim_sellers": loads.load_dim_sellers,
-    "dim_orders": loads.load_dim_orders,
-    "fact_order_items": loads.load_fact_order_items,
-    "fact_reviews": loads.load_fact_reviews,
-}
 _REPORTS = {
     "revenue_by_city": lambda star, _: reports.revenue_by_city(star),
     "top_cities_recent": reports.top_cities_recent,
@@ -81,7 +73,7 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args.warehouse)
     create_star_schema(warehouse, replace=args.replace)
     holidays = scan_csv(spark, args.holidays, {"holiday": "date"}).select("holiday") if args.holidays else None
-    loads.load_dim_date(warehouse, args.start, args.end, holidays)
+    dimensions.load_dim_date(warehouse, args.start, args.end, holidays)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,20 +82,12 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the scheduled load of one day, for all tables or for one."""
+    """Bring all tables, or some, up to date with the extracts delivered by a day."""
     warehouse, shop = _warehouse(spark, args.warehouse, args.checked), Shop.open(spark, args.source, args.date)
-    if args.table is None:
-        loads.load_extract(warehouse, shop, args.date)
-    elif args.table in _INSERT_ONLY_LOADS:
-        _INSERT_ONLY_LOADS[args.table](warehouse, shop.delivered_on(args.date))
+    if args.table:
+        loads.load_tables(warehouse, loads.outstanding(warehouse, shop, args.date), args.table)
     else:
-        loads.load_dim_customer(warehouse, shop.delivered_on(args.date), args.date)
-
-
-def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load whatever the star lacks of all extracts up to a day, in one batch."""
-    shop = Shop.open(spark, args.source, args.date).delivered_by(args.date)
-    loads.load_everything(_warehouse(spark, args.warehouse, args.checked), shop)
+        loads.scheduled_load(warehouse, shop, args.date)
 
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -155,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         "--end": {"type": date.fromisoformat, "default": LAST_DAY, "help": "last day of the calendar"},
         "--holidays": {"help": "CSV file with a column 'holiday', in place of the national holidays"},
         "--replace": {"action": "store_true", "help": "discard the rows of existing tables"},
-        "--table": {"choices": ["dim_customer", *_INSERT_ONLY_LOADS], "help": "load only this table"},
+        "--table": {"action": "append", "choices": loads.LOADED_TABLES, "help": "load only this table; repeatable"},
         "--checked": {"action": "store_true", "help": "check each table's constraints before publishing to it"},
         "--model": {"required": True, "help": "folder of the approval model"},
         "--outlines": {"required": True, "help": "GeoJSON file"},
@@ -179,7 +163,6 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "create", _create, "--warehouse", "--start", "--end", "--holidays", "--replace")
     add(commands, "rebuild", _rebuild, "--source", "--warehouse", "--date")
     add(commands, "load", _load, "--source", "--warehouse", "--date", "--table", "--checked")
-    add(commands, "catch-up", _catch_up, "--source", "--warehouse", "--date", "--checked")
     add(commands, "summarise", _summarise, "--warehouse", "--date", "--output")
     add(commands, "check", _check, "--warehouse", "--output")
     add(commands, "report", _report, "report", "--warehouse", "--date", "--output")

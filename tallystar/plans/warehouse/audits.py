@@ -22,7 +22,7 @@ from tallystar.operators.filters import filter_nulls
 from tallystar.operators.ordering import dedup_keep_first
 from tallystar.operators.reshape import union_all, union_labelled
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY, in_calendar
-from tallystar.plans.warehouse.loads import TRACKED_ADDRESS, address_snapshots
+from tallystar.plans.warehouse.dimensions import TRACKED_ADDRESS, address_snapshots
 from tallystar.plans.warehouse.schema import COORDINATES, MEASURES, STAR_TABLES, TEXT_LIMIT
 from tallystar.plans.warehouse.shop import (
     CUSTOMERS,

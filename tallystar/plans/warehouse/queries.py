@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.dimensions import first_per_key
-from tallystar.operators.reshape import union_all
 from tallystar.operators.skew import lookup_join
-from tallystar.plans.warehouse import audits, loads, marts, reports, schema
+from tallystar.plans.warehouse import audits, dimensions, facts, loads, marts, reports, schema
 from tallystar.plans.warehouse.schema import Warehouse
 from tallystar.plans.warehouse.shop import (
     CUSTOMERS,
@@ -28,12 +27,19 @@ from tallystar.plans.warehouse.shop import (
 )
 from tallystar.plans.warehouse.star import SourceStar, StoredStar, order_headers
 from tallystar.scratch import materialize, scratch_folder
+from tallystar.session import in_parallel
 from tallystar.sources.database import configured_database
 from tallystar.sources.literals import inline_table
 from tallystar.sources.raw import Source
 from tallystar.sources.tables import RevisedTable
 
-_LOAD_LOG = {"load_date": "date", "table_name": "string", "inserted": "bigint", "closed": "bigint"}
+_LOAD_LOG = {
+    "load_date": "date",
+    "table_name": "string",
+    "inserted": "bigint",
+    "closed": "bigint",
+    "total_rows": "bigint",
+}
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -53,17 +59,14 @@ def _star(spark: SparkSession, folder: str) -> SourceStar:
 def warehouse_incremental_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Run the scheduled load for each extract: per run and table, the rows inserted, closed and then stored."""
     warehouse, shop = _new_warehouse(spark), Shop.open(spark, folder)
-    specs = {spec.name: spec for spec in schema.STAR_TABLES}
-    loads.load_dim_date(warehouse)
-    runs, snapshots = [], []
+    tables = {spec.name: warehouse[spec] for spec in schema.STAR_TABLES}
+    dimensions.load_dim_date(warehouse)
+    log = []
     for day in shop.extract_dates(*DATED_SOURCES):
-        for report in loads.load_extract(warehouse, shop, day):
-            # A read stays tied to the commit it started from, so all runs can be counted together at the end.
-            snapshots.append(warehouse[specs[report.table_name]].read().select(F.lit(len(runs)).alias("run")))
-            runs.append((len(runs), day, report.table_name, report.inserted, report.closed))
-    log = inline_table(spark, runs, {"run": "int", **_LOAD_LOG})
-    sizes = union_all([log.select("run").limit(0), *snapshots]).groupBy("run").count()
-    return log.join(sizes, "run", "left").select(*_LOAD_LOG, F.coalesce("count", F.lit(0)).alias("total_rows"))
+        runs = loads.scheduled_load(warehouse, shop, day)
+        sizes = in_parallel(spark, [tables[run.table_name].read().count for run in runs])
+        log += [(day, run.table_name, run.inserted, run.closed, size) for run, size in zip(runs, sizes)]
+    return inline_table(spark, log, _LOAD_LOG)
 
 
 def warehouse_database_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,17 +78,18 @@ def warehouse_database_sync(spark: SparkSession, folder: str) -> DataFrame:
     with configured_database(spark) as database:
         warehouse = Warehouse(spark, database.table)
         schema.create_star_schema(warehouse)
-        for day in shop.extract_dates(*DATED_SOURCES)[-2:-1]:
-            loads.load_everything(warehouse, shop.delivered_by(day))
-        loads.load_everything(warehouse, shop)
+        dimensions.load_dim_date(warehouse)
+        # The first of these two loads takes in all earlier extracts as well.
+        for day in shop.extract_dates(*DATED_SOURCES)[-2:]:
+            loads.scheduled_load(warehouse, shop, day)
         return materialize(schema.control_totals(warehouse))
 
 
 def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar dimension as stored after a load and its repetition, with the orders bought on each day."""
     warehouse = _new_warehouse(spark)
-    loads.load_dim_date(warehouse)
-    loads.load_dim_date(warehouse)
+    dimensions.load_dim_date(warehouse)
+    dimensions.load_dim_date(warehouse)
     orders = first_per_key(order_headers(ORDERS.read(spark, folder)).drop("customer_id"), "order_id", DELIVERY_ORDER)
     daily = orders.groupBy(F.col("sale_date").alias("full_date")).count()
     days = warehouse[schema.DIM_DATE].read().join(daily, "full_date", "left")
@@ -96,7 +100,7 @@ def load_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after all extracts: one located row per version of an address."""
     warehouse = _new_warehouse(spark)
     for extract, day in _extracts(spark, folder, CUSTOMERS):
-        loads.load_dim_customer(warehouse, extract, day)
+        dimensions.load_dim_customer(warehouse, extract, day)
     return warehouse[schema.DIM_CUSTOMER].read()
 
 
@@ -104,7 +108,7 @@ def customer_same_day_corrections(spark: SparkSession, folder: str) -> DataFrame
     """The address history when a customer's last row in an extract corrects the first. Its keys are checked."""
     warehouse = _new_warehouse(spark)
     for extract, day in _extracts(spark, folder, CUSTOMERS):
-        loads.load_corrected_addresses(warehouse, extract, day)
+        dimensions.load_corrected_addresses(warehouse, extract, day)
     history = warehouse[schema.CUSTOMER_HISTORY].read()
     warehouse.require_valid(schema.CUSTOMER_HISTORY, history)
     return history
@@ -114,7 +118,7 @@ def load_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension after all extracts: each product as first delivered, with its English category."""
     warehouse = _new_warehouse(spark)
     for extract, _ in _extracts(spark, folder, PRODUCTS):
-        loads.load_dim_products(warehouse, extract)
+        dimensions.load_dim_products(warehouse, extract)
     return warehouse[schema.DIM_PRODUCTS].read()
 
 
@@ -122,7 +126,7 @@ def load_dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The seller dimension after all extracts: each seller as first delivered, with coordinates."""
     warehouse = _new_warehouse(spark)
     for extract, _ in _extracts(spark, folder, SELLERS):
-        loads.load_dim_sellers(warehouse, extract)
+        dimensions.load_dim_sellers(warehouse, extract)
     return warehouse[schema.DIM_SELLERS].read()
 
 
@@ -130,16 +134,16 @@ def load_dim_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order dimension after all extracts: each order as first delivered."""
     warehouse = _new_warehouse(spark)
     for extract, _ in _extracts(spark, folder, ORDERS):
-        loads.load_dim_orders(warehouse, extract)
+        dimensions.load_dim_orders(warehouse, extract)
     return warehouse[schema.DIM_ORDERS].read().drop("customer_id")
 
 
 def load_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after all extracts, with its keys resolved back to ids and to the bound customer version."""
     warehouse, shop = _new_warehouse(spark), Shop.open(spark, folder)
-    loads.load_dim_date(warehouse)
+    dimensions.load_dim_date(warehouse)
     for day in shop.extract_dates(ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, CUSTOMERS):
-        loads.load_extract(warehouse, shop, day, facts=(loads.load_fact_order_items,))
+        loads.load_tables(warehouse, shop.delivered_on(day), [*loads.DIMENSION_LOADERS, "fact_order_items"])
     ids = ["product_id", "seller_id", "customer_id"]
     sales = StoredStar(warehouse).sales("order_item_key", "order_id", *ids, "start_date")
     version = F.col("start_date").alias("customer_start_date")
@@ -151,8 +155,7 @@ def load_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The review fact after all extracts, with each order key resolved back to its id."""
     warehouse, shop = _new_warehouse(spark), Shop.open(spark, folder)
     for day in shop.extract_dates(ORDERS, REVIEWS):
-        loads.load_dim_orders(warehouse, shop.delivered_on(day))
-        loads.load_fact_reviews(warehouse, shop.delivered_on(day))
+        loads.load_tables(warehouse, shop.delivered_on(day), ["dim_orders", "fact_reviews"])
     orders = warehouse[schema.DIM_ORDERS].read().select("order_key", "order_id")
     reviews = lookup_join(warehouse[schema.FACT_REVIEWS].read(), orders, "order_key", spread_by="review_key")
     return reviews.select(*["order_id" if name == "order_key" else name for name in schema.FACT_REVIEWS.schema])
@@ -162,7 +165,7 @@ def merge_products_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue after all extracts: each product as last delivered, under the key it first got."""
     warehouse = _new_warehouse(spark)
     for extract, day in _extracts(spark, folder, PRODUCTS):
-        loads.merge_product_edits(warehouse, extract, day)
+        dimensions.merge_product_edits(warehouse, extract, day)
     return warehouse[schema.PRODUCT_CATALOGUE].read()
 
 
@@ -170,7 +173,7 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key map after all extracts: order items numbered from 1 in order of first delivery."""
     warehouse = _new_warehouse(spark)
     for extract, _ in _extracts(spark, folder, ORDER_ITEMS):
-        loads.extend_item_key_map(warehouse, extract)
+        facts.extend_item_key_map(warehouse, extract)
     return warehouse[schema.ITEM_KEY_MAP].read()
 
 

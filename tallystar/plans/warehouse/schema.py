@@ -146,6 +146,8 @@ STAR_TABLES = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCTS, DIM_SELLERS, DIM_ORDERS, FA
 # The raw rows of facts that could not be loaded yet.
 WAITING_ITEMS = TableSpec("waiting_order_items", ORDER_ITEMS.schema)
 WAITING_REVIEWS = TableSpec("waiting_reviews", REVIEWS.schema, long_text=FACT_REVIEWS.long_text)
+# The days up to which a scheduled load has brought all tables.
+COMPLETED_LOADS = TableSpec("completed_loads", {"load_date": "date"})
 
 # Outside the star: the address history without geography, the catalogue with edits applied, and a key map.
 CUSTOMER_HISTORY = TableSpec(
@@ -210,8 +212,8 @@ class Warehouse:
 
 
 def create_star_schema(warehouse: Warehouse, *, replace: bool = False) -> None:
-    """Create the seven tables and the two waiting lists where missing or, with ``replace``, start all afresh."""
-    specs = (*STAR_TABLES, WAITING_ITEMS, WAITING_REVIEWS)
+    """Create the seven tables and the loads' own records where missing or, with ``replace``, start all afresh."""
+    specs = (*STAR_TABLES, WAITING_ITEMS, WAITING_REVIEWS, COMPLETED_LOADS)
     if replace:
         for spec in reversed(specs):
             warehouse[spec].drop()

@@ -150,6 +150,10 @@ class Shop:
         """Only the extract of that day. Undated sources stay whole."""
         return self._restricted(F.col("extract_date") == day)
 
+    def delivered_between(self, first: date, last: date) -> "Shop":
+        """The extracts of those days, both included. Undated sources stay whole."""
+        return self._restricted(F.col("extract_date").between(first, last))
+
     def delivered_by(self, day: date) -> "Shop":
         """All extracts up to and including that day. Undated sources stay whole."""
         return self._restricted(F.col("extract_date") <= day)

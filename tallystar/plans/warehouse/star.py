@@ -13,7 +13,7 @@ from tallystar.operators.joins import lookup_keys, translate_left, valid_on
 from tallystar.operators.skew import lookup_join
 from tallystar.plans.warehouse import schema
 from tallystar.plans.warehouse.calendar import build_calendar, in_calendar
-from tallystar.plans.warehouse.loads import TRACKED_ADDRESS, address_snapshots
+from tallystar.plans.warehouse.dimensions import TRACKED_ADDRESS, address_snapshots
 from tallystar.plans.warehouse.schema import Warehouse
 from tallystar.plans.warehouse.shop import (
     CUSTOMERS,

@@ -19,7 +19,7 @@ from tallystar.operators.joins import lookup_keys, semi_join
 from tallystar.operators.reshape import union_labelled
 from tallystar.operators.skew import lookup_join, relevant_to
 from tallystar.plans.warehouse.calendar import in_calendar
-from tallystar.plans.warehouse.loads import address_snapshots, merge_addresses
+from tallystar.plans.warehouse.dimensions import address_snapshots, merge_addresses
 from tallystar.plans.warehouse.reports import money_or_zero
 from tallystar.plans.warehouse.schema import CUSTOMER_HISTORY, MONEY_TOTAL, ORDER_ATTRIBUTES, Warehouse
 from tallystar.plans.warehouse.shop import (

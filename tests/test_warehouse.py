@@ -4,15 +4,17 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar.operators.constraints import ConstraintError
-from tallystar.plans.warehouse import audits, loads, marts, reports, schema
+from tallystar.plans.warehouse import audits, dimensions, facts, loads, marts, reports, schema
 from tallystar.plans.warehouse import shop as sources
 from tallystar.plans.warehouse.calendar import build_calendar
+from tallystar.plans.warehouse.publishing import LoadReport
 from tallystar.plans.warehouse.schema import STAR_TABLES, Warehouse
 from tallystar.plans.warehouse.shop import Shop
 from tallystar.plans.warehouse.star import SourceStar, StoredStar
@@ -30,9 +32,9 @@ def shop(spark, folders):
 @pytest.fixture(scope="module")
 def loaded(spark, shop, tmp_path_factory):
     warehouse = Warehouse.in_folder(spark, str(tmp_path_factory.mktemp("star")))
-    loads.load_dim_date(warehouse)
+    dimensions.load_dim_date(warehouse)
     for day in shop.extract_dates(*sources.DATED_SOURCES):
-        loads.load_extract(warehouse, shop, day)
+        loads.scheduled_load(warehouse, shop, day)
     return warehouse
 
 
@@ -72,7 +74,8 @@ def test_the_loaded_star_breaks_no_constraint(loaded):
 
 def test_repeating_the_last_load_writes_nothing(loaded, shop):
     before = [loaded[spec].last_commit() for spec in STAR_TABLES]
-    runs = [loads.load_dim_date(loaded), *loads.load_extract(loaded, shop, shop.extract_dates(sources.ORDERS)[-1])]
+    last_day = shop.extract_dates(sources.ORDERS)[-1]
+    runs = [dimensions.load_dim_date(loaded), *loads.scheduled_load(loaded, shop, last_day)]
     assert {(run.inserted, run.closed, run.overwritten) for run in runs} == {(0, 0, 0)}
     assert [loaded[spec].last_commit() for spec in STAR_TABLES] == before
 
@@ -122,12 +125,12 @@ def small_shop(spark, tmp_path):
 
 def test_a_late_item_is_loaded_once_and_bound_to_the_version_of_its_load(spark, small_shop, tmp_path):
     warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star", checked=True)
-    loads.load_dim_date(warehouse)
-    runs = [loads.load_extract(warehouse, small_shop, day) for day in (JUNE, JULY)]
+    dimensions.load_dim_date(warehouse)
+    runs = [loads.scheduled_load(warehouse, small_shop, day) for day in (JUNE, JULY)]
     june, july = ({report.table_name: report for report in run} for run in runs)
     funnel = {"start": 2, "orders": 2, "products": 1, "sellers": 1, "customers": 1, "dates": 1}
-    assert june["fact_order_items"] == loads.LoadReport("fact_order_items", 1, notes=funnel)
-    assert july["dim_customer"] == loads.LoadReport("dim_customer", 1, closed=1, notes={"without_geolocation": 1})
+    assert june["fact_order_items"] == LoadReport("fact_order_items", 1, notes=funnel)
+    assert july["dim_customer"] == LoadReport("dim_customer", 1, closed=1, notes={"without_geolocation": 1})
 
     versions = warehouse[schema.DIM_CUSTOMER].read().select("customer_key", *schema.VALIDITY)
     assert_rows(versions, [(1, JUNE, date(2019, 6, 30), 0), (2, JULY, None, 1)])
@@ -135,20 +138,35 @@ def test_a_late_item_is_loaded_once_and_bound_to_the_version_of_its_load(spark,
     assert_rows(StoredStar(warehouse).sales(*attributes).select(*attributes), [(1, JUNE, None), (2, JULY, "own list")])
     assert_rows(reports.order_spend_and_rating(StoredStar(warehouse)), [("o", 2, Decimal("22.00"), 2, 4.5)])
     with pytest.raises(ConstraintError, match="already reaches 2019-07-01"):
-        loads.load_dim_customer(warehouse, small_shop.delivered_on(JUNE), JUNE)
+        dimensions.load_dim_customer(warehouse, small_shop.delivered_on(JUNE), JUNE)
+
+
+def test_a_later_load_makes_up_for_a_day_that_failed(spark, small_shop, tmp_path, monkeypatch):
+    warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star")
+    dimensions.load_dim_date(warehouse)
+    loads.scheduled_load(warehouse, small_shop, JUNE)
+    assert loads.outstanding(warehouse, small_shop, JULY).extract_dates(*sources.DATED_SOURCES) == [JULY]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(warehouse[schema.FACT_ORDER_ITEMS], "append", Mock(side_effect=OSError("made-up failure")))
+        loads.scheduled_load(warehouse, small_shop, JULY)
+
+    august = loads.scheduled_load(warehouse, small_shop, date(2019, 8, 1))
+    assert {run.table_name: run.changed for run in august if run.changed} == {"fact_order_items": 1}
+    assert warehouse[schema.WAITING_ITEMS].read().isEmpty()
 
 
 def test_merging_product_edits_and_numbering_items_again_changes_nothing(spark, small_shop, tmp_path):
     warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star")
-    merges = [loads.merge_product_edits(warehouse, small_shop, JULY) for _ in range(2)]
+    merges = [dimensions.merge_product_edits(warehouse, small_shop, JULY) for _ in range(2)]
     assert [(run.inserted, run.overwritten) for run in merges] == [(2, 0), (0, 0)]
-    assert [loads.extend_item_key_map(warehouse, small_shop).inserted for _ in range(2)] == [2, 0]
+    assert [facts.extend_item_key_map(warehouse, small_shop).inserted for _ in range(2)] == [2, 0]
 
 
 def test_a_repeated_refresh_counts_nothing_twice(spark, small_shop, tmp_path):
     warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star")
+    dimensions.load_dim_date(warehouse)
     for day in (JUNE, JULY):
-        loads.load_everything(warehouse, small_shop.delivered_by(day))
+        loads.scheduled_load(warehouse, small_shop, day)
         marts.summarise_warehouse(warehouse, day)
     summary = marts.summarise_warehouse(warehouse, date(2019, 8, 1))
     assert_rows(summary, [(date(2019, 5, 5), 2, 1, Decimal("22.00"), 2, JULY)])
