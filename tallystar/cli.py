@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators.constraints import ConstraintError
 from tallystar.plans.access.codebook import INTERVIEWS
 from tallystar.plans.access.study import locate_respondents
 from tallystar.plans.catalog import JOBS
@@ -16,12 +15,13 @@ from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.credit.model import train_and_save
 from tallystar.plans.warehouse import dimensions, loads, marts, reports
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY
-from tallystar.plans.warehouse.schema import Warehouse, constraint_report, create_star_schema
+from tallystar.plans.warehouse.schema import DIM_DATE, Warehouse, constraint_report, create_star_schema
 from tallystar.plans.warehouse.shop import Shop
 from tallystar.plans.warehouse.star import StoredStar
 from tallystar.session import build_session
 from tallystar.sources.csv import scan_csv
 from tallystar.sources.database import Database
+from tallystar.sources.files import Files
 from tallystar.streaming import applications, interviews
 from tallystar.streaming import shop as shop_streams
 from tallystar.streaming.feed import Feed
@@ -55,12 +55,20 @@ _SHOP_STREAMS = {
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
-def _warehouse(spark: SparkSession, location: str, checked: bool = False) -> Warehouse:
+def _location(spark: SparkSession, location: str, checked: bool = False) -> Warehouse:
     if location.startswith("jdbc:"):
         return Warehouse(spark, Database(spark, location).table, checked=checked)
     return Warehouse.in_folder(spark, location, checked=checked)
 
 
+def _warehouse(spark: SparkSession, location: str, checked: bool = False) -> Warehouse:
+    """An existing warehouse. A mistyped location would otherwise pass for an empty one."""
+    warehouse = _location(spark, location, checked)
+    if not warehouse[DIM_DATE].exists():
+        raise FileNotFoundError("there is no star at --warehouse; the create or rebuild command makes one")
+    return warehouse
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job on a folder of raw tables."""
     job = JOBS[args.job]
@@ -70,7 +78,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the star's missing tables and load or extend its calendar."""
-    warehouse = _warehouse(spark, args.warehouse)
+    warehouse = _location(spark, args.warehouse)
     create_star_schema(warehouse, replace=args.replace)
     holidays = scan_csv(spark, args.holidays, {"holiday": "date"}).select("holiday") if args.holidays else None
     dimensions.load_dim_date(warehouse, args.start, args.end, holidays)
@@ -175,6 +183,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.output and Files(spark, args.output).names_in(args.output):
+        raise FileExistsError(f"{args.output} is not empty, and results are never overwritten")
+    result = args.command(spark, args)
+    if args.output:
+        result.write.parquet(f"{args.output}/result")
+    elif result is not None:
+        result.show(40, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
     args = _parser().parse_args(argv)
@@ -185,11 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
     try:
-        result = args.command(build_session(), args)
-    except (ConstraintError, FileNotFoundError) as error:
+        _execute(build_session(), args)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"tallystar: {error}") from error
-    if result is not None and args.output:
-        result.write.parquet(f"{args.output}/result")
-    elif result is not None:
-        result.show(40, truncate=40)
     return 0

@@ -142,11 +142,13 @@ class DatabaseTable(Table):
         super().__init__(database.spark, spec)
         self._database, self._name = database, _quoted(spec.name)
 
+    def exists(self) -> bool:
+        return self._database.has_table(self.spec.name)
+
     def create(self) -> None:
-        spec = self.spec
-        if self._database.has_table(spec.name):
+        if self.exists():
             return
-        length_of = self._database.dialect.length_of
+        spec, length_of = self.spec, self._database.dialect.length_of
         padded = [name for name in spec.unique if length_of and spec.schema[name] == "string"]
         lengths = {f"{name}_length": length_of.format(_quoted(name)) for name in padded}
         unique = {"PRIMARY KEY": spec.key, "UNIQUE": (*spec.unique, *lengths)}
@@ -160,7 +162,7 @@ class DatabaseTable(Table):
         self._database.execute(f"CREATE TABLE {self._name} ({', '.join(parts)})")
 
     def drop(self) -> None:
-        if self._database.has_table(self.spec.name):
+        if self.exists():
             self._database.execute(f"DROP TABLE {self._name}")
 
     def read(self) -> DataFrame:

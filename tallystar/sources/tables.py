@@ -60,6 +60,10 @@ class Table(ABC):
     def __init__(self, spark: SparkSession, spec: TableSpec):
         self.spark, self.spec = spark, spec
 
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     @abstractmethod
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -135,8 +139,11 @@ class ParquetTable(Table):
         """Whether the batch that the table was opened for has been written before."""
         return self.batch is not None and self.batch == self.last_commit().batch
 
+    def exists(self) -> bool:
+        return self.last_commit().version > 0
+
     def create(self) -> None:
-        if self.last_commit().version == 0:
+        if not self.exists():
             self._commit(Commit(version=1))
 
     def drop(self) -> None:

@@ -32,6 +32,17 @@ def test_a_missing_source_is_named(spark, tmp_path):
         main(["run", "salary_predictions", "--source", str(tmp_path)])
 
 
+def test_a_missing_warehouse_does_not_pass_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no star"):
+        main(["report", "revenue_by_city", "--warehouse", str(tmp_path)])
+
+
+def test_a_used_output_folder_is_refused_before_any_work(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    with pytest.raises(SystemExit, match="not empty"):
+        main(["run", "salary_predictions", "--source", "nowhere", "--output", str(tmp_path)])
+
+
 def test_a_job_writes_its_result_beside_its_tables(spark, folders, tmp_path):
     main(["run", "survey_clean_load", "--source", folders["awkward"], "--output", str(tmp_path)])
     kept, removed, result = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("interviews", "removed", "result"))
