@@ -3,6 +3,7 @@
 Inputs hold the array ``features``. The class to predict is given as a condition on the other columns.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import ColumnOrName, column, named, stack_rows
-from tallystar.functions.numbers import finite
 from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.features import Preparation
 from tallystar.operators.sequence import number_rows
@@ -61,9 +61,9 @@ class LogisticModel:
 
 def _examples(train: DataFrame, positive: Column) -> tuple[DataFrame, int]:
     """The training rows as MLlib takes them, computed once, and their number. None may lack a feature."""
-    is_complete = F.array_size(F.array_compact("features")) == F.array_size("features")
-    is_finite = F.isnotnull(finite(F.array_min("features"))) & F.isnotnull(finite(F.array_max("features")))
-    vector = F.when(is_complete & is_finite, array_to_vector("features"))
+    # Searching an array that holds a null gives null, so this fails for missing features too.
+    not_finite = F.arrays_overlap("features", F.lit([math.nan, math.inf, -math.inf]))
+    vector = F.when(~not_finite, array_to_vector("features"))
     examples = checkpoint(train.select(*named(label=positive.cast("double"), features=vector)))
     n, complete = examples.agg(F.count("*"), F.count("features")).first()
     if complete < n:

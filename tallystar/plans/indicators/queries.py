@@ -71,7 +71,8 @@ def approx_indicator_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_histograms(spark: SparkSession, folder: str, year: int = 1990) -> DataFrame:
     """Ten-bin histograms of one year: all three series as they are, and the two shares on a log scale."""
-    values = clean_panel(PANEL.read(spark, folder), [CO2, FOREST, PROTECTED], [year]).select("series_code", "value")
+    cleaned = clean_panel(PANEL.read(spark, folder), [CO2, FOREST, PROTECTED], [year])
+    values = materialize(cleaned.select("series_code", "value"))
     logs = log_finite(filter_compare(values, ("series_code", "!=", CO2)), "value")
     scaled = values.withColumn("scale", F.lit("raw")).union(logs.withColumn("scale", F.lit("log")))
     bins = histogram(scaled, "value", by=["series_code", "scale"]).withColumnRenamed("count", "countries")

@@ -167,8 +167,9 @@ def test_one_class_is_always_predicted_and_gaps_are_refused(table):
     train = table("features array<double>, yes boolean", ([0.0], True), ([1.0], True))
     scored = logistic_predict(train, logistic_fit(train, F.col("yes")), "+", "-")
     assert {row.predicted for row in scored.collect()} == {"+"}
-    with pytest.raises(ConstraintError, match="missing"):
-        logistic_fit(table("features array<double>, yes boolean", ([None], True)), F.col("yes"))
+    for gap in (None, math.nan, -math.inf):
+        with pytest.raises(ConstraintError, match="missing"):
+            logistic_fit(table("features array<double>, yes boolean", ([1.0, gap], True)).repartition(2), F.col("yes"))
 
 
 def test_folds_are_stratified(spread):
