@@ -115,7 +115,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the credit approval model and store it."""
-    train_and_save(APPLICATIONS.read(spark, args.source), args.model)
+    train_and_save(APPLICATIONS.read(spark, args.source), args.model, tuned=args.tuned)
 
 
 def _locate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         "--table": {"action": "append", "choices": loads.LOADED_TABLES, "help": "load only this table; repeatable"},
         "--checked": {"action": "store_true", "help": "check each table's constraints before publishing to it"},
         "--model": {"required": True, "help": "folder of the approval model"},
+        "--tuned": {"action": "store_true", "help": "cross-validate the solver settings and refit on all rows"},
         "--outlines": {"required": True, "help": "GeoJSON file"},
         "--name": {"required": True, "help": "name of the outline"},
         "--inbox": {"required": True, "help": "folder with a subfolder of arriving Parquet files per source"},
@@ -174,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "summarise", _summarise, "--warehouse", "--date", "--output")
     add(commands, "check", _check, "--warehouse", "--output")
     add(commands, "report", _report, "report", "--warehouse", "--date", "--output")
-    add(commands, "train", _train, "--source", "--model")
+    add(commands, "train", _train, "--source", "--model", "--tuned")
     add(commands, "locate", _locate, "--source", "--outlines", "--name", "--output")
     streams = commands.add_parser("stream", help=_stream.__doc__).add_subparsers(dest="stream", required=True)
     for names, extra in ((_PLAIN_STREAMS, ()), (_SHOP_STREAMS, ("--source",)), (("applications",), ("--model",))):

@@ -44,7 +44,7 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 
 def held_out_rows(split: DataFrame) -> DataFrame:
-    """The rows of a split table that a model is judged on."""
+    """The rows of a split table that a model is evaluated on."""
     return split.where(F.col("split") == "test")
 
 

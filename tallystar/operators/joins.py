@@ -77,6 +77,14 @@ def as_of(versions: DataFrame, *days: date) -> DataFrame:
     return asked.where(valid_on("as_of_date"))
 
 
-def as_of_join(df: DataFrame, versions: DataFrame, on: str, day: str, origin: DataFrame | None = None) -> DataFrame:
+def as_of_join(
+    df: DataFrame,
+    versions: DataFrame,
+    on: str,
+    day: str,
+    *,
+    spread_by: Names | None = None,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Add to each row the version of its key that was valid on the row's own day, or nulls."""
-    return lookup_join(df, versions, on, "left", where=valid_on(day), origin=origin)
+    return lookup_join(df, versions, on, "left", where=valid_on(day), spread_by=spread_by, origin=origin)

@@ -7,7 +7,7 @@ from tallystar.functions.names import Names, as_list, column, columns, quote
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
-# Stored bytes to sample for each shuffle partition when looking for hot keys, and the rows that should give.
+# Stored bytes to sample for each shuffle partition when looking for hot keys, and the fewest rows to trust.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 _FEWEST_ROWS_PER_PARTITION = 30
 
@@ -41,7 +41,7 @@ def relevant_to(stored: DataFrame, incoming: DataFrame, keys: Names) -> DataFram
 
 
 def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition or more, judged on a sample.
+    """Hashes of the keys that would each fill half a shuffle partition or more, going by a sample.
 
     There can be no more than twice as many of them as there are partitions.
     """
@@ -49,9 +49,10 @@ def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
     hashes = df.select(F.xxhash64(*columns(keys)).alias("hash"))
 
     def most_frequent(fraction: float) -> tuple[int, list[Row]]:
+        counts = hashes.sample(fraction, seed=0).rollup("hash").count()
+        frequent = counts.where(2 * F.col("count") >= _FEWEST_ROWS_PER_PARTITION)
         # The roll-up's grand total has a null hash and the highest count, so it sorts first.
-        counts = hashes.sample(fraction, seed=0).rollup("hash").count().orderBy(F.desc("count"), "hash")
-        top = counts.take(2 * partitions + 1)
+        top = frequent.orderBy(F.desc("count"), "hash").take(2 * partitions + 1)
         return top[0]["count"] if top else 0, top[1:]
 
     fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(df), 1))

@@ -1,6 +1,7 @@
 """The approval model. Fills, codes and ranges are learnt from training rows only, so test rows never affect it."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 from itertools import product
 
@@ -22,6 +23,8 @@ from tallystar.plans.credit.applications import APPROVED, FEATURES, REFUSED, STA
 from tallystar.plans.reporting import log_summary
 from tallystar.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 TEST_SIZE, SPLIT_SEED = 0.33, 42
 # The stopping tolerances and iteration limits that tuning compares.
 TUNING_GRID = [Stopping(tol, max_iter) for tol, max_iter in product((0.01, 0.001, 0.0001), (100, 150, 200))]
@@ -72,11 +75,6 @@ class ApprovalModel:
         return cls(Preparation.load(spark, folder), classifier)
 
 
-def train_and_save(raw: DataFrame, folder: str) -> None:
-    """Fit on the training rows of the raw applications and store the model for later scoring."""
-    ApprovalModel.fit(training_rows(split_applications(raw))).save(raw.sparkSession, folder)
-
-
 def score_held_out(raw: DataFrame) -> DataFrame:
     """Fit on the training rows and score the test rows."""
     split = split_applications(raw)
@@ -99,4 +97,16 @@ def predict_approvals(raw: DataFrame) -> DataFrame:
 
 def tune(raw: DataFrame) -> GridSearch:
     """Compare the solver settings by five-fold cross-validation, and refit the best on all labelled rows."""
-    return grid_search_cv(labelled_applications(raw), FEATURES, is_approved(), "line_no", TUNING_GRID)
+    search = grid_search_cv(labelled_applications(raw), FEATURES, is_approved(), "line_no", TUNING_GRID)
+    log.info("Best mean accuracy %s, with %s", search.mean_accuracy[search.best], search.best)
+    return search
+
+
+def train_and_save(raw: DataFrame, folder: str, *, tuned: bool = False) -> None:
+    """Store a model for later scoring: the fit on the training rows or, if ``tuned``, the refit after tuning."""
+    if tuned:
+        search = tune(raw)
+        model = ApprovalModel(search.preparation, search.model)
+    else:
+        model = ApprovalModel.fit(training_rows(split_applications(raw)))
+    model.save(raw.sparkSession, folder)

@@ -34,23 +34,19 @@ def _tally(count: str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def _sales_by_city(star: Star, current_only: bool) -> DataFrame:
-    sales = star.sales("customer_city", "is_current")
-    return sales.where(F.col("is_current") == 1) if current_only else sales
-
-
 def revenue_by_city(star: Star, *, current_only: bool = True) -> DataFrame:
     """Payments per city of the customer version each sale is bound to.
 
     By default a sale stops counting once its customer has moved. Without ``current_only`` it stays with the
     city that it was loaded under.
     """
-    return _sales_by_city(star, current_only).groupBy("customer_city").agg(money("payment").alias("revenue"))
+    sales = star.sales("customer_city", current_only=current_only)
+    return sales.groupBy("customer_city").agg(money("payment").alias("revenue"))
 
 
 def top_cities_recent(star: Star, now: date, days: int = 30, k: int = 10) -> DataFrame:
     """The ``k`` current customer cities with the highest revenue since ``days`` before ``now``."""
-    recent = _sales_by_city(star, current_only=True).where(since_days_ago("date_key", days, now))
+    recent = star.sales("customer_city", current_only=True).where(since_days_ago("date_key", days, now))
     cities = recent.groupBy("customer_city").agg(*named(orders=F.count_distinct("order_key"), revenue=money("payment")))
     return top_k(cities, "revenue", k, ties="customer_city").select("rank", *cities.columns)
 

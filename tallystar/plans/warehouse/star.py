@@ -9,7 +9,7 @@ from tallystar.functions.dates import date_key
 from tallystar.functions.names import named
 from tallystar.operators.dimensions import first_per_key, version_history
 from tallystar.operators.filters import filter_nulls
-from tallystar.operators.joins import lookup_keys, translate_left, valid_on
+from tallystar.operators.joins import as_of_join, lookup_keys, translate_left, valid_on
 from tallystar.operators.skew import lookup_join
 from tallystar.plans.warehouse import schema
 from tallystar.plans.warehouse.calendar import build_calendar, in_calendar
@@ -44,11 +44,12 @@ class Star(ABC):
     """Facts with the attributes of their dimensions. ``order_key`` ties sales to reviews; its type is open."""
 
     @abstractmethod
-    def sales(self, *attributes: str) -> DataFrame:
+    def sales(self, *attributes: str, current_only: bool = False) -> DataFrame:
         """One row per sale: its order, item number, day, amounts and ``payment``, and the named attributes.
 
         These may be the four natural ids, ``product_category_name_english``, ``seller_state`` or any of
-        ``VERSION_ATTRIBUTES``. Only what they need is joined.
+        ``VERSION_ATTRIBUTES``. Only what they need is joined. ``current_only`` leaves out the sales whose customer
+        has moved since they were loaded.
         """
 
     @abstractmethod
@@ -81,13 +82,15 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def sales(self, *attributes: str) -> DataFrame:
+    def sales(self, *attributes: str, current_only: bool = False) -> DataFrame:
         fact = self._warehouse[schema.FACT_ORDER_ITEMS].read()
         dimensions = {
             spec.key[0]: self._warehouse[spec].read().select(*spec.key, *offered)
             for spec, offered in self._ATTRIBUTES
-            if set(offered) & set(attributes)
+            if set(offered) & set(attributes) or (current_only and spec is schema.DIM_CUSTOMER)
         }
+        if current_only:
+            dimensions["customer_key"] = dimensions["customer_key"].where("is_current = 1")
         sales = lookup_keys(fact, dimensions, spread_by="order_item_key", origin=fact)
         dated = sales.withColumn("sale_date", F.to_timestamp_ntz("date_key", F.lit("yyyyMMdd")).cast("date"))
         return dated.select(*_SALE_COLUMNS, payment().alias("payment"), *attributes)
@@ -114,9 +117,8 @@ class SourceStar(Star):
     def __init__(self, shop: Shop):
         self._shop = shop
 
-    def sales(self, *attributes: str) -> DataFrame:
-        binds_version = bool(set(VERSION_ATTRIBUTES) & set(attributes))
-        items = self._items_with_members(self._versions() if binds_version else self._customers(), attributes)
+    def sales(self, *attributes: str, current_only: bool = False) -> DataFrame:
+        items = self._items_with_members(self._current_versions() if current_only else self._customers(), attributes)
         sales = (
             filter_nulls(items, MEMBER_ARRIVALS)
             .where(in_calendar("sale_date"))
@@ -128,8 +130,10 @@ class SourceStar(Star):
                 }
             )
         )
-        if binds_version:
+        if current_only:
             sales = sales.where(valid_on("load_date"))
+        elif set(VERSION_ATTRIBUTES) & set(attributes):
+            sales = as_of_join(sales, self.customer_history(), "customer_id", "load_date", spread_by="line_no")
         return sales.select(*_SALE_COLUMNS, payment().alias("payment"), *attributes)
 
     def item_arrivals(self) -> DataFrame:
@@ -152,9 +156,9 @@ class SourceStar(Star):
     def _customers(self) -> DataFrame:
         return _members(self._shop[CUSTOMERS], "customer_id", "customer_since")
 
-    def _versions(self) -> DataFrame:
+    def _current_versions(self) -> DataFrame:
         first_day = F.first("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
-        return self.customer_history().withColumn("customer_since", first_day)
+        return self.customer_history().withColumn("customer_since", first_day).where("is_current = 1")
 
     def _items_with_members(self, customers: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
         shop = self._shop

@@ -120,7 +120,7 @@ class Members:
         keys = ((PRODUCTS, "product_id"), (SELLERS, "seller_id"), (CUSTOMERS, "customer_id"))
         return cls(*in_parallel(shop.spark, [partial(_stored_ids, shop[source], key) for source, key in keys]))
 
-    def judge(self, orders: DataFrame, origin: DataFrame) -> DataFrame:
+    def qualify(self, orders: DataFrame, origin: DataFrame) -> DataFrame:
         """Add whether an order ``qualifies`` for sales: its customer exists and the calendar covers its day."""
         known = self.customers.withColumn("_known", F.lit(True))
         looked_up = lookup_join(orders, known, "customer_id", "left", spread_by="order_id", origin=origin)
@@ -140,7 +140,7 @@ def apply_items_and_orders(members: Members, store: Store, batch: DataFrame) ->
     """Turn the new and the waiting items whose order is now known into sales, and let the others wait."""
     orders, waiting, seen = map(store.table, (KNOWN_ORDERS, WAITING_ITEMS, SEEN_ITEMS))
     headers = order_headers(batch.where("is_order"))
-    orders.append(members.judge(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), origin=headers))
+    orders.append(members.qualify(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), origin=headers))
 
     items, earlier = batch.where("NOT is_order").select(*ORDER_ITEMS.schema), waiting.read()
     new = insert_new(seen.read(), items, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM)
@@ -187,7 +187,7 @@ def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
     Orders, products, sellers and customers are those that ``shop`` holds when the stream starts.
     """
     members, headers = Members.of(shop), order_headers(shop[ORDERS])
-    orders = members.judge(first_per_key(headers, "order_id", DELIVERY_ORDER), origin=headers)
+    orders = members.qualify(first_per_key(headers, "order_id", DELIVERY_ORDER), origin=headers)
     sale_dates = materialize(orders.where("qualifies").select("order_id", "sale_date"))
     return feed.start(DAILY_SALES.name, feed.arriving(ORDER_ITEMS), partial(apply_daily_sales, members, sale_dates))
 

@@ -6,6 +6,8 @@ import pytest
 
 from tallystar.cli import main
 from tallystar.plans.catalog import JOBS
+from tallystar.plans.credit.applications import APPLICATIONS
+from tallystar.plans.credit.model import ApprovalModel, labelled_applications
 from tests.comparison import assert_rows
 
 # Made-up exports without line numbers or extract dates, and with a column that the warehouse has no use for.
@@ -51,6 +53,12 @@ def test_a_job_writes_its_result_beside_its_tables(spark, folders, tmp_path):
     assert not any(name.startswith("q") for name in kept.columns)
 
 
+def test_a_tuned_model_is_refitted_on_all_labelled_rows(spark, folders, tmp_path):
+    main(["train", "--source", folders["awkward"], "--model", str(tmp_path), "--tuned"])
+    labelled = labelled_applications(APPLICATIONS.read(spark, folders["awkward"]))
+    assert ApprovalModel.load(spark, str(tmp_path)).classifier.n == labelled.count()
+
+
 def test_rebuild_twice_then_load_and_report(spark, tmp_path):
     for name, text in EXPORTS.items():
         (tmp_path / f"{name}.csv").write_text(text)
