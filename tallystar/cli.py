@@ -91,7 +91,8 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring all tables, or some, up to date with the extracts delivered by a day."""
-    warehouse, shop = _warehouse(spark, args.warehouse, args.checked), Shop.open(spark, args.source, args.date)
+    warehouse = _warehouse(spark, args.warehouse, args.checked)
+    shop = Shop.open(spark, args.source, args.date)
     if args.table:
         loads.load_tables(warehouse, loads.outstanding(warehouse, shop, args.date), args.table)
     else:

@@ -33,7 +33,8 @@ def date_parts(day: ColumnOrName) -> dict[str, Column]:
 def easter_sunday(year: ColumnOrName) -> Column:
     """Gregorian Easter Sunday of a year, by Gauss's rule in Lichtenberg's form (1997)."""
     year = column(year)
-    century, cycle = F.floor(year / 100), year % 19
+    century = F.floor(year / 100)
+    cycle = year % 19
     skipped_leap_days = F.floor((3 * century + 3) / 4)
     moon_age = F.pmod(19 * cycle + 15 + skipped_leap_days - F.floor((8 * century + 13) / 25), 30)
     days_to_full_moon = moon_age - F.floor((moon_age + F.floor(cycle / 11)) / 29)

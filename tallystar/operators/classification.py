@@ -130,7 +130,8 @@ class GridSearch:
 
 def _fit_rising_limits(examples: DataFrame, n: int, settings: Sequence[Stopping]) -> dict[Stopping, LogisticModel]:
     """Fit settings of one tolerance. A fit that stopped short of its limit is also the fit for every higher limit."""
-    models, converged = {}, None
+    models = {}
+    converged = None
     for setting in sorted(settings, key=lambda setting: setting.max_iter):
         models[setting] = converged or _fit(examples, n, setting)
         if models[setting].iterations < setting.max_iter:

@@ -42,7 +42,8 @@ def decimal_range(name: str, decimal_type: str) -> ColumnRule:
 
 def check_columns(df: DataFrame, rules: Sequence[ColumnRule], row_id: str) -> DataFrame:
     """Apply all rules in one scan: per rule, the rows checked, the violations and the first ``row_id`` of them."""
-    rows, identifier = F.count("*"), column(row_id)
+    rows = F.count("*")
+    identifier = column(row_id)
     findings = [
         (rule.column_name, rule.rule, rows, F.count_if(rule.broken), F.min(F.when(rule.broken, identifier)))
         for rule in rules

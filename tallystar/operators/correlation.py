@@ -28,7 +28,8 @@ def complete_pairs(df: DataFrame, x: str, y: str, keep: Names = ()) -> DataFrame
 
 def pair_moments(pairs: DataFrame, by: Names = ()) -> DataFrame:
     """Per group of ``complete_pairs``: ``n``, the means, the range of x, and the centred sums of products."""
-    x_varies, y_varies = F.min("x") < F.max("x"), F.min("y") < F.max("y")
+    x_varies = F.min("x") < F.max("x")
+    y_varies = F.min("y") < F.max("y")
     # Merging partial sums leaves rounding dust on a constant column, so that is recognised by its range.
     return pairs.groupBy(*columns(by)).agg(
         *named(
@@ -63,7 +64,8 @@ def _correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 def _with_significance(correlations: DataFrame) -> DataFrame:
     """Add Student's two-sided test of ``r``. Fewer than three pairs give no coefficient."""
-    r, dof = F.col("r"), F.col("n") - 2
+    r = F.col("r")
+    dof = F.col("n") - 2
     p_value = F.when(F.abs(r) == 1, 0.0).otherwise(student_p_value(r * F.sqrt(F.try_divide(dof, 1 - r * r)), dof))
     tested = correlations.withColumn("r", F.when(dof >= 1, r)).withColumn("p_value", p_value)
     return tested.withColumn("significant", F.col("p_value") <= SIGNIFICANCE_LEVEL)

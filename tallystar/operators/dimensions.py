@@ -102,7 +102,8 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str,
     span several days. A change on the day its current version began overwrites that version and keeps
     its surrogate key, so that no version ends before it starts.
     """
-    attributes, order_by = quoted(incoming.columns), ["start_date", "_is_incoming"]
+    attributes = quoted(incoming.columns)
+    order_by = ["start_date", "_is_incoming"]
     open_versions = relevant_to(stored.where("is_current = 1"), incoming, key)
     current = open_versions.selectExpr(*attributes, f"{quote(surrogate)} _key", "false _is_incoming")
     versions = version_history(current.union(incoming.selectExpr("*", "NULL", "true")), key, tracked, order_by)

@@ -43,7 +43,8 @@ def breaches(code_book: CodeBook) -> Column:
     rules = F.from_json(F.lit(entries), "array<struct<name: string, low: bigint, high: bigint, allow_zero: boolean>>")
 
     def breach(value: Column, codes: Column) -> Column:
-        outside, zero = ~value.between(codes["low"], codes["high"]), (value == 0) & ~codes["allow_zero"]
+        outside = ~value.between(codes["low"], codes["high"])
+        zero = (value == 0) & ~codes["allow_zero"]
         rule = F.when(outside, "range").otherwise("zero")
         return F.when(outside | zero, F.struct(*named(column_name=codes["name"], value=value, rule=rule)))
 

@@ -80,7 +80,8 @@ def learn_labels(df: DataFrame, names: Sequence[str]) -> dict[str, Labels]:
 
 def label_encode(df: DataFrame, labels: Mapping[str, Labels]) -> DataFrame:
     """Replace each column's k labels by 0 to k - 1. An unseen value becomes k, and null stays null."""
-    encoded, codes = df, {}
+    encoded = df
+    codes = {}
     for place, (name, known) in enumerate(labels.items()):
         value = column(name)
         if isinstance(known.values, list):

@@ -41,7 +41,8 @@ def histogram(df: DataFrame, names: Names, bins: int = 10, by: Names = ()) -> Da
     """A fixed number of bins per column and group, empty ones included."""
     if bins < 1:
         raise ValueError(f"need at least one bin, got {bins}")
-    values, groups = melt_numbers(df, by, names), [*as_list(by), "column_name"]
+    values = melt_numbers(df, by, names)
+    groups = [*as_list(by), "column_name"]
     return _count_bins(values, _ranges(values, groups).withColumn("bins", F.lit(bins)), groups, keep_empty=True)
 
 
@@ -50,7 +51,8 @@ def histogram_auto(df: DataFrame, names: Names, by: Names = ()) -> DataFrame:
 
     One far outlier can make that a huge number, so empty bins are left out.
     """
-    values, groups = melt_numbers(df, by, names), [*as_list(by), "column_name"]
+    values = melt_numbers(df, by, names)
+    groups = [*as_list(by), "column_name"]
     n = F.col("_n")
     # The binary length of n - 1 is ceil(log2(n)), without the rounding error of a logarithm.
     sturges = F.length(F.bin(n - 1)) + 1

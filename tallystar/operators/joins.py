@@ -67,7 +67,8 @@ def pair_series(df: DataFrame, keys: Names, series: str, value: str, x: object,
 
 def valid_on(day: ColumnOrName) -> Column:
     """Whether a version covers the day. Both of its ends count, and a null ``end_date`` is open."""
-    day, end = column(day), F.col("end_date")
+    day = column(day)
+    end = F.col("end_date")
     return (F.col("start_date") <= day) & (end.isNull() | (day <= end))
 
 

@@ -144,7 +144,8 @@ def series_by_period(df: DataFrame, entity: str, period: str, value: str) -> Dat
 
 def infer_types(df: DataFrame, missing_mark: str = "?") -> DataFrame:
     """The narrowest type that each text column could take, with its cells counted by what they look like."""
-    names, cell = columns_of_type(df, "string"), F.col("value")
+    names = columns_of_type(df, "string")
+    cell = F.col("value")
     counts = ["n_missing", "n_integer", "n_decimal", "n_text"]
     missing, integer, decimal, text = range(len(counts))
     kind = (

@@ -25,7 +25,8 @@ def _value_at(rank: str) -> str:
 
 def _interpolated(size: str, share: float, value_at: Callable[[str], str] = _value_at) -> str:
     position = f"({size} - 1) * {float(share)}D"
-    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+    below = value_at(f"floor({position})")
+    above = value_at(f"ceil({position})")
     along = f"max({position} % 1)"
     return f"CASE WHEN {below} = {above} THEN {below} ELSE {below} * (1 - {along}) + {above} * {along} END"
 

@@ -87,7 +87,8 @@ def ols_predict(df: DataFrame, fit: LinearFit, name: str = "prediction") -> Data
 def rmse_gap(scored: DataFrame, y: str, prediction: str, split: str = "split") -> DataFrame:
     """One row on overfitting: rows and root mean squared error of both splits, and test minus train."""
     squared = F.pow(column(y) - column(prediction), 2)
-    is_train, is_test = column(split) == "train", column(split) == "test"
+    is_train = column(split) == "train"
+    is_test = column(split) == "test"
     train, test = (F.sqrt(F.avg(F.when(member, squared))) for member in (is_train, is_test))
     return scored.agg(
         *named(
@@ -103,7 +104,9 @@ def rmse_gap(scored: DataFrame, y: str, prediction: str, split: str = "split") -
 
 def simple_line(df: DataFrame, y: str, x: str, confidence: float) -> DataFrame:
     """One row with a simple regression's ``pair_moments``, slope, residual variance and critical t."""
-    slope, syy, dof = F.try_divide("sxy", "sxx"), F.col("syy"), F.col("n") - 2
+    slope = F.try_divide("sxy", "sxx")
+    syy = F.col("syy")
+    dof = F.col("n") - 2
     unexplained = syy - slope * F.col("sxy")
     offsets = [F.abs(f"mean_{axis}") * F.sqrt(F.try_divide("n", f"s{axis}{axis}")) for axis in "xy"]
     sse = F.when(unexplained < NEGLIGIBLE * sum(offsets, F.lit(1)) * syy, 0.0).otherwise(unexplained)
@@ -123,7 +126,8 @@ def ols_summary(df: DataFrame, y: str, x: str, confidence: float = 0.95) -> Data
     """The inference table of a simple regression: a row each for ``const`` and the slope, with the measures of fit."""
     terms = [("const", *line_at(F.lit(0.0))), (x, F.col("slope"), F.sqrt(F.try_divide("variance", "sxx")))]
     n, coefficient, error = F.col("n"), F.col("coefficient"), F.col("std_error")
-    t_value, margin = F.try_divide(coefficient, error), F.col("critical") * error
+    t_value = F.try_divide(coefficient, error)
+    margin = F.col("critical") * error
     log_likelihood = -n / 2 * (F.log(F.try_divide(2 * math.pi * F.col("sse"), n)) + 1)
     inference = named(
         t_value=t_value,

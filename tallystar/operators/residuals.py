@@ -44,7 +44,8 @@ def ols_residual_diagnostics(df: DataFrame, fit: LinearFit, y: str, order_by: Na
 
     step = F.col("_residual") - F.col("_previous")
     # The design's squared singular values are, over n, the roots of s^2 - trace * s + var(x).
-    trace, variance = 1 + F.avg(F.pow("_x", 2)), F.when(F.min("_x") < F.max("_x"), F.var_pop("_x"))
+    trace = 1 + F.avg(F.pow("_x", 2))
+    variance = F.when(F.min("_x") < F.max("_x"), F.var_pop("_x"))
     enough = F.when(F.count("*") >= _OMNIBUS_FROM, F.count("*").cast("double"))
     moments = with_previous(rows, "_residual", order_by, "_previous").agg(
         *named(

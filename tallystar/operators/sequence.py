@@ -56,7 +56,8 @@ def number_rows(df: DataFrame, order_by: ColumnsOrNames, name: str, *, by: Names
 
 def running_totals(df: DataFrame, weight: str, order_by: ColumnsOrNames, by: Names) -> DataFrame:
     """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``, that of all its rows."""
-    group, weight = ", ".join(quoted(by)), quote(weight)
+    group = ", ".join(quoted(by))
+    weight = quote(weight)
     # A run is the part of one group that lies in one slice. As a struct it also matches on null groups.
     run = f"struct(_slice, {group}) AS _run"
     rows = _sorted_slices(df, [*as_list(by), *as_list(order_by)])

@@ -87,7 +87,8 @@ def lookup_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, got {how!r}")
-    keys, origin = as_list(on), df if origin is None else origin
+    keys = as_list(on)
+    origin = df if origin is None else origin
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif fits_broadcast(origin) and not null_safe:

@@ -10,6 +10,9 @@ from tallystar.operators.correlation import complete_pairs, pair_moments
 from tallystar.operators.regression import NEGLIGIBLE, line_at, simple_line
 from tallystar.operators.skew import shuffle_partitions
 
+# Fewer draws than this are not worth a task of their own.
+_DRAWS_PER_TASK = 2_000_000
+
 
 def _along_grid(lines: DataFrame, points: int) -> DataFrame:
     """Repeat each row for ``points`` evenly spaced ``x`` from its ``min_x`` to its ``max_x``."""
@@ -38,8 +41,9 @@ def _resampled_lines(pairs: DataFrame, key: str, resamples: int, seed: int) -> D
     )
     times = F.when(F.col("resample") == 0, 1).otherwise(poisson_count(F.col("bits")))
     # Each row is about to cost as much as all its resamples, so file splits are too coarse a unit of work.
+    tasks = min(whole.n * resamples // _DRAWS_PER_TASK + 1, shuffle_partitions(pairs.sparkSession))
     draws = (
-        centred.repartition(shuffle_partitions(pairs.sparkSession), "row")
+        centred.repartition(tasks, "row")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("bits", F.xxhash64("row", "resample"))
         .withColumn("times", times.cast("double"))
@@ -72,7 +76,8 @@ def bootstrap_trend_line(
     its unique ``key``. All refits come from one scan, in which a task keeps five sums per resample.
     """
     lines = _resampled_lines(complete_pairs(df, x, y, keep=key), key, resamples, seed)
-    value, is_refit = F.col("level") + F.col("slope") * (F.col("x") - F.col("mean_x")), F.col("resample") > 0
+    value = F.col("level") + F.col("slope") * (F.col("x") - F.col("mean_x"))
+    is_refit = F.col("resample") > 0
     # Each point has just one value per resample, so the built-in exact percentile is safe here.
     band = F.percentile(F.when(is_refit, value), [(1 - confidence) / 2, (1 + confidence) / 2])
     summary = named(fitted=F.max(F.when(~is_refit, value)), band_lower=band[0], band_upper=band[1])

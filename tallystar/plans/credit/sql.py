@@ -33,7 +33,8 @@ def _scaled(name: str) -> str:
         value = _filled(name, "train")
     else:
         labels = _labels(name, "train")
-        low, high = "0", f"len({labels}) - 1"
+        low = "0"
+        high = f"len({labels}) - 1"
         value = f"coalesce(list_position({labels}, {_filled(name, 'train')}) - 1, len({labels}))"
     return f"coalesce(({value} - {low}) / coalesce(nullif({high} - {low}, 0), 1), 0)"
 

@@ -58,7 +58,8 @@ def indicator_missing_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Centre, range, spread and standard error of each series in each year."""
-    values, by = clean_panel(PANEL.read(spark, folder)), ["series_code", "year"]
+    values = clean_panel(PANEL.read(spark, folder))
+    by = ["series_code", "year"]
     parts = centre_and_range(values, "value", by), dispersion(values, "value", by)
     summary = side_by_side(*parts, by=[*by, "column_name"])
     return summary.select(*by, "n", "mean", "median", "min", "max", "iqr", "std", "sem")

@@ -69,7 +69,8 @@ def _merged_spelling() -> Column:
 
 def _line_up(questionnaires: DataFrame, departments: DataFrame) -> DataFrame:
     """Both tables side by side, with ``answered`` and ``listed`` saying which of them hold each person."""
-    answered, listed = questionnaires.withColumn("answered", F.lit(True)), departments.withColumn("listed", F.lit(True))
+    answered = questionnaires.withColumn("answered", F.lit(True))
+    listed = departments.withColumn("listed", F.lit(True))
     return align_on_key(answered, listed, "person_id").fillna(False, ["answered", "listed"])
 
 

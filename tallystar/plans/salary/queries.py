@@ -37,7 +37,8 @@ def salary_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's filled salary, and whether it or their years worked lie outside the quartile fences."""
     records = STAFF.read(spark, folder).withColumn("was_missing", finite(SALARY).isNull())
     flagged = flag_iqr_outliers(*study.fill_and_fence(records))
-    by_salary, by_years = F.col(f"{SALARY}_outlier"), F.col(f"{YEARS}_outlier")
+    by_salary = F.col(f"{SALARY}_outlier")
+    by_years = F.col(f"{YEARS}_outlier")
     return flagged.select(
         "person_id",
         SALARY,

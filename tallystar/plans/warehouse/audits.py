@@ -69,7 +69,8 @@ def repeated_keys(shop: Shop) -> DataFrame:
 
 def orphans(shop: Shop) -> DataFrame:
     """For each of the six links that the facts depend on, the rows that point at nothing."""
-    items, orders = shop[ORDER_ITEMS], order_headers(shop[ORDERS])
+    items = shop[ORDER_ITEMS]
+    orders = order_headers(shop[ORDERS])
     links = {
         "item_order": (items, orders, "order_id"),
         "item_product": (items, shop[PRODUCTS], "product_id"),
@@ -105,7 +106,8 @@ def item_funnel(shop: Shop) -> DataFrame:
 
 def delayed_items(shop: Shop) -> DataFrame:
     """Items that could not load on arrival: the first thing each lacked, and when it could load, if ever."""
-    arrived, in_period = F.col("extract_date"), in_calendar("sale_date")
+    arrived = F.col("extract_date")
+    in_period = in_calendar("sale_date")
     lacking = {
         since.removesuffix("_since"): F.isnull(since) | (F.col(since) > arrived) for since in MEMBER_ARRIVALS
     }
@@ -158,7 +160,8 @@ def growth_between_runs(snapshots: Sequence[Mapping[str, DataFrame]]) -> DataFra
             return F.coalesce(F.sum(F.col("rows")[run]), F.lit(0))
 
         def changed(run: int) -> Column:
-            before, after = F.col("keys")[run - 1], F.col("keys")[run]
+            before = F.col("keys")[run - 1]
+            after = F.col("keys")[run]
             return F.count_if(before.isNotNull() & ~before.eqNullSafe(after))
 
         figures = [(run, spec.name, size(run), size(run) - size(run - 1), changed(run)) for run in runs]

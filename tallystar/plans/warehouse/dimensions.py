@@ -75,12 +75,14 @@ def load_dim_customer(warehouse: Warehouse, shop: Shop, load_date: date | None =
     With a ``load_date``, all given rows count as one delivery of that day. Without one, each extract holds from
     its own day, and those older than the stored history are passed over.
     """
-    spec, raw = schema.DIM_CUSTOMER, shop[CUSTOMERS]
+    spec = schema.DIM_CUSTOMER
+    raw = shop[CUSTOMERS]
     if load_date is None:
         earliest = warehouse[spec].highest("start_date") or date.min
         addresses = address_snapshots(raw.where(f"extract_date >= DATE '{earliest.isoformat()}'"))
     else:
-        earliest, addresses = load_date, addresses_on(raw, load_date)
+        earliest = load_date
+        addresses = addresses_on(raw, load_date)
     located = _with_geolocation(addresses, "customer_zip_code_prefix", shop, raw)
     return merge_addresses(warehouse, spec, located, earliest, _geolocation_note(F.col("change") != CLOSED))
 
@@ -97,7 +99,8 @@ def load_corrected_addresses(warehouse: Warehouse, shop: Shop, load_date: date)
 
 def load_dim_products(warehouse: Warehouse, shop: Shop, translation: DataFrame | None = None) -> LoadReport:
     """Add unseen products with their English category name. Edits to a stored product are ignored."""
-    spec, raw = schema.DIM_PRODUCTS, shop[PRODUCTS]
+    spec = schema.DIM_PRODUCTS
+    raw = shop[PRODUCTS]
     new = insert_new(warehouse[spec].read(), raw, "product_id", DELIVERY_ORDER)
     names = shop.translation() if translation is None else translation
     translated = translate_left(new, names, "product_category_name", origin=raw)
@@ -116,7 +119,8 @@ def merge_product_edits(warehouse: Warehouse, shop: Shop, load_date: date) -> Lo
 
 def load_dim_sellers(warehouse: Warehouse, shop: Shop) -> LoadReport:
     """Add unseen sellers with the coordinates of their zip prefix."""
-    spec, raw = schema.DIM_SELLERS, shop[SELLERS]
+    spec = schema.DIM_SELLERS
+    raw = shop[SELLERS]
     new = insert_new(warehouse[spec].read(), raw, "seller_id", DELIVERY_ORDER)
     located = _with_geolocation(new, "seller_zip_code_prefix", shop, raw)
     return publish_members(warehouse, spec, located, "seller_id", notes=_geolocation_note(F.lit(True)))

@@ -58,7 +58,8 @@ def refresh_daily_summary(summary: Table, sales: DataFrame, load_order: Column,
 
 def summarise_warehouse(warehouse: Warehouse, load_date: date) -> DataFrame:
     """Bring the warehouse's own daily summary up to date with its sales fact, whose keys rise with every load."""
-    summary, (key,) = warehouse[DAILY_SUMMARY], FACT_ORDER_ITEMS.key
+    summary = warehouse[DAILY_SUMMARY]
+    (key,) = FACT_ORDER_ITEMS.key
     summary.create()
     if up_to := warehouse[FACT_ORDER_ITEMS].highest(key):
         refresh_daily_summary(summary, StoredStar(warehouse).sales(key), F.col(key), up_to, load_date)
@@ -73,7 +74,8 @@ def store_clustered_sales(star: Star, path: str) -> DataFrame:
 
 def sales_in_month(clustered: DataFrame, year: int, month: int) -> DataFrame:
     """One month of the clustered sales. Only its quarter's folder is read, and in it only that month's row groups."""
-    first, following = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
+    first = date(year, month, 1)
+    following = date(year + month // 12, month % 12 + 1, 1)
     in_folder = (F.col("year") == year) & (F.col("quarter") == (month + 2) // 3)
     return clustered.where(in_folder & (F.col("sale_date") >= first) & (F.col("sale_date") < following))
 

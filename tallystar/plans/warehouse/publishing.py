@@ -35,9 +35,11 @@ def publish_changes(
     warehouse: Warehouse, spec: TableSpec, changes: DataFrame, report: LoadReport, highest: Maxima | None = None
 ) -> LoadReport:
     """Commit the changes that the report counts, if the table stays valid. Nothing is written when there are none."""
-    table, only_inserts = warehouse[spec], report.changed == report.inserted
+    table = warehouse[spec]
+    only_inserts = report.changed == report.inserted
     if report.changed and warehouse.checked:
-        stored, added = table.read(), spec.conform(changes)
+        stored = table.read()
+        added = spec.conform(changes)
         warehouse.require_valid(spec, stored.union(added) if only_inserts else upserted(stored, added, spec.key))
     if not only_inserts:
         table.upsert(changes, highest)
@@ -54,7 +56,8 @@ def publish_members(
 
     Rows are inserts unless a ``change`` column says otherwise. ``notes`` are aggregates for the report.
     """
-    (key,), totals = spec.key, dict(notes or {})
+    (key,) = spec.key
+    totals = dict(notes or {})
     if "change" in rows.columns:
         totals |= {kind: F.count_if(F.col("change") == kind) for kind in (CLOSED, OVERWRITTEN)}
     if "start_date" in spec.schema:

@@ -90,7 +90,8 @@ def satisfaction_vs_value(star: Star) -> DataFrame:
         .agg(*named(reviews=F.count("*"), scored=F.count("review_score"), points=F.sum("review_score")))
     )
     orders = _label_satisfaction(_spend_per_order(star).join(verdicts, "order_key", "left"), F.col("satisfied"))
-    items, reviews = F.col("items"), F.coalesce("reviews", F.lit(1))
+    items = F.col("items")
+    reviews = F.coalesce("reviews", F.lit(1))
 
     def weighted_mean(total: str, count: str, weight: Column) -> Column:
         return F.try_divide(*[F.sum(F.col(name).cast("double") * weight) for name in (total, count)])

@@ -183,7 +183,9 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[TableSpec], Table], *, checked: bool = False):
-        self.spark, self._open_table, self.checked = spark, open_table, checked
+        self.spark = spark
+        self._open_table = open_table
+        self.checked = checked
         self._tables: dict[str, Table] = {}
 
     @classmethod

@@ -114,7 +114,8 @@ class Shop:
     """The raw sources as one load sees them: ``shop[ORDERS]`` gives that source's rows."""
 
     def __init__(self, spark: SparkSession, read: Callable[[Source], DataFrame]):
-        self.spark, self._read = spark, read
+        self.spark = spark
+        self._read = read
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, delivered: date | None = None) -> "Shop":

@@ -140,7 +140,8 @@ class DatabaseTable(Table):
 
     def __init__(self, database: Database, spec: TableSpec):
         super().__init__(database.spark, spec)
-        self._database, self._name = database, _quoted(spec.name)
+        self._database = database
+        self._name = _quoted(spec.name)
 
     def exists(self) -> bool:
         return self._database.has_table(self.spec.name)
@@ -148,7 +149,8 @@ class DatabaseTable(Table):
     def create(self) -> None:
         if self.exists():
             return
-        spec, length_of = self.spec, self._database.dialect.length_of
+        spec = self.spec
+        length_of = self._database.dialect.length_of
         padded = [name for name in spec.unique if length_of and spec.schema[name] == "string"]
         lengths = {f"{name}_length": length_of.format(_quoted(name)) for name in padded}
         unique = {"PRIMARY KEY": spec.key, "UNIQUE": (*spec.unique, *lengths)}
@@ -197,7 +199,8 @@ class DatabaseTable(Table):
             )
 
     def _type_of(self, name: str) -> str:
-        spec, dialect = self.spec, self._database.dialect
+        spec = self.spec
+        dialect = self._database.dialect
         if spec.schema[name] != "string":
             return dialect.timestamp if spec.schema[name] == "timestamp_ntz" else spec.schema[name].upper()
         if name in (*spec.key, *spec.unique, *spec.parents):
@@ -223,7 +226,8 @@ class DatabaseTable(Table):
         A task that is lost just after its commit is run again and inserts its rows twice. The count shows that,
         and the rows are then staged afresh.
         """
-        database, rows = self._database, self.spec.conform(rows)
+        database = self._database
+        rows = self.spec.conform(rows)
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             name = f"staging_{uuid4().hex}"

@@ -15,7 +15,8 @@ def scan_boundaries(spark: SparkSession, path: str, name: str | None = None, nam
     """
     collection = spark.read.json(path, schema=f"features array<{_FEATURE}>", multiLine=True, mode="FAILFAST")
     features = collection.select(F.inline("features")).withColumn("name", F.col("properties")[name_property])
-    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
+    kind = F.col("geometry.type")
+    coordinates = F.col("geometry.coordinates")
     rings = F.when(kind == "Polygon", F.from_json(coordinates, _RINGS)).when(
         kind == "MultiPolygon", F.flatten(F.from_json(coordinates, f"array<{_RINGS}>"))
     )

@@ -19,7 +19,8 @@ class Source:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read ``<folder>/<name>.parquet`` or, failing that, ``<name>.csv``. Each may be a file or a folder."""
-        files, stem = Files(spark, folder), f"{folder}/{self.name}"
+        files = Files(spark, folder)
+        stem = f"{folder}/{self.name}"
         if files.exists(f"{stem}.parquet"):
             return spark.read.schema(ddl(self.schema)).parquet(f"{stem}.parquet")
         if files.exists(f"{stem}.csv"):

@@ -58,7 +58,8 @@ class Table(ABC):
     """What a load needs from its target, be that a folder or a database."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
-        self.spark, self.spec = spark, spec
+        self.spark = spark
+        self.spec = spec
 
     @abstractmethod
     def exists(self) -> bool:
@@ -118,17 +119,21 @@ class ParquetTable(Table):
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batch: str | None = None):
         super().__init__(spark, spec)
-        self.path, self.batch = f"{root}/{spec.name}", batch
-        self._files, self._seen = Files(spark, self.path), Commit()
+        self.path = f"{root}/{spec.name}"
+        self.batch = batch
+        self._files = Files(spark, self.path)
+        self._seen = Commit()
 
     def last_commit(self) -> Commit:
         """The state that readers see now."""
         seen = self._seen
         # Versions have no gaps, so a few growing strides find the last without listing a long history.
-        version, stride = seen.version, 1
+        version = seen.version
+        stride = 1
         while stride:
             if self._files.exists(self._commit_path(version + stride)):
-                version, stride = version + stride, stride * 2
+                version = version + stride
+                stride = stride * 2
             else:
                 stride //= 2
         if version > seen.version:

@@ -77,7 +77,8 @@ class Feed:
 
     def _stream_id(self, folder: str) -> str:
         """An id that lives and dies with the checkpoint, because a new checkpoint numbers its batches from 0 again."""
-        files, path = Files(self.spark, folder), f"{folder}/stream_id"
+        files = Files(self.spark, folder)
+        path = f"{folder}/stream_id"
         if not files.exists(path):
             files.write_text(path, uuid4().hex)
         return files.read_text(path)

@@ -142,7 +142,8 @@ def apply_items_and_orders(members: Members, store: Store, batch: DataFrame) ->
     headers = order_headers(batch.where("is_order"))
     orders.append(members.qualify(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), origin=headers))
 
-    items, earlier = batch.where("NOT is_order").select(*ORDER_ITEMS.schema), waiting.read()
+    items = batch.where("NOT is_order").select(*ORDER_ITEMS.schema)
+    earlier = waiting.read()
     new = insert_new(seen.read(), items, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM)
     candidates = union_labelled("is_new", {True: new, False: earlier})
     origin = items.select("order_id").union(earlier.select("order_id"))
@@ -173,7 +174,8 @@ def _raised_by(added: DataFrame, stored: DataFrame, key: str, **merged: Column)
 
 def apply_daily_sales(members: Members, sale_dates: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the sales among the unseen items to the totals of their purchase days."""
-    totals, seen = store.totals(DAILY_SALES), store.table(COUNTED_ITEMS)
+    totals = store.totals(DAILY_SALES)
+    seen = store.table(COUNTED_ITEMS)
     new = materialize(insert_new(seen.read(), batch, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM))
     sales = lookup_join(members.admit(new), sale_dates, "order_id", spread_by=ITEM_KEY, origin=new)
     added = sales.groupBy("sale_date").agg(*named(items=F.count("*"), revenue=money_or_zero(payment())))
@@ -186,7 +188,8 @@ def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
 
     Orders, products, sellers and customers are those that ``shop`` holds when the stream starts.
     """
-    members, headers = Members.of(shop), order_headers(shop[ORDERS])
+    members = Members.of(shop)
+    headers = order_headers(shop[ORDERS])
     orders = members.qualify(first_per_key(headers, "order_id", DELIVERY_ORDER), origin=headers)
     sale_dates = materialize(orders.where("qualifies").select("order_id", "sale_date"))
     return feed.start(DAILY_SALES.name, feed.arriving(ORDER_ITEMS), partial(apply_daily_sales, members, sale_dates))
@@ -194,7 +197,8 @@ def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
 
 def apply_reviews(orders: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the unseen reviews of known orders to those orders' ratings."""
-    ratings, seen = store.totals(ORDER_RATINGS), store.table(COUNTED_REVIEWS)
+    ratings = store.totals(ORDER_RATINGS)
+    seen = store.table(COUNTED_REVIEWS)
     new = materialize(insert_new(seen.read(), batch.drop("review_comment_message"), "review_id", DELIVERY_ORDER))
     figures = named(
         reviews=F.count("*"),
