@@ -1,5 +1,8 @@
 """Joins that adapt to the measured size of their sides, and stay balanced when one key holds many of the rows."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from tallystar.functions.names import Names, as_list, column, columns, quote
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
+# Salts land in partitions by hash, not one to each, so a key gets several for every partition it would fill.
+_SALTS_PER_PARTITION = 8
 # Stored bytes to sample for each shuffle partition when looking for hot keys, and the fewest rows to trust.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 _FEWEST_ROWS_PER_PARTITION = 30
@@ -40,10 +45,10 @@ def relevant_to(stored: DataFrame, incoming: DataFrame, keys: Names) -> DataFram
     return stored.join(wanted, as_list(keys), "left_semi").select(*columns(stored.columns))
 
 
-def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition or more, going by a sample.
+def hot_key_shares(df: DataFrame, keys: Names) -> dict[int, float]:
+    """The share of the rows, by key hash, of each key that would fill half a shuffle partition or more.
 
-    There can be no more than twice as many of them as there are partitions.
+    This goes by a sample. There can be no more than twice as many such keys as there are partitions.
     """
     partitions = shuffle_partitions(df.sparkSession)
     hashes = df.select(F.xxhash64(*columns(keys)).alias("hash"))
@@ -60,7 +65,7 @@ def hot_key_hashes(df: DataFrame, keys: Names) -> list[int]:
     if fraction < 1 and sampled < partitions * _FEWEST_ROWS_PER_PARTITION:
         # The frame is far smaller than its estimate, through a filter or because Spark does not know its size.
         sampled, top = most_frequent(1.0)
-    return [row["hash"] for row in top if 2 * partitions * row["count"] >= sampled]
+    return {row["hash"]: row["count"] / sampled for row in top if 2 * partitions * row["count"] >= sampled}
 
 
 def lookup_join(
@@ -93,7 +98,7 @@ def lookup_join(
         lookup = F.broadcast(lookup)
     elif fits_broadcast(origin) and not null_safe:
         lookup = relevant_to(lookup, origin, keys)
-    elif hot := hot_key_hashes(origin, keys):
+    elif hot := hot_key_shares(origin, keys):
         df, lookup = _salt_hot_keys(df, lookup, keys, hot, spread_by or df.columns)
         keys = [*keys, _SALT]
 
@@ -105,12 +110,16 @@ def lookup_join(
 
 
 def _salt_hot_keys(
-    df: DataFrame, lookup: DataFrame, keys: list[str], hot: list[int], spread_by: Names
+    df: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, float], spread_by: Names
 ) -> tuple[DataFrame, DataFrame]:
-    # Several salts per partition, because salts land in partitions by hash and so not one to each.
-    salts = 4 * shuffle_partitions(df.sparkSession)
+    """Give each hot key salts in proportion to its share, so that the copies of lookup rows stay few in all."""
+    partitions = shuffle_partitions(df.sparkSession)
+    # Rounding up to a power of four leaves only a handful of tiers to test a row against.
+    tiers = defaultdict(list)
+    for key_hash, share in hot.items():
+        tiers[4 ** math.ceil(math.log(_SALTS_PER_PARTITION * partitions * share, 4))].append(key_hash)
     # Equal keys hash alike only within one type, so both sides are hashed in the types of ``df``.
-    is_hot = F.xxhash64(*[column(key).try_cast(df.schema[key].dataType) for key in keys]).isin(hot)
+    hashed = F.xxhash64(*[column(key).try_cast(df.schema[key].dataType) for key in keys])
+    salts = F.coalesce(*[F.when(hashed.isin(members), count) for count, members in tiers.items()], F.lit(1))
     dealt = F.pmod(F.xxhash64(*columns(spread_by)), salts).cast("int")
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return df.withColumn(_SALT, F.when(is_hot, dealt).otherwise(0)), lookup.withColumn(_SALT, F.explode(copies))
+    return df.withColumn(_SALT, dealt), lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

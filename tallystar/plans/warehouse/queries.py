@@ -31,7 +31,6 @@ from tallystar.session import in_parallel
 from tallystar.sources.database import configured_database
 from tallystar.sources.literals import inline_table
 from tallystar.sources.raw import Source
-from tallystar.sources.tables import RevisedTable
 
 _LOAD_LOG = {
     "load_date": "date",
@@ -184,7 +183,7 @@ def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary after one refresh per load, late sales having revised the days they were bought on."""
     loaded = _star(spark, folder).sales("load_date")
     sales = materialize(loaded.select("load_date", "sale_date", "order_key", "payment"))
-    summary = RevisedTable(spark, scratch_folder(spark, "marts"), marts.DAILY_SUMMARY)
+    summary = _new_warehouse(spark)[marts.DAILY_SUMMARY]
     day_number = F.unix_date("load_date")
     for day, number in sorted(sales.select("load_date", day_number).distinct().collect()):
         marts.refresh_daily_summary(summary, sales, day_number, number, day)

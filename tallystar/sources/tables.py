@@ -7,18 +7,18 @@ overwritten or deleted. A table has one writer at a time.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import Names, column, quote, quoted
 from tallystar.operators.dimensions import upserted
-from tallystar.operators.ordering import dedup_keep_first
 from tallystar.operators.reshape import union_labelled
+from tallystar.operators.skew import fits_broadcast
 from tallystar.sources.files import Files
 from tallystar.sources.literals import Schema, ddl, inline_table
 
@@ -102,10 +102,11 @@ def scan_table(table: Table, names: Names, where: Column | None = None) -> DataF
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: the folders that hold its rows, oldest first, the last batch written, and known maxima."""
+    """A table's state. Rows in ``revisions``, oldest first, supersede those of the same key in ``folders``."""
 
     version: int = 0
     folders: Sequence[str] = ()
+    revisions: Sequence[str] = ()
     batch: str | None = None
     highest: Mapping[str, str] = field(default_factory=dict)
 
@@ -113,10 +114,15 @@ class Commit:
 class ParquetTable(Table):
     """A table in the folder ``<root>/<name>``.
 
+    An upsert writes only its own rows, as a revision that readers lay over the rest. Once the revisions are many,
+    or too large to broadcast, the next upsert folds them in by rewriting the table.
+
     A stream opens the table for one ``batch`` and writes to it once. If that batch is stored already the write
     does nothing, which makes a replay after a restart harmless.
     """
 
+    MAX_REVISIONS = 16
+
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batch: str | None = None):
         super().__init__(spark, spec)
         self.path = f"{root}/{spec.name}"
@@ -156,7 +162,15 @@ class ParquetTable(Table):
             self._commit(Commit(version + 1))
 
     def read(self) -> DataFrame:
-        return self._read(self.last_commit().folders)
+        last = self.last_commit()
+        if not last.revisions:
+            return self._read(last.folders)
+        revised = union_labelled("_revision", {n: self._read([folder]) for n, folder in enumerate(last.revisions)})
+        if len(last.revisions) > 1:
+            # A key has at most one row per revision, and unlike an aggregate, a window lets columns be pruned.
+            newest = F.max("_revision").over(Window.partitionBy(*quoted(self.spec.key)))
+            revised = revised.withColumn("_newest", newest).where("_revision = _newest")
+        return upserted(self._read(last.folders), revised, self.spec.key)
 
     def highest(self, name: str) -> int | date | None:
         last = self.last_commit()
@@ -165,28 +179,37 @@ class ParquetTable(Table):
         return super().highest(name) if last.folders else None
 
     def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        self._write(rows, highest, keep_stored=True)
+        self._write(rows, highest, lambda last, new: ([*last.folders, new], last.revisions))
 
     def replace(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        self._write(rows, highest, keep_stored=False)
+        self._write(rows, highest, lambda _, new: ([new], []))
 
     def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        self.replace(upserted(self.read(), rows, self.spec.key), highest)
+        state = self.last_commit()
+        if not state.folders:
+            self.append(rows, highest)
+        elif self._should_fold(state.revisions):
+            self.replace(upserted(self.read(), rows, self.spec.key), highest)
+        else:
+            self._write(rows, highest, lambda last, new: (last.folders, [*last.revisions, new]))
+
+    def _should_fold(self, revisions: Sequence[str]) -> bool:
+        return len(revisions) >= self.MAX_REVISIONS or (bool(revisions) and not fits_broadcast(self._read(revisions)))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return inline_table(self.spark, [], self.spec.schema)
         return self.spark.read.schema(ddl(self.spec.schema)).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, highest: Maxima | None, keep_stored: bool) -> None:
+    def _write(self, rows: DataFrame, highest: Maxima | None, place: Callable[[Commit, str], tuple]) -> None:
+        """Write a new folder, and commit the folders and revisions among which ``place`` puts it."""
         if self.holds_batch():
             return
         last = self.last_commit()
         folder = f"v{last.version + 1}-{uuid4().hex}"
         self.spec.conform(rows).write.parquet(f"{self.path}/{folder}")
-        folders = [*last.folders, folder] if keep_stored else [folder]
         maxima = {name: str(value) for name, value in (highest or {}).items()}
-        self._commit(Commit(last.version + 1, folders, self.batch or last.batch, maxima))
+        self._commit(Commit(last.version + 1, *place(last, folder), self.batch or last.batch, maxima))
 
     def _commit(self, commit: Commit) -> None:
         self._files.write_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
@@ -194,25 +217,3 @@ class ParquetTable(Table):
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
-
-
-class RevisedTable(ParquetTable):
-    """A table for frequent small upserts: each writes only its own rows, and readers take a key's latest.
-
-    Once ``MAX_REVISIONS`` folders have piled up, the next upsert folds them into one.
-    """
-
-    MAX_REVISIONS = 16
-
-    def read(self) -> DataFrame:
-        folders = self.last_commit().folders
-        if len(folders) <= 1:
-            return self._read(folders)
-        revisions = union_labelled("_age", {age: self._read([folder]) for age, folder in enumerate(reversed(folders))})
-        return dedup_keep_first(revisions, self.spec.key, "_age").drop("_age")
-
-    def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        if len(self.last_commit().folders) < self.MAX_REVISIONS:
-            self.append(rows, highest)
-        else:
-            super().upsert(rows, highest)

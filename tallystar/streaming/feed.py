@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystar.sources.files import Files
 from tallystar.sources.literals import ddl, inline_table
 from tallystar.sources.raw import Source
-from tallystar.sources.tables import ParquetTable, RevisedTable, TableSpec
+from tallystar.sources.tables import ParquetTable, TableSpec
 
 
 @dataclass(frozen=True)
@@ -22,13 +22,9 @@ class Store:
     batch: str | None = None
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        """A table that is appended to or rewritten."""
+        """The table of that spec."""
         return ParquetTable(self.spark, self.root, spec, self.batch)
 
-    def totals(self, spec: TableSpec) -> RevisedTable:
-        """A table of running totals, of which a batch writes only those it changes."""
-        return RevisedTable(self.spark, self.root, spec, self.batch)
-
 
 @dataclass(frozen=True)
 class Feed:

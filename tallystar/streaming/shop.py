@@ -174,7 +174,7 @@ def _raised_by(added: DataFrame, stored: DataFrame, key: str, **merged: Column)
 
 def apply_daily_sales(members: Members, sale_dates: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the sales among the unseen items to the totals of their purchase days."""
-    totals = store.totals(DAILY_SALES)
+    totals = store.table(DAILY_SALES)
     seen = store.table(COUNTED_ITEMS)
     new = materialize(insert_new(seen.read(), batch, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM))
     sales = lookup_join(members.admit(new), sale_dates, "order_id", spread_by=ITEM_KEY, origin=new)
@@ -197,7 +197,7 @@ def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
 
 def apply_reviews(orders: DataFrame, store: Store, batch: DataFrame) -> None:
     """Add the unseen reviews of known orders to those orders' ratings."""
-    ratings = store.totals(ORDER_RATINGS)
+    ratings = store.table(ORDER_RATINGS)
     seen = store.table(COUNTED_REVIEWS)
     new = materialize(insert_new(seen.read(), batch.drop("review_comment_message"), "review_id", DELIVERY_ORDER))
     figures = named(

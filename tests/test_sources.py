@@ -21,7 +21,7 @@ from tallystar.sources.database import configured_database
 from tallystar.sources.geojson import scan_boundaries
 from tallystar.sources.literals import date_spine
 from tallystar.sources.parquet import publish, write_clustered
-from tallystar.sources.tables import ParquetTable, RevisedTable, TableSpec, scan_table
+from tallystar.sources.tables import ParquetTable, TableSpec, scan_table
 from tests.comparison import assert_rows
 
 NOTES = TableSpec(
@@ -138,13 +138,13 @@ def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
         shared_folder(cluster)
 
 
-@pytest.fixture(params=["parquet", "revised", "database"])
+@pytest.fixture(params=["parquet", "database"])
 def notes(request, spread, tmp_path):
     if request.param == "database":
         with configured_database(spread) as database:
             yield database.table(NOTES)
     else:
-        yield (ParquetTable if request.param == "parquet" else RevisedTable)(spread, str(tmp_path), NOTES)
+        yield ParquetTable(spread, str(tmp_path), NOTES)
 
 
 def test_a_table_commits_wholly_or_not_at_all(notes, table, spread):
@@ -190,10 +190,15 @@ def test_a_reader_sees_later_commits_and_a_batch_is_written_once(spread, table,
     assert_rows(reader.read().select("id"), [(number,) for number in range(1, 6)])
 
 
-def test_revisions_are_folded_without_changing_the_rows(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(RevisedTable, "MAX_REVISIONS", 2)
-    notes = RevisedTable(spark, str(tmp_path), NOTES)
-    for number in range(1, 5):
-        notes.upsert(table("id bigint, title string, body string", (0, str(number), None), (number, None, None)))
-        assert len(notes.last_commit().folders) <= 2
-    assert_rows(notes.read().select("id", "title"), [(0, "4"), *[(number, None) for number in range(1, 5)]])
+def test_upserts_write_only_their_rows_until_they_are_folded_in(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "MAX_REVISIONS", 2)
+    schema = "id bigint, title string, body string"
+    notes = ParquetTable(spark, str(tmp_path), NOTES)
+    expected = {}
+    for number, revisions in enumerate([1, 2, 0, 1], start=1):
+        notes.append(table(schema, (number, "added", None), (-number, "added", None)))
+        notes.upsert(table(schema, (0, str(number), None), (number, "revised", None)))
+        expected |= {-number: "added", number: "revised", 0: str(number)}
+        assert_rows(notes.read().select("id", "title"), list(expected.items()))
+        written = [spark.read.parquet(f"{notes.path}/{folder}").count() for folder in notes.last_commit().revisions]
+        assert written == [2] * revisions

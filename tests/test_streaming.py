@@ -88,14 +88,14 @@ def test_sales_wait_for_their_orders(spark, stream, folder):
 def test_daily_sales(spark, stream, folder):
     store = stream(partial(streams.follow_daily_sales, shop=Shop.open(spark, folder)), ORDER_ITEMS)
     totals = "sale_date, count(*) AS items, coalesce(sum(payment), 0)::DECIMAL(20,2) AS revenue"
-    stored = store.totals(streams.DAILY_SALES).read()
+    stored = store.table(streams.DAILY_SALES).read()
     assert_matches_sql(stored, folder, f"{SHOP} SELECT {totals} FROM sales GROUP BY 1")
 
 
 def test_ratings(spark, stream, folder):
     store = stream(partial(streams.follow_ratings, shop=Shop.open(spark, folder)), REVIEWS)
     totals = "order_id, count(*) AS reviews, avg(review_score) AS avg_rating, max(review_creation_date) last_review_at"
-    stored = store.totals(streams.ORDER_RATINGS).read().drop("scored", "points")
+    stored = store.table(streams.ORDER_RATINGS).read().drop("scored", "points")
     assert_matches_sql(stored, folder, f"{SHOP} SELECT {totals} FROM loaded_reviews GROUP BY 1")
 
 
