@@ -26,6 +26,7 @@ from tallystar.plans.warehouse.shop import (
     SELLERS,
     Shop,
 )
+from tallystar.scratch import materialize
 
 # Attributes of the customer version that a sale was bound to when it was loaded.
 VERSION_ATTRIBUTES = ("customer_city", "customer_state", "start_date", "is_current")
@@ -133,6 +134,9 @@ class SourceStar(Star):
         if current_only:
             sales = sales.where(valid_on("load_date"))
         elif set(VERSION_ATTRIBUTES) & set(attributes):
+            needed = {*_SALE_COLUMNS, *attributes, "customer_id", "load_date", "line_no"}
+            # Stored first, because finding the busiest customers would otherwise repeat all the joins above.
+            sales = materialize(sales.select(*[name for name in sales.columns if name in needed]))
             sales = as_of_join(sales, self.customer_history(), "customer_id", "load_date", spread_by="line_no")
         return sales.select(*_SALE_COLUMNS, payment().alias("payment"), *attributes)
 

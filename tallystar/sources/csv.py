@@ -31,6 +31,12 @@ def _with_position(rows: DataFrame, position: str | None) -> DataFrame:
     return number_rows(placed, ["_file", "_read"], position).select(*columns([position, *rows.columns]))
 
 
+def _has_invented_names(spark: SparkSession, path: str, sep: str, names: list[str]) -> bool:
+    """Whether Spark had to name blank or repeated headings, which it does by appending their place."""
+    may_have = any(name.endswith(str(place)) for place, name in enumerate(names))
+    return may_have and list(_reader(spark, sep).csv(path).first()) != names
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -52,10 +58,8 @@ def scan_csv(
     known = {header.lower(): name for header, name in {**{name: name for name in schema}, **(aliases or {})}.items()}
     names = {header: known.get(header.lower(), header) for header in reader.csv(path).columns}
     types = {header: schema.get(name, "string") for header, name in names.items()}
-    # Not enforcing the schema makes Spark compare each file's header with it. That cannot work where Spark had
-    # to invent names for blank headings.
-    has_blanks = any(header == f"_c{place}" for place, header in enumerate(names))
-    rows = reader.csv(path, schema=ddl(types), enforceSchema=has_blanks)
+    # Not enforcing the schema makes Spark compare each file's header with it.
+    rows = reader.csv(path, schema=ddl(types), enforceSchema=_has_invented_names(spark, path, sep, list(names)))
     return _with_position(rows.toDF(*names.values()), position)
 
 

@@ -30,7 +30,7 @@ def comparisons(request, spark, spread, folders):
         assert_matches_sql(result, folders[tables], _statement(name))
 
     selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
         pool.shutdown(cancel_futures=True)
 

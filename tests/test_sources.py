@@ -60,6 +60,20 @@ def test_csv_columns_are_found_by_name_and_rows_numbered_in_file_order(spread, t
     assert dict(scan_csv(spread, str(tmp_path)).dtypes) == {"Zip": "int", "extra": "string", "N": "int"}
 
 
+def test_a_file_with_other_columns_than_the_rest_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("q0,q1\n1,2\n")
+    (tmp_path / "b.csv").write_text("q1,q0\n2,1\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        scan_csv(spark, str(tmp_path), {"q0": "int", "q1": "int"}).collect()
+
+
+def test_an_indicator_export_may_repeat_a_heading_and_lack_years(spark, tmp_path):
+    header = "CountryCode,Country,SeriesCode,MDG,Series,1990,Footnotes,1991,Footnotes"
+    (tmp_path / "indicator_panel.csv").write_text(f"{header}\n4,Belmarra,749,Y,CO2,1,,3,x\n")
+    cleaned = JOBS["indicator_panel_clean"](spark, str(tmp_path)).where("year < 1993")
+    assert_rows(cleaned.select("year", "value", "imputed"), [(1990, 1.0, False), (1991, 3.0, False), (1992, 2.0, True)])
+
+
 def test_a_csv_cell_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n\n1\nmany\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
@@ -91,8 +105,13 @@ def test_recruits_are_scored_from_spreadsheet_exports(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("source", "job"),
-    [(STAFF, "salary_regression_report"), (INTERVIEWS, "survey_clean_load"), (PANEL, "indicator_panel_clean")],
-    ids=["staff", "interviews", "panel"],
+    [
+        (APPLICATIONS, "application_feature_vectors"),
+        (STAFF, "salary_regression_report"),
+        (INTERVIEWS, "survey_clean_load"),
+        (PANEL, "indicator_panel_clean"),
+    ],
+    ids=["applications", "staff", "interviews", "panel"],
 )
 def test_jobs_give_the_same_from_csv(spark, folders, tmp_path, source, job):
     write_csv(source.read(spark, folders["ordinary"]), f"{tmp_path}/{source.name}.csv")
