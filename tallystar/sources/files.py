@@ -43,11 +43,15 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which readers see either whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, which readers see either whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
