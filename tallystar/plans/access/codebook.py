@@ -79,5 +79,5 @@ INTERVIEWS = Source(
         "latitude": "double",
         "longitude": "double",
     },
-    partial(scan_csv, aliases={"id": "respondent_id"}),
+    partial(scan_csv, aliases={"id": "respondent_id"}, multiline=False),
 )

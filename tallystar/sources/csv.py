@@ -1,40 +1,76 @@
 """CSV files in which quoted fields may hold separators, doubled quotes and line breaks.
 
-Such a file cannot be split, so Spark reads one file per task: deliver large sources as many files.
+Records may end in LF or CRLF, file by file, and a line break inside quotes is kept as it is. Spark can split a file
+among tasks only if it has no such line break. So by default a parallel pass over all lines first finds the files that
+do, and only those are read whole. ``multiline=False`` promises that there are none and spares that pass; a record
+that a line break tears apart then fails the read.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallystar.functions.names import columns
-from tallystar.operators.columns import require_columns
+from tallystar.functions.names import columns, named
+from tallystar.functions.text import replace_text
+from tallystar.operators.columns import columns_of_type, require_columns
+from tallystar.operators.reshape import union_all
 from tallystar.operators.sequence import number_rows
 from tallystar.sources.literals import Schema, ddl
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# A first record is expected to end within this many lines.
-_OPENING_LINES = 10_000
 
+_FILE = "_metadata.file_path"
+_PLACE = f"struct({_FILE}, _metadata.file_block_start, monotonically_increasing_id())"
 
-def _reader(spark: SparkSession, sep: str, missing: str = "") -> DataFrameReader:
-    """Empty text and the ``missing`` mark read as null; a cell that does not fit its type fails the job."""
-    nulls = {"nullValue": missing, "emptyValue": missing}
-    return spark.read.options(sep=sep, escape='"', multiLine=True, mode="FAILFAST", **nulls)
+# The files that have a line break inside quotes, by what their records end in.
+Unsplittable = Mapping[str, list[str]]
 
 
-def _with_position(rows: DataFrame, position: str | None) -> DataFrame:
-    """Number rows from 1 by file name and then place in the file, unless the files carry that column."""
-    if position is None or position in rows.columns:
-        return rows
-    placed = rows.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _read")
-    return number_rows(placed, ["_file", "_read"], position).select(*columns([position, *rows.columns]))
+def _unsplittable_files(spark: SparkSession, path: str) -> Unsplittable:
+    """Left to itself, Spark would take a quoted line break for the line end, and rewrite those that equal it."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    line = F.struct(*named(place=F.expr(_PLACE), unpaired=quotes % 2 == 1, crlf=F.col("value").endswith("\r")))
+    lines = spark.read.text(path, lineSep="\n").select(*named(file=F.col(_FILE), line=line))
+    # A file's first record ends with its first line or, if that leaves a quote open, with the next line that does.
+    telling = lines.groupBy("file", F.when(F.col("line.unpaired"), F.col("line.place"))).agg(*named(line=F.min("line")))
+    ranked = telling.withColumn("rank", F.row_number().over(Window.partitionBy("file").orderBy("line")))
+    earliest = ranked.where(F.col("rank") <= 3).groupBy("file").agg(*named(lines=F.sort_array(F.collect_list("line"))))
+    files = defaultdict(list)
+    for file, (first, *later) in earliest.where(F.array_max("lines.unpaired")).collect():
+        closing = next((line for line in later if line.unpaired), first) if first.unpaired else first
+        files["\r\n" if closing.crlf else "\n"].append(file)
+    return files
 
 
-def _has_invented_names(spark: SparkSession, path: str, sep: str, names: list[str]) -> bool:
+def _reader(spark: SparkSession, line_end: str | None, missing: str = "", **options: object) -> DataFrameReader:
+    """Empty text and the ``missing`` mark read as null. A cell or record that does not fit the schema fails the job."""
+    # With column pruning, Spark would not notice a record of the wrong width.
+    reader = spark.read.options(escape='"', mode="FAILFAST", columnPruning=False, nullValue=missing, emptyValue=missing)
+    return reader.options(**options | ({"multiLine": True, "lineSep": line_end} if line_end else {}))
+
+
+def _read(
+    spark: SparkSession, path: str, schema: Schema, whole: Unsplittable, position: str | None, **options: object
+) -> DataFrame:
+    """Read each file as it needs, and number the rows from 1 by file name and place if ``position`` is given."""
+    in_file = F.col(_FILE).isin
+    parts = {None: ~in_file(sum(whole.values(), []))} | {end: in_file(files) for end, files in whole.items()}
+    reads = [_reader(spark, end, **options).csv(path, schema=ddl(schema)).where(own) for end, own in parts.items()]
+    if position is None:
+        return union_all(reads)
+    placed = union_all(rows.selectExpr("*", f"{_PLACE} AS _read") for rows in reads)
+    return number_rows(placed, "_read", position).select(*columns([position, *reads[0].columns]))
+
+
+def _has_invented_names(headerless: DataFrameReader, path: str, names: list[str]) -> bool:
     """Whether Spark had to name blank or repeated headings, which it does by appending their place."""
     may_have = any(name.endswith(str(place)) for place, name in enumerate(names))
-    return may_have and list(_reader(spark, sep).csv(path).first()) != names
+    return may_have and list(headerless.csv(path).first()) != names
 
 
 def scan_csv(
@@ -45,60 +81,82 @@ def scan_csv(
     sep: str = ",",
     aliases: Mapping[str, str] | None = None,
     position: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read files that have a header. A byte-order mark and CRLF line ends are accepted.
+    """Read files that have a header. A byte-order mark is accepted.
 
     Declared columns are found by name, in any order or case or under one of the ``aliases``, and other
     columns stay text. Without a schema the types are inferred, which takes a further pass and loses leading
     zeros. ``position`` names a column for each row's place in the files.
     """
-    reader = _reader(spark, sep).option("header", True)
-    if schema is None:
-        return _with_position(reader.csv(path, inferSchema=True), position)
-    known = {header.lower(): name for header, name in {**{name: name for name in schema}, **(aliases or {})}.items()}
-    names = {header: known.get(header.lower(), header) for header in reader.csv(path).columns}
-    types = {header: schema.get(name, "string") for header, name in names.items()}
+    whole = _unsplittable_files(spark, path) if multiline else {}
+    opening = partial(_reader, spark, None, sep=sep, multiLine=bool(whole))
+    types = dict(opening().csv(path, header=True, inferSchema=schema is None).dtypes)
+    declared = {name: name for name in schema or {}} | dict(aliases or {})
+    known = {header.lower(): name for header, name in declared.items()}
+    names = {header: known.get(header.lower(), header) for header in types}
+    if schema is not None:
+        types = {header: schema.get(name, "string") for header, name in names.items()}
     # Not enforcing the schema makes Spark compare each file's header with it.
-    rows = reader.csv(path, schema=ddl(types), enforceSchema=_has_invented_names(spark, path, sep, list(names)))
-    return _with_position(rows.toDF(*names.values()), position)
+    options = {"sep": sep, "header": True, "enforceSchema": _has_invented_names(opening(), path, list(names))}
+    rows = _read(spark, path, types, whole, None if position in names.values() else position, **options)
+    return rows.toDF(*[names.get(header, header) for header in rows.columns])
 
 
 def scan_csv_delimited(
-    spark: SparkSession, path: str, sep: str, key: str, schema: Schema, *, key_header: str, position: str | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str,
+    key: str,
+    schema: Schema,
+    *,
+    key_header: str,
+    position: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a keyed spreadsheet export. Its key may be headed ``key_header`` and must be there."""
-    rows = scan_csv(spark, path, schema, sep=sep, aliases={key_header: key}, position=position)
+    rows = scan_csv(spark, path, schema, sep=sep, aliases={key_header: key}, position=position, multiline=multiline)
     require_columns(rows, [key])
     return rows
 
 
-def _first_record(spark: SparkSession, path: str) -> str:
-    """The first record up to its LF, without the content of its quoted fields."""
-    opening = spark.read.text(path, lineSep="\n").take(_OPENING_LINES)
-    return "".join("\n".join(line.value for line in opening).split('"')[::2]).partition("\n")[0]
-
-
 def scan_csv_headerless(
-    spark: SparkSession, path: str, schema: Schema, *, missing: str = "", position: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    *,
+    missing: str = "",
+    position: str | None = None,
+    numbered: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read files without a header, giving columns their names and types by place.
 
-    Files that are one column short are taken to lack ``position``, which is then counted.
+    ``numbered`` says whether the files carry the ``position`` column; if not, rows are counted. Left open, it follows
+    from the width of the records, which must be the same in all files or the read fails.
     """
-    first = _first_record(spark, path)
-    # Left to itself, Spark takes the first line break it meets for the line end, even one inside quotes.
-    reader = _reader(spark, ",", missing).option("lineSep", "\r\n" if first.endswith("\r") else "\n")
-    if position is not None and len(first.split(",")) == len(schema) - 1:
-        schema = {name: data_type for name, data_type in schema.items() if name != position}
-    return _with_position(reader.csv(path, schema=ddl(schema)), position)
+    whole = _unsplittable_files(spark, path) if multiline else {}
+    if position is not None and numbered is None:
+        numbered = _width(spark, path, whole) == len(schema)
+    stored = {name: data_type for name, data_type in schema.items() if numbered or name != position}
+    return _read(spark, path, stored, whole, None if numbered else position, missing=missing)
+
+
+def _width(spark: SparkSession, path: str, whole: Unsplittable) -> int:
+    for line_end, (file, *_) in whole.items():
+        without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file))
+        return len(_reader(spark, line_end).csv(without_wildcards).columns)
+    return len(_reader(spark, None).csv(path).columns)
 
 
 def write_csv(df: DataFrame, path: str, *, sep: str = ",", header: bool = True, spreadsheet: bool = False) -> None:
     """Write a new folder of files from which every value reads back exactly, but for empty text.
 
-    ``spreadsheet`` starts each header with a byte-order mark and ends lines with CRLF.
+    ``spreadsheet`` starts each header with a byte-order mark and ends lines with CRLF, inside values too.
     """
     if spreadsheet:
+        # The writer puts a CR before every LF, even one that has it already.
+        df = df.withColumns({name: replace_text(name, "\r\n", "\n") for name in columns_of_type(df, "string")})
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     df.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
