@@ -13,7 +13,7 @@ from tallystar.plans.access.study import locate_respondents
 from tallystar.plans.catalog import JOBS
 from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.credit.model import train_and_save
-from tallystar.plans.warehouse import dimensions, loads, marts, reports
+from tallystar.plans.warehouse import dimensions, ledger, loads, marts, reports
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY
 from tallystar.plans.warehouse.schema import DIM_DATE, Warehouse, constraint_report, create_star_schema
 from tallystar.plans.warehouse.shop import Shop
@@ -45,12 +45,8 @@ _PLAIN_STREAMS = {
     "addresses": shop_streams.follow_addresses,
     "interviews": interviews.follow_interviews,
 }
-# These look their members up in the shop's other sources.
-_SHOP_STREAMS = {
-    "sales": shop_streams.follow_sales,
-    "daily_sales": shop_streams.follow_daily_sales,
-    "ratings": shop_streams.follow_ratings,
-}
+# These look their members up in the shop's other sources, and count only the purchases of certain days.
+_SALES_STREAMS = {"sales": shop_streams.follow_sales, "daily_sales": shop_streams.follow_daily_sales}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -93,10 +89,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring all tables, or some, up to date with the extracts delivered by a day."""
     warehouse = _warehouse(spark, args.warehouse, args.checked)
     shop = Shop.open(spark, args.source, args.date)
-    if args.table:
-        loads.load_tables(warehouse, loads.outstanding(warehouse, shop, args.date), args.table)
-    else:
-        loads.scheduled_load(warehouse, shop, args.date)
+    loads.scheduled_load(warehouse, shop, args.date, args.table or loads.LOADED_TABLES)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Account for every row of the deliveries that scheduled loads have taken."""
+    return ledger.reconcile(_warehouse(spark, args.warehouse), Shop.open(spark, args.source, args.date))
 
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,8 +127,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = Feed(spark, args.inbox, args.tables, args.interval, args.files_per_batch)
     if args.stream in _PLAIN_STREAMS:
         query = _PLAIN_STREAMS[args.stream](feed)
-    elif args.stream in _SHOP_STREAMS:
-        query = _SHOP_STREAMS[args.stream](feed, Shop.open(spark, args.source))
+    elif args.stream in _SALES_STREAMS:
+        query = _SALES_STREAMS[args.stream](feed, Shop.open(spark, args.source), args.start, args.end)
+    elif args.stream == "ratings":
+        query = shop_streams.follow_ratings(feed, Shop.open(spark, args.source))
     else:
         query = applications.follow_applications(feed, args.model)
     query.awaitTermination()
@@ -173,15 +173,16 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "create", _create, "--warehouse", "--start", "--end", "--holidays", "--replace")
     add(commands, "rebuild", _rebuild, "--source", "--warehouse", "--date")
     add(commands, "load", _load, "--source", "--warehouse", "--date", "--table", "--checked")
+    add(commands, "reconcile", _reconcile, "--source", "--warehouse", "--date", "--output")
     add(commands, "summarise", _summarise, "--warehouse", "--date", "--output")
     add(commands, "check", _check, "--warehouse", "--output")
     add(commands, "report", _report, "report", "--warehouse", "--date", "--output")
     add(commands, "train", _train, "--source", "--model", "--tuned")
     add(commands, "locate", _locate, "--source", "--outlines", "--name", "--output")
     streams = commands.add_parser("stream", help=_stream.__doc__).add_subparsers(dest="stream", required=True)
-    for names, extra in ((_PLAIN_STREAMS, ()), (_SHOP_STREAMS, ("--source",)), (("applications",), ("--model",))):
-        for name in names:
-            add(streams, name, _stream, "--inbox", "--tables", "--interval", "--files-per-batch", *extra)
+    extras = dict.fromkeys(_PLAIN_STREAMS, ()) | dict.fromkeys(_SALES_STREAMS, ("--source", "--start", "--end"))
+    for name, extra in (extras | {"ratings": ("--source",), "applications": ("--model",)}).items():
+        add(streams, name, _stream, "--inbox", "--tables", "--interval", "--files-per-batch", *extra)
     return parser
 
 

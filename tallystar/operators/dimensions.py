@@ -116,6 +116,41 @@ def scd2_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str,
     )
 
 
+def scd2_backfill(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str, tracked: Names) -> DataFrame:
+    """Like ``scd2_merge``, for snapshots that may lie anywhere in the stored history.
+
+    A version may come to start earlier or end sooner, but none is deleted and each keeps its surrogate key, because
+    facts refer to it. The history does not record the snapshots that merely confirmed a version, so it becomes
+    that of loading in date order only if ``incoming`` also repeats all snapshots after its earliest.
+    """
+    attributes = ", ".join(quoted(incoming.columns))
+    place = [quote(key), "start_date"]
+    before = f"struct({quote(surrogate)} AS key, struct({attributes}) AS row, end_date) AS _stored"
+    known = relevant_to(stored, incoming, key).selectExpr(*place, before)
+    both = known.join(incoming.selectExpr(*place, f"struct({attributes}) AS _new"), [key, "start_date"], "full")
+    same = " AND ".join(f"_new.{name} <=> _stored.row.{name}" for name in quoted(tracked))
+    rows = both.selectExpr(f"if(_new IS NULL OR {same}, coalesce(_stored.row, _new), _new) AS _row", "_stored")
+
+    # A spell is a run of equal snapshots. Its first stored version takes it over from the start, up to any other.
+    spell = f"count_if(change_type <> 'unchanged') {_timeline(key, 'start_date')} AS _spell"
+    heir = f"greatest(count(_stored) OVER (PARTITION BY {quote(key)}, _spell ORDER BY start_date), 1) AS _heir"
+    classed = detect_changes(rows.select("_row.*", "_stored"), key, tracked, "start_date")
+    spells = classed.selectExpr("*", spell).selectExpr("*", heir)
+    versions = spells.groupBy(column(key), "_spell", "_heir").agg(
+        F.expr("min(start_date) AS start_date"),
+        F.expr(f"min_by(struct({attributes}), start_date) AS _row"),
+        F.expr("max(_stored) AS _stored"),
+    )
+    change = f"""CASE WHEN _stored IS NULL THEN '{INSERTED}' WHEN _row <> _stored.row THEN '{OVERWRITTEN}'
+        WHEN NOT end_date <=> _stored.end_date THEN '{CLOSED}' END AS change"""
+    validity = ["end_date", "int(end_date IS NULL) AS is_current"]
+    return (
+        versions.selectExpr("*", f"date_sub(lead(start_date) {_timeline(key, 'start_date')}, 1) AS end_date")
+        .selectExpr(f"_stored.key AS {quote(surrogate)}", "_row.*", *validity, change)
+        .where("change IS NOT NULL")
+    )
+
+
 def scd1_merge(stored: DataFrame, incoming: DataFrame, key: str, surrogate: str, keep: Names = ()) -> DataFrame:
     """The rows that a Type 1 load inserts or overwrites, as told by ``change``.
 

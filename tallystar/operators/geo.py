@@ -9,6 +9,7 @@ from tallystar.functions.geometry import make_point, ray_crosses
 from tallystar.functions.names import Names, as_list, column, columns, named
 from tallystar.operators.reshape import multi_response_counts
 from tallystar.operators.skew import lookup_join
+from tallystar.scratch import materialize
 
 
 def geo_category_grid(
@@ -47,4 +48,5 @@ def points_in_boundary(df: DataFrame, lon: str, lat: str, rings: DataFrame, band
     placed = df.withColumn("_point", make_point(lon, lat)).withColumn("_band", _band(point["lat"], band_height))
     crossings = F.array_size(F.filter("_edges", lambda edge: ray_crosses(point, edge["start"], edge["end"])))
     inside = F.when(point.isNotNull(), F.coalesce(crossings, F.lit(0)) % 2 == 1)
-    return lookup_join(placed, bands, "_band", "left").select(*columns(df.columns), inside.alias("inside"))
+    banded = lookup_join(placed, materialize(bands), "_band", "left")
+    return banded.select(*columns(df.columns), inside.alias("inside"))

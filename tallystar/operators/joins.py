@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallystar.functions.names import ColumnOrName, Names, column, columns
 from tallystar.operators.filters import filter_members, filter_nulls
 from tallystar.operators.ordering import dedup_keep_first
 from tallystar.operators.reshape import pivot_values
-from tallystar.operators.skew import lookup_join
+from tallystar.operators.skew import HotKeys, hot_key_shares, lookup_join
 
 
 def enrich_left(
@@ -37,10 +38,19 @@ def lookup_keys(
 ) -> DataFrame:
     """Look each natural key up in its dimension, in turn.
 
-    Facts with an unknown member drop out or, with ``how="left"``, stay with nulls for it.
+    Facts with an unknown member drop out or, with ``how="left"``, stay with nulls for it. One sample of the facts,
+    or of their ``origin``, finds the hot values of all keys.
     """
+    origin = fact if origin is None else origin
+    shares = cache(lambda: dict(zip(dimensions, hot_key_shares(origin, *dimensions))))
+
+    def hot_values(key: str) -> HotKeys:
+        return shares()[key]
+
     for key, dimension in dimensions.items():
-        fact = lookup_join(fact, dimension, key, how, spread_by=spread_by, origin=origin)
+        fact = lookup_join(
+            fact, dimension, key, how, spread_by=spread_by, origin=origin, find_hot=partial(hot_values, key)
+        )
     return fact
 
 
@@ -79,13 +89,11 @@ def as_of(versions: DataFrame, *days: date) -> DataFrame:
 
 
 def as_of_join(
-    df: DataFrame,
-    versions: DataFrame,
-    on: str,
-    day: str,
-    *,
-    spread_by: Names | None = None,
-    origin: DataFrame | None = None,
+    df: DataFrame, versions: DataFrame, on: str, day: str, *, spread_by: Names | None = None, balanced: bool = False
 ) -> DataFrame:
-    """Add to each row the version of its key that was valid on the row's own day, or nulls."""
-    return lookup_join(df, versions, on, "left", where=valid_on(day), spread_by=spread_by, origin=origin)
+    """Add to each row the version of its key that was valid on the row's own day, or nulls.
+
+    ``balanced`` promises that no key holds many rows, which spares the search for those that do.
+    """
+    find_hot = dict if balanced else None
+    return lookup_join(df, versions, on, "left", where=valid_on(day), spread_by=spread_by, find_hot=find_hot)

@@ -1,7 +1,10 @@
 """Joins that adapt to the measured size of their sides, and stay balanced when one key holds many of the rows."""
 
 import math
+import re
 from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,13 @@ _SALTS_PER_PARTITION = 8
 # Stored bytes to sample for each shuffle partition when looking for hot keys, and the fewest rows to trust.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 _FEWEST_ROWS_PER_PARTITION = 30
+# A Bloom filter is a table of 64-bit words, in one of which each key sets this many bits.
+_BITS_PER_KEY = 4
+_BYTES_PER_WORD = 16
+# Filtering a table by another's keys takes a further pass over that other, so it must be this many times smaller.
+_WORTH_FILTERING = 4
+
+HotKeys = Mapping[int, float]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,44 +38,62 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative where broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether everything behind a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether everything behind a frame is within the ``broadcast_limit``."""
+    return input_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def relevant_to(stored: DataFrame, incoming: DataFrame, keys: Names) -> DataFrame:
     """At least those rows of ``stored`` whose key occurs in ``incoming``.
 
-    When a small batch meets a large table, the batch's keys are broadcast as a filter, so that the table is
-    only scanned and not shuffled. In every other case the table is returned whole.
+    When a batch meets a much larger table, a Bloom filter of the batch's keys is broadcast, so that the table is only
+    scanned and not shuffled. The filter never outgrows the ``broadcast_limit``: at the default it lets about one
+    stranger in thirty through with five million keys, and more with more. Otherwise the table is returned whole.
     """
-    if fits_broadcast(stored) or not fits_broadcast(incoming):
+    limit, size = broadcast_limit(stored.sparkSession), input_bytes(stored)
+    if limit < _BYTES_PER_WORD or size <= limit or input_bytes(incoming) > max(limit, size / _WORTH_FILTERING):
         return stored
-    wanted = F.broadcast(incoming.select(*columns(keys)).distinct())
-    return stored.join(wanted, as_list(keys), "left_semi").select(*columns(stored.columns))
+    hashed = _key_hash(incoming, keys)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), limit // _BYTES_PER_WORD)
+    places = [F.shiftright(hashed, 6 * draw).bitwiseAND(63).cast("int") for draw in range(_BITS_PER_KEY)]
+    flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), flags)
+    bloom = incoming.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return stored.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
-def hot_key_shares(df: DataFrame, keys: Names) -> dict[int, float]:
-    """The share of the rows, by key hash, of each key that would fill half a shuffle partition or more.
+def hot_key_shares(df: DataFrame, *keys: Names) -> list[HotKeys]:
+    """For each of some keys, the share of the rows, by hash, of every value that would fill half a shuffle partition.
 
-    This goes by a sample. There can be no more than twice as many such keys as there are partitions.
+    This goes by one sample for all keys. A key can have no more than twice as many such values as there are partitions.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    hashes = df.select(F.xxhash64(*columns(keys)).alias("hash"))
+    hashes = F.posexplode(F.array(*[F.xxhash64(*columns(key)) for key in keys])).alias("key", "hash")
 
     def most_frequent(fraction: float) -> tuple[int, list[Row]]:
-        counts = hashes.sample(fraction, seed=0).rollup("hash").count()
-        frequent = counts.where(2 * F.col("count") >= _FEWEST_ROWS_PER_PARTITION)
-        # The roll-up's grand total has a null hash and the highest count, so it sorts first.
-        top = frequent.orderBy(F.desc("count"), "hash").take(2 * partitions + 1)
-        return top[0]["count"] if top else 0, top[1:]
+        values = df.sample(fraction, seed=0).select(hashes).select(F.struct("key", "hash").alias("value"))
+        frequent = values.rollup("value").count().where(2 * F.col("count") >= _FEWEST_ROWS_PER_PARTITION)
+        # The roll-up's grand total has a null value and the highest count, so it sorts first.
+        top = frequent.orderBy(F.desc("count"), "value").take(2 * partitions * len(keys) + 1)
+        return top[0]["count"] // len(keys) if top else 0, top[1:]
 
     fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(df), 1))
     sampled, top = most_frequent(fraction)
     if fraction < 1 and sampled < partitions * _FEWEST_ROWS_PER_PARTITION:
         # The frame is far smaller than its estimate, through a filter or because Spark does not know its size.
         sampled, top = most_frequent(1.0)
-    return {row["hash"]: row["count"] / sampled for row in top if 2 * partitions * row["count"] >= sampled}
+    shares = [{} for _ in keys]
+    for (key, value_hash), count in top:
+        if 2 * partitions * count >= sampled:
+            shares[key][value_hash] = count / sampled
+    return shares
 
 
 def lookup_join(
@@ -78,12 +106,14 @@ def lookup_join(
     null_safe: bool = False,
     spread_by: Names | None = None,
     origin: DataFrame | None = None,
+    find_hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``df`` to a lookup that holds one row, or a few, per key.
 
-    A small lookup is broadcast, and a large one is cut down to the keys of a small ``df``. When both are large,
+    A small lookup is broadcast, and a side is cut down to the keys of a much smaller other. When both are large,
     the rows of each hot key of ``df`` are dealt over all partitions and that key's lookup rows are copied to each
-    of them. Which keys count as hot affects only the balance, never the result.
+    of them. Which keys count as hot affects only the balance, never the result. A sample tells, unless ``find_hot``
+    does. The lookup must not hold many more rows than the stored data behind it; store it first if it may.
 
     ``where`` is a further join condition and ``null_safe`` lets null keys match. ``spread_by`` names
     columns that tell a key's rows apart (all of them by default); the salt is their hash, so a retried
@@ -96,11 +126,13 @@ def lookup_join(
     origin = df if origin is None else origin
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif fits_broadcast(origin) and not null_safe:
+    else:
+        if how in ("inner", "left_semi"):
+            df = relevant_to(df, lookup, keys)
         lookup = relevant_to(lookup, origin, keys)
-    elif hot := hot_key_shares(origin, keys):
-        df, lookup = _salt_hot_keys(df, lookup, keys, hot, spread_by or df.columns)
-        keys = [*keys, _SALT]
+        if not fits_broadcast(origin) and (hot := find_hot() if find_hot else hot_key_shares(origin, keys)[0]):
+            df, lookup = _salt_hot_keys(df, lookup, keys, hot, spread_by or df.columns)
+            keys = [*keys, _SALT]
 
     theirs = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     equals = "<=>" if null_safe else "="
@@ -109,8 +141,13 @@ def lookup_join(
     return joined.drop(_SALT, *theirs.values())
 
 
+def _key_hash(df: DataFrame, keys: Names) -> Column:
+    """Equal keys hash alike only within one type, so both sides of a join are hashed in the types of one."""
+    return F.xxhash64(*[column(key).try_cast(df.schema[key].dataType) for key in as_list(keys)])
+
+
 def _salt_hot_keys(
-    df: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, float], spread_by: Names
+    df: DataFrame, lookup: DataFrame, keys: list[str], hot: HotKeys, spread_by: Names
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot key salts in proportion to its share, so that the copies of lookup rows stay few in all."""
     partitions = shuffle_partitions(df.sparkSession)
@@ -118,8 +155,7 @@ def _salt_hot_keys(
     tiers = defaultdict(list)
     for key_hash, share in hot.items():
         tiers[4 ** math.ceil(math.log(_SALTS_PER_PARTITION * partitions * share, 4))].append(key_hash)
-    # Equal keys hash alike only within one type, so both sides are hashed in the types of ``df``.
-    hashed = F.xxhash64(*[column(key).try_cast(df.schema[key].dataType) for key in keys])
+    hashed = _key_hash(df, keys)
     salts = F.coalesce(*[F.when(hashed.isin(members), count) for count, members in tiers.items()], F.lit(1))
     dealt = F.pmod(F.xxhash64(*columns(spread_by)), salts).cast("int")
     return df.withColumn(_SALT, dealt), lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

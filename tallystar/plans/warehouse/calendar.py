@@ -26,9 +26,9 @@ FIXED_HOLIDAYS = (
 )
 
 
-def in_calendar(day: ColumnOrName) -> Column:
-    """Whether the shop's calendar covers a date; false for null."""
-    return column(day).isNotNull() & column(day).between(FIRST_DAY, LAST_DAY)
+def in_calendar(day: ColumnOrName, start: date = FIRST_DAY, end: date = LAST_DAY) -> Column:
+    """Whether a calendar, by default the shop's, covers a date; false for null."""
+    return column(day).isNotNull() & column(day).between(start, end)
 
 
 def national_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:

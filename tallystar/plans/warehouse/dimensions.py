@@ -1,6 +1,5 @@
 """Loading the dimensions. Each loader compares the rows it is given with its table and commits the difference."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 from tallystar.functions.names import named
 from tallystar.operators.columns import cast_columns
 from tallystar.operators.constraints import ConstraintError
-from tallystar.operators.dimensions import CLOSED, first_per_key, insert_new, scd1_merge, scd2_merge
-from tallystar.operators.joins import enrich_left, translate_left
+from tallystar.operators.dimensions import CLOSED, first_per_key, insert_new, scd1_merge, scd2_backfill, scd2_merge
+from tallystar.operators.joins import translate_left
 from tallystar.operators.ordering import dedup_keep_last
+from tallystar.operators.skew import lookup_join
 from tallystar.plans.warehouse import schema
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY, build_calendar
 from tallystar.plans.warehouse.publishing import LoadReport, publish_changes, publish_members
@@ -21,11 +21,18 @@ from tallystar.sources.tables import TableSpec, scan_table
 
 # A customer gets a new version when one of these changes. A new zip alone is no move.
 TRACKED_ADDRESS = ("customer_city", "customer_state")
+_VERSION_ORDER = ("start_date", "customer_id")
 
 
-def _with_geolocation(members: DataFrame, zip_column: str, shop: Shop, raw: DataFrame) -> DataFrame:
-    located = enrich_left(members, shop[GEOLOCATION], zip_column, "geolocation_zip_code_prefix", "line_no", origin=raw)
-    return cast_columns(located, schema.COORDINATES, lenient=True)
+def _with_geolocation(rows: DataFrame, spec: TableSpec, zip_column: str, shop: Shop, raw: DataFrame) -> DataFrame:
+    """Give the rows about to be stored the place of their zip prefix. A version that is only closed keeps its own."""
+    fields = [name for name in spec.schema if name in GEOLOCATION.schema]
+    points = cast_columns(shop.places(), schema.COORDINATES, lenient=True)
+    places = points.select(F.col("geolocation_zip_code_prefix").alias(zip_column), F.struct(*fields).alias("_place"))
+    found = {name: F.col("_place")[name] for name in fields}
+    if "change" in rows.columns:
+        found = {name: F.when(F.col("change") == CLOSED, F.col(name)).otherwise(new) for name, new in found.items()}
+    return lookup_join(rows, places, zip_column, "left", origin=raw).withColumns(found).drop("_place")
 
 
 def _geolocation_note(is_new: Column) -> dict[str, Column]:
@@ -42,19 +49,29 @@ def load_dim_date(
     return publish_changes(warehouse, spec, new_days, LoadReport(spec.name, new_days.count()))
 
 
-def merge_addresses(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    addresses: DataFrame,
-    earliest: date,
-    notes: Mapping[str, Column] | None = None,
-) -> LoadReport:
-    """Merge one address per customer and ``start_date``, none before ``earliest``, into a Type 2 history."""
+def _predates_history(warehouse: Warehouse, spec: TableSpec, day: date | None) -> bool:
     latest = warehouse[spec].highest("start_date")
-    if latest is not None and earliest < latest:
-        raise ConstraintError(f"cannot load {spec.name} as of {earliest}: its history already reaches {latest}")
-    changes = scd2_merge(warehouse[spec].read(), addresses, "customer_id", "customer_key", TRACKED_ADDRESS)
-    return publish_members(warehouse, spec, changes, ["start_date", "customer_id"], notes=notes)
+    return day is not None and latest is not None and day < latest
+
+
+def _refuse_if_earlier(warehouse: Warehouse, spec: TableSpec, day: date) -> None:
+    if _predates_history(warehouse, spec, day):
+        latest = warehouse[spec].highest("start_date")
+        raise ConstraintError(f"cannot load {spec.name} as of {day}: its history already reaches {latest}")
+
+
+def _version_changes(warehouse: Warehouse, spec: TableSpec, addresses: DataFrame, earliest: date | None) -> DataFrame:
+    merge = scd2_backfill if _predates_history(warehouse, spec, earliest) else scd2_merge
+    return merge(warehouse[spec].read(), addresses, "customer_id", "customer_key", TRACKED_ADDRESS)
+
+
+def merge_addresses(warehouse: Warehouse, spec: TableSpec, addresses: DataFrame, earliest: date) -> LoadReport:
+    """Merge one address per customer and ``start_date``, none before ``earliest``, into a Type 2 history.
+
+    Addresses older than the history are refused.
+    """
+    _refuse_if_earlier(warehouse, spec, earliest)
+    return publish_members(warehouse, spec, _version_changes(warehouse, spec, addresses, earliest), _VERSION_ORDER)
 
 
 def addresses_on(customers: DataFrame, load_date: date) -> DataFrame:
@@ -72,19 +89,21 @@ def address_snapshots(customers: DataFrame) -> DataFrame:
 def load_dim_customer(warehouse: Warehouse, shop: Shop, load_date: date | None = None) -> LoadReport:
     """Open a version for each new or moved customer and close the one it follows (Type 2).
 
-    With a ``load_date``, all given rows count as one delivery of that day. Without one, each extract holds from
-    its own day, and those older than the stored history are passed over.
+    With a ``load_date``, all given rows count as one delivery of that day, which must not precede the stored history.
+    Without one, each extract holds from its own day, and an older one is merged into its place in the history; pass
+    the extracts after it along too, as a scheduled load does.
     """
     spec = schema.DIM_CUSTOMER
     raw = shop[CUSTOMERS]
     if load_date is None:
-        earliest = warehouse[spec].highest("start_date") or date.min
-        addresses = address_snapshots(raw.where(f"extract_date >= DATE '{earliest.isoformat()}'"))
+        addresses, (earliest,) = address_snapshots(raw), raw.agg(F.min("extract_date")).first()
     else:
-        earliest = load_date
-        addresses = addresses_on(raw, load_date)
-    located = _with_geolocation(addresses, "customer_zip_code_prefix", shop, raw)
-    return merge_addresses(warehouse, spec, located, earliest, _geolocation_note(F.col("change") != CLOSED))
+        _refuse_if_earlier(warehouse, spec, load_date)
+        addresses, earliest = addresses_on(raw, load_date), load_date
+    unplaced = {name: F.lit(None).cast(kind) for name, kind in spec.schema.items() if name in GEOLOCATION.schema}
+    changes = _version_changes(warehouse, spec, addresses.withColumns(unplaced), earliest)
+    located = _with_geolocation(changes, spec, "customer_zip_code_prefix", shop, raw)
+    return publish_members(warehouse, spec, located, _VERSION_ORDER, _geolocation_note(F.col("change") != CLOSED))
 
 
 def load_corrected_addresses(warehouse: Warehouse, shop: Shop, load_date: date) -> list[LoadReport]:
@@ -122,7 +141,7 @@ def load_dim_sellers(warehouse: Warehouse, shop: Shop) -> LoadReport:
     spec = schema.DIM_SELLERS
     raw = shop[SELLERS]
     new = insert_new(warehouse[spec].read(), raw, "seller_id", DELIVERY_ORDER)
-    located = _with_geolocation(new, "seller_zip_code_prefix", shop, raw)
+    located = _with_geolocation(new, spec, "seller_zip_code_prefix", shop, raw)
     return publish_members(warehouse, spec, located, "seller_id", notes=_geolocation_note(F.lit(True)))
 
 

@@ -40,7 +40,10 @@ def refresh_daily_summary(summary: Table, sales: DataFrame, load_order: Column,
     is_old = F.lit(False) if counted is None else load_order <= counted
     new = sales.where(~is_old & (load_order <= up_to))
     orders = new.groupBy("sale_date", "order_key").agg(*named(items=F.count("*"), revenue=money("payment")))
-    old_orders = sales.where(is_old).selectExpr("order_key", "true AS was_counted").distinct()
+    # An order has one purchase day, so only the days that this load touches can hold its earlier items.
+    touched = [] if counted is None else [key for (key,) in new.select("date_key").distinct().collect()]
+    earlier = sales.where(is_old & F.col("date_key").isin(touched))
+    old_orders = earlier.selectExpr("order_key", "true AS was_counted").distinct()
     by_day = orders.join(old_orders, "order_key", "left").groupBy("sale_date")
     added = by_day.agg(
         *named(

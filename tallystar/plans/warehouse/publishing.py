@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,5 +70,5 @@ def publish_members(
     report = LoadReport(spec.name, found["assigned"], found.get(CLOSED, 0), found.get(OVERWRITTEN, 0), noted)
     highest = {key: last_key + report.inserted}
     if "start_date" in found:
-        highest["start_date"] = found["start_date"]
+        highest["start_date"] = max(found["start_date"], warehouse[spec].highest("start_date") or date.min)
     return publish_changes(warehouse, spec, keyed, report, highest)

@@ -70,17 +70,13 @@ def warehouse_incremental_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_database_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star into the session's database, first the backlog and then the newest extract on top of it.
-
-    Returns the control totals of the database's tables.
-    """
+    """Load the star into the session's database, one extract after the other, and return its control totals."""
     shop = Shop.open(spark, folder)
     with configured_database(spark) as database:
         warehouse = Warehouse(spark, database.table)
         schema.create_star_schema(warehouse)
         dimensions.load_dim_date(warehouse)
-        # The first of these two loads takes in all earlier extracts as well.
-        for day in shop.extract_dates(*DATED_SOURCES)[-2:]:
+        for day in shop.extract_dates(*DATED_SOURCES):
             loads.scheduled_load(warehouse, shop, day)
         return materialize(schema.control_totals(warehouse))
 
@@ -182,7 +178,7 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary after one refresh per load, late sales having revised the days they were bought on."""
     loaded = _star(spark, folder).sales("load_date")
-    sales = materialize(loaded.select("load_date", "sale_date", "order_key", "payment"))
+    sales = materialize(loaded.select("load_date", "date_key", "sale_date", "order_key", "payment"))
     summary = _new_warehouse(spark)[marts.DAILY_SUMMARY]
     day_number = F.unix_date("load_date")
     for day, number in sorted(sales.select("load_date", day_number).distinct().collect()):

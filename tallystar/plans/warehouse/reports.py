@@ -1,11 +1,10 @@
 """Reports on the star. Each fact is reduced to one row per order before it meets the other."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import since_days_ago
 from tallystar.functions.names import ColumnOrName, column, named, stack_rows
 from tallystar.operators.filters import label_when
 from tallystar.operators.joins import as_of, as_of_join
@@ -46,7 +45,7 @@ def revenue_by_city(star: Star, *, current_only: bool = True) -> DataFrame:
 
 def top_cities_recent(star: Star, now: date, days: int = 30, k: int = 10) -> DataFrame:
     """The ``k`` current customer cities with the highest revenue since ``days`` before ``now``."""
-    recent = star.sales("customer_city", current_only=True).where(since_days_ago("date_key", days, now))
+    recent = star.sales("customer_city", current_only=True, since=now - timedelta(days=days))
     cities = recent.groupBy("customer_city").agg(*named(orders=F.count_distinct("order_key"), revenue=money("payment")))
     return top_k(cities, "revenue", k, ties="customer_city").select("rank", *cities.columns)
 
@@ -189,7 +188,7 @@ def revenue_by_state_at_purchase(star: Star) -> DataFrame:
     )
     history = star.customer_history()
     return (
-        as_of_join(purchases, history, "customer_id", "sale_date", origin=history)
+        as_of_join(purchases, history, "customer_id", "sale_date", balanced=True)
         .groupBy(F.isnotnull("start_date").alias("has_version"), "customer_state")
         .agg(*named(items=_tally("items"), revenue=money_or_zero("revenue")))
     )

@@ -122,6 +122,8 @@ FACT_ORDER_ITEMS = TableSpec(
         "seller_key": DIM_SELLERS,
         "date_key": DIM_DATE,
     },
+    partitions={"sale_month": "int(left(date_key, 6))"},
+    sort_by=("date_key", "product_key"),
 )
 FACT_REVIEWS = TableSpec(
     "fact_reviews",
@@ -138,6 +140,7 @@ FACT_REVIEWS = TableSpec(
     required=("review_id",),
     parents={"order_key": DIM_ORDERS},
     long_text=("review_comment_message",),
+    sort_by=("order_key",),
 )
 
 # Parents come before the tables that refer to them.
@@ -146,8 +149,22 @@ STAR_TABLES = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCTS, DIM_SELLERS, DIM_ORDERS, FA
 # The raw rows of facts that could not be loaded yet.
 WAITING_ITEMS = TableSpec("waiting_order_items", ORDER_ITEMS.schema)
 WAITING_REVIEWS = TableSpec("waiting_reviews", REVIEWS.schema, long_text=FACT_REVIEWS.long_text)
-# The days up to which a scheduled load has brought all tables.
-COMPLETED_LOADS = TableSpec("completed_loads", {"load_date": "date"})
+# The raw rows of facts that never can be, and the rows of any source that lack their own id, as JSON.
+REJECTED_ITEMS = TableSpec("rejected_order_items", {**ORDER_ITEMS.schema, "reason": "string"})
+REJECTED_REVIEWS = TableSpec(
+    "rejected_reviews", {**REVIEWS.schema, "reason": "string"}, long_text=FACT_REVIEWS.long_text
+)
+REJECTED_ROWS = TableSpec(
+    "rejected_rows",
+    {"source": "string", "extract_date": "date", "line_no": "bigint", "reason": "string", "content": "string"},
+    long_text=("content",),
+)
+# Which load took each delivery, and from which day it holds. One that has grown since is taken, and listed, again.
+DELIVERIES = TableSpec(
+    "deliveries",
+    {"source": "string", "extract_date": "date", "rows_read": "bigint", "loaded_on": "date", "holds_from": "date"},
+)
+LOAD_RECORDS = (WAITING_ITEMS, WAITING_REVIEWS, REJECTED_ITEMS, REJECTED_REVIEWS, REJECTED_ROWS, DELIVERIES)
 
 # Outside the star: the address history without geography, the catalogue with edits applied, and a key map.
 CUSTOMER_HISTORY = TableSpec(
@@ -215,7 +232,7 @@ class Warehouse:
 
 def create_star_schema(warehouse: Warehouse, *, replace: bool = False) -> None:
     """Create the seven tables and the loads' own records where missing or, with ``replace``, start all afresh."""
-    specs = (*STAR_TABLES, WAITING_ITEMS, WAITING_REVIEWS, COMPLETED_LOADS)
+    specs = (*STAR_TABLES, *LOAD_RECORDS)
     if replace:
         for spec in reversed(specs):
             warehouse[spec].drop()

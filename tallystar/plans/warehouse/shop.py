@@ -1,6 +1,7 @@
 """The shop's seven raw sources and the extracts they arrive in."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cache, partial
 
@@ -8,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.columns import select_columns
+from tallystar.operators.dimensions import first_per_key
 from tallystar.operators.reshape import union_all
+from tallystar.scratch import materialize
+from tallystar.session import in_parallel
 from tallystar.sources.csv import scan_csv
 from tallystar.sources.literals import inline_table
 from tallystar.sources.raw import Source
@@ -108,14 +112,26 @@ TRANSLATION = Source(
 
 SOURCES = (CUSTOMERS, SELLERS, GEOLOCATION, PRODUCTS, ORDERS, ORDER_ITEMS, REVIEWS)
 DATED_SOURCES = tuple(source for source in SOURCES if "extract_date" in source.schema)
+# The columns that identify a row's subject, by the name of its source.
+NATURAL_KEYS = {
+    CUSTOMERS.name: ("customer_id",),
+    SELLERS.name: ("seller_id",),
+    PRODUCTS.name: ("product_id",),
+    ORDERS.name: ("order_id",),
+    ORDER_ITEMS.name: ITEM_KEY,
+    REVIEWS.name: ("review_id",),
+}
 
 
 class Shop:
     """The raw sources as one load sees them: ``shop[ORDERS]`` gives that source's rows."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[Source], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[Source], DataFrame], whole: "Shop | None" = None):
         self.spark = spark
         self._read = read
+        self._whole = whole
+        self._places: DataFrame | None = None
+        self._places_lock = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, delivered: date | None = None) -> "Shop":
@@ -142,6 +158,15 @@ class Shop:
         except FileNotFoundError:
             return inline_table(self.spark, CATEGORY_NAMES.items(), TRANSLATION.schema)
 
+    def places(self) -> DataFrame:
+        """The first measured point of each zip prefix, worked out once for all loads from these sources."""
+        if self._whole is not None:
+            return self._whole.places()
+        with self._places_lock:
+            if self._places is None:
+                self._places = materialize(first_per_key(self[GEOLOCATION], "geolocation_zip_code_prefix", "line_no"))
+            return self._places
+
     def extract_dates(self, *sources: Source) -> list[date]:
         """The days on which any of the sources delivered rows, in order."""
         days = union_all([self[source].select("extract_date") for source in sources]).distinct()
@@ -149,18 +174,26 @@ class Shop:
 
     def delivered_on(self, day: date) -> "Shop":
         """Only the extract of that day. Undated sources stay whole."""
-        return self._restricted(F.col("extract_date") == day)
-
-    def delivered_between(self, first: date, last: date) -> "Shop":
-        """The extracts of those days, both included. Undated sources stay whole."""
-        return self._restricted(F.col("extract_date").between(first, last))
+        return self.restricted(lambda _: F.col("extract_date") == day)
 
     def delivered_by(self, day: date) -> "Shop":
         """All extracts up to and including that day. Undated sources stay whole."""
-        return self._restricted(F.col("extract_date") <= day)
+        return self.restricted(lambda _: F.col("extract_date") <= day)
+
+    def deliveries(self, days: Mapping[str, Collection[date]]) -> "Shop":
+        """Only the extracts listed under each source's name. Undated sources stay whole."""
+        return self.restricted(lambda source: F.col("extract_date").isin(sorted(days.get(source.name, ()))))
+
+    def restricted(self, condition: Callable[[Source], Column]) -> "Shop":
+        """Only those rows of each dated source that meet its condition."""
 
-    def _restricted(self, delivered: Column) -> "Shop":
         def read(source: Source) -> DataFrame:
-            return self[source].where(delivered) if source in DATED_SOURCES else self[source]
+            return self[source].where(condition(source)) if source in DATED_SOURCES else self[source]
+
+        return Shop(self.spark, read, self)
 
-        return Shop(self.spark, read)
+    def landed(self) -> "Shop":
+        """The dated sources stored once as Parquet, so that nothing is parsed twice and joins know their real size."""
+        copies = in_parallel(self.spark, [lambda source=source: materialize(self[source]) for source in DATED_SOURCES])
+        stored = {source.name: copy for source, copy in zip(DATED_SOURCES, copies)}
+        return Shop(self.spark, lambda source: stored[source.name] if source.name in stored else self[source], self)

@@ -1,11 +1,13 @@
 """The star as reports see it, either stored or worked out from the raw extracts. Both give the same answers."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import date_key
+from tallystar.functions.dates import date_key, since_days_ago
 from tallystar.functions.names import named
 from tallystar.operators.dimensions import first_per_key, version_history
 from tallystar.operators.filters import filter_nulls
@@ -45,12 +47,12 @@ class Star(ABC):
     """Facts with the attributes of their dimensions. ``order_key`` ties sales to reviews; its type is open."""
 
     @abstractmethod
-    def sales(self, *attributes: str, current_only: bool = False) -> DataFrame:
+    def sales(self, *attributes: str, current_only: bool = False, since: date | None = None) -> DataFrame:
         """One row per sale: its order, item number, day, amounts and ``payment``, and the named attributes.
 
         These may be the four natural ids, ``product_category_name_english``, ``seller_state`` or any of
         ``VERSION_ATTRIBUTES``. Only what they need is joined. ``current_only`` leaves out the sales whose customer
-        has moved since they were loaded.
+        has moved since they were loaded, and ``since`` those bought before that day, ahead of any shuffle of sales.
         """
 
     @abstractmethod
@@ -83,8 +85,12 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def sales(self, *attributes: str, current_only: bool = False) -> DataFrame:
-        fact = self._warehouse[schema.FACT_ORDER_ITEMS].read()
+    def sales(self, *attributes: str, current_only: bool = False, since: date | None = None) -> DataFrame:
+        table = self._warehouse[schema.FACT_ORDER_ITEMS]
+        if since is None:
+            fact = table.read()
+        else:
+            fact = table.read_where(F.expr(f"sale_month >= {since:%Y%m}") & since_days_ago("date_key", 0, since))
         dimensions = {
             spec.key[0]: self._warehouse[spec].read().select(*spec.key, *offered)
             for spec, offered in self._ATTRIBUTES
@@ -118,8 +124,9 @@ class SourceStar(Star):
     def __init__(self, shop: Shop):
         self._shop = shop
 
-    def sales(self, *attributes: str, current_only: bool = False) -> DataFrame:
-        items = self._items_with_members(self._current_versions() if current_only else self._customers(), attributes)
+    def sales(self, *attributes: str, current_only: bool = False, since: date | None = None) -> DataFrame:
+        customers = self._current_versions() if current_only else self._customers()
+        items = self._items_with_members(customers, attributes, since)
         sales = (
             filter_nulls(items, MEMBER_ARRIVALS)
             .where(in_calendar("sale_date"))
@@ -142,7 +149,7 @@ class SourceStar(Star):
 
     def item_arrivals(self) -> DataFrame:
         """Every item, sale or not, with its own ``extract_date``, its ``sale_date`` and ``MEMBER_ARRIVALS``."""
-        return self._items_with_members(self._customers(), ())
+        return self._items_with_members(self._customers(), (), None)
 
     def item_orders(self) -> DataFrame:
         return self._shop[ORDER_ITEMS].selectExpr("order_id AS order_key")
@@ -164,10 +171,15 @@ class SourceStar(Star):
         first_day = F.first("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
         return self.customer_history().withColumn("customer_since", first_day).where("is_current = 1")
 
-    def _items_with_members(self, customers: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+    def _items_with_members(self, customers: DataFrame, attributes: Collection[str], since: date | None) -> DataFrame:
         shop = self._shop
         raw_orders = order_headers(shop[ORDERS])
         orders = first_per_key(raw_orders, "order_id", DELIVERY_ORDER).withColumnRenamed("extract_date", "order_since")
+        raw_items = shop[ORDER_ITEMS]
+        if since is not None:
+            # Stored, so that both joins below know how few these are.
+            orders = raw_orders = materialize(orders.where(F.col("sale_date") >= since))
+            raw_items = lookup_join(raw_items, orders.select("order_id"), "order_id", "left_semi", spread_by="line_no")
         orders = lookup_join(orders.drop("line_no"), customers, "customer_id", "left", origin=raw_orders)
         products = _members(shop[PRODUCTS], "product_id", "product_since", "product_category_name")
         if "product_category_name_english" in attributes:
@@ -177,7 +189,7 @@ class SourceStar(Star):
             "product_id": products,
             "seller_id": _members(shop[SELLERS], "seller_id", "seller_since", "seller_state"),
         }
-        items = first_per_key(shop[ORDER_ITEMS], ITEM_KEY, DELIVERY_ORDER)
+        items = first_per_key(raw_items, ITEM_KEY, DELIVERY_ORDER)
         return lookup_keys(items, members, "left", spread_by="line_no", origin=shop[ORDER_ITEMS])
 
 

@@ -21,6 +21,11 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, so beyond this Spark's split-up code is faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every key, which would not fit the executors' heaps, and a batch should store only its own.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -23,6 +23,10 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size_of(self, path: str) -> int:
+        """The bytes of a file, or of all files beneath a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))

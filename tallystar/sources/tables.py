@@ -7,18 +7,17 @@ overwritten or deleted. A table has one writer at a time.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import Names, column, quote, quoted
+from tallystar.functions.names import Names, all_of, column, columns, quote, quoted
 from tallystar.operators.dimensions import upserted
-from tallystar.operators.reshape import union_labelled
-from tallystar.operators.skew import fits_broadcast
 from tallystar.sources.files import Files
 from tallystar.sources.literals import Schema, ddl, inline_table
 
@@ -33,7 +32,8 @@ class TableSpec:
 
     ``key`` is the primary key and ``unique`` the natural one. ``required`` lists further columns that are
     never null. ``parents`` gives, for each foreign key column, the table whose primary key it is.
-    ``long_text`` lists the columns that hold free text of any length.
+    ``long_text`` lists the columns that hold free text of any length. As files, the table is partitioned by the
+    named SQL expressions in ``partitions`` and sorted by ``sort_by``.
     """
 
     name: str
@@ -43,6 +43,8 @@ class TableSpec:
     required: tuple[str, ...] = ()
     parents: Mapping[str, "TableSpec"] = field(default_factory=dict)
     long_text: tuple[str, ...] = ()
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
 
     @property
     def never_null(self) -> list[str]:
@@ -53,6 +55,10 @@ class TableSpec:
         """Keep exactly the table's columns, in its order and types."""
         return rows.selectExpr(*[f"CAST({quote(name)} AS {to}) AS {quote(name)}" for name, to in self.schema.items()])
 
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that the table is partitioned by."""
+        return rows.selectExpr("*", *[f"{value} AS {quote(name)}" for name, value in self.partitions.items()])
+
 
 class Table(ABC):
     """What a load needs from its target, be that a folder or a database."""
@@ -77,6 +83,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The committed rows."""
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The committed rows that meet a condition, which may also name the spec's ``partitions``."""
+        return self.spec.with_partitions(self.read()).where(condition).drop(*self.spec.partitions)
+
     @abstractmethod
     def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Add rows in one commit."""
@@ -96,17 +106,23 @@ class Table(ABC):
 
 def scan_table(table: Table, names: Names, where: Column | None = None) -> DataFrame:
     """Read some columns of a table. Both they and the filter are pushed down to the files or the database."""
-    rows = table.read()
-    return (rows if where is None else rows.where(where)).selectExpr(*quoted(names))
+    return (table.read() if where is None else table.read_where(where)).selectExpr(*quoted(names))
+
+
+class Folder(NamedTuple):
+    """The files of one write. If it ``revises``, its rows replace those of the same key in earlier folders."""
+
+    path: str
+    size: int
+    revises: bool
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state. Rows in ``revisions``, oldest first, supersede those of the same key in ``folders``."""
+    """A table's state: its folders, oldest first."""
 
     version: int = 0
-    folders: Sequence[str] = ()
-    revisions: Sequence[str] = ()
+    folders: Sequence[Folder] = ()
     batch: str | None = None
     highest: Mapping[str, str] = field(default_factory=dict)
 
@@ -114,14 +130,15 @@ class Commit:
 class ParquetTable(Table):
     """A table in the folder ``<root>/<name>``.
 
-    An upsert writes only its own rows, as a revision that readers lay over the rest. Once the revisions are many,
-    or too large to broadcast, the next upsert folds them in by rewriting the table.
+    Appends and upserts write only their own rows. So that folders do not pile up, a write takes a long enough run of
+    the latest ones along if the oldest of them is no larger than the others together. The number of folders, and of
+    times that a row is written, thus grows only with the logarithm of the table's size.
 
     A stream opens the table for one ``batch`` and writes to it once. If that batch is stored already the write
     does nothing, which makes a replay after a restart harmless.
     """
 
-    MAX_REVISIONS = 16
+    SHORTEST_RUN = 8
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, batch: str | None = None):
         super().__init__(spark, spec)
@@ -143,7 +160,8 @@ class ParquetTable(Table):
             else:
                 stride //= 2
         if version > seen.version:
-            self._seen = seen = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+            state = json.loads(self._files.read_text(self._commit_path(version)))
+            self._seen = seen = Commit(**state | {"folders": [Folder(*folder) for folder in state["folders"]]})
         return seen
 
     def holds_batch(self) -> bool:
@@ -162,15 +180,10 @@ class ParquetTable(Table):
             self._commit(Commit(version + 1))
 
     def read(self) -> DataFrame:
-        last = self.last_commit()
-        if not last.revisions:
-            return self._read(last.folders)
-        revised = union_labelled("_revision", {n: self._read([folder]) for n, folder in enumerate(last.revisions)})
-        if len(last.revisions) > 1:
-            # A key has at most one row per revision, and unlike an aggregate, a window lets columns be pruned.
-            newest = F.max("_revision").over(Window.partitionBy(*quoted(self.spec.key)))
-            revised = revised.withColumn("_newest", newest).where("_revision = _newest")
-        return upserted(self._read(last.folders), revised, self.spec.key)
+        return self._read(self.last_commit().folders)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        return self._read(self.last_commit().folders, condition)
 
     def highest(self, name: str) -> int | date | None:
         last = self.last_commit()
@@ -179,37 +192,50 @@ class ParquetTable(Table):
         return super().highest(name) if last.folders else None
 
     def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        self._write(rows, highest, lambda last, new: ([*last.folders, new], last.revisions))
+        self._write(rows, highest, self.last_commit().folders, revises=False)
 
     def replace(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        self._write(rows, highest, lambda _, new: ([new], []))
+        self._write(rows, highest, [], revises=False)
 
     def upsert(self, rows: DataFrame, highest: Maxima | None = None) -> None:
-        state = self.last_commit()
-        if not state.folders:
-            self.append(rows, highest)
-        elif self._should_fold(state.revisions):
-            self.replace(upserted(self.read(), rows, self.spec.key), highest)
-        else:
-            self._write(rows, highest, lambda last, new: (last.folders, [*last.revisions, new]))
-
-    def _should_fold(self, revisions: Sequence[str]) -> bool:
-        return len(revisions) >= self.MAX_REVISIONS or (bool(revisions) and not fits_broadcast(self._read(revisions)))
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return inline_table(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(ddl(self.spec.schema)).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        self._write(rows, highest, self.last_commit().folders, revises=True)
 
-    def _write(self, rows: DataFrame, highest: Maxima | None, place: Callable[[Commit, str], tuple]) -> None:
-        """Write a new folder, and commit the folders and revisions among which ``place`` puts it."""
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
+            return self.spec.with_partitions(inline_table(self.spark, [], self.spec.schema))
+        reader = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder.path}" for folder in folders])
+
+    def _read(self, folders: Sequence[Folder], condition: Column | None = None) -> DataFrame:
+        rows = self._scan(folders)
+        if revisions := [folder for folder in folders[1:] if folder.revises]:
+            same_key = [F.expr(f"old.{key} = new.{key}") for key in quoted(self.spec.key)]
+            superseded = all_of([*same_key, F.col("old.written") < F.col("new.written")])
+            rows = rows.alias("old").join(self._scan(revisions).alias("new"), superseded, "left_anti")
+        return (rows if condition is None else rows.where(condition)).selectExpr(*quoted(list(self.spec.schema)))
+
+    def _write(self, rows: DataFrame, highest: Maxima | None, folders: Sequence[Folder], revises: bool) -> None:
+        """Write a new folder and commit it as the successor of ``folders``."""
         if self.holds_batch():
             return
-        last = self.last_commit()
-        folder = f"v{last.version + 1}-{uuid4().hex}"
-        self.spec.conform(rows).write.parquet(f"{self.path}/{folder}")
+        spec, last = self.spec, self.last_commit()
+        rows = spec.conform(rows)
+        for first in range(len(folders) - self.SHORTEST_RUN + 1):
+            run = folders[first:]
+            if 2 * run[0].size <= sum(folder.size for folder in run):
+                rows = upserted(self._read(run), rows, spec.key) if revises else self._read(run).union(rows)
+                rows = spec.with_partitions(rows).hint("rebalance", *spec.partitions).drop(*spec.partitions)
+                folders, revises = folders[:first], revises or any(folder.revises for folder in run)
+                break
+        if layout := [*spec.partitions, *spec.sort_by]:
+            rows = spec.with_partitions(rows).sortWithinPartitions(*columns(layout))
+        path = f"written=v{last.version + 1:010d}-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{path}", partitionBy=list(spec.partitions) or None)
+        # A partitioned write of no rows leaves no file.
+        if size := self._files.size_of(f"{self.path}/{path}"):
+            folders = [*folders, Folder(path, size, revises)]
         maxima = {name: str(value) for name, value in (highest or {}).items()}
-        self._commit(Commit(last.version + 1, *place(last, folder), self.batch or last.batch, maxima))
+        self._commit(Commit(last.version + 1, folders, self.batch or last.batch, maxima))
 
     def _commit(self, commit: Commit) -> None:
         self._files.write_text(self._commit_path(commit.version), json.dumps(asdict(commit)))

@@ -26,14 +26,18 @@ class Store:
         return ParquetTable(self.spark, self.root, spec, self.batch)
 
 
+ApplyBatch = Callable[[Store, DataFrame], None]
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where one stream reads and writes.
 
     Parquet files arrive beneath ``<inbox>/<source name>/``. Deliver an extract by moving its whole folder in,
-    and extracts in date order. Tables and checkpoint lie beneath ``root``. Without an ``interval``, such as
-    ``"1 minute"``, the stream handles what has arrived and stops. ``files_per_batch`` works off a backlog in
-    smaller steps; it does not apply to extracts, which must not be split.
+    and extracts in date order. Tables and checkpoint lie beneath ``root`` and belong together, as the checkpoint
+    knows which keys have been counted. Without an ``interval``, such as ``"1 minute"``, the stream handles what has
+    arrived and stops. ``files_per_batch`` works off a backlog in smaller steps; it does not apply to extracts, which
+    must not be split.
     """
 
     spark: SparkSession
@@ -57,7 +61,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(ddl(source.schema)).parquet(folder)
 
-    def start(self, name: str, stream: DataFrame, apply: Callable[[Store, DataFrame], None]) -> StreamingQuery:
+    def start(self, name: str, stream: DataFrame, apply: ApplyBatch) -> StreamingQuery:
         """Run ``apply`` on every batch, going on from the checkpoint if there is one."""
         folder = f"{self.root}/_checkpoints/{name}"
         stream_id = self._stream_id(folder)

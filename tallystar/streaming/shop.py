@@ -1,10 +1,10 @@
 """The shop's tables, kept current from streams of extracts.
 
-Where a batch writes several tables, the record of the keys it has seen is committed last. A replayed batch thus
-works out the same new rows, and the tables that have them already skip the write.
+A replayed batch finds the same keys to be new, and the tables that have its rows already skip the write.
 """
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.dates import date_key
-from tallystar.functions.names import named
-from tallystar.operators.dimensions import first_per_key, insert_new
+from tallystar.functions.names import Names, named
+from tallystar.operators.dimensions import first_per_key
 from tallystar.operators.filters import filter_nulls
-from tallystar.operators.joins import lookup_keys, semi_join
+from tallystar.operators.joins import lookup_keys
 from tallystar.operators.reshape import union_labelled
 from tallystar.operators.skew import lookup_join, relevant_to
-from tallystar.plans.warehouse.calendar import in_calendar
+from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY, in_calendar
 from tallystar.plans.warehouse.dimensions import address_snapshots, merge_addresses
 from tallystar.plans.warehouse.reports import money_or_zero
 from tallystar.plans.warehouse.schema import CUSTOMER_HISTORY, MONEY_TOTAL, ORDER_ATTRIBUTES, Warehouse
@@ -26,6 +26,7 @@ from tallystar.plans.warehouse.shop import (
     CUSTOMERS,
     DELIVERY_ORDER,
     ITEM_KEY,
+    NATURAL_KEYS,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
@@ -36,8 +37,10 @@ from tallystar.plans.warehouse.shop import (
 from tallystar.plans.warehouse.star import order_headers, payment
 from tallystar.scratch import materialize
 from tallystar.session import in_parallel
+from tallystar.sources.raw import Source
 from tallystar.sources.tables import TableSpec
-from tallystar.streaming.feed import Feed, Store
+from tallystar.streaming.feed import ApplyBatch, Feed, Store
+from tallystar.streaming.firsts import announcing_new_keys, first_rows
 
 _ITEM = {name: data_type for name, data_type in ORDER_ITEMS.schema.items() if name not in DELIVERY_ORDER}
 
@@ -70,26 +73,34 @@ ORDER_RATINGS = TableSpec(
     key=("order_id",),
 )
 
-# What the streams remember between batches.
+# What the stream of sales remembers between batches.
 KNOWN_ORDERS = TableSpec(
     "sales_known_orders", {"order_id": "string", "customer_id": "string", "sale_date": "date", "qualifies": "boolean"}
 )
 WAITING_ITEMS = TableSpec("sales_waiting_items", _ITEM)
-SEEN_ITEMS = TableSpec("sales_seen_items", {name: _ITEM[name] for name in ITEM_KEY})
-COUNTED_ITEMS = TableSpec("daily_sales_seen_items", SEEN_ITEMS.schema)
-COUNTED_REVIEWS = TableSpec("order_ratings_seen_reviews", {"review_id": "string"})
 
 
-def apply_orders(store: Store, batch: DataFrame) -> None:
-    """Append the orders that are not stored yet."""
-    table = store.table(NEW_ORDERS)
-    new = insert_new(table.read(), batch, "order_id", DELIVERY_ORDER)
-    table.append(new.withColumnRenamed("extract_date", "first_seen"))
+def _follow_first_rows(feed: Feed, name: str, stream: DataFrame, keys: Names, apply: ApplyBatch) -> StreamingQuery:
+    """Hand ``apply`` only the first delivered row of each key."""
+
+    def apply_to_firsts(store: Store, batch: DataFrame) -> None:
+        apply(store, first_rows(batch, keys, DELIVERY_ORDER))
+
+    return feed.start(name, announcing_new_keys(stream, keys), apply_to_firsts)
+
+
+def _keyed(feed: Feed, source: Source) -> DataFrame:
+    return filter_nulls(feed.arriving(source), NATURAL_KEYS[source.name])
+
+
+def apply_orders(store: Store, new: DataFrame) -> None:
+    """Append the new orders."""
+    store.table(NEW_ORDERS).append(new.withColumnRenamed("extract_date", "first_seen"))
 
 
 def follow_orders(feed: Feed) -> StreamingQuery:
     """Keep ``NEW_ORDERS`` at one row per order, as first delivered, however much later a repeat comes."""
-    return feed.start(NEW_ORDERS.name, feed.arriving(ORDERS), apply_orders)
+    return _follow_first_rows(feed, NEW_ORDERS.name, _keyed(feed, ORDERS), "order_id", apply_orders)
 
 
 def apply_addresses(store: Store, batch: DataFrame) -> None:
@@ -108,23 +119,27 @@ def follow_addresses(feed: Feed) -> StreamingQuery:
 
 @dataclass(frozen=True)
 class Members:
-    """The ids that exist in the shop's standing sources, worked out once when a stream starts."""
+    """The ids in the shop's standing sources, worked out once when a stream starts, and the days that count."""
 
     products: DataFrame
     sellers: DataFrame
     customers: DataFrame
+    start: date
+    end: date
 
     @classmethod
-    def of(cls, shop: Shop) -> "Members":
+    def of(cls, shop: Shop, start: date, end: date) -> "Members":
         """Store the distinct ids of each source."""
         keys = ((PRODUCTS, "product_id"), (SELLERS, "seller_id"), (CUSTOMERS, "customer_id"))
-        return cls(*in_parallel(shop.spark, [partial(_stored_ids, shop[source], key) for source, key in keys]))
+        ids = in_parallel(shop.spark, [partial(_stored_ids, shop[source], key) for source, key in keys])
+        return cls(*ids, start, end)
 
     def qualify(self, orders: DataFrame, origin: DataFrame) -> DataFrame:
-        """Add whether an order ``qualifies`` for sales: its customer exists and the calendar covers its day."""
+        """Add whether an order ``qualifies`` for sales: its customer exists and its day counts."""
         known = self.customers.withColumn("_known", F.lit(True))
         looked_up = lookup_join(orders, known, "customer_id", "left", spread_by="order_id", origin=origin)
-        return looked_up.withColumn("qualifies", F.isnotnull("_known") & in_calendar("sale_date")).drop("_known")
+        qualifies = F.isnotnull("_known") & in_calendar("sale_date", self.start, self.end)
+        return looked_up.withColumn("qualifies", qualifies).drop("_known")
 
     def admit(self, items: DataFrame) -> DataFrame:
         """Keep the items whose product and seller exist."""
@@ -136,34 +151,29 @@ def _stored_ids(rows: DataFrame, key: str) -> DataFrame:
     return materialize(rows.select(key).distinct())
 
 
-def apply_items_and_orders(members: Members, store: Store, batch: DataFrame) -> None:
+def apply_items_and_orders(members: Members, store: Store, new: DataFrame) -> None:
     """Turn the new and the waiting items whose order is now known into sales, and let the others wait."""
-    orders, waiting, seen = map(store.table, (KNOWN_ORDERS, WAITING_ITEMS, SEEN_ITEMS))
-    headers = order_headers(batch.where("is_order"))
-    orders.append(members.qualify(insert_new(orders.read(), headers, "order_id", DELIVERY_ORDER), origin=headers))
-
-    items = batch.where("NOT is_order").select(*ORDER_ITEMS.schema)
-    earlier = waiting.read()
-    new = insert_new(seen.read(), items, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM)
-    candidates = union_labelled("is_new", {True: new, False: earlier})
-    origin = items.select("order_id").union(earlier.select("order_id"))
-    placed = materialize(lookup_join(candidates, orders.read(), "order_id", "left", spread_by=ITEM_KEY, origin=origin))
+    orders, waiting = map(store.table, (KNOWN_ORDERS, WAITING_ITEMS))
+    headers = order_headers(filter_nulls(new, "order_item_id", keep_null=True))
+    orders.append(members.qualify(headers, origin=headers))
 
+    items = filter_nulls(new, "order_item_id").select(*_ITEM).union(waiting.read())
+    placed = materialize(lookup_join(items, orders.read(), "order_id", "left", spread_by=ITEM_KEY))
     # The sales go first: once the waiting list is replaced, a replay could no longer work them out.
     store.table(SALES).append(members.admit(placed.where("qualifies")).withColumn("date_key", date_key("sale_date")))
     waiting.replace(filter_nulls(placed, "qualifies", keep_null=True))
-    seen.append(placed.where("is_new"))
 
 
-def follow_sales(feed: Feed, shop: Shop) -> StreamingQuery:
+def follow_sales(feed: Feed, shop: Shop, start: date = FIRST_DAY, end: date = LAST_DAY) -> StreamingQuery:
     """Build ``SALES`` from streams of items and orders, either of which may come first, without time limit.
 
-    Products, sellers and customers are those that ``shop`` holds when the stream starts.
+    Only purchases from ``start`` to ``end`` are sales. Products, sellers and customers are those that ``shop`` holds
+    when the stream starts.
     """
-    items = feed.arriving(ORDER_ITEMS).withColumn("is_order", F.lit(False))
-    orders = feed.arriving(ORDERS).withColumn("is_order", F.lit(True))
-    both = items.unionByName(orders, allowMissingColumns=True)
-    return feed.start(SALES.name, both, partial(apply_items_and_orders, Members.of(shop)))
+    # In the one stream, an order is the row of its id that has no item number.
+    both = _keyed(feed, ORDER_ITEMS).unionByName(_keyed(feed, ORDERS), allowMissingColumns=True)
+    apply = partial(apply_items_and_orders, Members.of(shop, start, end))
+    return _follow_first_rows(feed, SALES.name, both, ITEM_KEY, apply)
 
 
 def _raised_by(added: DataFrame, stored: DataFrame, key: str, **merged: Column) -> DataFrame:
@@ -172,47 +182,44 @@ def _raised_by(added: DataFrame, stored: DataFrame, key: str, **merged: Column)
     return parts.groupBy(key).agg(*named(_touched=F.max("_touched"), **merged)).where("_touched")
 
 
-def apply_daily_sales(members: Members, sale_dates: DataFrame, store: Store, batch: DataFrame) -> None:
-    """Add the sales among the unseen items to the totals of their purchase days."""
+def apply_daily_sales(members: Members, sale_dates: DataFrame, store: Store, new: DataFrame) -> None:
+    """Add the sales among the new items to the totals of their purchase days."""
     totals = store.table(DAILY_SALES)
-    seen = store.table(COUNTED_ITEMS)
-    new = materialize(insert_new(seen.read(), batch, ITEM_KEY, DELIVERY_ORDER).select(*_ITEM))
     sales = lookup_join(members.admit(new), sale_dates, "order_id", spread_by=ITEM_KEY, origin=new)
     added = sales.groupBy("sale_date").agg(*named(items=F.count("*"), revenue=money_or_zero(payment())))
     totals.upsert(_raised_by(added, totals.read(), "sale_date", items=F.sum("items"), revenue=money_or_zero("revenue")))
-    seen.append(new)
 
 
-def follow_daily_sales(feed: Feed, shop: Shop) -> StreamingQuery:
+def follow_daily_sales(feed: Feed, shop: Shop, start: date = FIRST_DAY, end: date = LAST_DAY) -> StreamingQuery:
     """Keep ``DAILY_SALES`` current from a stream of items. A late item counts on its purchase day, a repeat never.
 
-    Orders, products, sellers and customers are those that ``shop`` holds when the stream starts.
+    Only purchases from ``start`` to ``end`` are sales. Orders, products, sellers and customers are those that
+    ``shop`` holds when the stream starts.
     """
-    members = Members.of(shop)
+    members = Members.of(shop, start, end)
     headers = order_headers(shop[ORDERS])
     orders = members.qualify(first_per_key(headers, "order_id", DELIVERY_ORDER), origin=headers)
-    sale_dates = materialize(orders.where("qualifies").select("order_id", "sale_date"))
-    return feed.start(DAILY_SALES.name, feed.arriving(ORDER_ITEMS), partial(apply_daily_sales, members, sale_dates))
+    apply = partial(apply_daily_sales, members, materialize(orders.where("qualifies").select("order_id", "sale_date")))
+    return _follow_first_rows(feed, DAILY_SALES.name, _keyed(feed, ORDER_ITEMS), ITEM_KEY, apply)
 
 
-def apply_reviews(orders: DataFrame, store: Store, batch: DataFrame) -> None:
-    """Add the unseen reviews of known orders to those orders' ratings."""
+def apply_reviews(order_ids: DataFrame, store: Store, new: DataFrame) -> None:
+    """Add the new reviews of known orders to those orders' ratings."""
     ratings = store.table(ORDER_RATINGS)
-    seen = store.table(COUNTED_REVIEWS)
-    new = materialize(insert_new(seen.read(), batch.drop("review_comment_message"), "review_id", DELIVERY_ORDER))
     figures = named(
         reviews=F.count("*"),
         scored=F.count("review_score"),
         points=F.sum("review_score"),
         last_review_at=F.max("review_creation_date"),
     )
-    added = semi_join(new, orders, "order_id").groupBy("order_id").agg(*figures)
+    added = lookup_join(new, order_ids, "order_id", "left_semi").groupBy("order_id").agg(*figures)
     merged = {name: F.sum(name) for name in ("reviews", "scored", "points")}
     merged.update(avg_rating=F.try_divide(merged["points"], merged["scored"]), last_review_at=F.max("last_review_at"))
     ratings.upsert(_raised_by(added, relevant_to(ratings.read(), new, "order_id"), "order_id", **merged))
-    seen.append(new)
 
 
 def follow_ratings(feed: Feed, shop: Shop) -> StreamingQuery:
     """Keep ``ORDER_RATINGS`` current from a stream of reviews, for the orders in ``shop`` when the stream starts."""
-    return feed.start(ORDER_RATINGS.name, feed.arriving(REVIEWS), partial(apply_reviews, shop[ORDERS]))
+    reviews = _keyed(feed, REVIEWS).drop("review_comment_message")
+    apply = partial(apply_reviews, _stored_ids(shop[ORDERS], "order_id"))
+    return _follow_first_rows(feed, ORDER_RATINGS.name, reviews, "review_id", apply)
