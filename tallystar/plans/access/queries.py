@@ -24,9 +24,9 @@ def survey_clean_load(spark: SparkSession, folder: str, output: str | None = Non
     return stored.select(*person, *study.MEASURES, "latitude", "longitude")
 
 
-def survey_access_report(spark: SparkSession, folder: str) -> DataFrame:
+def survey_access_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Service use and mobile-money frequency by age band, gender, marital status and land ownership."""
-    return study.access_report(INTERVIEWS.read(spark, folder))
+    return study.access_report(INTERVIEWS.read(spark, folder), output or scratch_folder(spark, "access"))
 
 
 def survey_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def survey_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, mean, deviation, range and exact quartiles of age and the coordinates in the valid interviews."""
+    """Count, mean, deviation, range and quartiles of the valid interviews' possible ages and coordinates."""
     return study.describe_continuous(_valid(spark, folder))
 
 

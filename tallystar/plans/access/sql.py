@@ -58,9 +58,15 @@ SURVEY_DOMAIN_VIOLATIONS = " UNION ALL ".join(
 
 SURVEY_NUMERIC_SUMMARY = INTERVIEWS + " UNION ALL ".join(
     f"""SELECT '{label}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
-        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
-    FROM (SELECT {name}::DOUBLE AS x FROM valid) WHERE isfinite(x)"""
-    for label, name in (("age", "q1"), ("latitude", "latitude"), ("longitude", "longitude"))
+        quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max,
+        count(*) - count(x) AS out_of_range
+    FROM (SELECT {name}::DOUBLE AS given, if(given BETWEEN {low} AND {high}, given, NULL) AS x FROM valid)
+    WHERE isfinite(given)"""
+    for label, name, low, high in (
+        ("age", "q1", 0, 120),
+        ("latitude", "latitude", -90, 90),
+        ("longitude", "longitude", -180, 180),
+    )
 )
 
 SURVEY_CATEGORICAL_SUMMARY = INTERVIEWS + " UNION ALL ".join(

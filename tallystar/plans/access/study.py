@@ -1,14 +1,16 @@
 """From raw interviews to the published table and to the access report."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallystar.functions.numbers import cut
+from tallystar.functions.names import stack_rows
+from tallystar.functions.numbers import cut, finite
 from tallystar.functions.text import recode
 from tallystar.operators.cleaning import nan_to_null, non_finite_to_null
 from tallystar.operators.columns import rename_columns
 from tallystar.operators.domains import breaches, drop_invalid_rows, is_valid
 from tallystar.operators.geo import points_in_boundary
-from tallystar.operators.profile import describe_categorical, describe_numeric, null_counts
+from tallystar.operators.profile import describe_categorical, describe_numeric, null_counts, side_by_side
 from tallystar.operators.reshape import two_way_counts
 from tallystar.plans.access.codebook import (
     AGE_EDGES,
@@ -18,13 +20,15 @@ from tallystar.plans.access.codebook import (
     SERVICE_CLASS,
     SERVICE_CLASS_LABELS,
 )
-from tallystar.plans.reporting import log_summary
+from tallystar.plans.reporting import report_summary
 from tallystar.session import in_parallel
 from tallystar.sources.geojson import scan_boundaries
 from tallystar.sources.parquet import publish
 
 # The two answers that everything else is set against.
 MEASURES = {"service_class": SERVICE_CLASS, "usage_frequency": "q16"}
+# What the continuous answers can be. Interviewers mark an unknown coordinate with a number outside its range.
+POSSIBLE_RANGES = {"age": (0, 120), "latitude": (-90, 90), "longitude": (-180, 180)}
 
 
 def invalid_interviews(raw: DataFrame) -> DataFrame:
@@ -44,21 +48,29 @@ def clean_interviews(raw: DataFrame) -> DataFrame:
 
 
 def publish_interviews(raw: DataFrame, output: str) -> DataFrame:
-    """Write the cleaned ``interviews`` and the ``removed`` ones, log the missing cells, and return the former."""
+    """Write the cleaned ``interviews``, the ``removed`` ones and the raw ``missing_cells``, and return the first."""
     stored, _, _ = in_parallel(
         raw.sparkSession,
         [
             lambda: publish(clean_interviews(raw), f"{output}/interviews"),
             lambda: publish(invalid_interviews(raw), f"{output}/removed"),
-            lambda: log_summary("Missing cells in the raw interviews", null_counts(nan_to_null(raw))),
+            lambda: report_summary(null_counts(nan_to_null(raw)), output, "missing_cells"),
         ],
     )
     return stored
 
 
 def describe_continuous(valid: DataFrame) -> DataFrame:
-    """Count, mean, deviation, range and quartiles of age and of the coordinates."""
-    return describe_numeric(valid.withColumnRenamed("q1", "age"), ["age", "latitude", "longitude"])
+    """Count, mean, deviation, range and quartiles of age and of the coordinates.
+
+    Finite values outside ``POSSIBLE_RANGES`` take no part in these, and are counted as ``out_of_range``.
+    """
+    answers = valid.withColumnRenamed("q1", "age")
+    possible = {name: finite(name).between(*bounds) for name, bounds in POSSIBLE_RANGES.items()}
+    within = answers.select(*[F.when(inside, F.col(name)).alias(name) for name, inside in possible.items()])
+    outside = [(name, F.count_if(~inside)) for name, inside in possible.items()]
+    counts = answers.agg(stack_rows(["column_name", "out_of_range"], outside))
+    return side_by_side(describe_numeric(within, list(POSSIBLE_RANGES)), counts)
 
 
 def describe_codes(valid: DataFrame) -> DataFrame:
@@ -67,14 +79,17 @@ def describe_codes(valid: DataFrame) -> DataFrame:
     return rename_columns(summary, {"distinct_values": "distinct_codes", "top_value": "top_code"})
 
 
-def access_report(raw: DataFrame) -> DataFrame:
-    """Count both measures by age band, gender, marital status and land ownership, logging who was asked."""
+def access_report(raw: DataFrame, output: str) -> DataFrame:
+    """Count both measures by age band, gender, marital status and land ownership.
+
+    Who was asked is written beside that, as a ``numeric_summary`` and a ``categorical_summary``.
+    """
     valid = drop_invalid_rows(raw, CODE_BOOK)
     in_parallel(
         raw.sparkSession,
         [
-            lambda: log_summary("Age and location", describe_continuous(valid)),
-            lambda: log_summary("Coded answers", describe_codes(valid)),
+            lambda: report_summary(describe_continuous(valid), output, "numeric_summary"),
+            lambda: report_summary(describe_codes(valid), output, "categorical_summary"),
         ],
     )
     dimensions = {"age_range": cut("q1", AGE_EDGES), "gender": "q2", "marital_status": "q3", "land_ownership": "q5"}

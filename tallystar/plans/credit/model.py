@@ -20,7 +20,7 @@ from tallystar.operators.classification import (
 from tallystar.operators.features import Preparation, held_out_rows, train_test_split, training_rows
 from tallystar.operators.filters import filter_members
 from tallystar.plans.credit.applications import APPROVED, FEATURES, REFUSED, STATUS, clean_applications
-from tallystar.plans.reporting import log_summary
+from tallystar.plans.reporting import report_summary
 from tallystar.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -88,10 +88,10 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     return matrix.withColumnRenamed("count", "applications")
 
 
-def predict_approvals(raw: DataFrame) -> DataFrame:
-    """From raw applications to held-out predictions, logging how good they are."""
+def predict_approvals(raw: DataFrame, output: str) -> DataFrame:
+    """From raw applications to held-out predictions, writing their ``confusion_matrix`` and accuracy."""
     predictions = score_held_out(raw)
-    log_summary("Confusion matrix and accuracy on the test rows", evaluate(predictions))
+    report_summary(evaluate(predictions), output, "confusion_matrix")
     return predictions
 
 

@@ -22,6 +22,7 @@ from tallystar.plans.credit.applications import (
     STATUS,
     clean_applications,
 )
+from tallystar.scratch import scratch_folder
 from tallystar.sources.literals import inline_table
 
 
@@ -75,9 +76,9 @@ def application_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.select("line_no", "split", (~model.is_approved()).cast("int").alias("label"), "features")
 
 
-def credit_approval_model(spark: SparkSession, folder: str) -> DataFrame:
+def credit_approval_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The chance of approval and the predicted decision for each held-out application."""
-    return model.predict_approvals(APPLICATIONS.read(spark, folder))
+    return model.predict_approvals(APPLICATIONS.read(spark, folder), output or scratch_folder(spark, "approvals"))
 
 
 def credit_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallystar.operators.reshape import union_labelled
 from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.indicators.panel import PANEL
 from tallystar.plans.recruits.scoring import ANSWERS
-from tallystar.plans.reporting import log_summary
+from tallystar.plans.reporting import report_summary
 from tallystar.scratch import scratch_folder
 from tallystar.session import in_parallel
 from tallystar.sources.parquet import publish
@@ -25,7 +25,7 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def _prune(raw: DataFrame, output: str) -> DataFrame:
     """Write a table ``without_empty`` and ``without_incomplete`` columns, unless that leaves it none."""
-    gaps = log_summary("Missing cells per column", column_gaps(blank_to_null(raw)))
+    gaps = report_summary(column_gaps(blank_to_null(raw)), output, "column_gaps")
     pruned = {"without_empty": drop_empty_columns(raw, gaps), "without_incomplete": drop_incomplete_columns(raw, gaps)}
     writes = [partial(publish, rows, f"{output}/{name}") for name, rows in pruned.items() if rows.columns]
     in_parallel(raw.sparkSession, writes)

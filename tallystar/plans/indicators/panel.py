@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallystar.functions.numbers import figure
 from tallystar.functions.text import parse_number
 from tallystar.operators.cleaning import blank_to_null, column_gaps, drop_empty_columns, impute_group_median
-from tallystar.operators.constraints import ConstraintError
 from tallystar.operators.filters import filter_members, filter_nulls
 from tallystar.operators.reshape import melt
-from tallystar.plans.reporting import log_summary
+from tallystar.plans.reporting import report_summary
 from tallystar.scratch import materialize
+from tallystar.session import in_parallel
 from tallystar.sources.csv import scan_csv
 from tallystar.sources.parquet import publish
 from tallystar.sources.raw import Source
@@ -68,19 +68,32 @@ def clean_panel(raw: DataFrame, series: Sequence[int] | None = None, years: Sequ
     figures are errors: they count towards that median, as reported, and are then dropped. Asking for some series
     or years only saves work and changes no value.
     """
+    return _usable(_filled(raw, series, years))
+
+
+def _filled(raw: DataFrame, series: Sequence[int] | None, years: Sequence[int]) -> DataFrame:
     wide = _parsed(raw if series is None else filter_members(raw, "series_code", series))
     if len(years) > _FEW_YEARS:
         wide = materialize(wide)
-    filled = impute_group_median(_long(wide, years), "value", "series_code", learn_from=_long(wide, YEARS))
+    return impute_group_median(_long(wide, years), "value", "series_code", learn_from=_long(wide, YEARS))
+
+
+def _usable(filled: DataFrame) -> DataFrame:
     return filter_nulls(filled, "value").where((F.col("series_code") != CO2) | (F.col("value") >= 0))
 
 
 def publish_panel(raw: DataFrame, output: str) -> DataFrame:
-    """Log the export's gaps, drop its empty columns, write the clean long table and return it as stored."""
-    gaps = log_summary("Missing cells per year and note", column_gaps(blank_to_null(raw.drop(*_IDENTITY))))
-    pruned = drop_empty_columns(raw, gaps)
-    log.info("Dropped empty columns: %s", [name for name in raw.columns if name not in pruned.columns])
-    stored = publish(clean_panel(pruned), f"{output}/indicators")
-    if unfilled := filter_nulls(stored, "value", keep_null=True).count():
-        raise ConstraintError(f"{unfilled} values are still missing after cleaning")
+    """Write the clean long table as ``indicators`` and return it as stored.
+
+    Beside it go the export's ``column_gaps``, whose empty columns are dropped, and the ``unfilled_cells`` of each
+    series that has no value at all to take a median of. Those cells are left out of the table.
+    """
+    gaps = report_summary(column_gaps(blank_to_null(raw.drop(*_IDENTITY))), output, "column_gaps")
+    filled = _filled(drop_empty_columns(raw, gaps), None, YEARS)
+    unfilled = filter_nulls(filled, "value", keep_null=True).groupBy("series_code").agg(F.count("*").alias("cells"))
+    tables = {"indicators": _usable(filled), "unfilled_cells": unfilled}
+    writes = [partial(publish, rows, f"{output}/{name}") for name, rows in tables.items()]
+    stored, unfilled = in_parallel(raw.sparkSession, writes)
+    if cells := unfilled.agg(F.sum("cells")).first()[0]:
+        log.warning("%d cells are still missing after filling and were left out; see %s/unfilled_cells", cells, output)
     return stored

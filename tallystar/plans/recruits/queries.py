@@ -1,10 +1,11 @@
 """Recruit jobs that take a session and the folder of raw tables. Their lists go to ``output`` or a scratch folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators.joins import anti_join
 from tallystar.plans.recruits import scoring
-from tallystar.plans.recruits.scoring import ANSWERS, DEPARTMENT_LIST
+from tallystar.plans.recruits.scoring import ANSWERS, DEPARTMENT_LIST, DEPARTMENTS
 from tallystar.scratch import scratch_folder
 from tallystar.sources.parquet import publish
 
@@ -18,12 +19,19 @@ def recruit_scoring(spark: SparkSession, folder: str, output: str | None = None)
     return scoring.publish_scores(*_sources(spark, folder), output or scratch_folder(spark, "recruits"))
 
 
-def recruit_risk_by_department(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def recruit_risk_by_department(
+    spark: SparkSession, folder: str, output: str | None = None, columns: Mapping[str, str] = DEPARTMENTS
+) -> DataFrame:
     """High-risk and low-risk recruits per department. Also writes how the departments' spellings were merged."""
     answers, departments = _sources(spark, folder)
     output = output or scratch_folder(spark, "recruits")
     publish(scoring.department_spellings(departments), f"{output}/department_spellings")
-    return scoring.risk_by_department(scoring.score_recruits(answers, departments))
+    return scoring.risk_by_department(scoring.score_recruits(answers, departments), columns)
+
+
+def recruit_risk_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """High-risk and low-risk recruits in whatever departments occur, one row for each."""
+    return scoring.risk_counts(scoring.score_recruits(*_sources(spark, folder)))
 
 
 def recruit_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,5 +41,4 @@ def recruit_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def staff_without_questionnaire(spark: SparkSession, folder: str) -> DataFrame:
     """The people on the department list who never answered, and who pass as low risk only for that reason."""
-    answers, departments = _sources(spark, folder)
-    return anti_join(departments, answers, "person_id")
+    return scoring.without_questionnaire(*_sources(spark, folder))

@@ -1,18 +1,20 @@
 """From raw questionnaires and the department list to scored recruits."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.names import stack_rows
 from tallystar.functions.text import parse_pair, replace_text
 from tallystar.operators.cleaning import column_gaps, drop_empty_columns
 from tallystar.operators.columns import clean_headers
 from tallystar.operators.constraints import ConstraintError, check_shape
 from tallystar.operators.dimensions import first_per_key
 from tallystar.operators.filters import filter_compare
-from tallystar.operators.joins import align_on_key
+from tallystar.operators.joins import align_on_key, anti_join
 from tallystar.operators.ordering import dedup_keep_first
 from tallystar.operators.questionnaire import HIGH_RISK, LOW_RISK, risk_screen, score_subscales
 from tallystar.operators.reshape import melt, pivot_counts
@@ -29,7 +31,7 @@ SCALES = {1: "extraversion", 2: "agreeable", 3: "conscientiousness", 4: "emotion
 RISK_SCALES = ["emotional_stability", "conscientiousness", "agreeable"]
 # What the form tool wraps around each question in its export's header.
 HEADER_WRAPPING = ("Section 5 of 6 [", "]")
-# The departments that get a column of their own in the risk table.
+# The departments that by default get a column of their own in the risk table.
 DEPARTMENTS = {
     "Analytics": "analytics",
     "Editorial": "editorial",
@@ -116,9 +118,20 @@ def department_spellings(departments: DataFrame) -> DataFrame:
     return spellings.select("department", _merged_spelling().alias("merged_into"), "people")
 
 
-def risk_by_department(scored: DataFrame) -> DataFrame:
-    """High-risk and low-risk people, with one column per department."""
-    return pivot_counts(scored, "risk", [HIGH_RISK, LOW_RISK], "department", DEPARTMENTS, "other_department")
+def risk_by_department(scored: DataFrame, departments: Mapping[str, str] = DEPARTMENTS) -> DataFrame:
+    """High-risk and low-risk people, in the named column for each of the ``departments`` and one for all others."""
+    return pivot_counts(scored, "risk", [HIGH_RISK, LOW_RISK], "department", departments, "other_department")
+
+
+def risk_counts(scored: DataFrame) -> DataFrame:
+    """The ``people`` of each risk, zeros included, in every department that occurs. Null is one department."""
+    counts = [(risk, F.count_if(F.col("risk") == risk)) for risk in (HIGH_RISK, LOW_RISK)]
+    return scored.groupBy("department").agg(stack_rows(["risk", "people"], counts))
+
+
+def without_questionnaire(answers: DataFrame, departments: DataFrame) -> DataFrame:
+    """The listed people who never answered, with their department as the scored recruits have it."""
+    return anti_join(departments, answers, "person_id").withColumn("department", _merged_spelling())
 
 
 def tally_answers(answers: DataFrame) -> DataFrame:

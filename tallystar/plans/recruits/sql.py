@@ -32,6 +32,11 @@ SELECT risk, count(*) FILTER (department = 'Analytics') AS analytics,
     count(person_id) - analytics - editorial - logistics - studio - web_dev AS other_department
 FROM (VALUES ('high_risk'), ('low_risk')) AS risks (risk) LEFT JOIN scored USING (risk) GROUP BY risk"""
 
+RECRUIT_RISK_COUNTS = f"""{RECRUITS}
+SELECT department, unnest(['high_risk', 'low_risk']) AS risk,
+    unnest([count(*) FILTER (scored.risk = 'high_risk'), count(*) FILTER (scored.risk = 'low_risk')]) AS people
+FROM scored GROUP BY department"""
+
 RECRUIT_INTEGRITY_CHECKS = """
 WITH kept AS (SELECT DISTINCT person_id FROM recruit_answers),
 checks (check_name, expected, actual) AS (
@@ -44,4 +49,5 @@ checks (check_name, expected, actual) AS (
 SELECT *, expected = actual AS passed FROM checks"""
 
 STAFF_WITHOUT_QUESTIONNAIRE = """
-SELECT person_id, department FROM staff_records ANTI JOIN recruit_answers USING (person_id)"""
+SELECT person_id, replace(department, 'Web dev', 'Web Dev') AS department
+FROM staff_records ANTI JOIN recruit_answers USING (person_id)"""

@@ -1,4 +1,4 @@
-"""The short findings that a job logs beside its main result."""
+"""The short findings that a job reports beside its main result."""
 
 import logging
 
@@ -9,12 +9,14 @@ from tallystar.sources.literals import inline_table
 log = logging.getLogger(__name__)
 
 
-def log_summary(title: str, summary: DataFrame) -> DataFrame:
-    """Compute a summary, log it, and return it as a literal table so that it is not computed again.
+def report_summary(summary: DataFrame, output: str, name: str) -> DataFrame:
+    """Compute a summary, log it, write it as the table ``name`` beneath ``output``, and return it as a literal table.
 
     Only for summaries whose size a schema fixes, such as one row per column. Lists that grow with the data are
-    written as tables instead.
+    published without being logged.
     """
     rows = summary.collect()
-    log.info("%s:\n%s", title, "\n".join(f"  {row.asDict()}" for row in rows))
-    return inline_table(summary.sparkSession, rows, dict(summary.dtypes))
+    log.info("%s:\n%s", name, "\n".join(f"  {row.asDict()}" for row in rows))
+    table = inline_table(summary.sparkSession, rows, dict(summary.dtypes))
+    table.coalesce(1).write.parquet(f"{output}/{name}")
+    return table

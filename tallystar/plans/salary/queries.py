@@ -17,15 +17,21 @@ from tallystar.operators.residuals import ols_residual_diagnostics
 from tallystar.operators.trends import bootstrap_trend_line, trend_line
 from tallystar.plans.salary import study
 from tallystar.plans.salary.study import CODED, CONTINUOUS, FENCED, SALARY, STAFF, YEARS
+from tallystar.scratch import scratch_folder
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
     return study.split_records(study.without_outliers(STAFF.read(spark, folder)))
 
 
-def salary_regression_report(spark: SparkSession, folder: str) -> DataFrame:
+def salary_regression_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The line of salary on years worked, a check for overfitting, and the salaries it predicts at 12 and 80 years."""
-    return study.regression_report(STAFF.read(spark, folder))
+    return study.regression_report(STAFF.read(spark, folder), output or scratch_folder(spark, "salaries"))
+
+
+def staff_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column of the raw staff records with its type and its filled and missing cells."""
+    return study.column_profile(STAFF.read(spark, folder))
 
 
 def staff_categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +94,11 @@ def salary_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return ols_predict(split, ols_fit(training_rows(split), SALARY, YEARS), "predicted_salary")
 
 
-def salary_calibration_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted against actual salary on the test rows, as a line with its 95% band; ideally the diagonal."""
+def salary_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual salary on the test rows, as a line with its 95% band.
+
+    Predictions vary less than salaries do, so even a well-calibrated model has a slope near its R², not near 1.
+    """
     held_out = held_out_rows(salary_predictions(spark, folder))
     return trend_line(held_out, "predicted_salary", SALARY).withColumnRenamed("x", SALARY)
 

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from tallystar.plans.salary.study import CODED, CONTINUOUS
+from tallystar.plans.salary.study import CODED, CONTINUOUS, STAFF
 
 
 def _is_outlier(name: str) -> str:
@@ -85,3 +85,9 @@ SELECT (SELECT count(*) FROM staff) AS rows_in, n_train, n_test, intercept, slop
     test_rmse - train_rmse AS rmse_gap, round_even(abs(rmse_gap) / nullif(test_rmse, 0) * 100, 1) AS gap_percent,
     intercept + 12 * slope AS salary_at_12, intercept + 80 * slope AS salary_at_80
 FROM errors POSITIONAL JOIN line"""
+
+STAFF_COLUMN_PROFILE = _STAFF + " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {position} AS position, '{data_type}' AS data_type, count(*) AS row_count,
+        count({name}) AS present, count(*) - count({name}) AS missing FROM staff"""
+    for position, (name, data_type) in enumerate(STAFF.schema.items())
+)

@@ -1,6 +1,5 @@
 """The staff records, their cleaning, and the regression of salary on years worked."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,16 +11,15 @@ from tallystar.operators.cleaning import fill_missing, impute_median, non_finite
 from tallystar.operators.features import train_test_split, training_rows
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.outliers import Fences, iqr_fences, remove_iqr_outliers
-from tallystar.operators.profile import null_counts
+from tallystar.operators.profile import table_info
 from tallystar.operators.quantiles import quartiles_after_filling
 from tallystar.operators.regression import ols_fit, ols_predict, rmse_gap
-from tallystar.plans.reporting import log_summary
+from tallystar.plans.reporting import report_summary
 from tallystar.session import in_parallel
 from tallystar.sources.csv import scan_csv
+from tallystar.sources.literals import inline_table
 from tallystar.sources.raw import Source
 
-log = logging.getLogger(__name__)
-
 STAFF = Source(
     "staff_records",
     {
@@ -72,14 +70,23 @@ def split_records(cleaned: DataFrame) -> DataFrame:
     return train_test_split(filter_nulls(cleaned, YEARS), "person_id", TEST_SIZE, SPLIT_SEED)
 
 
-def regression_report(raw: DataFrame) -> DataFrame:
-    """From raw records to one row: the line, its error on both splits, and the what-if salaries."""
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Per column of the raw records: its place, type, and filled and missing cells. NaN and infinity are missing."""
+    return table_info(non_finite_to_null(raw)).drop("total_missing")
+
+
+def regression_report(raw: DataFrame, output: str) -> DataFrame:
+    """From raw records to one row: the line, its error on both splits, and the what-if salaries.
+
+    Also writes the ``column_profile`` and the number of records before and after ``outlier_removal``.
+    """
     spark = raw.sparkSession
-    gaps = partial(log_summary, "Missing values per column", null_counts(non_finite_to_null(raw)))
+    gaps = partial(report_summary, column_profile(raw), output, "column_profile")
     cleaned, rows_in, _ = in_parallel(spark, [partial(without_outliers, raw), raw.count, gaps])
     split = split_records(cleaned)
     fit, rows_kept = in_parallel(spark, [partial(ols_fit, training_rows(split), SALARY, YEARS), cleaned.count])
-    log.info("Records before removing outliers: %d; after: %d", rows_in, rows_kept)
+    removal = inline_table(spark, [(rows_in, rows_kept)], {"rows_before": "bigint", "rows_after": "bigint"})
+    report_summary(removal, output, "outlier_removal")
 
     errors = rmse_gap(ols_predict(split, fit), SALARY, "prediction")
     return errors.select(
