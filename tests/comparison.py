@@ -41,6 +41,23 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def largest_shuffle(df: DataFrame) -> int:
+    """Run the frame, and return the most rows that any of its shuffles moved."""
+
+    def moved(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return moved(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return moved(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return max([own, *(moved(node.children().apply(child)) for child in range(node.children().size()))])
+
+    fresh = df.select("*")
+    fresh.collect()
+    return moved(fresh._jdf.queryExecution().executedPlan())
+
+
 def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
     """The frame holds exactly these rows, in any order."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (df.collect(), expected))

@@ -50,10 +50,18 @@ def table(spread: SparkSession) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of raw tables: the ordinary ones, a few rows full of oddities, and tables without rows."""
-    return {
-        "ordinary": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": made_up.write_awkward(tmp_path_factory.mktemp("awkward")),
-        "empty": made_up.write_awkward(tmp_path_factory.mktemp("empty"), size=0),
-    }
+def ordinary() -> str:
+    """The folder of ordinary raw tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of raw tables with a few rows full of oddities."""
+    return made_up.write_awkward(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of raw tables without rows."""
+    return made_up.write_awkward(tmp_path_factory.mktemp("empty"), size=0)

@@ -45,17 +45,17 @@ def test_a_used_output_folder_is_refused_before_any_work(spark, tmp_path):
         main(["run", "salary_predictions", "--source", "nowhere", "--output", str(tmp_path)])
 
 
-def test_a_job_writes_its_result_beside_its_tables(spark, folders, tmp_path):
-    main(["run", "survey_clean_load", "--source", folders["awkward"], "--output", str(tmp_path)])
+def test_a_job_writes_its_result_beside_its_tables(spark, awkward, tmp_path):
+    main(["run", "survey_clean_load", "--source", awkward, "--output", str(tmp_path)])
     kept, removed, result = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("interviews", "removed", "result"))
     assert kept.count() == result.count()
-    assert kept.count() + removed.count() == spark.read.parquet(f"{folders['awkward']}/finance_survey.parquet").count()
+    assert kept.count() + removed.count() == spark.read.parquet(f"{awkward}/finance_survey.parquet").count()
     assert not any(name.startswith("q") for name in kept.columns)
 
 
-def test_a_tuned_model_is_refitted_on_all_labelled_rows(spark, folders, tmp_path):
-    main(["train", "--source", folders["awkward"], "--model", str(tmp_path), "--tuned"])
-    labelled = labelled_applications(APPLICATIONS.read(spark, folders["awkward"]))
+def test_a_tuned_model_is_refitted_on_all_labelled_rows(spark, awkward, tmp_path):
+    main(["train", "--source", awkward, "--model", str(tmp_path), "--tuned"])
+    labelled = labelled_applications(APPLICATIONS.read(spark, awkward))
     assert ApprovalModel.load(spark, str(tmp_path)).classifier.n == labelled.count()
 
 

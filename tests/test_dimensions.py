@@ -6,8 +6,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.operators.dimensions import assign_surrogate_keys, insert_new, scd1_merge, scd2_merge, upserted
-from tallystar.operators.skew import lookup_join
+from tallystar.operators.dimensions import (
+    assign_surrogate_keys,
+    insert_new,
+    scd1_merge,
+    scd2_backfill,
+    scd2_merge,
+    upserted,
+)
+from tallystar.operators.skew import lookup_join, relevant_to
 from tallystar.sources.literals import inline_table
 from tests.comparison import assert_rows, plan_of
 
@@ -71,3 +78,25 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(large_and_small)
     for result, expected in outcomes:
         assert "BroadcastHashJoin LeftSemi" in plan_of(result)
         assert_rows(result, expected)
+
+
+def test_a_late_snapshot_extends_or_splits_versions_and_moves_no_key(table):
+    jan, feb, mar = (date(2020, month, 1) for month in (1, 2, 3))
+    stored = table(HISTORY, (1, 1, "a", 0, mar, None, 1), (2, 2, "a", 0, jan, None, 1), (3, 3, "a", 0, jan, None, 1))
+    late = [(1, "a", 9, feb), (2, "b", 9, feb), (3, "a", 9, feb), (4, None, 9, feb)]
+    incoming = table("id int, city string, zip int, start_date date", *late, *((id, "a", 0, mar) for id in (1, 2, 3)))
+    expected = [
+        (1, 1, "a", 9, feb, None, 1, "overwritten"),
+        (2, 2, "a", 0, jan, date(2020, 1, 31), 0, "closed"),
+        (None, 2, "b", 9, feb, date(2020, 2, 29), 0, "inserted"),
+        (None, 2, "a", 0, mar, None, 1, "inserted"),
+        (None, 4, None, 9, feb, None, 1, "inserted"),
+    ]
+    assert_rows(scd2_backfill(stored, incoming, "id", "sk", "city"), expected)
+
+
+def test_a_batch_filters_a_large_table_without_losing_a_key(spark):
+    stored, batch = spark.range(5_000_000), spark.range(0, 5_000_000, 100).selectExpr("int(id) AS id")
+    kept = relevant_to(stored, batch, "id")
+    assert kept.where("id % 100 = 0").count() == 50_000
+    assert kept.count() < 51_000

@@ -17,13 +17,13 @@ from tests.comparison import assert_rows, connect
 
 
 @pytest.fixture(params=["ordinary", "awkward"])
-def folder(request, folders):
-    return folders[request.param]
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def run(spark, spread, folders, folder):
-    return lambda name: JOBS[name](spread if folder == folders["awkward"] else spark, folder)
+def run(spark, spread, awkward, folder):
+    return lambda name: JOBS[name](spread if folder == awkward else spark, folder)
 
 
 def _numbers(rows, *names):
@@ -98,13 +98,13 @@ def test_salary_multiple_regression(run, folder):
     assert_rows(run("salary_multiple_regression"), [(*term, *fit) for term in terms])
 
 
-def test_salary_calibration_trend(run, folder):
+def test_salary_predicted_vs_actual(run, folder):
     held_out = fetch(folder, SPLIT_RECORDS).query("split == 'test'")
-    assert_rows(run("salary_calibration_trend"), brute_force.trend(*_numbers(held_out, "salary", "predicted_salary")))
+    assert_rows(run("salary_predicted_vs_actual"), brute_force.trend(*_numbers(held_out, "salary", "predicted_salary")))
 
 
-def test_bootstrap_band_is_repeatable_and_as_wide_as_robust_errors_say(spark, spread, folders):
-    folder = folders["ordinary"]
+def test_bootstrap_band_is_repeatable_and_as_wide_as_robust_errors_say(spark, spread, ordinary):
+    folder = ordinary
     x, y = _numbers(fetch(folder, FILLED_RECORDS).dropna(subset="yearsworked"), "yearsworked", "salary")
     coefficients, residuals, _ = least_squares(x, y)
     grid = with_intercept(np.linspace(x.min(), x.max(), 100))
@@ -203,8 +203,8 @@ def test_logistic_weights_reach_the_minimum(run, folder):
     assert reached == pytest.approx(minimum, rel=1e-6)
 
 
-def test_grid_search_finds_a_setting_as_accurate_as_the_optimum(spark, folders):
-    folder = folders["ordinary"]
+def test_grid_search_finds_a_setting_as_accurate_as_the_optimum(spark, ordinary):
+    folder = ordinary
     sides = [_side(folder, split) for split in ("train", "test")]
     features, approved = (np.concatenate([side[part] for side in sides]) for part in (1, 2))
     chances = brute_force.logistic_chance(brute_force.logistic_optimum(features, approved), features)
@@ -232,13 +232,13 @@ def test_grid_search_finds_a_setting_as_accurate_as_the_optimum(spark, folders):
         ("salary_ols_summary", 2),
         ("salary_residual_diagnostics", 1),
         ("salary_multiple_regression", 6),
-        ("salary_calibration_trend", 0),
+        ("salary_predicted_vs_actual", 0),
         ("salary_bootstrap_band", 0),
         ("forest_protection_study", 2),
         ("forest_protection_trend", 0),
     ],
 )
-def test_empty_tables_give_only_the_fixed_rows(spark, folders, name, rows):
-    result = JOBS[name](spark, folders["empty"]).collect()
+def test_empty_tables_give_only_the_fixed_rows(spark, empty, name, rows):
+    result = JOBS[name](spark, empty).collect()
     assert len(result) == rows
     assert not any(isinstance(cell, float) and math.isnan(cell) for row in result for cell in row)

@@ -19,7 +19,7 @@ def _statement(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, spread, folders):
+def comparisons(request, spark, spread):
     """The selected comparisons, started a few at a time: on small tables one job leaves most cores idle."""
 
     def compare(name: str, tables: str) -> None:
@@ -30,6 +30,8 @@ def comparisons(request, spark, spread, folders):
         assert_matches_sql(result, folders[tables], _statement(name))
 
     selected = [item for item in request.session.items if item.module is request.module]
+    needed = {item.callspec.params["tables"] for item in selected}
+    folders = {tables: request.getfixturevalue(tables) for tables in needed}
     with ThreadPoolExecutor(6) as pool:
         yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
         pool.shutdown(cancel_futures=True)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from tallystar.operators.filters import filter_compare, filter_members, filter_n
 from tallystar.operators.ordering import dedup_keep_first, drop_last_rows, head_rows, sort_rows, tail_rows, top_k
 from tallystar.operators.reshape import melt, pivot_counts, pivot_values
 from tallystar.operators.sequence import number_rows, running_totals, with_previous
-from tallystar.operators.skew import fits_broadcast, lookup_join
+from tallystar.operators.skew import fits_broadcast, hot_key_shares, lookup_join
 from tests.comparison import assert_rows
 
 
@@ -116,6 +117,14 @@ def test_a_hot_key_is_spread_over_the_partitions(spread):
     assert max(sizes.values()) < 9000 * 0.35
 
 
+def test_one_sample_finds_the_hot_values_of_all_keys(spread, monkeypatch):
+    facts = spread.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS a", "id AS b", "id % 2 AS c")
+    assert [len(shares) for shares in hot_key_shares(facts, "a", "b", "c")] == [1, 0, 2]
+    monkeypatch.setattr(joins, "hot_key_shares", Mock(wraps=hot_key_shares))
+    assert joins.lookup_keys(facts, {key: spread.range(9000).toDF(key) for key in "abc"}).count() == 9000
+    assert joins.hot_key_shares.call_count == 1
+
+
 def test_only_measured_small_tables_are_broadcast(spark, spread):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9).groupBy(F.col("id") % 7).count())

@@ -1,6 +1,8 @@
 """Files in and out, and what readers of a stored table see."""
 
 import json
+import random
+from dataclasses import replace
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -15,6 +17,7 @@ from tallystar.plans.catalog import JOBS
 from tallystar.plans.credit.applications import APPLICATIONS
 from tallystar.plans.indicators.panel import PANEL
 from tallystar.plans.salary.study import STAFF
+from tallystar.plans.warehouse.shop import ORDER_ITEMS
 from tallystar.scratch import scratch_folder, shared_folder
 from tallystar.sources.csv import scan_csv, scan_csv_headerless, write_csv
 from tallystar.sources.database import configured_database
@@ -43,12 +46,15 @@ def test_csv_round_trip_is_exact_but_for_empty_text(table, spread, tmp_path):
 def test_a_line_break_in_the_first_cell_is_not_taken_for_the_line_end(table, spread, tmp_path, line_break):
     rows = table("text string, n int", (f"a{line_break}b", 1), ("c\r\nd\re\nf", 2), (None, 3)).coalesce(1)
     write_csv(rows, f"{tmp_path}/out", header=False)
-    assert_rows(scan_csv_headerless(spread, f"{tmp_path}/out", dict(rows.dtypes)), rows.collect())
+    assert_rows(scan_csv_headerless(spread, f"{tmp_path}/out", dict(rows.dtypes), position="n"), rows.collect())
+    (tmp_path / "one%20in put").write_text(f'"a{line_break}b",1\r\n"c\r\nd\re\nf",2\r\n,3', newline="")
+    counted = scan_csv_headerless(spread, f"{tmp_path}/one*", {"at": "bigint", **dict(rows.dtypes)}, position="at")
+    assert_rows(counted, [(n, text, n) for text, n in rows.collect()])
 
 
 def test_a_spreadsheet_export_has_a_byte_order_mark_and_crlf(table, tmp_path):
-    write_csv(table("a int, b string", (1, "x")).coalesce(1), f"{tmp_path}/out", sep=";", spreadsheet=True)
-    assert [path.read_bytes() for path in tmp_path.glob("out/*.csv")] == [b"\xef\xbb\xbfa;b\r\n1;x\r\n"]
+    write_csv(table("a int, b string", (1, "x\r\ny\nz")).coalesce(1), f"{tmp_path}/out", sep=";", spreadsheet=True)
+    assert [path.read_bytes() for path in tmp_path.glob("out/*.csv")] == [b'\xef\xbb\xbfa;b\r\n1;"x\r\ny\r\nz"\r\n']
 
 
 def test_csv_columns_are_found_by_name_and_rows_numbered_in_file_order(spread, tmp_path):
@@ -80,15 +86,48 @@ def test_a_csv_cell_of_the_wrong_type_fails_the_read(spark, tmp_path):
         scan_csv(spark, str(tmp_path), {"n": "int"}).collect()
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_headerless_applications_without_line_numbers(spark, tmp_path, line_end):
+def test_headerless_applications_keep_their_labels_whatever_each_file_ends_its_lines_with(spark, tmp_path):
     # Made-up applications.
-    lines = ["b,30.5,0,u,g,w,v,1.25,t,t,01,f,g,00202,0,+", "?,?,?,u,g,w,v,1.25,t,t,?,f,g,?,5,-"]
-    (tmp_path / "card_applications.csv").write_text(line_end.join(lines), newline="")
+    lines = ["x1,47.25,3.5,m2,k7,e4,n9,8.75,f,t,06,t,c3,04711,1200,+", "?,?,?,m1,k2,e8,n5,0.5,t,f,?,f,c1,?,64,-"]
+    folder = tmp_path / "card_applications.csv"
+    folder.mkdir()
+    for name, line_end in (("a", "\n"), ("b", "\r\n")):
+        (folder / name).write_text(line_end.join([*lines, ""]), newline="")
     names = ["line_no", "gender", "debt", "credit_score", "zip_code", "approval_status"]
-    expected = [(1, "b", 0.0, 1, "00202", "+"), (2, None, None, None, None, "-")]
+    pair = [("x1", 3.5, 6, "04711", "+"), (None, None, None, None, "-")]
+    expected = [(number, *row) for number, row in enumerate(2 * pair, start=1)]
     assert_rows(APPLICATIONS.read(spark, str(tmp_path)).select(*names), expected)
 
+    (folder / "c").write_text(f"5,{lines[0]}")
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
+        APPLICATIONS.read(spark, str(tmp_path)).select("gender").collect()
+
+
+def test_quoted_line_breaks_survive_in_files_with_either_line_end(spark, tmp_path):
+    records = [b"first,n,last", b'"a\r\nb",1,"c\r\n"', b'"\n",2,"d\r"', b"e,3, f ", b'"g""\r",4,', b',5,""']
+    (tmp_path / "crlf.csv").write_bytes(b"\r\n".join([*records, b""]))
+    (tmp_path / "lf.csv").write_bytes(b"\n".join(records))
+    rows = scan_csv(spark, str(tmp_path), {"n": "int"})
+    expected = [("a\r\nb", 1, "c\r\n"), ("\n", 2, "d\r"), ("e", 3, " f "), ('g"\r', 4, None), (None, 5, None)]
+    assert_rows(rows, 2 * expected)
+
+
+def test_one_large_file_is_read_by_several_tasks_and_numbered_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    lines = "".join(f'2018-01-01,"o,{n}",{n},p,s,1.00,2.00\r\n' for n in range(1, 5001))
+    header = ",".join(name for name in ORDER_ITEMS.schema if name != "line_no")
+    (tmp_path / "shop_order_items.csv").write_text(f"{header}\r\n{lines}", newline="")
+    assert scan_csv(session, str(tmp_path), ORDER_ITEMS.schema).select(F.spark_partition_id()).distinct().count() > 5
+    assert ORDER_ITEMS.read(session, str(tmp_path)).where("line_no = order_item_id").count() == 5000
+
+
+@pytest.mark.parametrize("record", ['"a\nb",x,y', 'x,y,"a\nb"'])
+def test_a_file_declared_splittable_fails_on_a_quoted_line_break(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"one,two,three\n{record}\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
+        scan_csv(spark, str(tmp_path), {}, multiline=False).select("one").collect()
+
 
 def test_recruits_are_scored_from_spreadsheet_exports(spark, tmp_path):
     # Made-up answers.
@@ -113,9 +152,9 @@ def test_recruits_are_scored_from_spreadsheet_exports(spark, tmp_path):
     ],
     ids=["applications", "staff", "interviews", "panel"],
 )
-def test_jobs_give_the_same_from_csv(spark, folders, tmp_path, source, job):
-    write_csv(source.read(spark, folders["ordinary"]), f"{tmp_path}/{source.name}.csv")
-    assert_rows(JOBS[job](spark, str(tmp_path)), JOBS[job](spark, folders["ordinary"]).collect())
+def test_jobs_give_the_same_from_csv(spark, ordinary, tmp_path, source, job):
+    write_csv(source.read(spark, ordinary), f"{tmp_path}/{source.name}.csv")
+    assert_rows(JOBS[job](spark, str(tmp_path)), JOBS[job](spark, ordinary).collect())
 
 
 def test_outlines_of_both_kinds_are_read_and_picked_by_name(spark, tmp_path):
@@ -209,15 +248,30 @@ def test_a_reader_sees_later_commits_and_a_batch_is_written_once(spread, table,
     assert_rows(reader.read().select("id"), [(number,) for number in range(1, 6)])
 
 
-def test_upserts_write_only_their_rows_until_they_are_folded_in(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(ParquetTable, "MAX_REVISIONS", 2)
-    schema = "id bigint, title string, body string"
-    notes = ParquetTable(spark, str(tmp_path), NOTES)
-    expected = {}
-    for number, revisions in enumerate([1, 2, 0, 1], start=1):
-        notes.append(table(schema, (number, "added", None), (-number, "added", None)))
-        notes.upsert(table(schema, (0, str(number), None), (number, "revised", None)))
-        expected |= {-number: "added", number: "revised", 0: str(number)}
+def test_any_mix_of_appends_and_upserts_reads_back_from_few_folders(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "SHORTEST_RUN", 3)
+    notes = ParquetTable(spark, str(tmp_path), replace(NOTES, partitions={"sign": "int(sign(id))"}))
+    draw, expected = random.Random(0), {}
+    for number in range(1, 31):
+        revised = draw.sample(sorted(expected), min(len(expected), draw.choice([0, 3])))
+        rows = {key: str(number) for key in (*revised, number * draw.choice([-1, 1]))}
+        write = notes.upsert if revised else notes.append
+        write(table("id bigint, title string, body string", *[(*row, None) for row in rows.items()]))
+        expected |= rows
         assert_rows(notes.read().select("id", "title"), list(expected.items()))
-        written = [spark.read.parquet(f"{notes.path}/{folder}").count() for folder in notes.last_commit().revisions]
-        assert written == [2] * revisions
+        assert len(notes.last_commit().folders) <= 6
+    assert_rows(scan_table(notes, "id", F.col("sign") == 1), [(key,) for key in expected if key > 0])
+
+
+def test_upserts_too_large_to_broadcast_write_in_proportion_to_the_changes(spread, tmp_path):
+    def rows(start, end):
+        return spread.range(start, end, numPartitions=1).selectExpr("id", f"md5(id || ' {end}') title", "'' body")
+
+    notes = ParquetTable(spread, str(tmp_path), NOTES)
+    notes.append(rows(0, 200_000))
+    (whole,) = notes.last_commit().folders
+    for start in range(0, 20_000, 1000):
+        notes.upsert(rows(start, start + 1000))
+    assert notes.last_commit().folders[0] == whole
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1.3 * whole.size
+    assert notes.read().count() == 200_000

@@ -1,8 +1,11 @@
 """Streams end up with the batch results, even when they fail between any two of their commits."""
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,8 +27,8 @@ from tests.made_up import write_table
 
 
 @pytest.fixture
-def folder(folders):
-    return folders["awkward"]
+def folder(awkward):
+    return awkward
 
 
 @pytest.fixture
@@ -99,6 +102,31 @@ def test_ratings(spark, stream, folder):
     assert_matches_sql(stored, folder, f"{SHOP} SELECT {totals} FROM loaded_reviews GROUP BY 1")
 
 
+def test_sales_count_on_the_days_that_the_caller_names(spark, stream, folder):
+    days = {"start": date(2019, 1, 1), "end": date(2020, 12, 31)}
+    store = stream(partial(streams.follow_daily_sales, shop=Shop.open(spark, folder), **days), ORDER_ITEMS)
+    counts = "SELECT sale_date, count(*) items FROM arrivals WHERE last_step >= 5 AND year(sale_date) IN (2019, 2020)"
+    assert_matches_sql(store.table(streams.DAILY_SALES).read().drop("revenue"), folder, f"{SHOP} {counts} GROUP BY 1")
+
+
+def test_a_long_running_stream_reads_no_history_and_keeps_few_files(feed, tmp_path, monkeypatch):
+    query = streams.follow_orders(replace(feed, interval="50 milliseconds"))
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "read", Mock(side_effect=AssertionError("a batch read the stored orders")))
+        for number in range(24):
+            day = date(2018, 1, 1) + timedelta(days=number)
+            rows = [{"line_no": n, "extract_date": day, "order_id": f"o{n}"} for n in (0, number + 1)]
+            write_table(tmp_path / "outbox", ORDERS, rows)
+            (tmp_path / "outbox").rename(Path(feed.inbox, ORDERS.name, str(day)))
+            query.processAllAvailable()
+    query.stop()
+    (state,) = [progress for progress in query.recentProgress if progress.numInputRows][-1].stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (25, 1)
+    stored = feed.store.table(streams.NEW_ORDERS).read()
+    assert stored.count() == 25
+    assert len(stored.inputFiles()) <= 20
+
+
 def test_interviews(stream, folder):
     summary = interviews.validation_summary(stream(interviews.follow_interviews, INTERVIEWS))
     counts = "if(breaches = 0, 'accepted', 'quarantine') AS destination, breaches, count(*) AS interviews"

@@ -1,5 +1,6 @@
 """What must hold from load to load, and that a stored star answers like the extracts it came from."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.operators.constraints import ConstraintError
-from tallystar.plans.warehouse import audits, dimensions, facts, loads, marts, reports, schema
+from tallystar.plans.warehouse import audits, dimensions, facts, ledger, loads, marts, queries, reports, schema
 from tallystar.plans.warehouse import shop as sources
 from tallystar.plans.warehouse.calendar import build_calendar
 from tallystar.plans.warehouse.publishing import LoadReport
@@ -25,8 +26,8 @@ JUNE, JULY = date(2019, 6, 1), date(2019, 7, 1)
 
 
 @pytest.fixture(scope="module")
-def shop(spark, folders):
-    return Shop.open(spark, folders["awkward"])
+def shop(spark, awkward):
+    return Shop.open(spark, awkward)
 
 
 @pytest.fixture(scope="module")
@@ -62,10 +63,27 @@ def test_the_stored_star_answers_like_the_extracts(loaded, shop, report):
 def test_a_report_pushes_its_filters_down_and_reads_only_what_it_needs(loaded):
     plan = plan_of(reports.top_cities_recent(StoredStar(loaded), date(2018, 12, 31)))
     assert "GreaterThanOrEqual(date_key,20181201)" in plan
+    assert re.search(r"PartitionFilters: .*sale_month#\d+ >= 201812", plan)
     assert "EqualTo(is_current,1)" in plan
     assert not any(unneeded in plan for unneeded in ("dim_orders", "dim_products", "seller_key", "geolocation"))
 
 
+def test_only_the_items_of_recent_orders_are_deduplicated(spread, awkward):
+    plan = reports.top_cities_recent(SourceStar(Shop.open(spread, awkward)), date(2018, 12, 31))
+    steps = plan._jdf.queryExecution().optimizedPlan().toString()
+    below_aggregate = re.split(r"Aggregate \[order_id#\d+, order_item_id", steps)[1]
+    assert "Join LeftSemi" in below_aggregate.partition("Relation")[0]
+
+
+def test_the_database_binds_each_sale_to_the_same_customer_version(spark, awkward, monkeypatch):
+    def bound_versions(warehouse):
+        return StoredStar(warehouse).sales("order_id", "start_date").select(*sources.ITEM_KEY, "start_date")
+
+    monkeypatch.setattr(schema, "control_totals", bound_versions)
+    expected = queries.load_fact_order_items(spark, awkward).select(*sources.ITEM_KEY, "customer_start_date")
+    assert_rows(queries.warehouse_database_sync(spark, awkward), expected.collect())
+
+
 def test_the_loaded_star_breaks_no_constraint(loaded):
     found = schema.constraint_report(loaded).collect()
     assert len(found) == 3 * len(STAR_TABLES) + 6
@@ -73,16 +91,17 @@ def test_the_loaded_star_breaks_no_constraint(loaded):
 
 
 def test_repeating_the_last_load_writes_nothing(loaded, shop):
-    before = [loaded[spec].last_commit() for spec in STAR_TABLES]
+    specs = (*STAR_TABLES, *schema.LOAD_RECORDS)
+    before = [loaded[spec].last_commit() for spec in specs]
     last_day = shop.extract_dates(sources.ORDERS)[-1]
     runs = [dimensions.load_dim_date(loaded), *loads.scheduled_load(loaded, shop, last_day)]
     assert {(run.inserted, run.closed, run.overwritten) for run in runs} == {(0, 0, 0)}
-    assert [loaded[spec].last_commit() for spec in STAR_TABLES] == before
+    assert [loaded[spec].last_commit() for spec in specs] == before
 
 
 def test_fact_files_are_sorted_for_their_reports(loaded):
     for spec, order in ((schema.FACT_ORDER_ITEMS, ["date_key", "product_key"]), (schema.FACT_REVIEWS, ["order_key"])):
-        files = list(Path(loaded[spec].path).glob("*/*.parquet"))
+        files = list(Path(loaded[spec].path).rglob("*.parquet"))
         assert files
         for path in files:
             rows = [tuple(row.values()) for row in pq.read_table(path, columns=order).to_pylist()]
@@ -145,7 +164,8 @@ def test_a_later_load_makes_up_for_a_day_that_failed(spark, small_shop, tmp_path
     warehouse = Warehouse.in_folder(spark, f"{tmp_path}/star")
     dimensions.load_dim_date(warehouse)
     loads.scheduled_load(warehouse, small_shop, JUNE)
-    assert loads.outstanding(warehouse, small_shop, JULY).extract_dates(*sources.DATED_SOURCES) == [JULY]
+    _, batch = ledger.outstanding(warehouse, small_shop, JULY)
+    assert batch.extract_dates(*sources.DATED_SOURCES) == [JULY]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(warehouse[schema.FACT_ORDER_ITEMS], "append", Mock(side_effect=OSError("made-up failure")))
         loads.scheduled_load(warehouse, small_shop, JULY)
