@@ -6,7 +6,7 @@ all of those within a Hamming radius, and each such candidate is verified by exa
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,9 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallystar.functions.names import named
-from tallystar.llm.frames import positions
+from tallystar.llm.frames import ROW_IDENTITY, positions, row_identity
 from tallystar.llm.tasks import concatenated_ranges, of_each_text
 from tallystar.llm.words import Words
+from tallystar.operators.reshape import union_all
 from tallystar.operators.skew import lookup_join
 from tallystar.scratch import materialize
 
@@ -61,39 +62,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     shorter than a shingle, null ones included, would match innocent text and are never reported. Repeated items are
     reported once, and a null text holds nothing.
 
-    The documents are never shuffled. A benchmark too large to broadcast at once takes one pass for each shard.
+    A benchmark of one shard takes one pass over the documents and no shuffle of them. Each further shard takes a pass
+    of its own, of which only the leaks are stored and joined back.
     """
-    empty = docs.withColumn("leaks", F.array().cast(_leaks_type(benchmark)))
-
-    def with_more(df: DataFrame, leaks: Column) -> DataFrame:
-        return df.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
-
-    return _pass_per_shard(empty, benchmark, matching, with_more)
+    searched = _searched(docs, benchmark, matching)
+    return searched.select(F.col("row").withField("leaks", F.col("leaks")).alias("row")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns unchanged."""
-    return _pass_per_shard(docs, benchmark, matching, lambda df, leaks: df.where(F.size(leaks) == 0))
-
+    return _searched(docs, benchmark, matching).where(F.size("leaks") == 0).select("row.*")
 
-def _leaks_type(benchmark: DataFrame) -> str:
-    return f"array<struct<item_id: {dict(benchmark.dtypes)['item_id']}, similarity: double, first_word: bigint>>"
 
-
-def _pass_per_shard(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, apply: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    spark, returns = docs.sparkSession, _leaks_type(benchmark)
+def _searched(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each input ``row`` beside its ``leaks``."""
+    first, *further = _searches(benchmark, matching)
+    rows = docs.select(*row_identity(), *named(row=F.struct("*"), leaks=first))
+    if further:
+        # Storing each pass keeps Spark from fusing them, which would load every shard into one worker.
+        passes = [docs.select(*row_identity(), F.explode_outer(leaks).alias("leak")) for leaks in further]
+        found = union_all([materialize(leaks.where(F.isnotnull("leak"))) for leaks in passes])
+        more = found.groupBy(*ROW_IDENTITY).agg(F.collect_set("leak").alias("more"))
+        rows = rows.join(more, ROW_IDENTITY, "left")
+        rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("more", F.array())))
+    return rows.select("row", F.sort_array("leaks").alias("leaks"))
+
+
+def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
+    """For each shard of the benchmark, the leaks of its items in ``text``."""
+    spark = benchmark.sparkSession
+    returns = f"array<struct<item_id: {dict(benchmark.dtypes)['item_id']}, similarity: double, first_word: bigint>>"
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
     items = materialize(_weighted_items(benchmark, matching.shingle_words))
-    shards = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / matching.shard_words)
+    shards = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / matching.shard_words)
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "words"), shards) == shard).collect()
         index = spark.sparkContext.broadcast(_ItemIndex([_Item(*row) for row in rows], matching))
-        leaks = of_each_text(spark, lambda texts, index=index: pa.array(index.value.leaks(texts), arrow_type), returns)
-        # Storing each pass keeps Spark from fusing them, which would load every shard into one worker.
-        docs = apply(materialize(docs) if shard else docs, leaks)
-    return docs
+        yield of_each_text(spark, lambda texts, index=index: pa.array(index.value.leaks(texts), arrow_type), returns)
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
