@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import named
-from tallystar.llm.frames import positions, with_fields
+from tallystar.llm.frames import bind, positions, with_fields
 from tallystar.llm.tasks import of_each_text, slices
 from tallystar.llm.words import MULTIPLIER, Words
 
@@ -19,7 +19,7 @@ MAX_LANGUAGES = 1000
 
 _BUCKET_BITS = 18
 _LONGEST_SUBWORD = 4
-_PASSAGE_CHARACTERS = 160
+_PASSAGE_BYTES = 160
 _SHORTEST_EXAMPLE = 4
 _CHARACTERS_AT_ONCE = 1 << 17
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -27,7 +27,7 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejec
 
 @dataclass(frozen=True)
 class Training:
-    """``max_passages`` bounds the sample, of 160 characters each, that is collected to fit the model on.
+    """``max_passages`` bounds the sample, of 160 bytes each, that is collected to fit the model on.
 
     ``precision`` is the share of the predictions that are not rejected which should be right.
     """
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_passages(labelled: DataFrame, training: Training) -> DataFrame:
-    count = F.ceil(F.length("text") / _PASSAGE_CHARACTERS).cast("int")
+    count = F.ceil(F.octet_length("text") / _PASSAGE_BYTES).cast("int")
     totals = labelled.groupBy("lang").agg(F.sum(count)).take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -123,17 +123,19 @@ def _sample_passages(labelled: DataFrame, training: Training) -> DataFrame:
         chance = F.shiftrightunsigned(F.xxhash64("content", place, F.lit(training.seed)), 11) / 2**53
         return chance < F.col("rate")
 
+    def drawn_passages(text: Column) -> Column:
+        # Cutting by bytes takes no walk from the start of a long text, and at worst spoils a character at each end.
+        starts = F.transform(F.filter(positions(count), drawn), lambda place: place * _PASSAGE_BYTES + 1)
+        return F.transform(starts, lambda at: F.make_valid_utf8(F.substring(text, at, _PASSAGE_BYTES).cast("string")))
+
     # As a generator's output these are computed once per text, not once per passage.
     per_text = F.struct(*named(content=F.xxhash64("text"), rate=rate[F.col("lang")]))
     hashed = labelled.select("*", F.inline(F.array(per_text)))
-    passages = F.transform(
-        F.filter(positions(count), drawn),
-        lambda place: F.substring("text", place * _PASSAGE_CHARACTERS + 1, _PASSAGE_CHARACTERS),
-    )
+    passages = bind(F.col("text").cast("binary"), drawn_passages)
     return (
         hashed.select("lang", (F.pmod("content", 8) == 0).alias("aside"), F.explode_outer(passages).alias("passage"))
         .where(F.col("passage").rlike(r"\p{L}"))
-        .groupBy("lang", F.make_valid_utf8("passage").alias("passage"))
+        .groupBy("lang", "passage")
         .agg(F.min("aside").alias("aside"))
         .orderBy(F.xxhash64("lang", "passage"))
         .limit(training.max_passages)
@@ -172,7 +174,7 @@ def _calibrated(logits: np.ndarray, lengths: np.ndarray, temperature: tuple[floa
 
 def _lengths(draws: np.random.Generator, count: int) -> np.ndarray:
     """Lengths from one word to a whole passage, so that the model also meets the texts that are hard."""
-    return np.exp(draws.uniform(np.log(_SHORTEST_EXAMPLE), np.log(2 * _PASSAGE_CHARACTERS), count)).astype(int)
+    return np.exp(draws.uniform(np.log(_SHORTEST_EXAMPLE), np.log(2 * _PASSAGE_BYTES), count)).astype(int)
 
 
 def _descend(
@@ -199,7 +201,7 @@ def _descend(
         error = _softmax(hidden @ output)
         error[labels[example]] -= 1
         # Each embedding has a tiny share in the average, so it needs a larger rate than the output layer.
-        embeddings[buckets] = rows - np.outer(shares, _PASSAGE_CHARACTERS * rate * (output @ error) / len(output))
+        embeddings[buckets] = rows - np.outer(shares, _PASSAGE_BYTES * rate * (output @ error) / len(output))
         output -= rate * np.outer(hidden, error)
     return LanguageModel(languages, embeddings, output)
 

@@ -62,9 +62,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
 
     n_bytes = F.octet_length("bytes")
     undecided = _gaps(_or_empty("alone"), n_bytes - (min_length - 1))
-    stretches = F.transform(
-        _covered(undecided, min_length), lambda span: F.struct(*named(start=span["start"], bytes=_cut(span)))
-    )
+    stretches = _cut_out(_covered(undecided, min_length))
     marked = texts.join(alone, ROW_IDENTITY, "left")
     contested = marked.select(*ROW_IDENTITY, F.inline(stretches), F.lit(1).cast("long").alias("copies"))
     segments = reduce(DataFrame.unionByName, _bounded_buckets(contested, min_length, anchor_length, bucket_bytes))
@@ -74,7 +72,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
 
     cleared = F.sort_array(F.concat(_or_empty("alone"), _or_empty("unmatched")))
     remaining = _gaps(_covered(_gaps(cleared, n_bytes - (min_length - 1)), min_length), n_bytes)
-    kept = F.array_join(F.transform("remaining", lambda span: _cut(span).cast("string")), "").cast("binary")
+    kept = F.array_join(_cut_out(F.col("remaining"))["bytes"].cast("array<string>"), "").cast("binary")
     outcome = named(n_bytes=n_bytes.cast("long"), removed=_gaps(F.col("remaining"), n_bytes), kept=kept)
     return marked.join(unmatched, ROW_IDENTITY, "left").withColumn("remaining", remaining).select("doc_id", *outcome)
 
@@ -145,8 +143,14 @@ def _covered(ranges: Column, min_length: int) -> Column:
     return F.transform(ranges, lambda span: span.withField("end", span["end"] + (min_length - 1)))
 
 
-def _cut(span: Column) -> Column:
-    return F.substring("bytes", span["start"] + 1, span["end"] - span["start"])
+def _cut_out(ranges: Column) -> Column:
+    """The ``start`` and ``bytes`` of each range. Every mention of a binary column copies it, so there is only one."""
+
+    def stretch(text: Column, span: Column) -> Column:
+        start = span["start"]
+        return F.struct(*named(start=start, bytes=F.substring(text, start + 1, span["end"] - start)))
+
+    return bind(F.col("bytes"), lambda text: F.transform(ranges, lambda span: stretch(text, span)))
 
 
 def _or_empty(ranges: str) -> Column:
