@@ -38,14 +38,14 @@ def held_out() -> Column:
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Pieces of documents in sequences of 2,048 tokens, with a checksum in place of their ids.
+    """Pieces of documents in sequences of 2,048 tokens, with their ids and a checksum of those.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.pack_examples(docs, path, END_ID, max_gap=MAX_GAP)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(read_table(spark, sf_dir, "documents"))
+    return pack_documents(read_table(spark, sf_dir, "documents")).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The corpora that every job runs on."""
 
-import os
 from collections.abc import Callable
 
 import pytest
@@ -9,11 +8,6 @@ from pyspark.sql import DataFrame
 from tests.llm import corpora
 
 
-@pytest.fixture(scope="session")
-def ordinary() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Nulls in every column, empty and very long texts, repeated rows and repeated ids."""

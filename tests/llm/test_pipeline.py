@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallystar.llm import queries
+from tallystar.llm.__main__ import JOBS, main
 from tallystar.llm.decontamination import drop_contaminated, find_leaks
 from tallystar.llm.language import fit_languages, identify_languages
 from tallystar.llm.licenses import scan_licenses
@@ -81,3 +82,9 @@ def test_odd_rows_and_empty_tables_pass_through(spark, odd, rowless):
     firsts = corpus_pipeline.run(spark, odd).where("start = 0").select("doc_id")
     assert_rows(firsts, [(9,), (12,), (None,), (-(2**63),)])
     assert corpus_pipeline.run(spark, rowless).count() == 0
+
+
+def test_the_command_line_offers_each_operator_and_writes_its_result(spark, odd, tmp_path):
+    assert len(JOBS) == 10
+    main(["quality_verdicts", "--source", odd, "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), queries.quality_verdicts(spark, odd).collect())
