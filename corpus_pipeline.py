@@ -41,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return the place of each of their pieces in the training sequences."""
+    """Tokenize the documents and return each of their pieces with its ids and its place in a training sequence."""
     return pack_documents(docs)
 
 
