@@ -14,7 +14,6 @@ from tallystar.llm.grammar import Kind, clause_weights
 from tallystar.llm.lexicon import Lexicon, learn_insults
 from tallystar.llm.tasks import of_each_text
 from tallystar.llm.words import Words
-from tallystar.operators.skew import shuffle_partitions
 from tallystar.scratch import materialize
 
 MAX_EXAMPLES = 8000
@@ -45,8 +44,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    spread = labelled.repartition(shuffle_partitions(docs.sparkSession), "text")
-    examples = materialize(spread.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     lexicon = Lexicon(learn_insults(examples))
     described = examples.select(*named(draw=F.xxhash64("text"), evidence=_evidence(examples, lexicon)), "toxic")
