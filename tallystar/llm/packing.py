@@ -18,7 +18,7 @@ from tallystar.functions.names import ColumnOrName, column, named
 from tallystar.llm.tasks import Batches, map_batches, slices
 from tallystar.llm.tokens import Encoder, encoder_for
 
-_TOKENIZED_BYTES = 1 << 23
+_TOKENIZED_BYTES = 1 << 22
 _POOL_PIECES = 1024
 _SEQUENCES_PER_BATCH = 512
 _SEQUENCE_BITS = 33

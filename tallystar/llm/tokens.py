@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, without asking it about the same word again and again."""
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +13,7 @@ from tallystar.llm.tasks import cut_bytes, flat_bytes
 
 IDS = pa.list_(pa.uint32())
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 # The bytes with which no white space character starts in UTF-8.
@@ -22,8 +23,8 @@ _OPENS_WORD = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], in
 class Encoder:
     """Gives the ids that the tokenizer itself gives, without added special tokens, truncation or padding.
 
-    A byte-level BPE never merges across the space that opens a word, so texts are cut there and the ids of up to a
-    million distinct words are remembered. Any other kind of tokenizer is handed whole texts.
+    A byte-level BPE never merges across the space that opens a word, so texts are cut there and the ids of up to
+    half a million distinct words are remembered. Any other kind of tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str):
@@ -76,6 +77,8 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The worker's encoder, which keeps what it has learned from one task to the next."""
+    # A task has one core, and each further thread of the tokenizer would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
