@@ -25,7 +25,7 @@ def enrich_left(
 
 def translate_left(df: DataFrame, translation: DataFrame, on: str, origin: DataFrame | None = None) -> DataFrame:
     """Add a term's translation, null where the list lacks it. A term listed twice takes its lowest."""
-    return lookup_join(df, dedup_keep_first(translation, on, ()), on, "left", origin=origin)
+    return enrich_left(df, translation, on, on, (), origin)
 
 
 def lookup_keys(

@@ -23,6 +23,8 @@ _BITS_PER_KEY = 4
 _BYTES_PER_WORD = 16
 # Filtering a table by another's keys takes a further pass over that other, so it must be this many times smaller.
 _WORTH_FILTERING = 4
+# A batch of more stored bytes than this for each byte of the filter would set nearly all of its bits.
+_SATURATION = 100
 
 HotKeys = Mapping[int, float]
 
@@ -55,10 +57,12 @@ def relevant_to(stored: DataFrame, incoming: DataFrame, keys: Names) -> DataFram
 
     When a batch meets a much larger table, a Bloom filter of the batch's keys is broadcast, so that the table is only
     scanned and not shuffled. The filter never outgrows the ``broadcast_limit``: at the default it lets about one
-    stranger in thirty through with five million keys, and more with more. Otherwise the table is returned whole.
+    stranger in thirty through with five million keys, and serves batches of up to a gigabyte. In every other case
+    the table is returned whole.
     """
     limit, size = broadcast_limit(stored.sparkSession), input_bytes(stored)
-    if limit < _BYTES_PER_WORD or size <= limit or input_bytes(incoming) > max(limit, size / _WORTH_FILTERING):
+    largest_batch = min(max(limit, size / _WORTH_FILTERING), _SATURATION * limit)
+    if limit < _BYTES_PER_WORD or size <= limit or input_bytes(incoming) > largest_batch:
         return stored
     hashed = _key_hash(incoming, keys)
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), limit // _BYTES_PER_WORD)
@@ -127,7 +131,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        if how in ("inner", "left_semi"):
+        if how == "left_semi":
             df = relevant_to(df, lookup, keys)
         lookup = relevant_to(lookup, origin, keys)
         if not fits_broadcast(origin) and (hot := find_hot() if find_hot else hot_key_shares(origin, keys)[0]):

@@ -11,7 +11,7 @@ from tallystar.functions.dates import date_key, since_days_ago
 from tallystar.functions.names import named
 from tallystar.operators.dimensions import first_per_key, version_history
 from tallystar.operators.filters import filter_nulls
-from tallystar.operators.joins import as_of_join, lookup_keys, translate_left, valid_on
+from tallystar.operators.joins import as_of_join, lookup_keys, semi_join, translate_left, valid_on
 from tallystar.operators.skew import lookup_join
 from tallystar.plans.warehouse import schema
 from tallystar.plans.warehouse.calendar import build_calendar, in_calendar
@@ -179,7 +179,7 @@ class SourceStar(Star):
         if since is not None:
             # Stored, so that both joins below know how few these are.
             orders = raw_orders = materialize(orders.where(F.col("sale_date") >= since))
-            raw_items = lookup_join(raw_items, orders.select("order_id"), "order_id", "left_semi", spread_by="line_no")
+            raw_items = semi_join(raw_items, orders, "order_id")
         orders = lookup_join(orders.drop("line_no"), customers, "customer_id", "left", origin=raw_orders)
         products = _members(shop[PRODUCTS], "product_id", "product_since", "product_category_name")
         if "product_category_name_english" in attributes:

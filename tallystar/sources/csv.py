@@ -25,7 +25,7 @@ from tallystar.sources.literals import Schema, ddl
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _FILE = "_metadata.file_path"
-_PLACE = f"struct({_FILE}, _metadata.file_block_start, monotonically_increasing_id())"
+_PLACE = f"struct({_FILE} AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS row)"
 
 # The files that have a line break inside quotes, by what their records end in.
 Unsplittable = Mapping[str, list[str]]
@@ -34,16 +34,20 @@ Unsplittable = Mapping[str, list[str]]
 def _unsplittable_files(spark: SparkSession, path: str) -> Unsplittable:
     """Left to itself, Spark would take a quoted line break for the line end, and rewrite those that equal it."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    line = F.struct(*named(place=F.expr(_PLACE), unpaired=quotes % 2 == 1, crlf=F.col("value").endswith("\r")))
-    lines = spark.read.text(path, lineSep="\n").select(*named(file=F.col(_FILE), line=line))
-    # A file's first record ends with its first line or, if that leaves a quote open, with the next line that does.
-    telling = lines.groupBy("file", F.when(F.col("line.unpaired"), F.col("line.place"))).agg(*named(line=F.min("line")))
-    ranked = telling.withColumn("rank", F.row_number().over(Window.partitionBy("file").orderBy("line")))
-    earliest = ranked.where(F.col("rank") <= 3).groupBy("file").agg(*named(lines=F.sort_array(F.collect_list("line"))))
+    traits = named(place=F.expr(_PLACE), unpaired=quotes % 2 == 1, crlf=F.col("value").endswith("\r"))
+    lines = spark.read.text(path, lineSep="\n").select(*traits).select("*", "place.*")
+    at_start = F.when(F.col("split") == 0, F.col("row"))
+    first_lines = named(opens_quote=F.min_by("unpaired", at_start), crlf=F.min_by("crlf", at_start))
+    found = lines.groupBy("file").agg(*first_lines, F.max("unpaired").alias("torn")).where("torn").collect()
+    ends_in_crlf = {row.file: row.crlf for row in found}
+    # Where a file's first line leaves a quote open, its first record ends with the next line that has an odd one.
+    if unfinished := [row.file for row in found if row.opens_quote]:
+        rank = F.row_number().over(Window.partitionBy("file").orderBy("place"))
+        ranked = lines.where(F.col("unpaired") & F.col("file").isin(unfinished)).withColumn("rank", rank)
+        ends_in_crlf.update(ranked.where(F.col("rank") == 2).select("file", "crlf").collect())
     files = defaultdict(list)
-    for file, (first, *later) in earliest.where(F.array_max("lines.unpaired")).collect():
-        closing = next((line for line in later if line.unpaired), first) if first.unpaired else first
-        files["\r\n" if closing.crlf else "\n"].append(file)
+    for file, crlf in ends_in_crlf.items():
+        files["\r\n" if crlf else "\n"].append(file)
     return files
 
 
