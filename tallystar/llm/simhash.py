@@ -34,8 +34,13 @@ def near_duplicate_groups(
     Rows link only through their fingerprints, never through a shared id. ``component_id`` is null only where all
     ids of the component are. Copies share a fingerprint, so they are one node of the join however many they are.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    return grouped.select("member.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    members = _members(docs, shingle_words)
+    nodes = materialize(_nodes(members, max_distance))
+    components = nodes.groupBy("root").agg(*named(component_id=F.min("first.doc_id"), size=F.sum("size")))
+    shared = lookup_join(nodes, materialize(components.where(F.col("size") > 1).drop("size")), "root")
+    labelled = lookup_join(members, materialize(shared.select("fingerprint", "component_id")), "fingerprint", "left")
+    component = F.coalesce("component_id", "member.doc_id").alias("component_id")
+    return labelled.select("member.doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -45,8 +50,8 @@ def drop_near_duplicates(
 
     A null id comes last, and rows that tie on their id are told apart by their content.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("member") == F.col("leader")).select("member.*").select(*ROW_IDENTITY)
+    components = _nodes(_members(docs, shingle_words), max_distance).groupBy("root")
+    leaders = components.agg(F.min("first").alias("leader")).select("leader.*").select(*ROW_IDENTITY)
     other_columns = F.struct(*columns([name for name in docs.columns if name != "text"])).cast("string")
     rows = docs.select(*row_identity(), *named(row=F.struct("*"), tie=F.xxhash64(other_columns)))
     # Spark applies this limit before the shuffle too, and the join then finds the rows already in place.
@@ -55,24 +60,21 @@ def drop_near_duplicates(
     return unrepeated.join(leaders, ROW_IDENTITY, "left_semi").select("row.*")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row as a ``member`` with its ``fingerprint`` and ``leader``, the smallest member of its component."""
+def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``fingerprint``, and the row as a ``member``, which sorts by id."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     fingerprint = of_each_text(docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "long")
     member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *row_identity())
-    members = materialize(docs.select(*named(member=member, fingerprint=fingerprint)))
-    nodes = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("rows")))
-    roots = connected_components(close_fingerprints(nodes.select("fingerprint"), max_distance))
-    roots = roots.withColumnRenamed("node", "fingerprint")
+    return materialize(docs.select(*named(member=member, fingerprint=fingerprint)))
 
-    def with_root(df: DataFrame) -> DataFrame:
-        return lookup_join(df, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
-    components = with_root(nodes).groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("rows"))
-    leaders = materialize(components.where(F.col("rows") > 1).drop("rows"))
-    led = lookup_join(materialize(with_root(members)), leaders, "root", "left")
-    return led.select("member", "fingerprint", F.coalesce("leader", "member").alias("leader"))
+def _nodes(members: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` member, its ``size`` and the ``root`` of its component."""
+    nodes = materialize(members.groupBy("fingerprint").agg(*named(first=F.min("member"), size=F.count("*"))))
+    roots = connected_components(close_fingerprints(nodes.select("fingerprint"), max_distance))
+    linked = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

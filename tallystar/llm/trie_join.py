@@ -10,7 +10,7 @@ small enough, a task takes it over and walks it down to the leaves.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -19,17 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import named
-from tallystar.llm.tasks import Batches, map_batches, run_starts, whole_groups
+from tallystar.llm.tasks import Batches, map_batches, opens_run, run_starts, whole_groups
+from tallystar.operators.reshape import union_all
 from tallystar.operators.skew import lookup_join, shuffle_partitions
 from tallystar.scratch import materialize
 
-PAIR_CAPACITY = 1024
+PAIR_CAPACITY = 4096
 
 _BITS = 64
-_LEVELS_PER_STEP = 8
+_LEVELS_PER_STEP = 4
 _MOST_EXACT_BLOCKS = 3
 _BLOCK_BYTES = 1 << 21
-_FRONTIER_PAIRS = 1 << 17
+_FRONTIER_PAIRS = 1 << 15
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, capacity: int = PAIR_CAPACITY) -> DataFrame:
@@ -43,7 +44,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, capacity: int
     depth, keys = _tries(F.col("fingerprint"), fingerprints.count(), max_distance, capacity)
     entries = fingerprints.select("fingerprint", F.posexplode(F.array(*keys)).alias("trie", "key"))
     frontier = entries.withColumn("partner", _prefix(depth))
-    small_pairs = reduce(DataFrame.unionByName, _descend(frontier, depth, max_distance, capacity))
+    small_pairs = union_all(_descend(frontier, depth, max_distance, capacity))
     dealt = small_pairs.repartition(shuffle_partitions(fingerprints.sparkSession), "pair")
     walk = partial(_spanning_links, max_distance=max_distance)
     return map_batches(dealt.sortWithinPartitions("pair", "key"), walk, "one long, other long")
@@ -52,12 +53,12 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, capacity: int
 def _tries(fingerprint: Column, count: int, max_distance: int, capacity: int) -> tuple[int, list[Column]]:
     """The depth to which no error is allowed, and the fingerprint with its bits in the order of each trie.
 
-    More exact blocks mean more tries but smaller subtrees, which pays once an average subtree nears the capacity.
+    More exact blocks mean more tries but smaller subtrees, so that only unusually full ones exceed the capacity.
     """
     for exact in range(1, _MOST_EXACT_BLOCKS + 1):
         blocks = list(pairwise(_BITS * cut // (max_distance + exact) for cut in range(max_distance + exact + 1)))
         depth = sum(sorted(end - start for start, end in blocks)[:exact])
-        if count >> depth <= capacity // 4:
+        if count >> depth <= capacity // 16:
             break
     keys = []
     for leading in combinations(blocks, exact):
@@ -107,19 +108,20 @@ def _spanning_links(batches: Batches, max_distance: int) -> Batches:
         apart = block["apart"].to_numpy(zero_copy_only=False)[firsts]
         middles = _right_children(keys, firsts, lasts)
         pairs = np.stack([firsts, np.where(apart, middles - 1, lasts), np.where(apart, middles, firsts), lasts])
-        roots = np.arange(len(keys))
-        for ones, others in _close_leaves(keys, pairs, max_distance):
-            roots = _united(roots, ones, others)
+        roots = _connect_close_leaves(keys, pairs, max_distance)
         linked = np.flatnonzero(roots != np.arange(len(keys)))
         fingerprints = block["fingerprint"]
         yield pa.record_batch({"one": fingerprints.take(linked), "other": fingerprints.take(roots[linked])})
 
 
-def _close_leaves(keys: np.ndarray, pairs: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk node pairs down to the pairs of leaves within the distance, depth first and a bounded number at a time.
+def _connect_close_leaves(keys: np.ndarray, pairs: np.ndarray, max_distance: int) -> np.ndarray:
+    """Walk node pairs down to the leaves within the distance, and return the first key that each is connected to.
 
     Over sorted keys a node is a range, given by its first and last key, and a pair is a column of four such places.
+    The walk is depth first, a bounded number of pairs at a time. It also skips a pair whose keys are all connected
+    already, which spares it most of a dense cluster.
     """
+    roots = runs = np.arange(len(keys))
     stack = [pairs]
     while stack:
         pairs = stack.pop()
@@ -130,8 +132,11 @@ def _close_leaves(keys: np.ndarray, pairs: np.ndarray, max_distance: int) -> Ite
         open_one, open_other = _bits_below_fork(ends[0], ends[1]), _bits_below_fork(ends[2], ends[3])
         undecided = open_one | open_other
         alive = np.bitwise_count((ends[0] ^ ends[2]) & ~undecided) <= max_distance
+        alive &= (roots[pairs[0]] != roots[pairs[2]]) | (runs[pairs[::2]] != runs[pairs[1::2]]).any(axis=0)
         leaves = alive & (undecided == 0)
-        yield pairs[0, leaves], pairs[2, leaves]
+        if leaves.any():
+            roots = _united(roots, pairs[0, leaves], pairs[2, leaves])
+            runs = np.cumsum(opens_run(roots))
 
         # The node that forks nearer the root gives way to its children. Paired with itself, both sides do.
         first, last, *other = np.where(open_one < open_other, pairs[[2, 3, 0, 1]], pairs)[:, alive & ~leaves]
@@ -141,6 +146,7 @@ def _close_leaves(keys: np.ndarray, pairs: np.ndarray, max_distance: int) -> Ite
             with_other = [np.stack([*child, *other])[:, ~same] for child in (left, right)]
             with_itself = [np.stack([*a, *b])[:, same] for a, b in ((left, left), (left, right), (right, right))]
             stack.append(np.concatenate(with_other + with_itself, axis=1))
+    return roots
 
 
 def _bits_below_fork(lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:

@@ -29,7 +29,8 @@ def test_trie_join_connects_what_all_pairs_connect(table, distance, capacity):
     values |= {sum(1 << bit for bit in unstable if draw.random() < 0.4) for _ in range(300)}
     links = close_fingerprints(table("fingerprint long", *values), distance, capacity)
     groups = brute_force.groups_within(values, distance)
-    assert_rows(connected_components(links), [(value, min(group)) for group in groups for value in group - {min(group)}])
+    expected = [(value, min(group)) for group in groups for value in group - {min(group)}]
+    assert_rows(connected_components(links), expected)
 
 
 def test_a_dense_cluster_gives_few_links(table):
