@@ -10,7 +10,7 @@ aggregate that tasks can start on their own, and a passage that half the corpus
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from tallystar.llm.tasks import (
     whole_groups,
 )
 from tallystar.llm.words import SubstringHashes
+from tallystar.operators.reshape import union_all
 from tallystar.operators.skew import lookup_join, shuffle_partitions
 from tallystar.scratch import materialize
 
@@ -61,20 +62,19 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     alone = _stored(_alone_in_bucket(texts, min_length, anchor_length))
 
     n_bytes = F.octet_length("bytes")
-    undecided = _gaps(_or_empty("alone"), n_bytes - (min_length - 1))
-    stretches = _cut_out(_covered(undecided, min_length))
-    marked = texts.join(alone, ROW_IDENTITY, "left")
-    contested = marked.select(*ROW_IDENTITY, F.inline(stretches), F.lit(1).cast("long").alias("copies"))
-    segments = reduce(DataFrame.unionByName, _bounded_buckets(contested, min_length, anchor_length, bucket_bytes))
+    # The bytes that lie in any window not yet known to be unique.
+    in_doubt = _covered(_gaps(F.coalesce("unique", F.array()), n_bytes - (min_length - 1)), min_length)
+    stretches = [*ROW_IDENTITY, F.inline(_cut_out(in_doubt)), F.lit(1).cast("long").alias("copies")]
+    contested = texts.join(alone, ROW_IDENTITY, "left").select(*stretches)
+    segments = union_all(_bounded_buckets(contested, min_length, anchor_length, bucket_bytes))
     dealt = segments.repartition(shuffle_partitions(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
-    unique = map_batches(dealt, partial(_unique_windows, min_length=min_length), _RANGE)
-    unmatched = _stored(_ranges_by_owner(unique, "unmatched"))
+    unmatched = map_batches(dealt, partial(_unique_windows, min_length=min_length), _RANGE)
+    unique = _stored(_unique_by_owner(unmatched.unionByName(alone.select(*ROW_IDENTITY, F.inline("unique")))))
 
-    cleared = F.sort_array(F.concat(_or_empty("alone"), _or_empty("unmatched")))
-    remaining = _gaps(_covered(_gaps(cleared, n_bytes - (min_length - 1)), min_length), n_bytes)
+    decided = texts.join(unique, ROW_IDENTITY, "left").withColumn("remaining", _gaps(in_doubt, n_bytes))
     kept = F.array_join(_cut_out(F.col("remaining"))["bytes"].cast("array<string>"), "").cast("binary")
     outcome = named(n_bytes=n_bytes.cast("long"), removed=_gaps(F.col("remaining"), n_bytes), kept=kept)
-    return marked.join(unmatched, ROW_IDENTITY, "left").withColumn("remaining", remaining).select("doc_id", *outcome)
+    return decided.select("doc_id", *outcome)
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _alone_in_bucket(texts: DataFrame, min_length: int, anchor_length: int) -> D
     whole = texts.select(*ROW_IDENTITY, "bytes", F.lit(0).alias("start"))
     outline = partial(_segment_outlines, min_length=min_length, anchor_length=anchor_length)
     outlines = map_batches(whole, outline, f"{_RANGE}, anchor long, copies long")
-    return _ranges_by_owner(_collapse(outlines, "anchor").where(F.col("copies") == 1), "alone")
+    return _unique_by_owner(_collapse(outlines, "anchor").where(F.col("copies") == 1))
 
 
 def _bounded_buckets(stretches: DataFrame, min_length: int, anchor_length: int, limit: int) -> Iterator[DataFrame]:
@@ -121,10 +121,11 @@ def _collapse(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *others)
 
 
-def _ranges_by_owner(ranges: DataFrame, name: str) -> DataFrame:
+def _unique_by_owner(ranges: DataFrame) -> DataFrame:
+    """Each document's ranges of ``unique`` windows, in order and with adjacent ones merged."""
     gathered = F.sort_array(F.collect_list(F.struct("start", "end")))
     merged = _gaps(_gaps(gathered, F.lit(_ENDLESS)), F.lit(_ENDLESS))
-    return ranges.groupBy(*ROW_IDENTITY).agg(merged.alias(name))
+    return ranges.groupBy(*ROW_IDENTITY).agg(merged.alias("unique"))
 
 
 def _gaps(ranges: Column, total: Column) -> Column:
@@ -153,10 +154,6 @@ def _cut_out(ranges: Column) -> Column:
     return bind(F.col("bytes"), lambda text: F.transform(ranges, lambda span: stretch(text, span)))
 
 
-def _or_empty(ranges: str) -> Column:
-    return F.coalesce(ranges, F.array())
-
-
 def _segment_outlines(batches: Batches, min_length: int, anchor_length: int) -> Batches:
     """Segments without their text; ``copies`` is the number of places at which the anchor was chosen."""
     for part, rows, starts, ends, anchors, places in _anchored(batches, min_length, anchor_length):
