@@ -116,7 +116,8 @@ def _contexts(rows: DataFrame) -> DataFrame:
 def _bootstrap(contexts: DataFrame, settings: Bootstrap) -> DataFrame:
     """Score patterns by their strings and strings by their patterns in turn, until no further pattern is trusted."""
     edges = materialize(contexts.select("pattern", "string", "kind").distinct())
-    seeds = materialize(edges.where(F.isnotnull("kind")).select("string", "kind", F.lit(1.0).alias("belief")).distinct())
+    validated = edges.where(F.isnotnull("kind")).select("string", "kind").distinct()
+    seeds = materialize(validated.withColumn("belief", F.lit(1.0)))
     links = edges.select("pattern", "string").distinct()
     strings = F.count("*")
     degrees = links.groupBy("pattern").agg(*named(strings=strings, weighed=strings + settings.prior_strings))

@@ -3,7 +3,8 @@
 from tallystar.llm.lines import MAX_RATIO, MIN_PAGES
 
 TEXTS_WITHOUT_BOILERPLATE = f"""
-WITH pages AS (SELECT row_number() OVER () AS page, doc_id, source, string_split(text, chr(10)) AS lines FROM documents),
+WITH pages AS (
+    SELECT row_number() OVER () AS page, doc_id, source, string_split(text, chr(10)) AS lines FROM documents),
 held AS (SELECT DISTINCT page, source, trim(unnest(lines), ' ' || chr(9) || chr(13)) AS line FROM pages),
 totals AS (SELECT source, count(*) AS total FROM pages GROUP BY source),
 frequent AS (

@@ -36,9 +36,9 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn further insults, and the scale of the score, from ``labels`` (``doc_id``, ``toxic`` as 1 or 0).
 
-    At most ``max_examples`` distinct labelled texts are used, chosen by hash; that bounds the ids that are broadcast
-    and the rows of four numbers that the final fit collects. Null ids and other label values are ignored, and a text
-    labelled both ways counts as toxic. Without labels the result is the default model.
+    The distinct texts of at most ``max_examples`` labelled ids are used, chosen by hash. That bounds the ids that are
+    broadcast and the rows of four numbers that the final fit collects. Null ids and other label values are ignored,
+    and a text labelled both ways counts as toxic. Without labels the result is the default model.
     """
     usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
