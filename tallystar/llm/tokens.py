@@ -47,6 +47,8 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, borders)), ids.values)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
+        if not len(words):
+            return pa.array([], IDS)
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
