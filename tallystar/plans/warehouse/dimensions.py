@@ -62,7 +62,8 @@ def _refuse_if_earlier(warehouse: Warehouse, spec: TableSpec, day: date) -> None
 
 def _version_changes(warehouse: Warehouse, spec: TableSpec, addresses: DataFrame, earliest: date | None) -> DataFrame:
     merge = scd2_backfill if _predates_history(warehouse, spec, earliest) else scd2_merge
-    return merge(warehouse[spec].read(), addresses, "customer_id", "customer_key", TRACKED_ADDRESS)
+    stored = warehouse[spec].read_for(addresses, "customer_id")
+    return merge(stored, addresses, "customer_id", "customer_key", TRACKED_ADDRESS)
 
 
 def merge_addresses(warehouse: Warehouse, spec: TableSpec, addresses: DataFrame, earliest: date) -> LoadReport:
@@ -132,7 +133,8 @@ def merge_product_edits(warehouse: Warehouse, shop: Shop, load_date: date) -> Lo
     products = cast_columns(first_per_key(shop[PRODUCTS], "product_id", DELIVERY_ORDER), schema.MEASURES, lenient=True)
     today = F.lit(load_date)
     dated = products.select(*schema.PRODUCT_ATTRIBUTES, *named(first_loaded=today, last_loaded=today))
-    changes = scd1_merge(warehouse[spec].read(), dated, "product_id", "product_key", keep="first_loaded")
+    stored = warehouse[spec].read_for(shop[PRODUCTS], "product_id")
+    changes = scd1_merge(stored, dated, "product_id", "product_key", keep="first_loaded")
     return publish_members(warehouse, spec, changes, "product_id")
 
 

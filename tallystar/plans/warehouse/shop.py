@@ -192,8 +192,8 @@ class Shop:
 
         return Shop(self.spark, read, self)
 
-    def landed(self) -> "Shop":
-        """The dated sources stored once as Parquet, so that nothing is parsed twice and joins know their real size."""
-        copies = in_parallel(self.spark, [lambda source=source: materialize(self[source]) for source in DATED_SOURCES])
-        stored = {source.name: copy for source, copy in zip(DATED_SOURCES, copies)}
+    def landed(self, sources: Collection[Source] = DATED_SOURCES) -> "Shop":
+        """These sources stored once as Parquet, so that nothing is parsed twice and joins know their real size."""
+        copies = in_parallel(self.spark, [lambda source=source: materialize(self[source]) for source in sources])
+        stored = {source.name: copy for source, copy in zip(sources, copies)}
         return Shop(self.spark, lambda source: stored[source.name] if source.name in stored else self[source], self)

@@ -7,7 +7,7 @@ overwritten or deleted. A table has one writer at a time.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.names import Names, all_of, column, columns, quote, quoted
 from tallystar.operators.dimensions import upserted
+from tallystar.operators.skew import relevant_to
 from tallystar.sources.files import Files
 from tallystar.sources.literals import Schema, ddl, inline_table
 
@@ -87,6 +88,10 @@ class Table(ABC):
         """The committed rows that meet a condition, which may also name the spec's ``partitions``."""
         return self.spec.with_partitions(self.read()).where(condition).drop(*self.spec.partitions)
 
+    def read_for(self, batch: DataFrame, ids: Names) -> DataFrame:
+        """At least the committed rows whose ``ids``, which no upsert may change, occur in a batch."""
+        return self.read()
+
     @abstractmethod
     def append(self, rows: DataFrame, highest: Maxima | None = None) -> None:
         """Add rows in one commit."""
@@ -145,6 +150,7 @@ class ParquetTable(Table):
         self.path = f"{root}/{spec.name}"
         self.batch = batch
         self._files = Files(spark, self.path)
+        self._columns = quoted(list(spec.schema))
         self._seen = Commit()
 
     def last_commit(self) -> Commit:
@@ -183,7 +189,14 @@ class ParquetTable(Table):
         return self._read(self.last_commit().folders)
 
     def read_where(self, condition: Column) -> DataFrame:
-        return self._read(self.last_commit().folders, condition)
+        return self._current(self.last_commit().folders, self._scan).where(condition).selectExpr(*self._columns)
+
+    def read_for(self, batch: DataFrame, ids: Names) -> DataFrame:
+        """Filters before it lays the upserts over the rest, which could otherwise shuffle the whole table."""
+        folders = self.last_commit().folders
+        if not any(folder.revises for folder in folders[1:]):
+            return self._read(folders)
+        return self._current(folders, lambda some: relevant_to(self._scan(some), batch, ids)).selectExpr(*self._columns)
 
     def highest(self, name: str) -> int | date | None:
         last = self.last_commit()
@@ -206,13 +219,17 @@ class ParquetTable(Table):
         reader = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder.path}" for folder in folders])
 
-    def _read(self, folders: Sequence[Folder], condition: Column | None = None) -> DataFrame:
-        rows = self._scan(folders)
-        if revisions := [folder for folder in folders[1:] if folder.revises]:
-            same_key = [F.expr(f"old.{key} = new.{key}") for key in quoted(self.spec.key)]
-            superseded = all_of([*same_key, F.col("old.written") < F.col("new.written")])
-            rows = rows.alias("old").join(self._scan(revisions).alias("new"), superseded, "left_anti")
-        return (rows if condition is None else rows.where(condition)).selectExpr(*quoted(list(self.spec.schema)))
+    def _read(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._current(folders, self._scan).selectExpr(*self._columns)
+
+    def _current(self, folders: Sequence[Folder], scan: Callable[[Sequence[Folder]], DataFrame]) -> DataFrame:
+        """The rows that no later folder has replaced."""
+        revisions = [folder for folder in folders[1:] if folder.revises]
+        if not revisions:
+            return scan(folders)
+        same_key = [F.expr(f"old.{key} = new.{key}") for key in quoted(self.spec.key)]
+        superseded = all_of([*same_key, F.col("old.written") < F.col("new.written")])
+        return scan(folders).alias("old").join(scan(revisions).alias("new"), superseded, "left_anti")
 
     def _write(self, rows: DataFrame, highest: Maxima | None, folders: Sequence[Folder], revises: bool) -> None:
         """Write a new folder and commit it as the successor of ``folders``."""

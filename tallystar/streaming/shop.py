@@ -215,7 +215,8 @@ def apply_reviews(order_ids: DataFrame, store: Store, new: DataFrame) -> None:
     added = lookup_join(new, order_ids, "order_id", "left_semi").groupBy("order_id").agg(*figures)
     merged = {name: F.sum(name) for name in ("reviews", "scored", "points")}
     merged.update(avg_rating=F.try_divide(merged["points"], merged["scored"]), last_review_at=F.max("last_review_at"))
-    ratings.upsert(_raised_by(added, relevant_to(ratings.read(), new, "order_id"), "order_id", **merged))
+    stored = relevant_to(ratings.read_for(new, "order_id"), new, "order_id")
+    ratings.upsert(_raised_by(added, stored, "order_id", **merged))
 
 
 def follow_ratings(feed: Feed, shop: Shop) -> StreamingQuery:

@@ -50,6 +50,18 @@ def test_a_delivery_that_lands_after_later_ones_is_still_loaded(spark, awkward,
     assert_rows(taken_late.select("source", "extract_date"), [(late.name, first)])
 
 
+def test_one_table_is_loaded_from_dated_folders_before_the_other_sources_exist(spark, tmp_path):
+    warehouse, header = new_warehouse(spark, tmp_path), "order_id,customer_id,order_status,order_purchase_timestamp"
+    for day, status in ((JULY, "sent"), (JUNE, '"two\r\nlines"')):
+        folder = tmp_path / "shop_orders.csv" / f"extract_date={day}"
+        folder.mkdir(parents=True)
+        (folder / "orders.csv").write_text(f"{header}\r\no{day.month},c,{status},\r\n", newline="")
+        loads.scheduled_load(warehouse, Shop.open(spark, str(tmp_path)), JULY, ["dim_orders"])
+    stored = warehouse[schema.DIM_ORDERS].read().select("order_key", "order_id", "order_status")
+    assert_rows(stored, [(1, "o7", "sent"), (2, "o6", "two\r\nlines")])
+    assert_rows(warehouse[schema.DELIVERIES].read(), [("shop_orders", day, 1, JULY, day) for day in (JUNE, JULY)])
+
+
 def test_a_rebuilt_star_reconciles_until_it_loses_a_row(spark, awkward, tmp_path):
     loads.rebuild(spark, awkward, str(tmp_path), JUNE)
     shop, warehouse = Shop.open(spark, awkward), Warehouse.in_folder(spark, str(tmp_path))
@@ -97,9 +109,12 @@ def test_the_shuffles_of_a_load_follow_its_batch_and_not_the_warehouse(spark, tm
         for n, day in enumerate(days)
     ]
     resent = (JULY, wide[4])
-    shop = write_shop(session, tmp_path, {source.name: [*zip(days, wide), resent] for source in sources.DATED_SOURCES})
-    warehouse = new_warehouse(session, tmp_path)
-    loads.scheduled_load(warehouse, shop, JUNE)
+    rows = {source.name: [*zip(days, wide), resent] for source in sources.DATED_SOURCES}
+    moving_day = date(2019, 6, 15)
+    rows["shop_customers"] += [(moving_day, row | {"customer_city": "Avila"}) for row in wide[5000:10_000]]
+    shop, warehouse = write_shop(session, tmp_path, rows), new_warehouse(session, tmp_path)
+    for day in (JUNE, moving_day):
+        loads.scheduled_load(warehouse, shop, day)
 
     frames, frame_type = [], type(shop[sources.ORDERS])
     checkpoint, write = frame_type.checkpoint, frame_type.write.fget
