@@ -2,6 +2,7 @@
 
 Every item-sized window of a document gets a SimHash of its words. A multi-index over the items' fingerprints returns
 all of those within a Hamming radius, and each such candidate is verified by exact weighted shingle similarity.
+An item's size is that of its shortest excerpt that would count as a leak, so that shortening it does not hide it.
 """
 
 import math
@@ -19,8 +20,8 @@ from pyspark.sql.types import DataType
 
 from tallystar.functions.names import named
 from tallystar.llm.frames import ROW_IDENTITY, positions, row_identity
-from tallystar.llm.tasks import concatenated_ranges, of_each_text
-from tallystar.llm.words import Words
+from tallystar.llm.tasks import concatenated_ranges, of_each_text, run_starts
+from tallystar.llm.words import SubstringHashes, Words, scramble
 from tallystar.operators.reshape import union_all
 from tallystar.operators.skew import lookup_join
 from tallystar.scratch import materialize
@@ -29,6 +30,8 @@ _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 15
 _CANDIDATES_AT_ONCE = 1 << 20
+_SLOT_BITS = 20
+_ROUNDING = 1e-6
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
 
@@ -45,10 +48,16 @@ class Matching:
         if min(self.shingle_words, self.shard_words) < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"settings out of range: {self}")
 
-    def window_words(self, item_words: int) -> int:
-        """An item's length, rounded down by at most a quarter so that all items make do with a few sizes."""
+    def window_words(self, weights: Sequence[float]) -> int:
+        """The fewest consecutive words of an item that hold ``min_similarity`` of its shingles' weights.
+
+        This is rounded down so that all items make do with a few sizes. Those are odd, which leaves no bit tied.
+        """
+        sums = np.cumsum([0, *weights])
+        ends = np.searchsorted(sums, sums + (self.min_similarity - _ROUNDING) * sums[-1])
+        shortest = (ends - np.arange(len(sums)))[ends < len(sums)].min() + self.shingle_words - 1
         size = self.shingle_words
-        while (larger := size * 4 // 3 + 1) <= item_words:
+        while (larger := (size * 4 // 3 + 1) | 1) <= shortest:
             size = larger
         return size
 
@@ -62,6 +71,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     shorter than a shingle, null ones included, would match innocent text and are never reported. Repeated items are
     reported once, and a null text holds nothing.
 
+    Every unbroken excerpt that reaches the similarity is found. An item edited inside is found if any of its windows
+    stays within the radius.
+
     A benchmark of one shard takes one pass over the documents and no shuffle of them. Each further shard takes a pass
     of its own, of which only the leaks are stored and joined back.
     """
@@ -141,35 +153,41 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[tu
 class HammingIndex:
     """Multi-index hashing (Norouzi et al. 2012) over four 16-bit blocks.
 
-    Two fingerprints within the radius are within a quarter of it on at least one block. Each fingerprint is filed
-    under every block value that near to its own, so four exact lookups find all its neighbours.
+    Each block tolerates about a quarter of the radius, so that exceeding all four would exceed the radius too. Each
+    fingerprint is filed under every block value that near to its own, so four exact lookups find all its neighbours.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+        self._radius = radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+        for number, block in enumerate(_blocks(fingerprints)[: radius + 1]):
+            flips = values[np.bitwise_count(values) <= (radius - number) // _BLOCKS]
             keys = (block[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
+            borders = np.append(0, np.cumsum(counts)).astype(np.int32)
             members = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, np.append(0, np.cumsum(counts)).astype(np.int32), members))
+            self._tables.append((counts > 0, borders, members, fingerprints[members]))
 
-    def within_radius(self, queries: np.ndarray) -> set[tuple[int, int]]:
-        """All pairs of a query and an indexed fingerprint, by their places, that are within the radius."""
-        pairs = set()
-        for block, (filled, borders, members) in zip(queries.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables):
+    def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the query and of the indexed fingerprint in each pair that is within the radius."""
+        pairs = [np.empty(0, np.int64)]
+        for block, (filled, borders, members, filed) in zip(_blocks(queries), self._tables):
             hits = np.flatnonzero(filled.take(block))
-            keys = block[hits].astype(np.intp)
-            starts, counts = borders[keys], borders[keys + 1] - borders[keys]
+            keys = block.take(hits)
+            starts = borders.take(keys).astype(np.intp)
+            counts = borders[1:].take(keys) - starts
             step = max(1, _CANDIDATES_AT_ONCE // counts.max(initial=1))
             for some in (slice(first, first + step) for first in range(0, len(hits), step)):
-                asked = np.repeat(hits[some], counts[some])
-                found = members[concatenated_ranges(starts[some], counts[some])]
-                close = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
-                pairs.update(zip(asked[close].tolist(), found[close].tolist()))
-        return pairs
+                asked, entries = np.repeat(hits[some], counts[some]), concatenated_ranges(starts[some], counts[some])
+                close = np.flatnonzero(np.bitwise_count(queries.take(asked) ^ filed.take(entries)) <= self._radius)
+                pairs.append(asked[close] << 32 | members[entries[close]])
+        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    """For each block, its value in every fingerprint."""
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
 
 
 @dataclass(frozen=True)
@@ -191,41 +209,75 @@ class _Item:
         return math.fsum(shared.values()) / math.fsum(self.weights), min(shared, default=0)
 
 
+class _SimilarityBound:
+    """Hashed shingle weights, which bound the similarity of many candidates at once. A collision only raises it."""
+
+    def __init__(self, items: list[_Item], hashes: list[np.ndarray], shingle_words: int):
+        self._width, self._shares = shingle_words, np.zeros(1 << _SLOT_BITS, np.float32)
+        for number, (item, own) in enumerate(zip(items, hashes)):
+            slots = self._slots(SubstringHashes(own), np.arange(len(item.weights)), np.array([number]))
+            np.maximum.at(self._shares, slots, np.divide(item.weights, math.fsum(item.weights)))
+
+    def _slots(self, text: SubstringHashes, starts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        return scramble(text.between(starts, starts + self._width) + numbers.astype(np.uint64)) >> (64 - _SLOT_BITS)
+
+    def of(self, text: SubstringHashes, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each item and stretch of words, no less than their similarity."""
+        counts, bounds = np.maximum(ends - starts - (self._width - 1), 0), np.full(len(numbers), _ROUNDING)
+        step = max(1, _CANDIDATES_AT_ONCE // counts.max(initial=1))
+        for some in np.split(np.arange(len(numbers)), range(step, len(numbers), step)):
+            owners = np.repeat(some, counts[some])
+            slots = self._slots(text, concatenated_ranges(starts[some], counts[some]), numbers[owners])
+            bounds += np.bincount(owners, self._shares[slots], len(numbers))
+        return bounds
+
+
 class _ItemIndex:
     """For each window size, the fingerprints of all windows of the items that have this size."""
 
     def __init__(self, items: list[_Item], matching: Matching):
         self._items, self._min_similarity = items, matching.min_similarity
-        fingerprints, self._origins = defaultdict(list), defaultdict(list)
+        hashes = [Words(pa.array([" ".join(item.words)])).hashes() for item in items]
+        self._lengths = np.array([len(item.words) for item in items], np.int64)
+        self._bound = _SimilarityBound(items, hashes, matching.shingle_words)
+        fingerprints, origins = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
-            hashes = Words(pa.array([" ".join(item.words)])).hashes()
-            for size, first, run in window_fingerprints(hashes, [matching.window_words(len(hashes))]):
+            for size, first, run in window_fingerprints(hashes[number], [matching.window_words(item.weights)]):
                 fingerprints[size].append(run)
-                self._origins[size].extend((number, first + offset) for offset in range(len(run)))
+                origins[size].extend((number, first + offset) for offset in range(len(run)))
+        self._origins = {size: np.array(pairs) for size, pairs in origins.items()}
         self._indexes = {size: HammingIndex(np.hstack(runs), matching.radius) for size, runs in fingerprints.items()}
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words(texts)
         best = [{} for _ in range(len(texts))]
-        for text, number, start in sorted(set(self._alignments(words))):
-            item, (first, end) = self._items[number], words.firsts[text : text + 2].tolist()
+        for text, number, start, end in sorted(set(self._candidates(words))):
+            item = self._items[number]
             so_far = best[text][number][1] if number in best[text] else 0.0
             if so_far < 1:
-                # Inserted words push the item's ends outwards.
-                slack = len(item.words) // 10
-                opening = max(first, start - slack)
-                similarity, place = item.overlap(words.spelled(opening, min(end, start + len(item.words) + slack)))
+                similarity, place = item.overlap(words.spelled(start, end))
                 if similarity >= self._min_similarity and similarity > so_far:
-                    best[text][number] = item.item_id, similarity, opening + place - first
+                    best[text][number] = item.item_id, similarity, start + place - int(words.firsts[text])
         return [list(found.values()) for found in best]
 
-    def _alignments(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """For every pair of close windows: the text, the item, and the word at which the item would start."""
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Where close windows put an item, unless the bound rules it out: the text, the item and a stretch of words."""
         if not self._indexes:
             return
-        for size, first, fingerprints in window_fingerprints(words.hashes(), list(self._indexes)):
-            for window, indexed in self._indexes[size].within_radius(fingerprints):
-                number, offset = self._origins[size][indexed]
-                text = int(words.text_of(first + window))
-                if first + window + size <= words.firsts[text + 1]:
-                    yield text, number, first + window - offset
+        hashes = words.hashes()
+        stretches = SubstringHashes(hashes)
+        for size, first, fingerprints in window_fingerprints(hashes, list(self._indexes)):
+            asked, indexed = self._indexes[size].within_radius(fingerprints)
+            if not len(asked):
+                continue
+            windows, (numbers, offsets) = first + asked, self._origins[size][indexed].T
+            texts = words.text_of(windows)
+            placed = np.stack([texts, numbers, windows - offsets])[:, windows + size <= words.firsts[texts + 1]]
+            placed = placed[:, np.lexsort(placed)]
+            texts, numbers, origins = placed[:, run_starts(*placed)]
+            # Inserted words push the item's ends outwards.
+            slack = self._lengths[numbers] // 10
+            starts = np.maximum(origins - slack, words.firsts[texts])
+            ends = np.minimum(origins + self._lengths[numbers] + slack, words.firsts[texts + 1])
+            possible = self._bound.of(stretches, numbers, starts, ends) >= self._min_similarity
+            yield from zip(*np.stack([texts, numbers, starts, ends])[:, possible].tolist())

@@ -35,7 +35,7 @@ def test_the_index_returns_everything_within_the_radius(radius):
     indexed = draws.integers(2**64, size=100, dtype=np.uint64)
     asked = np.repeat(indexed, 30) ^ np.packbits(draws.random((3000, 64)) < radius / 64).view(np.uint64)
     expected = set(map(tuple, np.argwhere(np.bitwise_count(asked[:, None] ^ indexed) <= radius).tolist()))
-    assert HammingIndex(indexed, radius).within_radius(asked) == expected
+    assert sorted(zip(*HammingIndex(indexed, radius).within_radius(asked))) == sorted(expected)
 
 
 @pytest.mark.parametrize("shard_words", [10**6, 150])
@@ -62,3 +62,25 @@ def test_an_instruction_that_many_items_share_is_no_leak(table, docs):
     kept = drop_contaminated(docs(f"{instruction} {prose(2, 40)}", f"{instruction} {prose(100, 8)}"), benchmark)
     assert [row.doc_id for row in kept.collect()] == [0]
     assert "Exchange" not in plan_of(kept)
+
+
+def test_an_excerpt_is_found_exactly_if_it_reaches_the_similarity(table, docs):
+    items = {length: prose(length, length).split() for length in (5, 6, 11, 14, 19, 26, 35, 47, 59)}
+    excerpts = [
+        (length, words[start : start + size])
+        for length, words in items.items()
+        for size in range(max(5, length * 2 // 3), length + 1)
+        for start in range(length - size + 1)
+    ]
+    planted = [(length, words, around) for length, words in excerpts for around in ("", "so " * 20)]
+    texts = [f"{around}{' '.join(words)} {around}" for _, words, around in planted]
+    held = [[length] if 5 * (len(words) - 4) >= 4 * (length - 4) else [] for length, words, _ in planted]
+    benchmark = table("item_id long, text string", *((length, " ".join(words)) for length, words in items.items()))
+    assert_rows(find_leaks(docs(*texts), benchmark).select("doc_id", "leaks.item_id"), list(enumerate(held)))
+
+
+def test_a_word_left_out_hides_hardly_any_item(table, docs):
+    items = [prose(length, length).split() for length in range(29, 50, 3)]
+    texts = [" ".join(words[:gone] + words[gone + 1 :]) for words in items for gone in range(len(words))]
+    benchmark = table("item_id long, text string", *enumerate(map(" ".join, items)))
+    assert drop_contaminated(docs(*texts), benchmark).count() <= len(texts) // 100
