@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping, in Spark's own functions alone.
 
-Identifiers whose format can be validated are the seeds. The words around every identifier-like string are its
-patterns, which makes a bipartite graph of patterns and distinct strings. A pattern is trusted once most of its strings
-are believed to be of one kind; its other strings then inherit that belief and vouch for further patterns. So "call
-me at" learns from international numbers to find local ones, for which no format would be safe.
+The seeds are the identifiers and credentials whose format can be validated, and any that the caller already knows.
+The words around every identifier-like string are its patterns, which makes a bipartite graph of patterns and distinct
+strings. A pattern is trusted once most of its strings are believed to be of one kind; its other strings then inherit
+that belief and vouch for further patterns. So "call me at" learns from international numbers to find local ones, for
+which no format would be safe.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import named
+from tallystar.functions.names import any_of, named
 from tallystar.llm.frames import bind, count_at_most, running_sums, whole_text
 from tallystar.llm.stop_words import STOP_WORDS
 from tallystar.operators.skew import lookup_join
@@ -54,12 +55,21 @@ def _has_byte_parts(value: Column) -> Column:
 
 
 # Possessive repeats and look-behinds change no match. They keep the search linear, and off the stack, on any text.
-SEED_FORMATS = (
+IDENTIFIER_FORMATS = (
     Format("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Format("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_byte_parts),
     Format("card", r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])", _passes_luhn),
     Format("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
 )
+# Access keys that announce themselves by a prefix, and values with a digit that are assigned to a credential's name.
+_KEY_PREFIXES = {"AKIA": 16, "ghp_": 36, "gho_": 36}
+_PREFIXED_KEY = "|".join(f"{prefix}[A-Za-z0-9]{{{length}}}" for prefix, length in _KEY_PREFIXES.items())
+_SECRET = (
+    rf"(?<![A-Za-z0-9])(?:(?:{_PREFIXED_KEY})(?![A-Za-z0-9])"
+    r"|(?=[A-Za-z+/_-]{0,127}+[0-9])"
+    r"""(?<=(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?)[A-Za-z0-9+/_-]{8,}+)"""
+)
+SEED_FORMATS = (*IDENTIFIER_FORMATS, Format("secret", _SECRET))
 
 # What might be an identifier: grouped digits, colon-separated hex, a disguised address, or a token with a digit.
 _LOOKALIKE = (
@@ -70,13 +80,13 @@ _LOOKALIKE = (
     r"|(?=[A-Za-z._%+-]{0,127}+[0-9@])[A-Za-z0-9@][A-Za-z0-9._%+@-]{4,126}[A-Za-z0-9]"
     r")(?![\p{L}\p{N}])"
 )
-# No seed or lookalike can do without one of these.
+# But for the prefixed keys, no seed or lookalike can do without one of these.
 _CLUE = r"[0-9@(\[:]"
 _CONTEXT_CHARACTERS = 64
 _MENTIONS = "array<struct<start: int, end: int, kind: string, string: bigint, patterns: array<string>>>"
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: ``kind``, ``start``, ``end``, ``confidence`` and ``discovered``.
 
     Places count code points from 0, and ends are exclusive. Seeds come first, by kind and then by place, with
@@ -84,11 +94,18 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     retried. Discovered spans follow in the same order, have the kind of their best pattern and overlap no seed.
     A null text has no spans. Repeating a row or a string adds no evidence, as the graph holds distinct strings.
     The texts are read once and never shuffled.
+
+    ``known`` lists further seed entities by ``value`` and ``kind``, such as customer numbers, and may be of any size.
+    They count wherever an identifier-like string equals them, as discovered spans with confidence 1. Its rows with a
+    null are ignored.
     """
     # Row numbers are not reproducible, so they are stored before anything relies on them.
     rows = materialize(docs.select("doc_id", *named(mentions=_mentions(), row=F.monotonically_increasing_id())))
     contexts = _contexts(rows)
-    matched = lookup_join(contexts.where(F.isnull("kind")).drop("kind"), _bootstrap(contexts, settings), "pattern")
+    matched = lookup_join(_lookalikes(contexts), _bootstrap(contexts, settings, known), "pattern")
+    if known is not None:
+        listed = lookup_join(_lookalikes(rows.select("row", F.inline("mentions"))), _known_strings(known), "string")
+        matched = matched.unionByName(listed.withColumn("confidence", F.lit(1.0)), allowMissingColumns=True)
     best = matched.groupBy("row", "start", "end").agg(F.max(F.struct("confidence", "kind")).alias("best"))
     span = _span(F.col("best.kind"), F.col("start"), F.col("end"), F.col("best.confidence"), discovered=True)
     discoveries = best.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("discoveries"))
@@ -100,9 +117,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     return rows.join(discoveries, "row", "left").select("doc_id", spans.alias("spans"))
 
 
-def trusted_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def trusted_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
     """What ``find_personal_data`` learns: ``pattern`` (``_`` is the identifier), ``kind`` and ``confidence``."""
-    return _bootstrap(_contexts(docs.select(*named(mentions=_mentions(), row=F.lit(0)))), settings)
+    return _bootstrap(_contexts(docs.select(*named(mentions=_mentions(), row=F.lit(0)))), settings, known)
 
 
 def _span(kind: Column, start: Column, end: Column, confidence: Column, discovered: bool) -> Column:
@@ -113,11 +130,21 @@ def _contexts(rows: DataFrame) -> DataFrame:
     return rows.select("row", F.inline("mentions")).withColumn("pattern", F.explode("patterns")).drop("patterns")
 
 
-def _bootstrap(contexts: DataFrame, settings: Bootstrap) -> DataFrame:
+def _lookalikes(mentions: DataFrame) -> DataFrame:
+    return mentions.where(F.isnull("kind")).drop("kind")
+
+
+def _known_strings(known: DataFrame) -> DataFrame:
+    entities = known.select("value", "kind").dropna()
+    return entities.select(F.xxhash64(F.col("value").cast("string")).alias("string"), "kind").distinct()
+
+
+def _bootstrap(contexts: DataFrame, settings: Bootstrap, known: DataFrame | None) -> DataFrame:
     """Score patterns by their strings and strings by their patterns in turn, until no further pattern is trusted."""
     edges = materialize(contexts.select("pattern", "string", "kind").distinct())
-    validated = edges.where(F.isnotnull("kind")).select("string", "kind").distinct()
-    seeds = materialize(validated.withColumn("belief", F.lit(1.0)))
+    validated = edges.where(F.isnotnull("kind")).select("string", "kind")
+    certain = validated if known is None else validated.union(_known_strings(known))
+    seeds = materialize(certain.distinct().withColumn("belief", F.lit(1.0)))
     links = edges.select("pattern", "string").distinct()
     strings = F.count("*")
     degrees = links.groupBy("pattern").agg(*named(strings=strings, weighed=strings + settings.prior_strings))
@@ -130,9 +157,9 @@ def _bootstrap(contexts: DataFrame, settings: Bootstrap) -> DataFrame:
         scored = lookup_join(graph, beliefs, "string").groupBy("pattern", "kind").agg(confidence)
         return materialize(scored.where(F.col("confidence") >= settings.min_confidence))
 
-    trusted, known = trusted_given(seeds), 0
+    trusted, count = trusted_given(seeds), 0
     for _ in range(settings.max_iterations - 1):
-        if known == (known := trusted.count()):
+        if count == (count := trusted.count()):
             break
         inherited = lookup_join(graph, trusted, "pattern").select("string", "kind", F.col("confidence").alias("belief"))
         beliefs = seeds.unionByName(inherited).groupBy("string", "kind").agg(F.max("belief").alias("belief"))
@@ -155,7 +182,8 @@ def _mentions() -> Column:
         return F.concat(seeds, bind(bounds, clear_of))
 
     found = bind(F.concat(*[_matches(text, seed_format) for seed_format in SEED_FORMATS]), with_lookalikes)
-    return F.when(text.rlike(_CLUE), found).otherwise(F.array().cast(_MENTIONS))
+    has_clue = any_of([text.rlike(_CLUE), *map(text.contains, _KEY_PREFIXES)])
+    return F.when(has_clue, found).otherwise(F.array().cast(_MENTIONS))
 
 
 def _matches(text: Column, sought: Format) -> Column:

@@ -97,7 +97,7 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's validated identifiers by kind, and all its spans; discovered ones are ``<kind>_like``."""
+    """Each document's validated identifiers by kind, and all spans: secrets too, discoveries as ``<kind>_like``."""
 
     def written(span: Column) -> Column:
         kind = F.concat(span["kind"], F.when(span["discovered"], "_like").otherwise(""))
@@ -110,9 +110,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("seeds", lambda seed: seed["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
-    return found.withColumn("seeds", F.filter("spans", lambda span: ~span["discovered"])).select(
+    kinds = [identifier.kind for identifier in pii.IDENTIFIER_FORMATS]
+    validated = F.filter("spans", lambda span: ~span["discovered"] & span["kind"].isin(kinds))
+    return found.withColumn("seeds", validated).select(
         "doc_id",
-        *[count(seed_format.kind) for seed_format in pii.SEED_FORMATS],
+        *map(count, kinds),
         *named(base_sha256=F.sha2(listed("seeds"), 256), spans=listed("spans")),
     )
 

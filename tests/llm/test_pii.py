@@ -1,4 +1,4 @@
-"""Seeds against Python's regular expressions, and what bootstrapping adds. Every address and number is made up."""
+"""Seeds against Python's regular expressions, and what bootstrapping adds. All addresses and keys are made up."""
 
 import random
 
@@ -35,8 +35,8 @@ def test_long_runs_neither_overflow_nor_stall(docs):
     assert [len(row.spans) for row in spans] == [0, 0, 1, 0, 0]
 
 
-def discovered(frame, texts, settings=Bootstrap()):
-    rows = find_personal_data(frame, settings).collect()
+def discovered(frame, texts, settings=Bootstrap(), known=None):
+    rows = find_personal_data(frame, settings, known).collect()
     return {(span.kind, texts[key][span.start : span.end], key) for key, spans in rows for span in spans if span[-1]}
 
 
@@ -58,3 +58,35 @@ def test_copies_and_stop_words_teach_nothing(docs):
     texts = ["write ann@mail.example"] * 50 + [f"of the user{number}@mail.example" for number in range(50)]
     texts += ["write version12", "of the model3000"]
     assert not discovered(docs(*texts), texts)
+
+
+def test_credentials_are_seeds_and_teach_their_context(docs):
+    # Every credential here is made up for the test.
+    secrets = {
+        "so {} it is": "AKIA" + "X" * 16,
+        "({})": "ghp_" + "x" * 36,
+        "DB_PASSWORD={}.": "madeup0001",
+        'é😀 token = "{}"': "0f" * 20,
+        "'api-key': '{}'": "made-up/key+1",
+    }
+    texts = [frame.format(secret) for frame, secret in secrets.items()]
+    texts += ["password: required", "token = 12", "SLOVAKIA" + "X" * 16, "commit " + "0f" * 20]
+    rows = find_personal_data(docs(*texts)).orderBy("doc_id").collect()
+    found = [(span.kind, texts[key][span.start : span.end]) for key, spans in rows for span in spans]
+    assert found == [("secret", secret) for secret in secrets.values()]
+
+    texts = ["the password madeup9999 works", *(f"password=madeup{number:04d}" for number in range(10))]
+    assert discovered(docs(*texts), texts) == {("secret", "madeup9999", 0)}
+
+
+def test_known_entities_are_found_anywhere_and_lead_to_unseen_ones(table, docs):
+    numbers = [f"KX{number:05d}" for number in range(10)]
+    texts = [*(f"Patient {number} was seen" for number in numbers), numbers[0], "Invoice KX99999 is due", None]
+    entities = [(number, "patient") for number in numbers[:8]]
+    known = table("value string, kind string", *entities, *entities, (None, "patient"), ("KX99999", None))
+    assert not discovered(docs(*texts), texts, known=known.limit(0))
+    expected = {("patient", number, place) for place, number in enumerate([*numbers, numbers[0]])}
+    assert discovered(docs(*texts), texts, known=known) == expected
+    # Eight seeds among ten strings and two prior ones; then the two others add the belief that they inherited.
+    learned = [(pattern, "patient", (8 + 2 * 8 / 12) / 12) for pattern in ("patient _", "_ was seen")]
+    assert_rows(trusted_patterns(docs(*texts), known=known), learned)
