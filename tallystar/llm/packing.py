@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ _TOKENIZED_BYTES = 1 << 22
 _POOL_PIECES = 1024
 _SEQUENCES_PER_BATCH = 512
 _SEQUENCE_BITS = 33
+_ID_BYTES = 4
 _PIECE_COLUMNS = "start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -98,6 +99,28 @@ def pack_examples(
     return map_batches(rows, pack_partition, schema)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, tokens: int = Limits.tokens) -> DataFrame:
+    """Put the pieces of one ``pack_examples`` call together into one row per sequence, as a trainer reads it.
+
+    A row has ``sequence_id``, ``ids`` (``tokens`` of them, encoded like a piece's and padded with ``pad_id``),
+    ``loss_mask`` (a byte per id, 0 for prompts and padding and 1 otherwise) and its ``segments`` in order, each with
+    ``doc_id``, ``start``, ``offset`` and ``length``, at whose borders attention should stop. No pieces give no rows,
+    and a sequence of more than ``tokens`` ids fails the job. The ids are shuffled once, in groups of one sequence.
+    """
+
+    def filled(parts: Column, size: int, filler: bytes) -> Column:
+        return F.rpad(F.aggregate(parts, F.lit(b""), lambda head, part: F.concat(head, part)), size, F.lit(filler))
+
+    bearing_loss = F.rpad(F.lit(b""), F.col("loss_tokens").cast("int"), F.lit(b"\1"))
+    mask = F.lpad(bearing_loss, F.col("length").cast("int"), F.lit(b"\0"))
+    piece = F.struct("offset", "ids", *named(mask=mask, segment=F.struct("doc_id", "start", "offset", "length")))
+    gathered = named(pieces=F.sort_array(F.collect_list(piece)), used=F.sum("length"))
+    padded = filled(F.col("pieces.ids"), _ID_BYTES * tokens, pad_id.to_bytes(_ID_BYTES, "little"))
+    ids = F.when(F.col("used") <= tokens, padded).otherwise(F.raise_error(f"a sequence has more than {tokens} tokens"))
+    content = named(ids=ids, loss_mask=filled(F.col("pieces.mask"), tokens, b"\0"), segments=F.col("pieces.segment"))
+    return pieces.groupBy("sequence_id").agg(*gathered).select("sequence_id", *content)
+
+
 def _pieces(batches: Batches, encoder: Encoder, end_id: int, limits: Limits) -> Iterator[_Piece]:
     ending = np.array([end_id], np.uint32)
     for batch in batches:

@@ -10,11 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from tallystar.llm import queries
-from tallystar.llm.packing import Limits, pack_examples
+from tallystar.llm.packing import Limits, assemble_sequences, pack_examples
 from tallystar.llm.tokens import Encoder
+from tallystar.scratch import materialize
 from tests.llm.corpora import prose, read_rows
 
 
@@ -87,3 +89,24 @@ def test_a_sequence_takes_what_it_has_most_room_for(table):
     examples = table("doc_id long, question string, text string", *rows).coalesce(1)
     pieces = pack_examples(examples, tokenizer_file(), 1, Limits(100, 10, 100), prompt="question").collect()
     assert sorted([piece.doc_id for piece in sequence] for sequence in gapless_sequences(pieces)) == [[1, 3], [2]]
+
+
+def test_assembled_sequences_give_back_every_example_and_mask_prompts_and_padding(table):
+    rows = [(n, prose(n, n % 7), prose(-n, n % 11)) for n in range(40)]
+    rows += [(None, None, None), (41, prose(1, 100), prose(2, 100))]
+    examples = table("doc_id long, question string, text string", *rows).coalesce(2)
+    pieces = materialize(pack_examples(examples, tokenizer_file(), 1, Limits(128, 4, 60), prompt="question"))
+    recovered = defaultdict(dict)
+    for sequence in assemble_sequences(pieces, pad_id=70_000, tokens=128).collect():
+        marked = list(zip(np.frombuffer(sequence.ids, "<u4").tolist(), sequence.loss_mask, strict=True))
+        *offsets, used = accumulate((segment.length for segment in sequence.segments), initial=0)
+        assert [segment.offset for segment in sequence.segments] == offsets
+        assert marked[used:] == [(70_000, 0)] * (128 - used)
+        for doc_id, start, offset, length in sequence.segments:
+            recovered[doc_id].update(enumerate(marked[offset : offset + length], start))
+    for (doc_id, _, _), question, answer in zip(rows, *(ids_of([row[at] for row in rows]) for at in (1, 2))):
+        expected = [*((token, 0) for token in question), *((token, 1) for token in [*answer, 1])]
+        assert recovered[doc_id] == dict(enumerate(expected))
+    assert assemble_sequences(pieces.limit(0), pad_id=0).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="more than 64 tokens"):
+        assemble_sequences(pieces, pad_id=0, tokens=64).collect()
