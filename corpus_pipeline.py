@@ -22,9 +22,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and recount ``n_chars``. A document that had nothing else goes."""
+    """Remove each source's boilerplate lines and recount ``n_chars``. A document that had nothing else goes.
+
+    Copies count as one page, so that even a very large group reaches the next stage, which keeps one of them.
+    """
     pages = docs.select("text", "source", F.struct("*").withField("text", F.lit("")).alias("document"))
-    stripped = strip_boilerplate(pages, "source")
+    stripped = strip_boilerplate(pages, "source", count_copies=False)
     remaining = stripped.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     rewritten = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return remaining.select(rewritten.alias("document")).select("document.*")

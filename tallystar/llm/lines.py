@@ -20,37 +20,52 @@ def host_of(url: ColumnOrName) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, host: ColumnOrName, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: ColumnOrName,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    *,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The lines on more than ``max_ratio`` of a host's pages: ``host``, ``line_hash``, ``pages`` and ``host_pages``.
 
     A line must also be on ``min_pages`` pages, or every line of a small site would qualify. Only hashes are
     shuffled, and each task counts its own first, so neither a huge site nor a ubiquitous line burdens one task.
+
+    Without ``count_copies``, a host's pages that hold the same lines count as one page. Copying a page, however
+    often, then cannot turn its own content into boilerplate.
     """
-    site = column(host).alias("host")
     filled = F.array_remove(F.transform(F.split(whole_text(), "\n"), _trimmed), "")
     hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
-    on_pages = pages.select(site, F.explode_outer(hashes).alias("line_hash")).where(F.isnotnull("line_hash"))
+    hashed = pages.select(*named(host=column(host), hashes=hashes))
+    if not count_copies:
+        hashed = materialize(hashed.withColumn("hashes", F.sort_array("hashes")).distinct())
+    on_pages = hashed.select("host", F.explode_outer("hashes").alias("line_hash")).where(F.isnotnull("line_hash"))
     counts = on_pages.groupBy("host", "line_hash").agg(F.count("*").alias("pages"))
     repeated = materialize(counts.where(F.col("pages") >= min_pages))
-    totals = materialize(pages.groupBy(site).agg(F.count("*").alias("host_pages")))
+    totals = materialize(hashed.groupBy("host").agg(F.count("*").alias("host_pages")))
     shares = lookup_join(repeated, totals, "host", null_safe=True)
     return shares.where(F.col("pages") / F.col("host_pages") > max_ratio)
 
 
 def strip_boilerplate(
-    pages: DataFrame, host: ColumnOrName, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: ColumnOrName,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    *,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Remove every ``boilerplate_lines`` line from ``text``, and add ``n_lines`` (before) and ``n_dropped_lines``.
 
     Lines end at line feeds and are compared without surrounding blanks. Blank lines stay, and so does a page that
-    loses every line. Each row is a page, repeated or not, and those without a host form one site. A null text stays
-    null and has no lines.
+    loses every line. Every row is returned, repeated or not, and those without a host form one site. A null text
+    stays null and has no lines.
 
     A site has at most its mean lines per page over ``max_ratio`` boilerplate lines, however many pages it has. So
     each page is simply handed its site's list, and no page is taken apart into rows and put together again.
     """
-    found = boilerplate_lines(pages, host, max_ratio, min_pages)
+    found = boilerplate_lines(pages, host, max_ratio, min_pages, count_copies=count_copies)
     lists = materialize(found.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
     rows = pages.select(*named(page=F.struct("*"), host=column(host)))
     # Copies are told apart by their other columns, which unlike the text are cheap to hash.

@@ -30,3 +30,15 @@ def test_repeated_very_long_pages_lose_every_line(table):
     long = "\n".join(f"line {number}" for number in range(50_000))
     stripped = strip_boilerplate(table("site int, text string", *[(1, long)] * 3, (1, "own\nline 7")), "site")
     assert_rows(stripped, [*[(1, "", 50_000, 50_000)] * 3, (1, "own", 2, 1)])
+
+
+def test_copies_that_count_once_keep_their_content_and_hide_no_boilerplate(table):
+    pages = [
+        *[(1, "story\nend", "story\nend")] * 30,
+        (1, "end\n\n story", "end\n\n story"),
+        *[(1, f"Menu\n{number}", f"{number}") for number in range(3)],
+        *[(None, "Menu", "Menu"), (None, None, None), (None, "", "")] * 3,
+    ]
+    frame = table("site int, text string", *[page[:2] for page in pages])
+    stripped = strip_boilerplate(frame, "site", max_ratio=0.3, min_pages=2, count_copies=False)
+    assert_rows(stripped.select("site", "text"), [(site, kept) for site, _, kept in pages])

@@ -24,7 +24,7 @@ from tests.llm.corpora import DOCUMENTS, ITEMS, prose, write_tables
 
 # Names that the operators use for their results or along the way.
 CLASHING = (
-    "kept score words lines host page row first bytes start end anchor copies fingerprint member leaks matches "
+    "kept score words lines host page row first bytes start end anchor copies fingerprint member leaks matches hashes "
     "mentions prompt toxic content rate place tie count id_hash line_hash n_lines n_words document _salt _lookup_0 a.b"
 ).split()
 OPERATORS = {
@@ -78,9 +78,17 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(clean)
 
 
+def test_one_copy_stays_of_a_group_that_fills_a_third_of_its_source(spark, tmp_path):
+    texts = [prose(min(doc_id, 20), 80) for doc_id in range(30)]
+    rows = [(doc_id, text, "xa", "site", len(text)) for doc_id, text in enumerate(texts)]
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, rows, ITEMS, []))
+    assert {row.doc_id for row in pieces.collect()} == set(range(21))
+
+
 def test_odd_rows_and_empty_tables_pass_through(spark, odd, rowless):
     firsts = corpus_pipeline.run(spark, odd).where("start = 0").select("doc_id")
-    assert_rows(firsts, [(9,), (12,), (None,), (-(2**63),)])
+    # Two different texts have the id 12, and one of them comes three times.
+    assert_rows(firsts, [(9,), (12,), (12,), (None,), (-(2**63),)])
     assert corpus_pipeline.run(spark, rowless).count() == 0
 
 
