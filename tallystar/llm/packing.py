@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallystar.functions.names import ColumnOrName, column, named
 from tallystar.llm.tasks import Batches, map_batches, slices
 from tallystar.llm.tokens import Encoder, encoder_for
+from tallystar.scratch import materialize
 
 _TOKENIZED_BYTES = 1 << 22
 _POOL_PIECES = 1024
@@ -81,7 +82,8 @@ def pack_examples(
     A null text or prompt is empty, so every row, repeated or not, gives at least ``end_id``.
 
     Each task packs what it reads from a bounded pool, so no token is shuffled. Sequence ids are unique but not
-    consecutive, and a retried task gives the same ones for the same rows.
+    consecutive. A retried task gives the same ones for the same rows in the same order, which a shuffle does not
+    promise; so store the pieces before shuffling them by sequence, as ``assemble_sequences`` does.
     """
     definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     parts = {"prompt": F.lit("") if prompt is None else column(prompt), "text": F.col("text")}
@@ -99,14 +101,20 @@ def pack_examples(
     return map_batches(rows, pack_partition, schema)
 
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, tokens: int = Limits.tokens) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, pad_id: int, tokens: int = Limits.tokens, *, stored: bool = False
+) -> DataFrame:
     """Put the pieces of one ``pack_examples`` call together into one row per sequence, as a trainer reads it.
 
     A row has ``sequence_id``, ``ids`` (``tokens`` of them, encoded like a piece's and padded with ``pad_id``),
     ``loss_mask`` (a byte per id, 0 for prompts and padding and 1 otherwise) and its ``segments`` in order, each with
     ``doc_id``, ``start``, ``offset`` and ``length``, at whose borders attention should stop. No pieces give no rows,
     and a sequence of more than ``tokens`` ids fails the job. The ids are shuffled once, in groups of one sequence.
+
+    The pieces are first written to the shared folder, unless they are ``stored`` already. Otherwise a lost executor
+    could leave some sequences from one packing and the rest from another, with examples lost or doubled.
     """
+    pieces = pieces if stored else materialize(pieces)
 
     def filled(parts: Column, size: int, filler: bytes) -> Column:
         return F.rpad(F.aggregate(parts, F.lit(b""), lambda head, part: F.concat(head, part)), size, F.lit(filler))

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallystar.llm import queries
@@ -97,7 +98,7 @@ def test_assembled_sequences_give_back_every_example_and_mask_prompts_and_paddin
     examples = table("doc_id long, question string, text string", *rows).coalesce(2)
     pieces = materialize(pack_examples(examples, tokenizer_file(), 1, Limits(128, 4, 60), prompt="question"))
     recovered = defaultdict(dict)
-    for sequence in assemble_sequences(pieces, pad_id=70_000, tokens=128).collect():
+    for sequence in assemble_sequences(pieces, pad_id=70_000, tokens=128, stored=True).collect():
         marked = list(zip(np.frombuffer(sequence.ids, "<u4").tolist(), sequence.loss_mask, strict=True))
         *offsets, used = accumulate((segment.length for segment in sequence.segments), initial=0)
         assert [segment.offset for segment in sequence.segments] == offsets
@@ -110,3 +111,12 @@ def test_assembled_sequences_give_back_every_example_and_mask_prompts_and_paddin
     assert assemble_sequences(pieces.limit(0), pad_id=0).isEmpty()
     with pytest.raises(SparkRuntimeException, match="more than 64 tokens"):
         assemble_sequences(pieces, pad_id=0, tokens=64).collect()
+
+
+def test_sequences_that_are_computed_again_come_from_the_same_packing(table):
+    examples = table("doc_id long, text string", *((n, prose(n, 5)) for n in range(60))).coalesce(1)
+    # Another order each time it runs, as after a shuffle whose output was lost.
+    unordered = examples.sortWithinPartitions(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    sequences = assemble_sequences(pack_examples(unordered, tokenizer_file(), 1, Limits(128, 2, 128)), 0, 128)
+    halves = [sequences.where(F.col("sequence_id") % 2 == half).collect() for half in (0, 1)]
+    assert sorted(segment.doc_id for half in halves for row in half for segment in row.segments) == list(range(60))
