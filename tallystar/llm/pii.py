@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import any_of, named
-from tallystar.llm.frames import bind, count_at_most, running_sums, whole_text
+from tallystar.llm.frames import ROW_IDENTITY, bind, count_at_most, positions, row_identity, running_sums, whole_text
 from tallystar.llm.stop_words import STOP_WORDS
 from tallystar.operators.skew import lookup_join
 from tallystar.scratch import materialize
@@ -122,6 +122,45 @@ def trusted_patterns(docs: DataFrame, settings: Bootstrap = Bootstrap(), known:
     return _bootstrap(_contexts(docs.select(*named(mentions=_mentions(), row=F.lit(0)))), settings, known)
 
 
+def mask_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
+    """Replace each span of ``find_personal_data`` in ``text`` by its kind, as ``[EMAIL]``, and add ``n_spans``.
+
+    Overlapping spans leave one mark, that of the first. A null text stays null, and every row is returned, whether
+    or not it or its id is repeated. The documents are shuffled once unless their spans are few enough to broadcast.
+    """
+    identified = docs.select(F.struct(*row_identity()).alias("doc_id"), "text")
+    found = find_personal_data(identified, settings, known).where(F.size("spans") > 0)
+    spans = materialize(found.select("doc_id.*", "spans").dropDuplicates(ROW_IDENTITY))
+    rows = docs.select(*row_identity(), F.struct("*").alias("row"))
+    rows = rows.withColumn("outline", F.col("row").dropFields("text").cast("string"))
+    joined = lookup_join(rows, spans, ROW_IDENTITY, "left", spread_by="outline")
+    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))
+    n_spans = F.coalesce(F.array_size("spans"), F.lit(0)).cast("long")
+    rewritten = F.col("row").withField("text", text).withField("n_spans", n_spans)
+    return joined.select(rewritten.alias("row")).select("row.*")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """With starts and ends each sorted, the text that stays lies between an end and the start after it."""
+
+    def rebuilt(parts: Column) -> Column:
+        characters, ends = parts["characters"], parts["ends"]
+
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.transform(positions(end - start), lambda step: characters[start + step]), "")
+
+        def gap_and_mark(span: Column, at: Column) -> Column:
+            mark = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["start"] >= ends[at], F.concat(between(ends[at], span["start"]), mark))
+
+        tail = between(F.element_at(ends, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(parts["spans"], gap_and_mark), ""), tail)
+
+    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*named(start=span["start"], kind=span["kind"]))))
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    return bind(F.struct(*named(characters=F.split(text, ""), spans=ordered, ends=ends)), rebuilt)
+
+
 def _span(kind: Column, start: Column, end: Column, confidence: Column, discovered: bool) -> Column:
     return F.struct(*named(kind=kind, start=start, end=end, confidence=confidence, discovered=F.lit(discovered)))
 

@@ -3,7 +3,7 @@
 import random
 
 from tallystar.llm import queries
-from tallystar.llm.pii import Bootstrap, find_personal_data, trusted_patterns
+from tallystar.llm.pii import Bootstrap, find_personal_data, mask_personal_data, trusted_patterns
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows
@@ -90,3 +90,19 @@ def test_known_entities_are_found_anywhere_and_lead_to_unseen_ones(table, docs):
     # Eight seeds among ten strings and two prior ones; then the two others add the belief that they inherited.
     learned = [(pattern, "patient", (8 + 2 * 8 / 12) / 12) for pattern in ("patient _", "_ was seen")]
     assert_rows(trusted_patterns(docs(*texts), known=known), learned)
+
+
+def test_masking_hides_every_span_and_nothing_else(table):
+    outcomes = [
+        (1, "é😀 ann@mail.example,\r\n10.0.0.1 😀", "é😀 [EMAIL],\r\n[IP] 😀", 2),
+        (1, "bob@10.0.0.2.example", "[EMAIL]", 2),
+        *[(None, "see KX00001", "see [PATIENT]", 1)] * 2,
+        (2, "nothing in 2019", "nothing in 2019", 0),
+        (3, "", "", 0),
+        (None, None, None, 0),
+        (4, "é x@y.example" * 20_000, "é [EMAIL]" * 20_000, 20_000),
+    ]
+    frame = table("doc_id long, text string, spans string", *[(key, text, "mine") for key, text, *_ in outcomes])
+    masked = mask_personal_data(frame, known=table("value string, kind string", ("KX00001", "patient")))
+    assert_rows(masked, [(key, text, "mine", n_spans) for key, _, text, n_spans in outcomes])
+    assert mask_personal_data(frame.limit(0)).isEmpty()

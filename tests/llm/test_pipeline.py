@@ -13,7 +13,7 @@ from tallystar.llm.language import fit_languages, identify_languages
 from tallystar.llm.licenses import scan_licenses
 from tallystar.llm.lines import strip_boilerplate
 from tallystar.llm.packing import pack_examples
-from tallystar.llm.pii import find_personal_data
+from tallystar.llm.pii import find_personal_data, mask_personal_data
 from tallystar.llm.quality import assess
 from tallystar.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tallystar.llm.substrings import remove_repeats
@@ -37,6 +37,7 @@ OPERATORS = {
     "scan_licenses": lambda docs, other: scan_licenses(docs),
     "remove_repeats": lambda docs, other: remove_repeats(docs),
     "find_personal_data": lambda docs, other: find_personal_data(docs),
+    "mask_personal_data": lambda docs, other: mask_personal_data(docs),
     "score_toxicity": lambda docs, other: score_toxicity(docs, fit_toxicity(docs, other("labels"))),
     "identify_languages": lambda docs, other: identify_languages(docs, fit_languages(docs)),
     "pack_examples": lambda docs, other: pack_examples(
