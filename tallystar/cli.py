@@ -89,7 +89,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring all tables, or some, up to date with the extracts delivered by a day."""
     warehouse = _warehouse(spark, args.warehouse, args.checked)
     shop = Shop.open(spark, args.source, args.date)
-    loads.scheduled_load(warehouse, shop, args.date, args.table or loads.LOADED_TABLES)
+    loads.scheduled_load(warehouse, shop, args.date, args.table or loads.LOADED_TABLES, args.again or ())
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         "--holidays": {"help": "CSV file with a column 'holiday', in place of the national holidays"},
         "--replace": {"action": "store_true", "help": "discard the rows of existing tables"},
         "--table": {"action": "append", "choices": loads.LOADED_TABLES, "help": "load only this table; repeatable"},
+        "--again": {"action": "append", "type": date.fromisoformat, "help": "reread this day's extracts; repeatable"},
         "--checked": {"action": "store_true", "help": "check each table's constraints before publishing to it"},
         "--model": {"required": True, "help": "folder of the approval model"},
         "--tuned": {"action": "store_true", "help": "cross-validate the solver settings and refit on all rows"},
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "run", _run, "job", "--source", "--output")
     add(commands, "create", _create, "--warehouse", "--start", "--end", "--holidays", "--replace")
     add(commands, "rebuild", _rebuild, "--source", "--warehouse", "--date")
-    add(commands, "load", _load, "--source", "--warehouse", "--date", "--table", "--checked")
+    add(commands, "load", _load, "--source", "--warehouse", "--date", "--table", "--again", "--checked")
     add(commands, "reconcile", _reconcile, "--source", "--warehouse", "--date", "--output")
     add(commands, "summarise", _summarise, "--warehouse", "--date", "--output")
     add(commands, "check", _check, "--warehouse", "--output")

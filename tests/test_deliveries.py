@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.cli import main
 from tallystar.operators.constraints import ConstraintError
 from tallystar.plans.warehouse import dimensions, ledger, loads, schema
 from tallystar.plans.warehouse import shop as sources
@@ -62,6 +63,25 @@ def test_one_table_is_loaded_from_dated_folders_before_the_other_sources_exist(s
     assert_rows(warehouse[schema.DELIVERIES].read(), [("shop_orders", day, 1, JULY, day) for day in (JUNE, JULY)])
 
 
+def test_a_delivery_replaced_by_one_of_the_same_length_is_read_again_on_request(spark, tmp_path):
+    def delivered(name, second):
+        (tmp_path / name / "raw").mkdir(parents=True)
+        people = [(JUNE, "kept", "Avila"), (JUNE, second, "Avila"), (JULY, "right", "Burgos")]
+        rows = [(day, {"customer_id": key, "order_id": key, "customer_city": city}) for day, key, city in people]
+        write_shop(spark, tmp_path / name, {"shop_customers": rows, "shop_orders": rows[:2]})
+        places = ["--source", f"{tmp_path}/{name}/raw", "--warehouse", f"{tmp_path}/star"]
+        return ["load", *places, "--date", str(JULY), "--table", "dim_customer", "--table", "dim_orders"]
+
+    warehouse = new_warehouse(spark, tmp_path)
+    main(delivered("first", "wrong"))
+    main([*delivered("replaced", "right"), "--again", str(JUNE)])
+    orders = warehouse[schema.DIM_ORDERS].read().select("order_key", "order_id")
+    assert_rows(orders, [(1, "kept"), (2, "wrong"), (3, "right")])
+    versions = warehouse[schema.DIM_CUSTOMER].read().where("customer_id <> 'wrong'")
+    expected = [("kept", "Avila", JUNE), ("right", "Avila", JUNE), ("right", "Burgos", JULY)]
+    assert_rows(versions.select("customer_id", "customer_city", "start_date"), expected)
+
+
 def test_a_rebuilt_star_reconciles_until_it_loses_a_row(spark, awkward, tmp_path):
     loads.rebuild(spark, awkward, str(tmp_path), JUNE)
     shop, warehouse = Shop.open(spark, awkward), Warehouse.in_folder(spark, str(tmp_path))
