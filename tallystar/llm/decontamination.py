@@ -1,12 +1,12 @@
 """Benchmark decontamination: find the documents that hold an evaluation item, verbatim or lightly edited.
 
-Every item-sized window of a document gets a SimHash of its words. A multi-index over the items' fingerprints returns
-all of those within a Hamming radius, and each such candidate is verified by exact weighted shingle similarity.
-An item's size is that of its shortest excerpt that would count as a leak, so that shortening it does not hide it.
+Every shingle-sized window of a document gets a SimHash of its words. A multi-index over the fingerprints of the items'
+anchors returns all of those within a Hamming radius, and the text around each is verified by exact weighted shingle
+similarity. No leak can do without all of an item's anchors, so the search misses none, however the item was edited.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -32,6 +32,8 @@ _WINDOWS_AT_ONCE = 1 << 15
 _CANDIDATES_AT_ONCE = 1 << 20
 _SLOT_BITS = 20
 _ROUNDING = 1e-6
+# Weights times this are whole numbers, whose running sums do not drift.
+_WHOLE_WEIGHT = 1 << 60
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
 
@@ -48,18 +50,11 @@ class Matching:
         if min(self.shingle_words, self.shard_words) < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"settings out of range: {self}")
 
-    def window_words(self, weights: Sequence[float]) -> int:
-        """The fewest consecutive words of an item that hold ``min_similarity`` of its shingles' weights.
-
-        This is rounded down so that all items make do with a few sizes. Those are odd, which leaves no bit tied.
-        """
-        sums = np.cumsum([0, *weights])
-        ends = np.searchsorted(sums, sums + (self.min_similarity - _ROUNDING) * sums[-1])
-        shortest = (ends - np.arange(len(sums)))[ends < len(sums)].min() + self.shingle_words - 1
-        size = self.shingle_words
-        while (larger := (size * 4 // 3 + 1) | 1) <= shortest:
-            size = larger
-        return size
+    def anchors(self, weights: Sequence[float]) -> np.ndarray:
+        """The places of an item's heaviest shingles, so many that the others fall short of ``min_similarity``."""
+        heaviest = np.argsort(np.negative(weights), kind="stable")
+        sums = np.cumsum(np.take(weights, heaviest))
+        return heaviest[: np.searchsorted(sums, (1 - self.min_similarity + _ROUNDING) * sums[-1]) + 1]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -71,8 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     shorter than a shingle, null ones included, would match innocent text and are never reported. Repeated items are
     reported once, and a null text holds nothing.
 
-    Every unbroken excerpt that reaches the similarity is found. An item edited inside is found if any of its windows
-    stays within the radius.
+    Every item that reaches the similarity is found, wherever it was cut or edited. To leave room for inserted words,
+    a stretch is longer than its item by a tenth at either end.
 
     A benchmark of one shard takes one pass over the documents and no shuffle of them. Each further shard takes a pass
     of its own, of which only the leaks are stored and joined back.
@@ -196,6 +191,34 @@ class _Item:
     words: list[str]
     weights: list[float]
 
+    @property
+    def stretch_words(self) -> int:
+        """The length of an item-sized stretch. Inserted words push the item's ends outwards."""
+        return len(self.words) + 2 * (len(self.words) // 10)
+
+    def best_overlap(self, passage: list[str]) -> tuple[float, int]:
+        """The ``overlap`` of the first of the passage's best stretches."""
+        width = len(self.words) - len(self.weights) + 1
+        shingles = [tuple(self.words[place : place + width]) for place in range(len(self.weights))]
+        worth = {shingle: int(weight * _WHOLE_WEIGHT) for shingle, weight in zip(shingles, self.weights)}
+        lacking, inside, size = Counter(shingles), deque(), self.stretch_words
+        held = most = best_start = 0
+        for place in range(len(passage) - width + 1):
+            if (shingle := tuple(passage[place : place + width])) not in worth:
+                continue
+            start = max(place + width - size, 0)
+            while inside and inside[0][0] < start:
+                _, left = inside.popleft()
+                lacking[left] += 1
+                held -= worth[left] if lacking[left] > 0 else 0
+            inside.append((place, shingle))
+            held += worth[shingle] if lacking[shingle] > 0 else 0
+            lacking[shingle] -= 1
+            if held > most:
+                most, best_start = held, start
+        similarity, place = self.overlap(passage[best_start : best_start + size])
+        return similarity, best_start + place
+
     def overlap(self, passage: list[str]) -> tuple[float, int]:
         """The share of the item's shingle weight that the passage holds, and the word at which that begins."""
         width = len(self.words) - len(self.weights) + 1
@@ -221,6 +244,10 @@ class _SimilarityBound:
     def _slots(self, text: SubstringHashes, starts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         return scramble(text.between(starts, starts + self._width) + numbers.astype(np.uint64)) >> (64 - _SLOT_BITS)
 
+    def may_hold(self, text: SubstringHashes, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each item and shingle of the text, false only if the item lacks it."""
+        return self._shares[self._slots(text, starts, numbers)] > 0
+
     def of(self, text: SubstringHashes, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each item and stretch of words, no less than their similarity."""
         counts, bounds = np.maximum(ends - starts - (self._width - 1), 0), np.full(len(numbers), _ROUNDING)
@@ -233,20 +260,19 @@ class _SimilarityBound:
 
 
 class _ItemIndex:
-    """For each window size, the fingerprints of all windows of the items that have this size."""
+    """The fingerprints of all items' anchors, and the item that owns each."""
 
     def __init__(self, items: list[_Item], matching: Matching):
-        self._items, self._min_similarity = items, matching.min_similarity
+        self._items, self._min_similarity, self._width = items, matching.min_similarity, matching.shingle_words
         hashes = [Words(pa.array([" ".join(item.words)])).hashes() for item in items]
-        self._lengths = np.array([len(item.words) for item in items], np.int64)
+        self._stretch_words = np.array([item.stretch_words for item in items], np.int64)
         self._bound = _SimilarityBound(items, hashes, matching.shingle_words)
-        fingerprints, origins = defaultdict(list), defaultdict(list)
-        for number, item in enumerate(items):
-            for size, first, run in window_fingerprints(hashes[number], [matching.window_words(item.weights)]):
-                fingerprints[size].append(run)
-                origins[size].extend((number, first + offset) for offset in range(len(run)))
-        self._origins = {size: np.array(pairs) for size, pairs in origins.items()}
-        self._indexes = {size: HammingIndex(np.hstack(runs), matching.radius) for size, runs in fingerprints.items()}
+        fingerprints = []
+        for item, own in zip(items, hashes):
+            windows = np.hstack([run for *_, run in window_fingerprints(own, [self._width])])
+            fingerprints.append(np.unique(windows[matching.anchors(item.weights)]))
+        self._owners = np.repeat(np.arange(len(items)), list(map(len, fingerprints)))
+        self._index = HammingIndex(np.hstack([np.empty(0, np.uint64), *fingerprints]), matching.radius)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words(texts)
@@ -255,29 +281,27 @@ class _ItemIndex:
             item = self._items[number]
             so_far = best[text][number][1] if number in best[text] else 0.0
             if so_far < 1:
-                similarity, place = item.overlap(words.spelled(start, end))
+                similarity, place = item.best_overlap(words.spelled(start, end))
                 if similarity >= self._min_similarity and similarity > so_far:
                     best[text][number] = item.item_id, similarity, start + place - int(words.firsts[text])
         return [list(found.values()) for found in best]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Where close windows put an item, unless the bound rules it out: the text, the item and a stretch of words."""
-        if not self._indexes:
-            return
+        """The passages around anchors that the bound does not rule out: the text, the item and a range of words."""
         hashes = words.hashes()
         stretches = SubstringHashes(hashes)
-        for size, first, fingerprints in window_fingerprints(hashes, list(self._indexes)):
-            asked, indexed = self._indexes[size].within_radius(fingerprints)
-            if not len(asked):
+        for size, first, fingerprints in window_fingerprints(hashes, [self._width]):
+            asked, indexed = self._index.within_radius(fingerprints)
+            hits = np.stack([self._owners[indexed], first + asked])
+            hits = hits[:, self._bound.may_hold(stretches, *hits)]
+            if not hits.size:
                 continue
-            windows, (numbers, offsets) = first + asked, self._origins[size][indexed].T
+            numbers, windows = hits[:, np.lexsort(hits[::-1])]
             texts = words.text_of(windows)
-            placed = np.stack([texts, numbers, windows - offsets])[:, windows + size <= words.firsts[texts + 1]]
-            placed = placed[:, np.lexsort(placed)]
-            texts, numbers, origins = placed[:, run_starts(*placed)]
-            # Inserted words push the item's ends outwards.
-            slack = self._lengths[numbers] // 10
-            starts = np.maximum(origins - slack, words.firsts[texts])
-            ends = np.minimum(origins + self._lengths[numbers] + slack, words.firsts[texts + 1])
+            # Edits may have moved an anchor to any place in its stretch. Passages that overlap are searched as one.
+            starts = np.maximum(windows + size - self._stretch_words[numbers], words.firsts[texts])
+            ends = np.minimum(windows + self._stretch_words[numbers], words.firsts[texts + 1])
+            runs = run_starts(texts, numbers, np.cumsum(starts >= np.roll(ends, 1)))
+            texts, numbers, starts, ends = texts[runs], numbers[runs], starts[runs], np.maximum.reduceat(ends, runs)
             possible = self._bound.of(stretches, numbers, starts, ends) >= self._min_similarity
             yield from zip(*np.stack([texts, numbers, starts, ends])[:, possible].tolist())

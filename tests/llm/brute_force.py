@@ -1,6 +1,7 @@
 """The operators' definitions in plain Python, with no regard for speed."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -115,3 +116,23 @@ def verbatim_items(text: str | None, items: list[tuple]) -> list[int]:
 
     whole = plain(text)
     return sorted({item_id for item_id, item in items if len(plain(item).split()) >= 5 and plain(item) in whole})
+
+
+def leaks(texts: list[list[str]], items: list[list[str]], least: float) -> list[tuple[int, int, float]]:
+    """The places of each text and item that some stretch makes similar enough, and their best similarity."""
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+
+    def weight(held: Counter) -> float:
+        return math.fsum(1 / math.log2(1 + owners[shingle]) for shingle in held.elements())
+
+    owners = Counter(shingle for words in set(map(tuple, items)) for shingle in shingles(words))
+    found = []
+    for number, item in enumerate(items):
+        own, size = shingles(item), len(item) + 2 * (len(item) // 10)
+        for place, words in enumerate(texts):
+            if own & shingles(words):
+                best = max(weight(own & shingles(words[at : at + size])) for at in range(len(words)))
+                found.append((place, number, best / weight(own)))
+    return [leak for leak in found if leak[2] >= least]

@@ -1,5 +1,7 @@
 """Window fingerprints and their index against brute force, and planted benchmark items."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -84,3 +86,40 @@ def test_a_word_left_out_hides_hardly_any_item(table, docs):
     texts = [" ".join(words[:gone] + words[gone + 1 :]) for words in items for gone in range(len(words))]
     benchmark = table("item_id long, text string", *enumerate(map(" ".join, items)))
     assert drop_contaminated(docs(*texts), benchmark).count() <= len(texts) // 100
+
+
+def assert_leaks_match_brute_force(table, docs, texts, items, matching=Matching()):
+    benchmark = table("item_id long, text string", *enumerate(map(" ".join, items)))
+    found = find_leaks(docs(*map(" ".join, texts)), benchmark, matching).selectExpr("doc_id", "inline(leaks)")
+    expected = brute_force.leaks(texts, items, matching.min_similarity)
+    assert 0 < len({place for place, *_ in expected}) < len(texts)
+    assert_rows(found.drop("first_word"), expected)
+
+
+def test_several_words_edited_in_the_middle_hide_no_item(table, docs):
+    # The items and their corrupted copies are made up for the test.
+    items = [prose(length, length).split() for length in range(30, 90, 3)]
+    before, after, filler = (prose(seed, 20).split() for seed in range(3))
+    texts = [
+        [*before, *words[:at], *filler[:added], *words[at + removed :], *after]
+        for words in items
+        for at in (len(words) // 3, len(words) // 2)
+        for removed, added in [(4, 4), (5, 5), (9, 9), (5, 0), (0, 5), (0, 8), (0, 20)]
+    ]
+    assert_leaks_match_brute_force(table, docs, texts, items)
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(min_similarity=0.55, shard_words=400)])
+def test_scattered_edits_hide_no_item_whatever_its_weights(table, docs, matching):
+    # The items and their corrupted copies are made up for the test.
+    draw, instruction, filler = random.Random(0), prose(0, 25).split(), prose(1, 100).split()
+    items = [prose(length, length).split() for length in (5, 9, 40, 150)]
+    items += [[*instruction, *prose(length, length).split()] for length in (8, 30, 61)]
+    items += [prose(2, 7).split() * 9, prose(3, 33).split() * 2]
+    texts = []
+    for words in map(list, items * 40):
+        for _ in range(draw.randrange(4)):
+            at, source = draw.randrange(len(words) + 1), draw.choice([filler, words])
+            words[at : at + draw.randrange(4)] = source[draw.randrange(len(source) + 1) :][: draw.randrange(8)]
+        texts.append([*filler[: draw.randrange(30)], *words, *filler[: draw.randrange(30)]] * draw.randint(1, 2))
+    assert_leaks_match_brute_force(table, docs, texts, items, matching)
