@@ -31,11 +31,14 @@ class Format:
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern's confidence is the summed belief in its strings over their number plus ``prior_strings``."""
+    """A pattern's confidence is the summed belief in its strings over their number plus ``prior_strings``.
+
+    Scoring goes on until no further pattern is trusted, unless the caller limits it with ``max_iterations``.
+    """
 
     min_confidence: float = 0.6
     prior_strings: float = 2.0
-    max_iterations: int = 4
+    max_iterations: int | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -196,13 +199,14 @@ def _bootstrap(contexts: DataFrame, settings: Bootstrap, known: DataFrame | None
         scored = lookup_join(graph, beliefs, "string").groupBy("pattern", "kind").agg(confidence)
         return materialize(scored.where(F.col("confidence") >= settings.min_confidence))
 
-    trusted, count = trusted_given(seeds), 0
-    for _ in range(settings.max_iterations - 1):
+    trusted, count, iterations = trusted_given(seeds), 0, 1
+    # Beliefs only rise, so the trusted set only grows, and the graph is finite.
+    while settings.max_iterations is None or iterations < settings.max_iterations:
         if count == (count := trusted.count()):
             break
         inherited = lookup_join(graph, trusted, "pattern").select("string", "kind", F.col("confidence").alias("belief"))
         beliefs = seeds.unionByName(inherited).groupBy("string", "kind").agg(F.max("belief").alias("belief"))
-        trusted = trusted_given(beliefs)
+        trusted, iterations = trusted_given(beliefs), iterations + 1
     return trusted
 
 

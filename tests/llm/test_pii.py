@@ -54,6 +54,16 @@ def test_patterns_discover_strings_that_vouch_for_further_patterns(docs):
     assert learned == {"ring _", "please ring _", "_ today", "hotline _"}
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(table, docs):
+    # The account numbers are made up for the test. Each cue has too many to be trusted before the previous one is.
+    cues = {"alpha": 10, "bravo": 13, "charlie": 16, "delta": 19, "echo": 23, "foxtrot": 28, "golf": 34}
+    numbers = [f"KX{number:05d}" for number in range(max(cues.values()))]
+    texts = [f"{cue} {number}" for cue, count in cues.items() for number in numbers[:count]]
+    known = table("value string, kind string", *((number, "account") for number in numbers[:8]))
+    expected = {("account", text.split()[1], place) for place, text in enumerate(texts)}
+    assert discovered(docs(*texts), texts, known=known) == expected
+
+
 def test_copies_and_stop_words_teach_nothing(docs):
     texts = ["write ann@mail.example"] * 50 + [f"of the user{number}@mail.example" for number in range(50)]
     texts += ["write version12", "of the model3000"]
