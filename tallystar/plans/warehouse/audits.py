@@ -137,6 +137,20 @@ def zip_lookup(shop: Shop) -> DataFrame:
     return nan_to_null(firsts.select(_ZIP, *[name for name in firsts.columns if name != _ZIP]))
 
 
+def _rows_by_run(states: Sequence[DataFrame]) -> DataFrame:
+    """Every state's rows with its ``run``, from 1.
+
+    States that are the same read of the same files share one scan. A row's copies then lie side by side, where an
+    aggregate combines them before its shuffle.
+    """
+    reads: list[tuple[DataFrame, list[int]]] = []
+    for run, state in enumerate(states, 1):
+        if not (reads and state.sameSemantics(last := reads[-1][0]) and {*state.inputFiles()} == {*last.inputFiles()}):
+            reads.append((state, []))
+        reads[-1][1].append(run)
+    return union_all(state.select(F.explode(F.lit(runs)).alias("run"), "*") for state, runs in reads)
+
+
 def growth_between_runs(snapshots: Sequence[Mapping[str, DataFrame]]) -> DataFrame:
     """Compare the star's tables, by name, as read after each of several runs.
 
@@ -148,7 +162,7 @@ def growth_between_runs(snapshots: Sequence[Mapping[str, DataFrame]]) -> DataFra
     def growth(spec: TableSpec) -> DataFrame:
         # A version is known by its start, because closing it changes its end.
         identity = ["start_date" if name == "end_date" else name for name in spec.unique]
-        rows = union_labelled("run", {run: tables[spec.name] for run, tables in zip(runs, snapshots)})
+        rows = _rows_by_run([tables[spec.name] for tables in snapshots])
         # Run 0 has no rows and stands for the empty warehouse.
         in_run = [F.col("run") == run for run in (0, *runs)]
         members = rows.groupBy(*identity).agg(
