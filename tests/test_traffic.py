@@ -81,3 +81,10 @@ def test_a_table_that_no_run_changed_is_shuffled_once_to_compare_the_runs(second
     assert rows_moved_with(shuffles_of(growth), "order_id") == 2 * BATCH
     orders = growth.where("table_name = 'dim_orders'").drop("table_name")
     assert_rows(orders, [(1, 2 * BATCH, 2 * BATCH, 0), (2, 2 * BATCH, 0, 0), (3, 2 * BATCH, 0, 0)])
+
+
+def test_reconciling_shuffles_no_ids_of_the_sources(shop, second_load):
+    warehouse, _, _ = second_load
+    account, shuffles = shuffles_during(shop.spark, lambda: ledger.reconcile(warehouse, shop))
+    assert_rows(account.select("rows_read", "stored"), [(BATCH, BATCH)] * 12)
+    assert rows_moved_with(shuffles, "customer_id", "seller_id", "product_id", "review_id") == 0
