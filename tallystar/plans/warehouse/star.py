@@ -75,11 +75,12 @@ class Star(ABC):
 class StoredStar(Star):
     """The tables of a loaded warehouse."""
 
+    # Largest first: those joins are the ones that shuffle the sales, which should not yet carry the other attributes.
     _ATTRIBUTES = (
         (schema.DIM_ORDERS, ("order_id",)),
+        (schema.DIM_CUSTOMER, ("customer_id", *VERSION_ATTRIBUTES)),
         (schema.DIM_PRODUCTS, ("product_id", "product_category_name_english")),
         (schema.DIM_SELLERS, ("seller_id", "seller_state")),
-        (schema.DIM_CUSTOMER, ("customer_id", *VERSION_ATTRIBUTES)),
     )
 
     def __init__(self, warehouse: Warehouse):

@@ -88,3 +88,9 @@ def test_reconciling_shuffles_no_ids_of_the_sources(shop, second_load):
     account, shuffles = shuffles_during(shop.spark, lambda: ledger.reconcile(warehouse, shop))
     assert_rows(account.select("rows_read", "stored"), [(BATCH, BATCH)] * 12)
     assert rows_moved_with(shuffles, "customer_id", "seller_id", "product_id", "review_id") == 0
+
+
+def test_resolving_the_keys_shuffles_sales_by_customer_before_they_carry_further_ids(second_load):
+    warehouse, _, _ = second_load
+    shuffles = shuffles_of(StoredStar(warehouse).sales(*IDS[:4]))
+    assert rows_moved_with([shuffle for shuffle in shuffles if "customer_key" in shuffle.columns], *IDS[1:3]) == 0
