@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallystar.functions.digests import digest
-from tallystar.operators.dimensions import left_to_load
+from tallystar.operators.dimensions import insert_new, insert_new_in_place, left_to_load
 from tallystar.plans.warehouse import audits, dimensions, facts, ledger, loads, schema
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY
 from tallystar.plans.warehouse.schema import Warehouse
@@ -48,6 +48,21 @@ def second_load(shop, tmp_path_factory):
     return warehouse, orders, sales
 
 
+def test_new_orders_are_shuffled_once_and_stored_ones_hardly_at_all(second_load):
+    _, orders, _ = second_load
+    assert BATCH <= rows_moved_with(orders, "order_id") < 1.25 * BATCH
+
+
+@pytest.mark.parametrize("repeats", [0, 40, BATCH])
+def test_rows_left_in_place_are_those_that_a_shuffle_finds(spark, repeats):
+    session = cramped(spark)
+    stored = session.range(-BATCH, 20).selectExpr("int(id) AS id")
+    incoming = session.range(BATCH + repeats).selectExpr("-id AS line_no", f"nullif(id % {BATCH}, 30) AS id")
+    expected = insert_new(stored, incoming, "id", "line_no").collect()
+    assert len(expected) == BATCH - 21
+    assert_rows(insert_new_in_place(stored, incoming, "id", "line_no"), expected)
+
+
 def test_digests_tell_apart_nulls_borders_and_spaces(table):
     pairs = [(None, "a"), ("a", None), ("a", ""), ("", "a"), ("a", "-"), ("a ", ""), ("A", ""), ("1:a", ""), ("", "")]
     assert table("x string, y string", *pairs, *pairs).select(digest("x", "y")).distinct().count() == len(pairs)
