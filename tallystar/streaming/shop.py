@@ -17,7 +17,7 @@ from tallystar.operators.dimensions import first_per_key
 from tallystar.operators.filters import filter_nulls
 from tallystar.operators.joins import lookup_keys
 from tallystar.operators.reshape import union_labelled
-from tallystar.operators.skew import lookup_join, relevant_to
+from tallystar.operators.skew import fits_broadcast, lookup_join, relevant_to
 from tallystar.plans.warehouse.calendar import FIRST_DAY, LAST_DAY, in_calendar
 from tallystar.plans.warehouse.dimensions import address_snapshots, merge_addresses
 from tallystar.plans.warehouse.reports import money_or_zero
@@ -136,15 +136,24 @@ class Members:
 
     def qualify(self, orders: DataFrame, origin: DataFrame) -> DataFrame:
         """Add whether an order ``qualifies`` for sales: its customer exists and its day counts."""
-        known = self.customers.withColumn("_known", F.lit(True))
-        looked_up = lookup_join(orders, known, "customer_id", "left", spread_by="order_id", origin=origin)
-        qualifies = F.isnotnull("_known") & in_calendar("sale_date", self.start, self.end)
-        return looked_up.withColumn("qualifies", qualifies).drop("_known")
+        unknown = _unknown_ids(origin, self.customers, "customer_id").withColumn("_unknown", F.lit(True))
+        looked_up = lookup_join(orders, unknown, "customer_id", "left", spread_by="order_id", origin=origin)
+        qualifies = F.isnotnull("customer_id") & F.isnull("_unknown") & in_calendar("sale_date", self.start, self.end)
+        return looked_up.withColumn("qualifies", qualifies).drop("_unknown")
 
     def admit(self, items: DataFrame) -> DataFrame:
         """Keep the items whose product and seller exist."""
         ids = {"product_id": self.products, "seller_id": self.sellers}
-        return lookup_keys(items, ids, "left_semi", spread_by=ITEM_KEY, origin=items)
+        few = {key: known for key, known in ids.items() if fits_broadcast(known)}
+        unknown = {key: _unknown_ids(items, known, key) for key, known in ids.items() if key not in few}
+        look_up = partial(lookup_keys, spread_by=ITEM_KEY, origin=items)
+        return look_up(look_up(filter_nulls(items, list(ids)), few, "left_semi"), unknown, "left_anti")
+
+
+def _unknown_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The ids that the rows name in vain. They are mostly few enough to broadcast, so that the rows need not move."""
+    ids = filter_nulls(rows, key).select(key).distinct()
+    return materialize(ids.join(relevant_to(known, rows, key), key, "left_anti"))
 
 
 def _stored_ids(rows: DataFrame, key: str) -> DataFrame:

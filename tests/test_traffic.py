@@ -105,6 +105,13 @@ def test_reconciling_shuffles_no_ids_of_the_sources(shop, second_load):
     assert rows_moved_with(shuffles, "customer_id", "seller_id", "product_id", "review_id") == 0
 
 
+def test_a_stream_checks_the_members_of_its_items_without_moving_the_items(shop):
+    items = shop[ORDER_ITEMS].replace(made_up_id(0), "other", "product_id").replace(made_up_id(1), None, "seller_id")
+    admitted = Members.of(shop, FIRST_DAY, LAST_DAY).admit(items)
+    assert_rows(admitted.select("line_no"), [(number,) for number in range(2, 2 * BATCH)])
+    assert rows_moved_with(shuffles_of(admitted), "order_id") == 0
+
+
 def test_resolving_the_keys_shuffles_sales_by_customer_before_they_carry_further_ids(second_load):
     warehouse, _, _ = second_load
     shuffles = shuffles_of(StoredStar(warehouse).sales(*IDS[:4]))
