@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Ids have no repeats for Spark's default codec to find. This one also codes their few different characters shorter.
+PARQUET_CODEC = "zstd"
+
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
@@ -46,5 +49,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once as a Parquet table, whose columns can be pruned and whose size is known."""
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=PARQUET_CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)

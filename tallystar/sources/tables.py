@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.names import Names, all_of, column, columns, quote, quoted
 from tallystar.operators.dimensions import upserted
 from tallystar.operators.skew import relevant_to
+from tallystar.scratch import PARQUET_CODEC
 from tallystar.sources.files import Files
 from tallystar.sources.literals import Schema, ddl, inline_table
 
@@ -247,7 +248,7 @@ class ParquetTable(Table):
         if layout := [*spec.partitions, *spec.sort_by]:
             rows = spec.with_partitions(rows).sortWithinPartitions(*columns(layout))
         path = f"written=v{last.version + 1:010d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{path}", partitionBy=list(spec.partitions) or None)
+        rows.write.parquet(f"{self.path}/{path}", partitionBy=list(spec.partitions) or None, compression=PARQUET_CODEC)
         # A partitioned write of no rows leaves no file.
         if size := self._files.size_of(f"{self.path}/{path}"):
             folders = [*folders, Folder(path, size, revises)]

@@ -48,6 +48,13 @@ def second_load(shop, tmp_path_factory):
     return warehouse, orders, sales
 
 
+def test_stored_ids_take_less_room_than_their_text(shop, second_load):
+    warehouse, _, _ = second_load
+    for stored in (materialize(shop[ORDERS].select("order_id")), warehouse[schema.DIM_SELLERS].read()):
+        size = sum(Path(file.removeprefix("file:")).stat().st_size for file in stored.inputFiles())
+        assert size < 0.75 * len(made_up_id(0)) * stored.count()
+
+
 def test_new_orders_are_shuffled_once_and_stored_ones_hardly_at_all(second_load):
     _, orders, _ = second_load
     assert BATCH <= rows_moved_with(orders, "order_id") < 1.25 * BATCH
