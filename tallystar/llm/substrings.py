@@ -161,11 +161,21 @@ def _segment_outlines(batches: Batches, min_length: int, anchor_length: int) ->
 
 
 def _segments(batches: Batches, min_length: int, anchor_length: int) -> Batches:
+    """The distinct segments of a few rows at a time, with their ``copies``.
+
+    A long anchor cuts periodic text into the same few segments over and over, up to once per byte. They are counted
+    here instead of each becoming a row. Equal bytes have equal anchors, and only a single copy needs its owner.
+    """
     for part, rows, starts, ends, anchors, _ in _anchored(batches, min_length, anchor_length):
         texts = part["bytes"].to_pylist()
         spans = zip(rows.tolist(), starts.tolist(), (ends + min_length - 1).tolist())
-        pieces = pa.array([texts[row][start:end] for row, start, end in spans], pa.binary())
-        yield _located(part, rows, starts, ends, anchor=anchors, copies=part["copies"].take(rows), bytes=pieces)
+        pieces = pa.array([texts[row][start:end] for row, start, end in spans], pa.binary()).dictionary_encode()
+        kinds = pieces.indices.to_numpy()
+        _, firsts = np.unique(kinds, return_index=True)
+        copies = np.zeros(len(firsts), np.int64)
+        np.add.at(copies, kinds, part["copies"].to_numpy()[rows])
+        places = rows[firsts], starts[firsts], ends[firsts]
+        yield _located(part, *places, anchor=anchors[firsts], copies=copies, bytes=pieces.dictionary)
 
 
 def _anchored(batches: Batches, min_length: int, anchor_length: int) -> Iterator[tuple]:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tallystar.llm import queries
+from tallystar.llm import queries, substrings
 from tallystar.llm.substrings import remove_repeats
 from tallystar.llm.suffix_array import COVER, PERIOD, sorted_buckets
 from tests.comparison import assert_rows
@@ -50,3 +50,13 @@ def test_a_repeat_needs_the_full_length_within_one_document(docs):
     texts = [f"<{shared}>", f"[{shared}]", f"<{almost}>", f"[{almost}]", parted, parted[:150], parted[150:]]
     result = remove_repeats(docs(*texts, "z" * 200, "y" * 201)).orderBy("doc_id").collect()
     assert [list(map(tuple, row.removed)) for row in result] == [[(1, 201)]] * 2 + [[]] * 6 + [[(0, 201)]]
+
+
+def test_periodic_near_copies_do_not_become_a_row_for_each_window(docs, monkeypatch):
+    # Made-up texts that differ in their ends and in how often they repeat one pair of words.
+    texts = [f"<{number}>" + "of the " * (60 + number) + f"[{number}]" for number in range(40)]
+    cuts, cut = [], substrings.map_batches
+    monkeypatch.setattr(substrings, "map_batches", lambda *arguments: cuts.append(cut(*arguments)) or cuts[-1])
+    result = remove_repeats(docs(*texts), bucket_bytes=2000).orderBy("doc_id").collect()
+    assert [(list(map(tuple, row.removed)), row.kept) for row in result] == brute_force.without_repeats(texts, 200)
+    assert max(rows.count() for rows in cuts) < 20 * len(texts)
